@@ -18,6 +18,12 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def both_ways(first: str, second: str) -> Column:
+    """A generator of two rows: one with the two columns as they are, one with them swapped."""
+    swapped = F.struct(F.col(second).alias(first), F.col(first).alias(second))
+    return F.inline(F.array(F.struct(first, second), swapped))
+
+
 def constant(value: list | dict, data_type: str) -> Column:
     """A nested constant, sent to the JVM in one piece and folded into a literal there."""
     return F.from_json(F.lit(json.dumps(value)), data_type)

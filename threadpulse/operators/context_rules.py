@@ -37,35 +37,60 @@ QUESTION_BOOST = 0.18
 MANY_QUESTIONS_BOOST = 0.96
 
 
-def score_with_context(comments: DataFrame, lexicon: DataFrame, modifiers: DataFrame) -> DataFrame:
-    """Set ``sentiment_score`` and ``sentiment_tag`` by the context rules on single words.
+class ContextScorer:
+    """Scores a comment by the context rules on single words.
 
     ``lexicon`` has ``word`` and ``valence_t``; ``modifiers`` has ``word``, ``kind`` and ``weight``.
     """
-    return _score(comments, split_tokens(F.col("body")), lexicon, modifiers)
+
+    def __init__(self, lexicon: DataFrame, modifiers: DataFrame):
+        self._valences = Dictionary(lexicon, F.col("valence_t"))
+        self._modifiers = Dictionary(modifiers, F.struct("kind", "weight"))
+        self._score = _score()
+
+    def __call__(self, comments: DataFrame) -> DataFrame:
+        rows = comments.withColumn("_piece", self.split(F.col("body")))
+        rows = self._valences.look_up(rows, _lower_all("_piece"), "_verbatim")
+        tokens = F.zip_with("_piece", "_verbatim", _without_punctuation)
+        rows = rows.withColumn("_text", F.array_remove(tokens, ""))
+        rows = rows.withColumn("_word", _lower_all("_text"))
+        rows = self._valences.look_up(rows, F.col("_word"), "_valence")
+        rows = self._modifiers.look_up(rows, F.col("_word"), "_modifier")
+        return (
+            rows.withColumn("sentiment_score", self._score)
+            .withColumn("sentiment_tag", tag_of("sentiment_score"))
+            .drop("_piece", "_verbatim", "_text", "_word", "_valence", "_modifier")
+        )
+
+    def split(self, body: Column) -> Column:
+        """The pieces of a text, with their case and punctuation."""
+        return split_tokens(body)
 
 
-def score_with_phrases(comments: DataFrame, lexicon: DataFrame, modifiers: DataFrame) -> DataFrame:
-    """Like :func:`score_with_context`, with idioms, multi-word modifiers and special negations.
+class PhraseScorer(ContextScorer):
+    """The context rules together with idioms, multi-word modifiers and special negations.
 
     Each expression of :mod:`threadpulse.operators.phrases` is read as one token, so its words do
     not also count alone: "kind of" tones down instead of being kind. Typographic apostrophes
     count as plain ones. Entries of the two tables take precedence over the built-in ones.
     """
-    idioms = [{"word": word, "valence_t": tenths} for word, tenths in phrases.IDIOMS.items()]
-    more_modifiers = [
-        {"word": word, "kind": kind, "weight": weight}
-        for kind, weights in (("degree", phrases.DEGREES), ("negation", phrases.FACTORS))
-        for word, weight in weights.items()
-    ]
-    text = F.regexp_replace(F.translate(F.coalesce("body", F.lit("")), "’", "'"), r"\s+", " ")
-    pattern = _token_pattern(entry["word"] for entry in idioms + more_modifiers)
-    return _score(
-        comments,
-        F.regexp_extract_all(text, F.lit(pattern), 0),
-        _extended(lexicon.select("word", "valence_t"), idioms),
-        _extended(modifiers.select("word", "kind", "weight"), more_modifiers),
-    )
+
+    def __init__(self, lexicon: DataFrame, modifiers: DataFrame):
+        idioms = [{"word": word, "valence_t": tenths} for word, tenths in phrases.IDIOMS.items()]
+        more_modifiers = [
+            {"word": word, "kind": kind, "weight": weight}
+            for kind, weights in (("degree", phrases.DEGREES), ("negation", phrases.FACTORS))
+            for word, weight in weights.items()
+        ]
+        super().__init__(
+            _extended(lexicon.select("word", "valence_t"), idioms),
+            _extended(modifiers.select("word", "kind", "weight"), more_modifiers),
+        )
+
+    def split(self, body: Column) -> Column:
+        text = F.regexp_replace(F.regexp_replace(F.coalesce(body, F.lit("")), "’", "'"), r"\s+", " ")
+        pattern = _token_pattern([*phrases.IDIOMS, *phrases.DEGREES, *phrases.FACTORS])
+        return F.regexp_extract_all(text, F.lit(pattern), 0)
 
 
 def _token_pattern(expressions: Iterable[str]) -> str:
@@ -81,20 +106,8 @@ def _extended(table: DataFrame, defaults: list[dict]) -> DataFrame:
     return table.unionByName(built_in.join(table, "word", "left_anti"))
 
 
-def _score(
-    comments: DataFrame, pieces: Column, lexicon: DataFrame, modifiers: DataFrame
-) -> DataFrame:
-    valences = Dictionary(lexicon, F.col("valence_t"))
-    effects = Dictionary(modifiers, F.struct("kind", "weight"))
-
-    rows = comments.withColumn("_piece", pieces)
-    rows = valences.look_up(rows, _lower_all("_piece"), "_verbatim")
-    tokens = F.zip_with("_piece", "_verbatim", _without_punctuation)
-    rows = rows.withColumn("_text", F.array_remove(tokens, ""))
-    rows = rows.withColumn("_word", _lower_all("_text"))
-    rows = valences.look_up(rows, F.col("_word"), "_valence")
-    rows = effects.look_up(rows, F.col("_word"), "_modifier")
-
+def _score() -> Column:
+    """The score of a row that has arrays of each token's text, word, valence and modifier."""
     body = F.coalesce("body", F.lit(""))
     comment = F.struct(
         "_text",
@@ -104,12 +117,7 @@ def _score(
         body.rlike("[a-z]").alias("has_lower_case"),
     )
     valence = F.round(total(bind(comment, _word_values)), 9)
-    emphasised = bind(valence, lambda value: value + F.signum(value) * _emphasis(body))
-    return (
-        rows.withColumn("sentiment_score", squash(emphasised))
-        .withColumn("sentiment_tag", tag_of("sentiment_score"))
-        .drop("_piece", "_verbatim", "_text", "_word", "_valence", "_modifier")
-    )
+    return squash(bind(valence, lambda value: value + F.signum(value) * _emphasis(body)))
 
 
 def _lower_all(tokens: str) -> Column:

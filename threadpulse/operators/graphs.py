@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from threadpulse.functions.arrays import both_ways
 from threadpulse.operators.joins import join_lookup, size_in_bytes
 from threadpulse.session import cached, materialize
 
@@ -12,13 +13,9 @@ from threadpulse.session import cached, materialize
 CHECKPOINT_INTERVAL = 5
 
 
-def _both_ways(links: DataFrame, *keep: str) -> DataFrame:
+def _edges(links: DataFrame, *keep: str) -> DataFrame:
     """Each link as two rows of ``node`` and ``neighbour``."""
-    directions = [
-        F.struct(F.col(start).alias("node"), F.col(end).alias("neighbour"))
-        for start, end in ("ab", "ba")
-    ]
-    return links.select(F.inline(F.array(*directions)), *keep)
+    return links.select(both_ways("a", "b").alias("node", "neighbour"), *keep)
 
 
 def page_rank(links: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
@@ -27,7 +24,7 @@ def page_rank(links: DataFrame, iterations: int, damping: float = 0.85) -> DataF
     The links stay where they are; ranks travel to them, and what flows into a hub is added up in
     each task before the shuffle.
     """
-    with cached(_both_ways(materialize(links), "weight")) as edges:
+    with cached(_edges(materialize(links), "weight")) as edges:
         nodes = materialize(
             edges.groupBy("node").agg(
                 F.count("*").alias("n_links"), F.sum("weight").alias("strength")
@@ -92,7 +89,7 @@ def _small_star(links: DataFrame) -> DataFrame:
 def _is_star_forest(links: DataFrame) -> bool:
     """Whether every node with a lesser neighbour has no other neighbour."""
     return (
-        _both_ways(links)
+        _edges(links)
         .groupBy("node")
         .agg(F.min("neighbour").alias("least"), F.count("*").alias("degree"))
         .where((F.col("least") < F.col("node")) & (F.col("degree") > 1))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,30 +17,47 @@ from threadpulse.operators.messages import COMMENT_KEY
 from threadpulse.operators.ordering import top_per_group
 from threadpulse.session import materialize
 
+# Sets sentiment_score and sentiment_tag from the raw body, and leaves other columns alone.
+Scorer = Callable[[DataFrame], DataFrame]
+
 
-def score_comments(comments: DataFrame, lexicon: Dictionary) -> DataFrame:
-    """Set ``n_hits``, ``sentiment_score`` and ``sentiment_tag`` from the raw ``body``.
+class LexiconScorer:
+    """Scores a comment by adding up the valences of its tokens, whatever their order.
 
-    A token hits if it equals a lexicon word but for case. ``lexicon`` gives valences in tenths,
-    so their sum is exact in any order. A comment without hits scores 0.
+    A token hits if it equals a ``word`` of the lexicon but for case. Valences are whole tenths
+    (``valence_t``), so their sum is exact. A comment without hits scores 0.
     """
-    return (
-        lexicon.look_up(comments, raw_tokens(F.col("body")), "_valences")
-        .withColumn("n_hits", F.size(F.array_compact("_valences")).cast("long"))
-        .withColumn("sentiment_score", squash(total(F.col("_valences")) / 10))
-        .withColumn("sentiment_tag", tag_of("sentiment_score"))
-        .drop("_valences")
-    )
+
+    def __init__(self, lexicon: DataFrame):
+        self._valences = Dictionary(lexicon, F.col("valence_t"))
+        self._tokens = raw_tokens(F.col("body"))
+        self._figures = {
+            "n_hits": F.size(F.array_compact("_valences")).cast("long"),
+            "sentiment_score": squash(total(F.col("_valences")) / 10),
+        }
+        self._tag = tag_of("sentiment_score")
+
+    def __call__(self, comments: DataFrame) -> DataFrame:
+        return self.with_hits(comments).drop("n_hits")
+
+    def with_hits(self, comments: DataFrame) -> DataFrame:
+        """Score and tag the comments, and add ``n_hits``."""
+        return (
+            self._valences.look_up(comments, self._tokens, "_valences")
+            .withColumns(self._figures)
+            .withColumn("sentiment_tag", self._tag)
+            .drop("_valences")
+        )
 
 
-def strongest_words(comments: DataFrame, lexicon: Dictionary, count: int = 10) -> DataFrame:
+def strongest_words(comments: DataFrame, lexicon: DataFrame, count: int = 10) -> DataFrame:
     """The lexicon words that move each topic's mood the most, with their share of all movement."""
     tokens = comments.select("subreddit", F.explode(raw_tokens(F.col("body"))).alias("word"))
-    charged = lexicon.entries.where(F.col("value") != 0)
+    charged = lexicon.select("word", "valence_t").where(F.col("valence_t") != 0)
     hits = materialize(
         join_lookup(tokens, charged, ["word"], size=size_in_bytes(charged))
         .groupBy("subreddit", "word")
-        .agg(F.count("*").alias("n_hits"), F.sum("value").alias("total_t"))
+        .agg(F.count("*").alias("n_hits"), F.sum("valence_t").alias("total_t"))
     )
     strength = F.abs("total_t")
     movement = hits.groupBy("subreddit").agg(F.sum(strength).alias("movement"))
@@ -55,9 +74,9 @@ def with_labels(comments: DataFrame, labels: DataFrame, how: str = "inner") -> D
     return comments.join(labels.where(F.col("human_tag").isNotNull()), "id", how)
 
 
-def agreement(comments: DataFrame, labels: DataFrame, lexicon: Dictionary) -> DataFrame:
-    """The full confusion matrix of hand labels against the tags of the lexicon scorer."""
-    scored = score_comments(with_labels(comments, labels), lexicon)
+def agreement(comments: DataFrame, labels: DataFrame, scorer: Scorer) -> DataFrame:
+    """The full confusion matrix of hand labels against the tags of a scorer."""
+    scored = scorer(with_labels(comments, labels))
     found = scored.groupBy("human_tag", "sentiment_tag").count()
     pairs = [(human, scorer) for human in TAGS for scorer in TAGS]
     cell_name = F.concat_ws("_", "human_tag", "sentiment_tag")

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from threadpulse.functions.arrays import both_ways
 from threadpulse.functions.counts import n_comments, sums
 from threadpulse.functions.sentiment import mean_of_totals, score_totals
-from threadpulse.operators.dictionaries import Dictionary, WordList
+from threadpulse.operators.dictionaries import WordList
 from threadpulse.operators.graphs import CHECKPOINT_INTERVAL
 from threadpulse.operators.joins import join_lookup, size_in_bytes
 from threadpulse.operators.ordering import number_rows, top_per_group
@@ -38,7 +39,7 @@ def memberships(word_sets: DataFrame, weight: Column) -> DataFrame:
     return (
         word_sets.repartition("set_id")
         .sortWithinPartitions("set_id")
-        .select("set_id", weight.alias("weight"), F.explode("words").alias("ngram"))
+        .select("set_id", weight.alias("set_weight"), F.explode("words").alias("ngram"))
     )
 
 
@@ -52,7 +53,7 @@ def sum_over_sets(members: DataFrame, values: DataFrame, size: int) -> DataFrame
     carried = [F.first(name).alias(name) for name in values.columns if name != "ngram"]
     return (
         join_lookup(members, values, ["ngram"], size=size)
-        .withColumn("total", F.col("weight") * set_sum)
+        .withColumn("total", F.col("set_weight") * set_sum)
         .groupBy("ngram")
         .agg(*carried, *sums("total"))
     )
@@ -60,7 +61,7 @@ def sum_over_sets(members: DataFrame, values: DataFrame, size: int) -> DataFrame
 
 def propagate_valence(
     comments: DataFrame,
-    lexicon: Dictionary,
+    lexicon: DataFrame,
     stop_words: WordList,
     iterations: int = 10,
     min_comments: int = 5,
@@ -71,7 +72,7 @@ def propagate_valence(
     word the mean value of its comments. Lexicon words keep their valence throughout.
     """
     word_sets = distinct_word_sets(comments.select("body"), stop_words)
-    known = lexicon.entries.select(F.col("word").alias("ngram"), (F.col("value") / 10).alias("known"))
+    known = lexicon.select("word", F.col("valence_t") / 10).toDF("ngram", "known")
     state = materialize(
         _vocabulary(word_sets)
         .join(known, "ngram", "left")
@@ -102,11 +103,7 @@ def associations(
     size = size_in_bytes(vocabulary)
 
     shared = _shared_comments(word_sets, vocabulary, size, min_comments)
-    directions = [
-        F.struct(F.col(start).alias("word"), F.col(end).alias("other"))
-        for start, end in (("word", "other"), ("other", "word"))
-    ]
-    pairs = shared.select(F.inline(F.array(*directions)), "n_comments", mean_of_totals())
+    pairs = shared.select(both_ways("word", "other"), "n_comments", mean_of_totals())
     pairs = join_lookup(pairs, vocabulary, ["word"], size=size)
     pairs = join_lookup(pairs, vocabulary.toDF("partner", "n_other", "other"), ["other"], size=size)
     either = F.col("n") + F.col("n_other") - F.col("n_comments")

@@ -22,7 +22,7 @@ from threadpulse.streaming.consumer import Consumer
 
 def _consume(data: Dataset, bus: Bus, output: str | None, *outputs: str) -> Store:
     store = Store(data.spark, output or scratch_folder(data.spark, "store"))
-    return Consumer(bus, data.topic_file, store, data.lexicon, data.stop_words, outputs).run()
+    return Consumer(bus, data.topic_file, store, data.scorer, data.stop_words, outputs).run()
 
 
 def ingest_comments(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -118,7 +118,7 @@ def stream_tags_per_minute(
 ) -> DataFrame:
     """Keep the tags per minute right from the bus: redeliveries count once, and edits count."""
     data = Dataset(spark, data_dir)
-    table = corrections.MinuteTags(spark, _folder(spark, output), data.lexicon)
+    table = corrections.MinuteTags(spark, _folder(spark, output), data.scorer)
     return table.catch_up(replay.as_stream(data, "bus_messages")).read()
 
 
@@ -134,7 +134,7 @@ def stream_corrected_words(
 ) -> DataFrame:
     """Keep word counts that redeliveries do not inflate and that follow edits and deletions."""
     data = Dataset(spark, data_dir)
-    table = corrections.CorrectedWords(spark, _folder(spark, output), data.lexicon, data.stop_words)
+    table = corrections.CorrectedWords(spark, _folder(spark, output), data.scorer, data.stop_words)
     return table.catch_up(replay.as_stream(data, "bus_messages")).read()
 
 
@@ -149,7 +149,7 @@ def stream_live_feed(spark: SparkSession, data_dir: str, output: str | None = No
     """Keep the 100 newest comments of each listed topic at hand, in their latest version."""
     data = Dataset(spark, data_dir)
     topics = WordList(data.topics, "subreddit")
-    table = sequences.LiveFeed(spark, _folder(spark, output), topics, data.lexicon)
+    table = sequences.LiveFeed(spark, _folder(spark, output), topics, data.scorer)
     return table.catch_up(replay.as_stream(data, "bus_messages")).read()
 
 
@@ -175,7 +175,7 @@ def stream_negative_streaks(
 ) -> DataFrame:
     """Raise an alert as soon as a topic gets three negative messages in a row."""
     data = Dataset(spark, data_dir)
-    table = sequences.NegativeStreaks(spark, _folder(spark, output), data.lexicon)
+    table = sequences.NegativeStreaks(spark, _folder(spark, output), data.scorer)
     return replay.feed_in_order(data, "bus_messages", "msg_offset", table)
 
 

@@ -50,7 +50,7 @@ class _Rehearsal:
             self.bus,
             topic_file or data.topic_file,
             self.store,
-            data.lexicon,
+            data.scorer,
             data.stop_words,
             outputs,
             start_from,

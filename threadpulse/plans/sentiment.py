@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from threadpulse.operators import context_rules, scoring
+from threadpulse.operators import scoring
+from threadpulse.operators.context_rules import ContextScorer, PhraseScorer
 from threadpulse.plans import sql_parts as sql
 from threadpulse.sources.dataset import Dataset
 
@@ -12,7 +13,7 @@ from threadpulse.sources.dataset import Dataset
 def sentiment_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each fetched comment's raw text with the lexicon, and tag it."""
     data = Dataset(spark, data_dir)
-    scored = scoring.score_comments(data.crawled_texts, data.lexicon)
+    scored = data.scorer.with_hits(data.crawled_texts)
     return scored.select("fetch_id", "n_hits", "sentiment_score", "sentiment_tag").distinct()
 
 
@@ -25,10 +26,8 @@ SELECT fetch_id, n_hits, sentiment_score, {sql.tag()} AS sentiment_tag FROM scor
 def sentiment_context_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each fetched comment with negation, degree words, capitals, "but" and punctuation."""
     data = Dataset(spark, data_dir)
-    scored = context_rules.score_with_context(
-        data.crawled_texts, data.table("lexicon"), data.table("modifier_words")
-    )
-    return scored.select("fetch_id", "sentiment_score").distinct()
+    scorer = ContextScorer(data.table("lexicon"), data.table("modifier_words"))
+    return scorer(data.crawled_texts).select("fetch_id", "sentiment_score").distinct()
 
 
 def _modified_sql(distance: int, fade: float) -> str:
@@ -78,16 +77,14 @@ SELECT fetch_id, coalesce(round(x / sqrt(x * x + 15), 4), 0) AS sentiment_score
 def sentiment_full_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each fetched comment with the context rules plus idioms, phrases and odd negations."""
     data = Dataset(spark, data_dir)
-    scored = context_rules.score_with_phrases(
-        data.crawled_texts, data.table("lexicon"), data.table("modifier_words")
-    )
+    scored = PhraseScorer(data.table("lexicon"), data.table("modifier_words"))(data.crawled_texts)
     return scored.select("fetch_id", "sentiment_score", "sentiment_tag").distinct()
 
 
 def sentiment_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain each topic's mood by the lexicon words that push it up or down the most."""
     data = Dataset(spark, data_dir)
-    return scoring.strongest_words(data.comment_texts, data.lexicon)
+    return scoring.strongest_words(data.comment_texts, data.table("lexicon"))
 
 
 SENTIMENT_DRIVERS_SQL = f"""
@@ -109,7 +106,7 @@ FROM hits QUALIFY place <= 10
 def scorer_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the lexicon scorer's tags against the hand labels."""
     data = Dataset(spark, data_dir)
-    return scoring.agreement(data.comment_texts, data.table("comment_labels"), data.lexicon)
+    return scoring.agreement(data.comment_texts, data.table("comment_labels"), data.scorer)
 
 
 SCORER_AGREEMENT_SQL = f"""

@@ -210,7 +210,7 @@ SELECT * FROM rank20
 def lexicon_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest valences for words that the lexicon lacks, from the comments that they share."""
     data = Dataset(spark, data_dir)
-    return word_sets.propagate_valence(data.comment_texts, data.lexicon, data.stop_words)
+    return word_sets.propagate_valence(data.comment_texts, data.table("lexicon"), data.stop_words)
 
 
 def _propagation_step_sql(step: int) -> str:

@@ -7,7 +7,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadpulse.operators.dictionaries import Dictionary, WordList
+from threadpulse.operators.dictionaries import WordList
+from threadpulse.operators.scoring import LexiconScorer
 from threadpulse.session import scratch_folder
 from threadpulse.sources import topics
 
@@ -86,9 +87,9 @@ class Dataset:
         return topics.parse_lines(self.table("topic_lines"))
 
     @cached_property
-    def lexicon(self) -> Dictionary:
-        """The valence of each word, in tenths."""
-        return Dictionary(self.table("lexicon"), F.col("valence_t"))
+    def scorer(self) -> LexiconScorer:
+        """Scores comments with the lexicon."""
+        return LexiconScorer(self.table("lexicon"))
 
     @cached_property
     def stop_words(self) -> WordList:

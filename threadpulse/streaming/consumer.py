@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from threadpulse.operators.dictionaries import Dictionary, WordList
+from threadpulse.operators.dictionaries import WordList
 from threadpulse.operators.messages import latest_versions, usable
-from threadpulse.operators.scoring import score_comments
+from threadpulse.operators.scoring import Scorer
 from threadpulse.operators.words import word_totals
 from threadpulse.session import cached
 from threadpulse.sources.bus import Bus, StartFrom
@@ -44,7 +44,7 @@ class Consumer:
     bus: Bus
     topic_file: str
     store: Store
-    lexicon: Dictionary
+    scorer: Scorer
     stop_words: WordList
     outputs: Sequence[str] = ("comments", "words")
     start_from: StartFrom = "earliest"
@@ -70,7 +70,7 @@ class Consumer:
 
     def apply(self, batch: DataFrame, write_id: str) -> None:
         """Score a batch of decoded messages and pass it to each output."""
-        scored = score_comments(batch, self.lexicon).drop("n_hits")
+        scored = self.scorer(batch)
         if len(self.outputs) == 1:
             self._write(scored, write_id)
         else:

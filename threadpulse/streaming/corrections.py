@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadpulse.functions.times import MINUTE, floor_time, utc_date
-from threadpulse.operators.dictionaries import Dictionary, WordList
+from threadpulse.operators.dictionaries import WordList
 from threadpulse.operators.messages import COMMENT_KEY, latest_versions, usable
-from threadpulse.operators.scoring import score_comments
+from threadpulse.operators.scoring import Scorer
 from threadpulse.operators.words import occurrences
 from threadpulse.session import cached
 from threadpulse.sources.keyed_table import TableSpec
@@ -30,9 +30,9 @@ class CorrectedCounts(UpsertedTable):
     # The columns of a comment that the counts depend on, with their types.
     CONTENT: ClassVar[dict[str, str]]
 
-    def __init__(self, spark: SparkSession, folder: str, lexicon: Dictionary):
+    def __init__(self, spark: SparkSession, folder: str, scorer: Scorer):
         super().__init__(spark, folder)
-        self.lexicon = lexicon
+        self.scorer = scorer
         content = ", ".join(f"{name} {data_type}" for name, data_type in self.CONTENT.items())
         spec = TableSpec(
             columns=f"id string, created bigint, msg_offset bigint, {content}, event_date date",
@@ -50,7 +50,7 @@ class CorrectedCounts(UpsertedTable):
         return usable(stream).select(*COMMENT_KEY, "msg_offset", "body")
 
     def apply(self, batch: DataFrame, write_id: str) -> None:
-        scored = score_comments(batch, self.lexicon)
+        scored = self.scorer(batch)
         latest = latest_versions(scored.select(*COMMENT_KEY, "msg_offset", *self.CONTENT))
         with cached(latest.withColumn("event_date", utc_date("created"))) as arrived:
             # The counts go first, so that a retry still finds the versions to take back.
@@ -103,8 +103,8 @@ class CorrectedWords(CorrectedCounts):
         added=("frequency", "scaled_sum"),
     )
 
-    def __init__(self, spark: SparkSession, folder: str, lexicon: Dictionary, stop_words: WordList):
-        super().__init__(spark, folder, lexicon)
+    def __init__(self, spark: SparkSession, folder: str, scorer: Scorer, stop_words: WordList):
+        super().__init__(spark, folder, scorer)
         self.stop_words = stop_words
 
     def count(self, changes: DataFrame) -> DataFrame:

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from threadpulse.functions.arrays import total
 from threadpulse.functions.counts import sums
 from threadpulse.functions.sentiment import is_negative, mean_of_totals
-from threadpulse.operators.dictionaries import Dictionary, WordList
+from threadpulse.operators.dictionaries import WordList
 from threadpulse.operators.messages import COMMENT_KEY, latest_versions, usable
 from threadpulse.operators.ordering import top_per_group, with_preceding
-from threadpulse.operators.scoring import score_comments
+from threadpulse.operators.scoring import Scorer
 from threadpulse.operators.users import SESSION_TOTALS, number_sessions, session_pieces
 from threadpulse.session import cached
 from threadpulse.sources.keyed_table import TableSpec
@@ -37,10 +37,10 @@ class LiveFeed(UpsertedTable):
         key=("subreddit", "place"),
     )
 
-    def __init__(self, spark: SparkSession, folder: str, topics: WordList, lexicon: Dictionary):
+    def __init__(self, spark: SparkSession, folder: str, topics: WordList, scorer: Scorer):
         super().__init__(spark, folder)
         self.topics = topics
-        self.lexicon = lexicon
+        self.scorer = scorer
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         listed = self.topics.keep(usable(stream), "subreddit")
@@ -50,7 +50,7 @@ class LiveFeed(UpsertedTable):
         deliveries = batch.unionByName(self.table.read().select(batch.columns))
         comments = latest_versions(deliveries, key=("subreddit", *COMMENT_KEY))
         newest = top_per_group(comments, ["subreddit"], [F.desc("created"), "id"], self.LENGTH)
-        self.table.upsert(score_comments(newest, self.lexicon), write_id)
+        self.table.upsert(self.scorer(newest), write_id)
 
     def read(self) -> DataFrame:
         return self.table.read().drop("msg_offset")
@@ -135,9 +135,9 @@ class NegativeStreaks(UpsertedTable):
         key=("subreddit", "place"),
     )
 
-    def __init__(self, spark: SparkSession, folder: str, lexicon: Dictionary):
+    def __init__(self, spark: SparkSession, folder: str, scorer: Scorer):
         super().__init__(spark, folder)
-        self.lexicon = lexicon
+        self.scorer = scorer
         self.tails = self._open("tails", self.TAILS)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -145,7 +145,7 @@ class NegativeStreaks(UpsertedTable):
 
     def apply(self, batch: DataFrame, write_id: str) -> None:
         columns = ["subreddit", "msg_offset", "sentiment_score"]
-        with cached(score_comments(batch, self.lexicon).select(columns)) as scored:
+        with cached(self.scorer(batch).select(columns)) as scored:
             carried = self.tails.look_up(scored.select("subreddit").distinct())
             log = scored.withColumn("is_new", F.lit(True)).unionByName(
                 carried.select(*columns, F.lit(False).alias("is_new"))
