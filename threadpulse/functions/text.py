@@ -43,8 +43,11 @@ def clean_tokens(body: Column) -> Column:
 
 
 def has_letter(cleaned: Column) -> Column:
-    """Whether cleaned, lower-cased text is more than digits and spaces."""
-    return cleaned.rlike("[a-z]")
+    """Whether cleaned, lower-cased text is more than digits and spaces.
+
+    Nearly all words begin with a letter, and the comparison spares those the pattern.
+    """
+    return (cleaned >= "a") | cleaned.rlike("[a-z]")
 
 
 def bigrams(tokens: Column) -> Column:

@@ -85,18 +85,19 @@ class WordList:
 
     def __init__(self, table: DataFrame, column: str):
         self.words = table.select(F.col(column).alias("word")).dropna()
+        self._conditions: dict[str, Column] = {}
 
     def keep(self, rows: DataFrame, column: str) -> DataFrame:
         """The rows, of a batch or a stream, whose ``column`` is on the list."""
         if self._inline is None:
             return self._join(rows, column, "left_semi")
-        return rows.where(F.col(column).isin(self._inline))
+        return rows.where(self._is_listed(column))
 
     def drop(self, rows: DataFrame, column: str) -> DataFrame:
         """The rows, of a batch or a stream, whose non-null ``column`` is not on the list."""
         if self._inline is None:
             return self._join(rows, column, "left_anti")
-        return rows.where(~F.col(column).isin(self._inline))
+        return rows.where(~self._is_listed(column))
 
     def drop_from_array(self, rows: DataFrame, words: Column, into: str) -> DataFrame:
         """Add the array ``into``: those of ``words`` that are not on the list, in order."""
@@ -112,6 +113,12 @@ class WordList:
         rows = _rows_if_small(self.words, MAX_INLINE_WORDS)
         return None if rows is None else sorted({row["word"] for row in rows})
 
+    def _is_listed(self, column: str) -> Column:
+        """The condition is kept, since a stream asks for it again in every batch."""
+        if column not in self._conditions:
+            self._conditions[column] = F.col(column).isin(self._inline)
+        return self._conditions[column]
+
     @cached_property
     def _size(self) -> int:
         return size_in_bytes(self.words)

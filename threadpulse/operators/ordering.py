@@ -130,18 +130,14 @@ def trailing(
     )
 
 
-def split_by_range(rows: DataFrame, column: str, count: int) -> dict[str, DataFrame]:
-    """All rows in up to ``count`` ascending ranges of a whole-numbered, non-null column.
+def value_ranges(rows: DataFrame, column: str, count: int) -> dict[str, Column]:
+    """Up to ``count`` ascending conditions that cover a whole-numbered, non-null column.
 
-    Each piece is named after its range, so the same rows are always cut and named alike.
+    Each is named after its range, so the same rows are always cut and named alike.
     """
     least, greatest = rows.agg(F.min(column), F.max(column)).first()
     if least is None:
         return {}
     width = (greatest - least) // count + 1
-    return {
-        f"{column} {low} to {low + width - 1}": rows.where(
-            F.col(column).between(low, min(low + width - 1, greatest))
-        )
-        for low in range(least, greatest + 1, width)
-    }
+    bounds = [(low, min(low + width - 1, greatest)) for low in range(least, greatest + 1, width)]
+    return {f"{column} {low} to {high}": F.col(column).between(low, high) for low, high in bounds}

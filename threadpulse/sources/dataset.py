@@ -5,12 +5,12 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from threadpulse.operators.dictionaries import WordList
 from threadpulse.operators.scoring import LexiconScorer
 from threadpulse.session import scratch_folder
 from threadpulse.sources import topics
+from threadpulse.sources.files import Folder, Size
 
 SCHEMAS = {
     "crawled_comments": (
@@ -33,14 +33,8 @@ SCHEMAS = {
     "stop_words": "word string, origin string",
 }
 
-
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal a table of few files out to all cores before costly work on its text.
-
-    A table with at least one file per core is left alone, so large inputs are never shuffled.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 0 < len(rows.inputFiles()) < cores else rows
+# About this much Parquet makes one task of a scan.
+TASK_BYTES = 128 * 2**20
 
 
 class Dataset:
@@ -61,6 +55,20 @@ class Dataset:
         """All rows of a table."""
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
+    def size(self, name: str) -> Size:
+        """How much room a table takes."""
+        return Folder(self.spark, self.path(name)).size()
+
+    def spread(self, name: str) -> DataFrame:
+        """A table dealt out to all cores, for costly work on its text.
+
+        Only a table too small to keep them busy by itself is shuffled for this.
+        """
+        rows, size = self.table(name), self.size(name)
+        cores = self.spark.sparkContext.defaultParallelism
+        is_small = size.n_files < cores and size.n_bytes < cores * TASK_BYTES
+        return rows.repartition(cores) if is_small else rows
+
     @property
     def comments(self) -> DataFrame:
         """The stored comments."""
@@ -69,17 +77,17 @@ class Dataset:
     @property
     def comment_texts(self) -> DataFrame:
         """The stored comments, spread out for work on their bodies."""
-        return spread(self.comments)
+        return self.spread("stored_comments")
 
     @property
     def messages(self) -> DataFrame:
         """The log of the message bus, spread out for decoding."""
-        return spread(self.table("bus_messages"))
+        return self.spread("bus_messages")
 
     @property
     def crawled_texts(self) -> DataFrame:
         """``fetch_id`` and ``body`` of what the crawler fetched, spread out for scoring."""
-        return spread(self.table("crawled_comments").select("fetch_id", "body"))
+        return self.spread("crawled_comments").select("fetch_id", "body")
 
     @property
     def topics(self) -> DataFrame:

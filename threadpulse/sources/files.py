@@ -2,9 +2,18 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 
 
+class Size(NamedTuple):
+    """How much lies at a path."""
+
+    n_files: int
+    n_bytes: int
+
+
 def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write ``rows`` as Parquet to a path that does not exist yet, and read them back."""
     rows.write.partitionBy(*partition_by).parquet(path)
@@ -20,6 +29,10 @@ class Folder:
         self._root = self._hadoop_path(self.path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def is_on_local_disk(self) -> bool:
+        """Whether the path is one of this machine's own file system."""
+        return self._files.getUri().getScheme() == "file"
+
     def create(self) -> None:
         """Make the folder and its parents if they are absent."""
         self._files.mkdirs(self._root)
@@ -30,6 +43,11 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._root))
 
+    def size(self) -> Size:
+        """The files at any depth below it. A path that is a file counts as one."""
+        summary = self._files.getContentSummary(self._root)
+        return Size(summary.getFileCount(), summary.getLength())
+
     def has(self, name: str) -> bool:
         """Whether something exists at this path below the folder."""
         return self._files.exists(self._entry(name))

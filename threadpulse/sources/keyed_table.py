@@ -110,7 +110,10 @@ class KeyedTable:
             self.replace(self.read())
 
     def unused_folders(self) -> list[str]:
-        """Superseded folders, which a retention job may delete once older readers are done."""
+        """Superseded folders, which a retention job may delete once older readers are done.
+
+        The table forgets the ``write_id`` of a folder that is deleted.
+        """
         parts = self._parts()
         current = self._current(parts)
         settled = [part for part in parts if part.last < self._next_number(current)]

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from threadpulse.session import scratch_folder
 from threadpulse.sources.bus import FolderBus, stream_folder
-from threadpulse.sources.dataset import SCHEMAS, Dataset
+from threadpulse.sources.dataset import SCHEMAS, TASK_BYTES, Dataset
 from threadpulse.sources.files import Folder
 from threadpulse.streaming.live_table import LiveTable
 
@@ -17,6 +17,9 @@ MIN_BATCHES = 3
 # Bounds a micro-batch: a longer history means more batches, not larger ones.
 MAX_FILES_PER_CORE = 4
 
+# A smaller file is not worth a task of its own.
+MIN_FILE_BYTES = 256 * 2**10
+
 
 def as_stream(data: Dataset, name: str) -> DataFrame:
     """A table as a stream, in no particular order."""
@@ -36,17 +39,15 @@ def feed_in_order(data: Dataset, name: str, column: str, table: LiveTable) -> Da
     files, which are handed over a batch at a time, each once the previous one is committed.
     """
     spark, rows = data.spark, data.table(name)
-    cores = spark.sparkContext.defaultParallelism
     root = scratch_folder(spark, "replay")
     waiting, arrived = Folder(spark, f"{root}/waiting"), Folder(spark, f"{root}/arrived")
-    n_files = max(len(rows.inputFiles()), MIN_BATCHES * cores)
-    rows.repartitionByRange(n_files, column).write.option("maxRecordsPerFile", 0).parquet(
-        waiting.path
-    )
+    # The hash breaks ties, so that the rows of one value can fill more than one file.
+    ranges = rows.repartitionByRange(_n_files(data, name), column, F.hash(*rows.columns))
+    ranges.write.option("maxRecordsPerFile", 0).parquet(waiting.path)
     arrived.create()
     files = [file for file in waiting.names() if file.startswith("part-")]
     files.sort(key=lambda file: int(file.split("-")[1]))
-    step = _files_per_batch(len(files), cores)
+    step = _files_per_batch(data, len(files))
     for first in range(0, len(files), step):
         for file in files[first : first + step]:
             waiting.move(file, arrived)
@@ -60,14 +61,23 @@ def _batched_files(data: Dataset, name: str) -> tuple[str, int]:
     A large table is streamed where it lies. Only one with too few files to keep all cores busy
     for several batches is split up first.
     """
-    rows, folder = data.table(name), data.path(name)
-    cores = data.spark.sparkContext.defaultParallelism
-    n_files = len(rows.inputFiles())
-    if n_files < MIN_BATCHES * cores:
-        n_files, folder = MIN_BATCHES * cores, scratch_folder(data.spark, "replay")
-        rows.repartition(n_files).write.parquet(folder)
-    return folder, _files_per_batch(n_files, cores)
+    n_files, folder = data.size(name).n_files, data.path(name)
+    if n_files < MIN_BATCHES * _cores(data):
+        n_files, folder = _n_files(data, name), scratch_folder(data.spark, "replay")
+        data.table(name).repartition(n_files).write.parquet(folder)
+    return folder, _files_per_batch(data, n_files)
+
+
+def _n_files(data: Dataset, name: str) -> int:
+    """Into how many files to cut a table: one per core and batch, if they are of a useful size."""
+    n_bytes = data.size(name).n_bytes
+    per_batch = min(_cores(data), n_bytes // (MIN_BATCHES * MIN_FILE_BYTES) + 1)
+    return max(MIN_BATCHES * per_batch, math.ceil(n_bytes / TASK_BYTES))
+
+
+def _files_per_batch(data: Dataset, n_files: int) -> int:
+    return max(1, min(math.ceil(n_files / MIN_BATCHES), MAX_FILES_PER_CORE * _cores(data)))
 
 
-def _files_per_batch(n_files: int, cores: int) -> int:
-    return max(1, min(math.ceil(n_files / MIN_BATCHES), MAX_FILES_PER_CORE * cores))
+def _cores(data: Dataset) -> int:
+    return data.spark.sparkContext.defaultParallelism

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from threadpulse.session import is_local
+from threadpulse.sources.files import Folder
 
 # Takes a micro-batch and a write id, which is the same if the batch runs again after a failure.
 BatchHandler = Callable[[DataFrame, str], None]
@@ -25,13 +26,21 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# On a local disk, the default checkpoint manager starts several processes for each rename.
+LOCAL_DISK_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 def start(
     spark: SparkSession, writer: DataStreamWriter, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
     """Start a query that records its progress in ``checkpoint``."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    with _stream_defaults(spark):
+    with _stream_defaults(spark, checkpoint):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
@@ -58,11 +67,13 @@ def run_to_end(query: StreamingQuery) -> None:
 
 
 @contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+def _stream_defaults(spark: SparkSession, checkpoint: str) -> Iterator[None]:
     """Apply defaults while a query copies the session's settings, then take them back."""
     defaults = dict(STATE_SETTINGS)
     if is_local(spark):
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    if Folder(spark, checkpoint).is_on_local_disk():
+        defaults |= LOCAL_DISK_SETTINGS
     unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, defaults[key])

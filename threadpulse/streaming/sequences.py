@@ -26,6 +26,7 @@ class LiveFeed(UpsertedTable):
     """The newest comments of each listed topic in their latest version, from the bus.
 
     A comment that has dropped out of the feed can never return, so the feed is all the state.
+    A batch rewrites only the feeds of the topics that it mentions.
     """
 
     LENGTH = 100
@@ -47,10 +48,13 @@ class LiveFeed(UpsertedTable):
         return listed.select("subreddit", *COMMENT_KEY, "body", "msg_offset")
 
     def apply(self, batch: DataFrame, write_id: str) -> None:
-        deliveries = batch.unionByName(self.table.read().select(batch.columns))
+        with cached(self._newest(batch).select(batch.columns)) as arrived:
+            shown = self.table.look_up(arrived.select("subreddit")).select(batch.columns)
+            self.table.upsert(self.scorer(self._newest(arrived.union(shown))), write_id)
+
+    def _newest(self, deliveries: DataFrame) -> DataFrame:
         comments = latest_versions(deliveries, key=("subreddit", *COMMENT_KEY))
-        newest = top_per_group(comments, ["subreddit"], [F.desc("created"), "id"], self.LENGTH)
-        self.table.upsert(self.scorer(newest), write_id)
+        return top_per_group(comments, ["subreddit"], [F.desc("created"), "id"], self.LENGTH)
 
     def read(self) -> DataFrame:
         return self.table.read().drop("msg_offset")
@@ -71,6 +75,7 @@ class AuthorSessions(UpsertedTable):
             " score_sum double"
         ),
         key=("author", "first", "last"),
+        newest_first="last",
     )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
