@@ -44,3 +44,12 @@ def neighbours(
 def total(numbers: Column) -> Column:
     """The sum of an array as a double. Null elements add nothing."""
     return F.aggregate(F.array_compact(numbers), F.lit(0.0), lambda sum_, number: sum_ + number)
+
+
+def vector_sum(vector: str, length: int, weight: str = "1") -> Column:
+    """Aggregate: the arrays of a column added up element by element, each times its ``weight``.
+
+    Every element has a primitive sum of its own, which keeps the aggregate in generated code.
+    """
+    elements = ", ".join(f"sum({weight} * {vector}[{index}])" for index in range(length))
+    return F.expr(f"array({elements})").alias(vector)

@@ -53,3 +53,8 @@ def has_letter(cleaned: Column) -> Column:
 def bigrams(tokens: Column) -> Column:
     """Each two neighbouring tokens joined by a space, in order."""
     return neighbours(tokens, lambda first, second: F.concat_ws(" ", first, second))
+
+
+def digest(text: Column | str) -> Column:
+    """A short stand-in by which texts are compared without shuffling them. Null has its own."""
+    return F.coalesce(F.sha2(text, 256), F.lit(""))

@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadpulse.functions.arrays import both_ways
+from threadpulse.functions.arrays import both_ways, vector_sum
 from threadpulse.operators.dictionaries import WordList
 from threadpulse.operators.joins import join_lookup, size_in_bytes
 from threadpulse.operators.ordering import top_per_group
@@ -41,14 +41,17 @@ def word_vectors(
 
     Each distinct text counts once, so that pasted notices do not define a word's meaning.
     """
-    matrix = materialize(_information_matrix(comments, stop_words, reach, min_frequency))
+    cells = _information_matrix(comments, stop_words, reach, min_frequency)
+    # With the cells of a word side by side, each task ships about one sum per word.
+    matrix = materialize(cells.repartitionByRange("ngram", "context"))
+    product = vector_sum("vector", dimensions, "weight")
     axes = F.sequence(F.lit(1), F.lit(dimensions))
     noise = F.transform(axes, lambda axis: F.xxhash64("ngram", axis) / 2.0**63)
     vectors = materialize(matrix.select("ngram").distinct().withColumn("vector", noise))
     size = size_in_bytes(vectors)
     for _ in range(iterations):
         joined = join_lookup(matrix, vectors.toDF("context", "vector"), ["context"], size=size)
-        vectors = materialize(joined.groupBy("ngram").agg(_weighted_sum(dimensions)))
+        vectors = materialize(joined.groupBy("ngram").agg(product))
     return _whitened(vectors, dimensions)
 
 
@@ -78,17 +81,12 @@ def _information_matrix(
     return meetings.select("ngram", "context", weight.alias("weight")).where(F.col("weight") > 0)
 
 
-def _weighted_sum(dimensions: int) -> Column:
-    """Aggregate ``weight`` times ``vector``, with a primitive sum for each axis."""
-    axes = ", ".join(f"sum(weight * vector[{axis}])" for axis in range(dimensions))
-    return F.expr(f"array({axes})").alias("vector")
-
-
 def _whitened(vectors: DataFrame, dimensions: int) -> DataFrame:
     """Give all directions the same spread, lest the strongest drown the others, then normalise."""
     gram = np.zeros((dimensions, dimensions))
     by_axis = vectors.select("vector", F.posexplode("vector").alias("axis", "weight"))
-    for axis, row in by_axis.groupBy("axis").agg(_weighted_sum(dimensions)).collect():
+    gram_rows = by_axis.groupBy("axis").agg(vector_sum("vector", dimensions, "weight"))
+    for axis, row in gram_rows.collect():
         gram[axis] = row
     spreads, directions = np.linalg.eigh(gram)
     distinct = spreads > spreads.max() * 1e-12

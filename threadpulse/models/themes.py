@@ -1,26 +1,29 @@
-"""The themes that run through the comments, found by latent Dirichlet allocation."""
+"""The themes that run through the comments.
+
+Comments are short, so each is taken to have one theme: a mixture of unigrams (Nigam et al.,
+Machine Learning 2000), fitted by expectation maximisation. The model is a table with a row per
+word, and each iteration is a join and two sums, so the vocabulary may be of any size.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from threadpulse.functions.arrays import bind, total, vector_sum
 from threadpulse.functions.counts import sums
 from threadpulse.functions.sentiment import mean_of_totals, score_totals
 from threadpulse.operators.dictionaries import WordList
 from threadpulse.operators.joins import join_lookup, size_in_bytes
 from threadpulse.operators.ordering import top_per_group
 from threadpulse.operators.word_sets import distinct_word_sets
-from threadpulse.session import materialize
+from threadpulse.session import cached, materialize
 
 # The theme of comments that have none of the model's words.
 NO_THEME = -1
 
-# The model holds a weight per theme for at most this many words, the most widely used.
-MODEL_WORDS = 2**17
+# The share of a comment's words that is put down to general use rather than to its theme.
+BACKGROUND = 0.3
 
 
 def assign_themes(
@@ -31,43 +34,68 @@ def assign_themes(
     iterations: int = 12,
     seed: int = 1,
 ) -> DataFrame:
-    """Each distinct set of ``words`` with the totals of its comments and its main ``theme``.
+    """Each distinct set of ``words`` with the totals of its comments and its likeliest ``theme``.
 
     Copies of a text count once in training, so that bot notices do not become themes. A word
-    found in more texts than an average theme holds is taken for filler.
+    needs ``min_texts`` texts to say anything about a theme.
     """
-    texts = comments.select("body", "sentiment_score")
-    word_sets = distinct_word_sets(texts, stop_words, *score_totals())
-    max_texts = max(word_sets.count() / n_themes, min_texts)
-    vectorizer = CountVectorizer(
-        inputCol="words",
-        outputCol="features",
-        minDF=min_texts,
-        maxDF=max_texts,
-        vocabSize=MODEL_WORDS,
-    ).fit(word_sets)
-    documents = vectorizer.transform(word_sets)
-    example = documents.select("features").first()
-    if example is None or example.features.size == 0:
-        return word_sets.withColumn("theme", F.lit(NO_THEME))
-    model = LDA(
-        k=n_themes,
-        maxIter=iterations,
-        subsamplingRate=1.0,
-        learningOffset=1.0,
-        docConcentration=[1.0],
-        optimizeDocConcentration=False,
-        seed=seed,
-    ).fit(documents)
-    greatest = F.array_max("shares")
-    theme = F.when(greatest > 0, F.array_position("shares", greatest) - 1).otherwise(NO_THEME)
+    word_sets = distinct_word_sets(
+        comments.select("body", "sentiment_score"), stop_words, *score_totals()
+    )
+    drawn = F.pmod(F.xxhash64("words", F.lit(seed)), F.lit(n_themes))
+    start = F.array(*[(drawn == theme).cast("double") for theme in range(n_themes)])
+    chances = _softmax(F.col("evidence"))
+    with cached(word_sets.select("set_id", "words").repartition("set_id")) as texts:
+        members = texts.select("set_id", F.explode("words").alias("ngram"))
+        uses = _expected_uses(texts.withColumn("chances", start), n_themes, min_texts)
+        size = size_in_bytes(uses)
+        for _ in range(iterations):
+            judged = _evidence(members, uses, n_themes, size).withColumn("chances", chances)
+            # Both sides are partitioned by set, so this join moves no rows.
+            weighted = texts.join(judged.hint("merge"), "set_id")
+            uses = _expected_uses(weighted, n_themes, min_texts)
+        likeliest = F.array_position("evidence", F.array_max("evidence")) - 1
+        return materialize(
+            word_sets.join(_evidence(members, uses, n_themes, size), "set_id", "left")
+            .withColumn("theme", F.coalesce(likeliest, F.lit(NO_THEME)).cast("int"))
+            .drop("evidence")
+        )
+
+
+def _expected_uses(texts: DataFrame, n_themes: int, min_texts: int) -> DataFrame:
+    """Each word's ``n_texts``, and how its ``uses`` divide given the ``chances`` of the texts."""
     return materialize(
-        model.transform(documents)
-        .withColumn("shares", vector_to_array(F.col("topicDistribution")))
-        .select(*word_sets.columns, theme.cast("int").alias("theme"))
+        texts.select(F.explode("words").alias("ngram"), F.col("chances").alias("uses"))
+        .groupBy("ngram")
+        .agg(F.count("*").alias("n_texts"), vector_sum("uses", n_themes))
+        .where(F.col("n_texts") >= min_texts)
     )
 
 
+def _evidence(members: DataFrame, uses: DataFrame, n_themes: int, size: int) -> DataFrame:
+    """Per set of words, the log of how much likelier each theme makes it than general use does."""
+    theme_sizes = [mass or 0.0 for mass in uses.agg(vector_sum("uses", n_themes)).first()[0]]
+    scales = F.lit([sum(theme_sizes) / max(mass, 1.0) for mass in theme_sizes])
+
+    def log_lift(in_theme: Column, scale: Column) -> Column:
+        return F.log(BACKGROUND + (1 - BACKGROUND) * scale * in_theme / F.col("n_texts"))
+
+    per_word = uses.select("ngram", F.zip_with("uses", scales, log_lift).alias("evidence"))
+    return (
+        join_lookup(members, per_word, ["ngram"], size=size)
+        .groupBy("set_id")
+        .agg(vector_sum("evidence", n_themes))
+    )
+
+
+def _softmax(logs: Column) -> Column:
+    def normalised(odds: Column) -> Column:
+        return bind(total(odds), lambda sum_: F.transform(odds, lambda item: item / sum_))
+
+    odds = bind(F.array_max(logs), lambda top: F.transform(logs, lambda item: F.exp(item - top)))
+    return bind(odds, normalised)
+
+
 def describe_themes(assigned: DataFrame, n_words: int = 10) -> DataFrame:
     """Per ``theme``: its ``top_words``, ``n_comments``, their ``share`` and mean sentiment.
 

@@ -62,6 +62,39 @@ def flair_sentiment(comments: DataFrame) -> DataFrame:
     )
 
 
+def mood_change_sources(comments: DataFrame) -> DataFrame:
+    """Split the change of the overall mean from one day to the next among the topics.
+
+    ``mood_effect`` comes from a topic's own mean changing, at its average share of the two days.
+    ``volume_effect`` comes from its share changing while its mood differs from the overall one.
+    A day's effects add up to its change. Days that follow one without scores have no rows.
+    """
+    cells = materialize(
+        comments.where(F.col("sentiment_score").isNotNull())
+        .groupBy(utc_date("created").alias("event_date"), "subreddit")
+        .agg(*score_totals())
+    )
+    totals = ("n_scored", "score_sum", "n_before", "sum_before")
+    day_before = cells.withColumn("event_date", F.date_add("event_date", 1)).withColumnsRenamed(
+        {"n_scored": "n_before", "score_sum": "sum_before"}
+    )
+    both = cells.unionByName(day_before, allowMissingColumns=True)
+    topics = both.groupBy("event_date", "subreddit").agg(*sums(*totals)).fillna(0)
+    days = both.groupBy("event_date").agg(*[F.sum(name).alias(f"all_{name}") for name in totals])
+
+    share, old_share = (F.col(name) / F.col(f"all_{name}") for name in ("n_scored", "n_before"))
+    means = [F.try_divide("score_sum", "n_scored"), F.try_divide("sum_before", "n_before")]
+    mean, old_mean = F.coalesce(*means), F.coalesce(*reversed(means))
+    old_overall = F.col("all_sum_before") / F.col("all_n_before")
+    return join_lookup(topics, days.dropna(), ["event_date"]).select(
+        "event_date",
+        "subreddit",
+        "n_scored",
+        ((share + old_share) / 2 * (mean - old_mean)).alias("mood_effect"),
+        ((share - old_share) * ((mean + old_mean) / 2 - old_overall)).alias("volume_effect"),
+    )
+
+
 def extreme_comments(comments: DataFrame, count: int = 3) -> DataFrame:
     """The most positive and most negative comments of each topic and day; later ones win ties."""
     group = ["subreddit", "event_date", "sentiment_tag"]

@@ -21,28 +21,23 @@ def _edges(links: DataFrame, *keep: str) -> DataFrame:
 def page_rank(links: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
     """``node``, ``n_links`` and ``rank`` after a fixed number of iterations over weighted links.
 
-    The links stay where they are; ranks travel to them, and what flows into a hub is added up in
-    each task before the shuffle.
+    The links stay where they are, and ranks travel to them. They lie in equal ranges by target,
+    so a hub spreads over several tasks and an iteration shuffles about one row per node.
     """
-    with cached(_edges(materialize(links), "weight")) as edges:
-        nodes = materialize(
-            edges.groupBy("node").agg(
-                F.count("*").alias("n_links"), F.sum("weight").alias("strength")
-            )
-        )
+    by_target = _edges(materialize(links), "weight").repartitionByRange("neighbour", "node")
+    target = F.col("neighbour").alias("node")
+    degrees = [F.count("*").alias("n_links"), F.sum("weight").alias("strength")]
+    with cached(by_target) as edges:
+        nodes = materialize(edges.groupBy(target).agg(*degrees))
         uniform = 1 / max(nodes.count(), 1)
         size = size_in_bytes(nodes)
         ranks = nodes.withColumn("rank", F.lit(uniform))
         outflow = (F.col("rank") / F.col("strength")).alias("outflow")
         inflow = F.sum(F.col("outflow") * F.col("weight"))
-        gathered = [
-            F.count("*").alias("n_links"),
-            F.sum("weight").alias("strength"),
-            ((1 - damping) * uniform + damping * inflow).alias("rank"),
-        ]
+        rank = ((1 - damping) * uniform + damping * inflow).alias("rank")
         for iteration in range(1, iterations + 1):
             flows = join_lookup(edges, ranks.select("node", outflow), ["node"], size=size)
-            ranks = flows.groupBy(F.col("neighbour").alias("node")).agg(*gathered)
+            ranks = flows.groupBy(target).agg(*degrees, rank)
             if iteration % CHECKPOINT_INTERVAL == 0 or iteration == iterations:
                 ranks = materialize(ranks)
     return ranks.select("node", "n_links", "rank")

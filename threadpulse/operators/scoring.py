@@ -1,21 +1,16 @@
-"""Scoring comments with a lexicon, and reports that explain and check the scores."""
+"""Scoring comments with a lexicon."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadpulse.functions.arrays import total
-from threadpulse.functions.counts import n_comments
-from threadpulse.functions.sentiment import TAGS, squash, tag_of
+from threadpulse.functions.sentiment import squash, tag_of
 from threadpulse.functions.text import raw_tokens
 from threadpulse.operators.dictionaries import Dictionary
-from threadpulse.operators.joins import join_lookup, size_in_bytes
-from threadpulse.operators.messages import COMMENT_KEY
-from threadpulse.operators.ordering import top_per_group
-from threadpulse.session import materialize
 
 # Sets sentiment_score and sentiment_tag from the raw body, and leaves other columns alone.
 Scorer = Callable[[DataFrame], DataFrame]
@@ -48,66 +43,3 @@ class LexiconScorer:
             .withColumn("sentiment_tag", self._tag)
             .drop("_valences")
         )
-
-
-def strongest_words(comments: DataFrame, lexicon: DataFrame, count: int = 10) -> DataFrame:
-    """The lexicon words that move each topic's mood the most, with their share of all movement."""
-    tokens = comments.select("subreddit", F.explode(raw_tokens(F.col("body"))).alias("word"))
-    charged = lexicon.select("word", "valence_t").where(F.col("valence_t") != 0)
-    hits = materialize(
-        join_lookup(tokens, charged, ["word"], size=size_in_bytes(charged))
-        .groupBy("subreddit", "word")
-        .agg(F.count("*").alias("n_hits"), F.sum("valence_t").alias("total_t"))
-    )
-    strength = F.abs("total_t")
-    movement = hits.groupBy("subreddit").agg(F.sum(strength).alias("movement"))
-    return (
-        top_per_group(hits, ["subreddit"], [strength.desc(), "word"], count)
-        .join(movement, "subreddit")
-        .withColumn("share", strength / F.col("movement"))
-        .select("subreddit", "place", "word", "n_hits", "total_t", "share")
-    )
-
-
-def with_labels(comments: DataFrame, labels: DataFrame, how: str = "inner") -> DataFrame:
-    """Add ``human_tag`` by id. A left join keeps the comments that have no verdict."""
-    return comments.join(labels.where(F.col("human_tag").isNotNull()), "id", how)
-
-
-def agreement(comments: DataFrame, labels: DataFrame, scorer: Scorer) -> DataFrame:
-    """The full confusion matrix of hand labels against the tags of a scorer."""
-    scored = scorer(with_labels(comments, labels))
-    found = scored.groupBy("human_tag", "sentiment_tag").count()
-    pairs = [(human, scorer) for human in TAGS for scorer in TAGS]
-    cell_name = F.concat_ws("_", "human_tag", "sentiment_tag")
-    matrix = found.agg(
-        *[
-            F.coalesce(F.sum(F.when(cell_name == name, F.col("count"))), F.lit(0)).alias(name)
-            for name in map("_".join, pairs)
-        ]
-    )
-
-    def cell(human: str, scorer: str) -> Column:
-        count = F.col(f"{human}_{scorer}")
-        of_human = sum(F.col(f"{human}_{tag}") for tag in TAGS)
-        of_scorer = sum(F.col(f"{tag}_{scorer}") for tag in TAGS)
-        return F.struct(
-            F.lit(human).alias("human_tag"),
-            F.lit(scorer).alias("scorer_tag"),
-            count.alias("n_comments"),
-            F.try_divide(count, of_human).alias("share_of_human"),
-            F.try_divide(count, of_scorer).alias("share_of_scorer"),
-        )
-
-    return matrix.select(F.inline(F.array(*[cell(*pair) for pair in pairs])))
-
-
-def tag_movements(before: DataFrame, after: DataFrame) -> DataFrame:
-    """How many comments of each topic went from which tag to which between two scorings."""
-    old = before.select(*COMMENT_KEY, F.col("sentiment_score").alias("old"))
-    new = after.select(*COMMENT_KEY, "subreddit", F.col("sentiment_score").alias("new"))
-    return (
-        new.join(old, list(COMMENT_KEY))
-        .groupBy("subreddit", tag_of("old").alias("old_tag"), tag_of("new").alias("new_tag"))
-        .agg(n_comments(), F.avg("old").alias("old_mean"), F.avg("new").alias("new_mean"))
-    )

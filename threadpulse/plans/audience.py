@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from threadpulse.operators import audiences, users
+from threadpulse.operators import audiences, bots, users
 from threadpulse.plans import sql_parts as sql
 from threadpulse.session import scratch_folder
 from threadpulse.sources.dataset import Dataset
@@ -90,3 +90,33 @@ WITH RECURSIVE {_OVERLAPS}, reachable(subreddit, other) AS (
 )
 SELECT subreddit, min(other) AS community, count(*) AS n_topics FROM reachable GROUP BY 1
 """
+
+
+def bot_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The busy accounts of whose comments at least half repeat an earlier text of their own."""
+    return bots.find_bots(Dataset(spark, data_dir).comments)
+
+
+BOT_ACCOUNTS_SQL = f"""
+WITH {sql.COMMENTS}
+SELECT author, count(*) AS n_comments, count(DISTINCT [body]) AS n_texts, max(n) AS n_top_text,
+       avg(sentiment_score) AS mean_sentiment
+FROM (SELECT *, count(*) OVER (PARTITION BY author, body) AS n FROM comments)
+WHERE author IS NOT NULL GROUP BY 1 HAVING n_comments >= 20 AND n_comments >= 2 * n_texts
+"""
+
+
+def bot_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each topic's mood with and without bots, and whether they decide its overall tag."""
+    comments = Dataset(spark, data_dir).comments
+    return bots.mood_without(comments, bots.find_bots(comments))
+
+
+BOT_INFLUENCE_SQL = f"""
+WITH {sql.COMMENTS}
+SELECT subreddit, count(*) AS n_comments, count(bot) AS n_bot_comments,
+       avg(sentiment_score) AS mean_sentiment,
+       avg(sentiment_score) FILTER (bot IS NULL) AS human_sentiment,
+       {sql.tag("mean_sentiment")} <> {sql.tag("human_sentiment")} AS tag_changes
+FROM comments LEFT JOIN (SELECT author AS bot FROM ({BOT_ACCOUNTS_SQL})) ON bot = author GROUP BY 1
+"""

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from threadpulse.functions.counts import n_comments
 from threadpulse.functions.sentiment import mean_sentiment
-from threadpulse.jobs import producer
+from threadpulse.jobs import producer, upkeep
 from threadpulse.operators.messages import FIELDS
 from threadpulse.operators.panels import topic_headlines
+from threadpulse.operators.scoring import Scorer
 from threadpulse.operators.words import repeated_words
 from threadpulse.plans import sql_parts as sql
 from threadpulse.session import scratch_folder
@@ -20,16 +21,22 @@ from threadpulse.streaming import replay
 from threadpulse.streaming.consumer import Consumer
 
 
-def _consume(data: Dataset, bus: Bus, output: str | None, *outputs: str) -> Store:
+def _consume(
+    data: Dataset, bus: Bus, output: str | None, *outputs: str, scorer: Scorer | None = None
+) -> Store:
     store = Store(data.spark, output or scratch_folder(data.spark, "store"))
-    return Consumer(bus, data.topic_file, store, data.scorer, data.stop_words, outputs).run()
+    scorer = scorer or data.scorer
+    return Consumer(bus, data.topic_file, store, scorer, data.stop_words, outputs).run()
+
+
+def _scored_comments(store: Store) -> DataFrame:
+    return store.comments.read().select(*FIELDS, "event_time", "sentiment_score", "sentiment_tag")
 
 
 def ingest_comments(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the bus into the comments table: listed topics, scored, latest version of each."""
     data = Dataset(spark, data_dir)
-    stored = _consume(data, replay.as_bus(data), output, "comments").comments.read()
-    return stored.select(*FIELDS, "event_time", "sentiment_score", "sentiment_tag")
+    return _scored_comments(_consume(data, replay.as_bus(data), output, "comments"))
 
 
 INGEST_COMMENTS_SQL = f"""
@@ -40,6 +47,13 @@ FROM scored
 """
 
 
+def ingest_with_rules(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Stream the bus into the comments table, scoring with the full rules instead of plain sums."""
+    data = Dataset(spark, data_dir)
+    store = _consume(data, replay.as_bus(data), output, "comments", scorer=data.phrase_scorer)
+    return _scored_comments(store)
+
+
 def ingest_word_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the bus into the running table of word frequency and mean sentiment per topic."""
     data = Dataset(spark, data_dir)
@@ -83,6 +97,23 @@ FROM latest l GROUP BY subreddit
 """
 
 
+def audit_word_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Run the consumer, and show per topic how much redeliveries inflated its word counts."""
+    data = Dataset(spark, data_dir)
+    store = _consume(data, replay.as_bus(data), output, "comments", "words")
+    return upkeep.audit_words(store, data.stop_words)
+
+
+AUDIT_WORD_TABLE_SQL = f"""
+WITH {sql.KEPT}, marked AS (
+    SELECT *, msg_offset = max(msg_offset) OVER (PARTITION BY id, created) AS wins FROM kept
+), {sql.words("marked")}
+SELECT subreddit, count(*) AS n_counted, count(*) FILTER (wins) AS n_true,
+       count(DISTINCT ngram) FILTER (NOT wins) AS n_words_off, 1 - n_true / n_counted AS inflation
+FROM words GROUP BY 1
+"""
+
+
 def crawl_to_dashboard(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The whole flow: publish the crawl, consume it, and show each topic's headline figures."""
     data = Dataset(spark, data_dir)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from threadpulse.models import classifier, embeddings, forecast, segments, themes, word_valence
 from threadpulse.operators.messages import COMMENT_KEY
-from threadpulse.operators.scoring import with_labels
+from threadpulse.operators.score_reports import with_labels
 from threadpulse.session import scratch_folder
 from threadpulse.sources.dataset import Dataset
 from threadpulse.sources.files import write_table

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from threadpulse.operators import scoring
-from threadpulse.operators.context_rules import ContextScorer, PhraseScorer
+from threadpulse.operators import score_reports
 from threadpulse.plans import sql_parts as sql
 from threadpulse.sources.dataset import Dataset
 
@@ -26,8 +25,7 @@ SELECT fetch_id, n_hits, sentiment_score, {sql.tag()} AS sentiment_tag FROM scor
 def sentiment_context_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each fetched comment with negation, degree words, capitals, "but" and punctuation."""
     data = Dataset(spark, data_dir)
-    scorer = ContextScorer(data.table("lexicon"), data.table("modifier_words"))
-    return scorer(data.crawled_texts).select("fetch_id", "sentiment_score").distinct()
+    return data.context_scorer(data.crawled_texts).select("fetch_id", "sentiment_score").distinct()
 
 
 def _modified_sql(distance: int, fade: float) -> str:
@@ -77,14 +75,14 @@ SELECT fetch_id, coalesce(round(x / sqrt(x * x + 15), 4), 0) AS sentiment_score
 def sentiment_full_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each fetched comment with the context rules plus idioms, phrases and odd negations."""
     data = Dataset(spark, data_dir)
-    scored = PhraseScorer(data.table("lexicon"), data.table("modifier_words"))(data.crawled_texts)
+    scored = data.phrase_scorer(data.crawled_texts)
     return scored.select("fetch_id", "sentiment_score", "sentiment_tag").distinct()
 
 
 def sentiment_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain each topic's mood by the lexicon words that push it up or down the most."""
     data = Dataset(spark, data_dir)
-    return scoring.strongest_words(data.comment_texts, data.table("lexicon"))
+    return score_reports.strongest_words(data.comment_texts, data.table("lexicon"))
 
 
 SENTIMENT_DRIVERS_SQL = f"""
@@ -106,7 +104,7 @@ FROM hits QUALIFY place <= 10
 def scorer_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the lexicon scorer's tags against the hand labels."""
     data = Dataset(spark, data_dir)
-    return scoring.agreement(data.comment_texts, data.table("comment_labels"), data.scorer)
+    return score_reports.agreement(data.comment_texts, data.table("comment_labels"), data.scorer)
 
 
 SCORER_AGREEMENT_SQL = f"""
@@ -121,3 +119,10 @@ SELECT *, n_comments / nullif(sum(n_comments) OVER (PARTITION BY human_tag), 0)
        n_comments / nullif(sum(n_comments) OVER (PARTITION BY scorer_tag), 0) AS share_of_scorer
 FROM cells
 """
+
+
+def scorer_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which scorer agrees best with the hand labels: the stored scores, or one of the three."""
+    data = Dataset(spark, data_dir)
+    scorers = {"lexicon": data.scorer, "context": data.context_scorer, "full": data.phrase_scorer}
+    return score_reports.compare_scorers(data.comment_texts, data.table("comment_labels"), scorers)

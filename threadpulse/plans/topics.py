@@ -38,6 +38,30 @@ FROM comments JOIN whole USING (subreddit) GROUP BY subreddit, flair, n, topic_m
 """
 
 
+def mood_change_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which topics moved the overall mood each day, by their own mood or by their volume."""
+    return breakdowns.mood_change_sources(Dataset(spark, data_dir).comments)
+
+
+MOOD_CHANGE_SOURCES_SQL = f"""
+WITH {sql.COMMENTS}, cells AS (
+    SELECT {sql.EVENT_DATE} AS event_date, subreddit, count(*) AS n, avg(sentiment_score) AS mean,
+           n / sum(n) OVER (PARTITION BY event_date) AS share
+    FROM comments WHERE sentiment_score IS NOT NULL GROUP BY 1, 2
+), earlier AS (
+    SELECT event_date + 1 AS event_date, subreddit, mean AS old_mean, share AS old_share FROM cells
+), days AS (
+    SELECT event_date, sum(old_share * old_mean) AS old_overall
+    FROM earlier SEMI JOIN cells USING (event_date) GROUP BY 1
+)
+SELECT event_date, subreddit, coalesce(n, 0) AS n_scored,
+       coalesce((share + old_share) / 2 * (mean - old_mean), 0) AS mood_effect,
+       coalesce(share * (mean - old_overall), 0)
+           - coalesce(old_share * (old_mean - old_overall), 0) - mood_effect AS volume_effect
+FROM cells FULL JOIN earlier USING (event_date, subreddit) JOIN days USING (event_date)
+"""
+
+
 def extreme_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three most positive and three most negative comments of each topic and day."""
     return breakdowns.extreme_comments(Dataset(spark, data_dir).comments)

@@ -6,6 +6,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from threadpulse.operators.context_rules import ContextScorer, PhraseScorer
 from threadpulse.operators.dictionaries import WordList
 from threadpulse.operators.scoring import LexiconScorer
 from threadpulse.session import scratch_folder
@@ -99,6 +100,16 @@ class Dataset:
         """Scores comments with the lexicon."""
         return LexiconScorer(self.table("lexicon"))
 
+    @cached_property
+    def context_scorer(self) -> ContextScorer:
+        """Scores comments with the lexicon and the context rules."""
+        return ContextScorer(self.table("lexicon"), self.table("modifier_words"))
+
+    @cached_property
+    def phrase_scorer(self) -> PhraseScorer:
+        """Scores comments with the lexicon, the context rules, idioms and phrases."""
+        return PhraseScorer(self.table("lexicon"), self.table("modifier_words"))
+
     @cached_property
     def stop_words(self) -> WordList:
         """The words that are left out of word counts."""
