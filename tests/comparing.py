@@ -1,8 +1,10 @@
-"""Comparing a DataFrame with the result of a DuckDB statement."""
+"""Comparing DataFrames with plain values and with the results of DuckDB statements."""
 
 from __future__ import annotations
 
+import io
 import math
+from contextlib import redirect_stdout
 
 import duckdb
 import pyarrow as pa
@@ -11,6 +13,25 @@ from pyspark.sql import DataFrame
 from threadpulse.sources.dataset import SCHEMAS
 
 
+def rows_of(result: DataFrame, *names: str) -> list[tuple]:
+    """The named columns, or all, as sorted tuples. Nulls come first."""
+    rows = map(tuple, result.select(*names or "*").collect())
+    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
+
+
+def sql_rows(statement: str, data_dir: str) -> list[tuple]:
+    """The rows of a DuckDB statement over the input tables."""
+    with connect(data_dir) as connection:
+        return connection.sql(statement).fetchall()
+
+
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB with a view of each input table."""
     connection = duckdb.connect()

@@ -20,7 +20,7 @@ WORD_COLUMNS = ("ngram", "frequency", "mean_sentiment")
 
 
 class Dashboard(NamedTuple):
-    """``panels`` has a row per ``panel`` and ``item``; ``feed`` has all comments, newest first."""
+    """``panels`` has a row per ``panel`` and ``item``; ``feed`` has the comments, newest first."""
 
     panels: DataFrame
     feed: DataFrame
@@ -32,10 +32,13 @@ class Dashboard(NamedTuple):
         )
 
 
-def refresh(comments: DataFrame, word_table: DataFrame) -> Dashboard:
+def refresh(
+    comments: DataFrame, word_table: DataFrame, feed_length: int | None = None
+) -> Dashboard:
     """The dashboard for a comments table and a word table, either of which may be empty.
 
-    Raises before any real work if a table cannot be read or lacks a column.
+    The feed is whole unless a ``feed_length`` is given. Raises before any real work if a table
+    cannot be read or lacks a column.
     """
     _check_readable(comments, COMMENT_COLUMNS, "comments table")
     _check_readable(word_table, WORD_COLUMNS, "word table")
@@ -44,7 +47,8 @@ def refresh(comments: DataFrame, word_table: DataFrame) -> Dashboard:
         _item("words", F.col("ngram"), "frequency", F.col("mean_sentiment"))
     )
     items = reduce(DataFrame.union, [*_time_panels(comments), users, words])
-    return Dashboard(items.select("item.*"), panels.feed(comments))
+    feed = panels.feed(comments)
+    return Dashboard(items.select("item.*"), feed.limit(feed_length) if feed_length else feed)
 
 
 def _check_readable(table: DataFrame, columns: tuple[str, ...], name: str) -> None:

@@ -57,12 +57,13 @@ def decode(messages: DataFrame) -> DataFrame:
     Nothing fails. A payload that is not one complete JSON object gives seven nulls, and a
     number of the wrong kind or size gives a null in that field only.
     """
-    # Spark's parser stops after the first value. Parsing "[<payload>,null]" makes it read on,
-    # so that anything behind the object is an error.
+    # Spark's parser ignores whatever follows the first value. So the payload is put in an array
+    # before a record with its checksum, which comes second only if the payload is one value.
     text = F.make_valid_utf8(F.col("payload").cast("string"))
-    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), _WIRE_SCHEMA, _STRICT_JSON)
-    items = F.col("_items")
-    sole_item = F.when((F.size(items) == 2) & F.get(items, 1).isNull(), F.get(items, 0))
+    checksum = F.xxhash64("payload").cast("string")
+    framed = F.concat(F.lit("["), text, F.lit(',{"id":"'), checksum, F.lit('"}]'))
+    parsed = F.from_json(framed, _WIRE_SCHEMA, _STRICT_JSON)
+    sole_item = F.when(F.get("_items", 1)["id"] == checksum, F.get("_items", 0))
     record = F.col("_record")
     fields = {name: record[name] for name in FIELDS}
     fields["score"] = _whole_number(record["score"], "int")

@@ -79,10 +79,16 @@ _LAST_VALUES = ", ".join(
     for name in ("id", "author", "body", "score", "created", "subreddit", "flair")
 )
 
+# DuckDB turns a bad byte into "?" rather than U+FFFD, so real question marks are escaped first.
+_PAYLOAD_TEXT = (
+    r"replace(decode(replace(payload::VARCHAR, '?', '\x5Cu003f')::BLOB, 'replace'),"
+    " '?', chr(65533))"
+)
+
 DECODED = rf"""objects AS (
     SELECT msg_offset, msg_time, payload,
            CASE WHEN json_valid(text) AND regexp_matches(text, '^\s*[{{]') THEN text END AS object
-    FROM (SELECT *, decode(payload, 'replace') AS text FROM bus_messages)
+    FROM (SELECT *, {_PAYLOAD_TEXT} AS text FROM bus_messages)
 ), fields AS (
     SELECT msg_offset, {_LAST_VALUES}
     FROM objects, json_each(object) AS entry GROUP BY msg_offset

@@ -125,3 +125,15 @@ class KafkaBus:
         return records.selectExpr(
             "offset AS msg_offset", "timestamp AS msg_time", "value AS payload"
         )
+
+
+def open_bus(spark: SparkSession, address: str, batch_size: int | None = None) -> Bus:
+    """The bus at ``kafka://SERVERS/TOPIC``, or else in the folder ``address``.
+
+    ``batch_size`` bounds a micro-batch: in messages for Kafka, and in files for a folder.
+    """
+    if not address.startswith("kafka://"):
+        return FolderBus(spark, address, batch_size)
+    servers, _, topic = address.removeprefix("kafka://").partition("/")
+    options = {"maxOffsetsPerTrigger": str(batch_size)} if batch_size else {}
+    return KafkaBus(spark, servers, topic or KafkaBus.topic, options)

@@ -59,6 +59,10 @@ class _Part(NamedTuple):
     label: str
 
 
+def _label(write_id: str) -> str:
+    return hashlib.sha256(write_id.encode()).hexdigest()[:24]
+
+
 class KeyedTable:
     """A Parquet table that shows one row per key."""
 
@@ -93,12 +97,15 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, write_id: str | None = None) -> None:
         """Write ``rows``, which hold each key once. A ``write_id`` seen before is skipped."""
-        parts = self._parts()
-        label = hashlib.sha256((write_id or uuid.uuid4().hex).encode()).hexdigest()[:24]
-        if any(part.label == label and self._is_complete(part) for part in parts):
+        if write_id and self.has_write(write_id):
             return
-        number = self._next_number(self._merge_small(self._current(parts)))
-        self._write(rows, number, number, label)
+        number = self._next_number(self._merge_small(self._current(self._parts())))
+        self._write(rows, number, number, _label(write_id or uuid.uuid4().hex))
+
+    def has_write(self, write_id: str) -> bool:
+        """Whether an upsert under this id was completed."""
+        label = _label(write_id)
+        return any(part.label == label and self._is_complete(part) for part in self._parts())
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, which hold each key once, the whole table."""

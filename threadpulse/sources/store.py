@@ -70,10 +70,11 @@ class Store:
         self.comments = KeyedTable(spark, f"{self.path}/comments", COMMENTS)
         self.words = KeyedTable(spark, f"{self.path}/words", WORDS)
         self.traffic = KeyedTable(spark, f"{self.path}/traffic", TRAFFIC)
+        self.tables = (self.comments, self.words, self.traffic)
         self.checkpoint = f"{self.path}/checkpoint"
 
     def create(self) -> Store:
         """Create the tables that are absent. Existing ones keep their rows."""
-        for table in (self.comments, self.words, self.traffic):
+        for table in self.tables:
             table.create()
         return self

@@ -52,10 +52,16 @@ class UpsertedTable(LiveTable):
         self.table.upsert(batch, write_id)
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
-        return start_batches(self.prepare(stream), self.checkpoint, self.apply, interval)
+        return start_batches(self.prepare(stream), self.checkpoint, self._handle, interval)
 
     def read(self) -> DataFrame:
         return self.table.read()
 
+    def _handle(self, batch: DataFrame, write_id: str) -> None:
+        if self.table.has_write(write_id):
+            # Spark saves the state of a batch as its rows are read, so a retry must read them too.
+            batch.write.format("noop").mode("append").save()
+        self.apply(batch, write_id)
+
     def _open(self, name: str, spec: TableSpec) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.folder}/{name}", spec).create()
