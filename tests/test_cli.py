@@ -38,12 +38,14 @@ def run(spark, tmp_path, topic_file, capsys):
     return run_line
 
 
-def test_from_the_crawl_to_the_dashboard(spark, run):
+def test_from_the_crawl_to_the_dashboard(spark, tmp_path, run):
     run("publish --crawl @crawled_comments.parquet --topics @topics.txt --bus @bus")
     echo = run(
         "consume --bus @bus --topics @topics.txt --store @store --lexicon @lexicon.parquet"
         " --scorer full --modifiers @modifier_words.parquet --echo"
+        " --mirror json path=@mirror/{table}"
     )
+    assert spark.read.json(f"{tmp_path}/mirror/comments").count() == 3
     assert "not good lol" in echo
     folder = run("dashboard --store @store --topic ' News' --feed-length 1 --output @dashboard")
     panels = spark.read.parquet(f"{folder}/panels").where("panel IN ('kpi', 'tags', 'words')")

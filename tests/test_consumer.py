@@ -9,6 +9,7 @@ from tests import tables
 from tests.comparing import rows_of
 from tests.tables import message
 from threadpulse.sources.bus import FolderBus
+from threadpulse.sources.mirror import Mirror
 from threadpulse.sources.store import Store
 from threadpulse.streaming.consumer import Consumer
 
@@ -94,3 +95,14 @@ def test_running_leaves_the_session_as_it_was(spark, consumer):
 def test_unknown_choices_are_refused(consumer, mistake):
     with pytest.raises(ValueError):
         dataclasses.replace(consumer, **mistake)
+
+
+def test_a_mirror_is_sent_current_rows_of_the_keys_that_a_batch_touched(spark, consumer, tmp_path):
+    send(consumer, message(5, "a", body="good zorp"), message(6, "b", body="blim blim"))
+    consumer.run()
+    consumer.mirror = Mirror("orc", {"path": f"{tmp_path}/mirror/{{table}}"})
+    send(consumer, message(1, "a", body="zorp once"))
+    consumer.run()
+    comments = spark.read.orc(f"{tmp_path}/mirror/comments")
+    assert rows_of(comments, "id", "body", "sentiment_tag") == [("a", "good zorp", "positive")]
+    assert rows_of(spark.read.orc(f"{tmp_path}/mirror/words")) == [("news", "zorp", 2, 0.2202)]

@@ -1,7 +1,6 @@
 """Sketch-based queries against exact counts."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.comparing import rows_of, sql_rows
 from threadpulse.operators import breakdowns, keywords, users

@@ -1,5 +1,7 @@
 """Live tables, batch by batch. Each batch crashes once after publishing, and is run again."""
 
+from functools import partial
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -52,6 +54,19 @@ def test_a_late_comment_corrects_its_own_second(spark, tmp_path):
     assert rows_of(shown, "n_comments", "mean_sentiment") == [(1, None), (2, 0.5)]
 
 
+@pytest.mark.parametrize("kind", ["seconds", "sliding", "words"])
+def test_a_late_limit_drops_old_state_but_keeps_its_rows(spark, tmp_path, stop_words, kind):
+    table = {
+        "seconds": aggregates.SecondSeries,
+        "sliding": aggregates.SlidingSentiment,
+        "words": partial(aggregates.DailyTopWords, stop_words=stop_words),
+    }[kind](spark, tmp_path, late_limit="1 hour")
+    old, new = (comment("1", time, body="on on") for time in (NOON, NOON + 2 * 86400))
+    before = rows_of(feed(table, old, new))
+    assert rows_of(feed(table, old | {"id": "2"})) == before
+    assert spark.read.format("statestore").load(table.checkpoint).count() == len(before) / 2
+
+
 def test_a_word_that_catches_up_displaces_a_leader(spark, tmp_path, stop_words):
     table = aggregates.DailyTopWords(spark, tmp_path, stop_words)
     table.COUNT = 1

@@ -34,8 +34,12 @@ DECODED = [
     (b'{"Id": "a", "more": {"id": "b"}}', {}, "no_id"),
     (b'{"id": "a", "id": null}', {}, "no_id"),
     (b'{"id": "\\u00e9\\n\xff"}', {"id": "é\n�"}, "no_subreddit"),
-    (b'{"id": 1, "flair": { "a" : [1, true] }}', {"id": "1", "flair": '{"a":[1,true]}'}, "no_subreddit"),
-    (b'{"score": 2147483647, "created": 2147483648}', {"score": 2**31 - 1, "created": 2**31}, "no_id"),
+    (b'{"id": 1}', {"id": "1"}, "no_subreddit"),
+    (b'{"flair": { "a" : [1, true] }}', {"flair": '{"a":[1,true]}'}, "no_id"),
+    (b'{"score": 2147483647}', {"score": 2**31 - 1}, "no_id"),
+    (b'{"created": 9223372036854775807}', {"created": 2**63 - 1}, "no_id"),
+    (b'{"score": {"a": 1, "a": 2}, "author": "u"}', {"author": "u"}, "no_id"),
+    (b'{"score": 1e999, "author": "u"}', {"author": "u"}, "no_id"),
     (b'{"score": 2147483648, "created": 9223372036854775808}', {}, "no_id"),
     (b'{"score": "1", "created": 1.0, "body": false}', {"body": "false"}, "no_id"),
     (b'{"score": [1], "created": 1e3, "author": "u"}', {"author": "u"}, "no_id"),

@@ -147,7 +147,8 @@ def test_neighbour_search_against_all_cosines(spark, tile_size, least_recall):
     points = centres + 0.3 * dice.normal(size=(600, 16))
     points /= np.linalg.norm(points, axis=1, keepdims=True)
     rows = [(str(number), point.tolist()) for number, point in enumerate(points)]
-    result = embeddings.nearest_neighbours(tables.columns(spark, "ngram vector", rows), 5, tile_size)
+    vectors = tables.columns(spark, "ngram vector", rows)
+    result = embeddings.nearest_neighbours(vectors, 5, tile_size)
     found = defaultdict(set)
     for word, other in rows_of(result, "ngram", "neighbour"):
         found[int(word)].add(int(other))

@@ -124,7 +124,7 @@ class RulesByHand:
 
 @pytest.fixture(scope="module")
 def by_hand(odd_dir):
-    return RulesByHand(*[sql_rows(f"FROM {name}", odd_dir) for name in ("lexicon", "modifier_words")])
+    return RulesByHand(sql_rows("FROM lexicon", odd_dir), sql_rows("FROM modifier_words", odd_dir))
 
 
 def test_the_neutral_band_excludes_its_edges(spark):
@@ -146,10 +146,11 @@ def test_phrases_and_random_sentences(spark):
     dice = random.Random(3)
     parts = [*tables.PIECES * 3, *phrases.IDIOMS, *phrases.DEGREES, *phrases.FACTORS]
     styles = [str, str, str, str.upper, "({})".format, "{}!".format]
-    sentences = [
-        "".join(dice.choice(styles)(dice.choice(parts)) + dice.choice(tables.GAPS) for _ in range(9))
-        for _ in range(1500)
-    ]
+
+    def part():
+        return dice.choice(styles)(dice.choice(parts)) + dice.choice(tables.GAPS)
+
+    sentences = ["".join(part() for _ in range(9)) for _ in range(1500)]
     expected = {body: rules.valence(body) for body in sentences}
     assert_scores(spark, rule_scorer(spark, PhraseScorer), expected | IN_CONTEXT | WITH_PHRASES)
 

@@ -97,7 +97,8 @@ def test_a_very_long_text_is_read_to_its_end(spark, stop_words):
 
 
 def test_merging_partials_in_stages_changes_nothing(spark):
-    rows = [(1, "w", 2**31 - 1, 0.5), (1, "w", 2**31 - 1, 0.25), (2, "w", 2, -1.0), (2, "w", 5, None)]
+    most = 2**31 - 1
+    rows = [(1, "w", most, 0.5), (1, "w", most, 0.25), (2, "w", 2, -1.0), (2, "w", 5, None)]
     partials = tables.columns(spark, "run_id ngram frequency mean_sentiment", rows)
     first, second = (words.merge_partials(partials.where(f"run_id = {n}")) for n in (1, 2))
     for merged in (words.merge_partials(partials), words.merge_partials(first.union(second))):

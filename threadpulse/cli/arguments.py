@@ -19,8 +19,10 @@ OPTIONS = {
     "--echo": {"action": "store_true", "help": "show scored comments on the console too"},
     "--every": {"help": "keep running at this interval, such as '1 second'"},
     "--feed-length": {"type": int, "help": "comments in the feed (default: all)"},
+    "--late-limit": {"help": "drop comments later than this, such as '2 days', to bound state"},
     "--lexicon": {"help": "a .parquet table, or lines of a word, a tab and a valence"},
     "--messages": {"help": "recorded bus messages, as Parquet"},
+    "--mirror": {"nargs": "+", "help": "a Spark connector and KEY=VALUE options to copy rows to"},
     "--modifiers": {"help": "degree words and negations for the rule scorers, as Parquet"},
     "--output": {"help": "the folder to write to"},
     "--pause": {"type": float, "help": "keep refreshing, with this many seconds in between"},
@@ -41,12 +43,13 @@ COMMANDS = {
     commands.publish: ("--crawl --topics --bus", "--checkpoint --every"),
     commands.consume: (
         "--bus --topics --store --lexicon",
-        f"{_SCORING} --stop-words --start-from --echo {_STREAMING}",
+        f"{_SCORING} --stop-words --start-from --echo --mirror {_STREAMING}",
     ),
     commands.dashboard: ("--output", "--store --comments --words --topic --feed-length --pause"),
     commands.live: (
         "--output",
-        f"table --bus --comments --topics --lexicon {_SCORING} --stop-words {_STREAMING}",
+        f"table --bus --comments --topics --lexicon {_SCORING} --stop-words --late-limit"
+        f" {_STREAMING}",
     ),
     commands.quarantine: ("--messages --output", ""),
     commands.load: ("--store --comments", ""),

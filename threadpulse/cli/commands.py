@@ -23,9 +23,9 @@ from threadpulse.streaming.runner import run_to_end
 # Each live table with the inputs that its constructor takes after the session and the folder.
 LIVE_FROM_COMMENTS = {
     "headlines": (aggregates.TopicHeadlines,),
-    "seconds": (aggregates.SecondSeries,),
-    "sliding": (aggregates.SlidingSentiment,),
-    "top-words": (aggregates.DailyTopWords, "stop_words"),
+    "seconds": (aggregates.SecondSeries, "late_limit"),
+    "sliding": (aggregates.SlidingSentiment, "late_limit"),
+    "top-words": (aggregates.DailyTopWords, "stop_words", "late_limit"),
     "sessions": (sequences.AuthorSessions,),
 }
 LIVE_FROM_BUS = {
@@ -67,6 +67,7 @@ def consume(inputs: Inputs) -> None:
         inputs.stop_words,
         ("comments", "words", "console") if options.echo else ("comments", "words"),
         options.start_from,
+        inputs.mirror,
     ).run(options.every)
 
 

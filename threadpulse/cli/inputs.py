@@ -14,6 +14,7 @@ from threadpulse.session import build_session
 from threadpulse.sources import word_lists
 from threadpulse.sources.bus import Bus, open_bus
 from threadpulse.sources.dataset import SCHEMAS
+from threadpulse.sources.mirror import Mirror
 from threadpulse.sources.store import Store
 from threadpulse.sources.topics import read_topics
 
@@ -56,6 +57,21 @@ class Inputs:
         """The store of ``--store``."""
         return Store(self.spark, self.required("store"))
 
+    @property
+    def mirror(self) -> Mirror | None:
+        """The database of ``--mirror``, if there is one."""
+        if not self.options.mirror:
+            return None
+        connector, *settings = self.options.mirror
+        if not all("=" in setting for setting in settings):
+            raise UsageError("--mirror takes a connector and then KEY=VALUE options")
+        return Mirror(connector, dict(setting.split("=", 1) for setting in settings))
+
+    @property
+    def late_limit(self) -> str | None:
+        """The interval of ``--late-limit``, if there is one."""
+        return self.options.late_limit
+
     @property
     def topics(self) -> WordList:
         """The topics of ``--topics``."""

@@ -43,7 +43,7 @@ def neighbours(
 
 def total(numbers: Column) -> Column:
     """The sum of an array as a double. Null elements add nothing."""
-    return F.aggregate(F.array_compact(numbers), F.lit(0.0), lambda sum_, number: sum_ + number)
+    return F.aggregate(numbers, F.lit(0.0), lambda sum_, number: F.coalesce(sum_ + number, sum_))
 
 
 def vector_sum(vector: str, length: int, weight: str = "1") -> Column:

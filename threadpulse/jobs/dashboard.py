@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +12,7 @@ from threadpulse.functions.counts import n_comments, n_users, sums
 from threadpulse.functions.sentiment import TAGS, mean_of_totals, score_totals, tag_counts
 from threadpulse.functions.times import MINUTE, period_number, utc_text
 from threadpulse.operators import panels
-from threadpulse.session import materialize
+from threadpulse.session import materialize, side_by_side
 from threadpulse.sources.files import write_table
 
 COMMENT_COLUMNS = ("id", "author", "body", "created", "sentiment_score")
@@ -27,9 +27,10 @@ class Dashboard(NamedTuple):
 
     def write(self, output: str) -> Dashboard:
         """Write both below ``output``, and return them as they were written."""
-        return Dashboard(
-            write_table(self.panels, f"{output}/panels"), write_table(self.feed, f"{output}/feed")
-        )
+        writes = [
+            partial(write_table, rows, f"{output}/{name}") for name, rows in self._asdict().items()
+        ]
+        return Dashboard(*side_by_side(self.feed.sparkSession, writes))
 
 
 def refresh(

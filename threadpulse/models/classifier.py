@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, Normalizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadpulse.functions.sentiment import TAGS
@@ -14,33 +14,36 @@ from threadpulse.session import cached
 # Emoticons and words.
 TOKEN_PATTERN = r">?[:;]-?[()/dp](?!\w|/)|</?3|[\p{L}\p{N}']+"
 
-# Tokens are hashed, so that the model keeps its size however large the vocabulary grows.
-N_FEATURES = 2**16
+# Tokens are hashed, so that the model stays small however large the vocabulary grows. Between
+# these bounds it gets two to four features per training comment.
+MIN_FEATURES = 2**12
+MAX_FEATURES = 2**18
 
 
-def _with_features(comments: DataFrame) -> DataFrame:
-    """Add ``features``: which tokens the body has, scaled so that long texts weigh no more."""
-    text = F.lower(F.coalesce("body", F.lit("")))
-    tokens = comments.withColumn("_tokens", F.regexp_extract_all(text, F.lit(TOKEN_PATTERN), 0))
-    hashing = HashingTF(numFeatures=N_FEATURES, binary=True, inputCol="_tokens", outputCol="_seen")
-    scaling = Normalizer(inputCol="_seen", outputCol="features")
-    return scaling.transform(hashing.transform(tokens))
+def _tokens() -> Column:
+    return F.regexp_extract_all(F.lower(F.coalesce("body", F.lit(""))), F.lit(TOKEN_PATTERN), 0)
 
 
 def train(labelled: DataFrame) -> PipelineModel:
-    """Fit a multinomial logistic regression of ``human_tag`` on ``body``.
+    """Fit a multinomial logistic regression of ``human_tag`` on the tokens that ``body`` has.
 
     Without any rows the model is empty, and calls everything neutral.
     """
-    label = (F.array_position(F.lit(list(TAGS)), F.col("human_tag")) - 1).alias("label")
-    with cached(_with_features(labelled).select(label, "features")) as examples:
+    label = F.array_position(F.lit(list(TAGS)), F.col("human_tag")) - 1
+    with cached(labelled.select(label, _tokens()).toDF("label", "_tokens")) as examples:
         count = examples.count()
         if count == 0:
             return PipelineModel([])
-        regression = LogisticRegression(
-            family="multinomial", regParam=1 / count, standardization=False, maxIter=30
-        )
-        return PipelineModel([regression.fit(examples)])
+        n_features = min(max(2 ** (count.bit_length() + 1), MIN_FEATURES), MAX_FEATURES)
+        stages = [
+            HashingTF(numFeatures=n_features, binary=True, inputCol="_tokens", outputCol="_seen"),
+            # Long texts must weigh no more than short ones.
+            Normalizer(inputCol="_seen", outputCol="features"),
+            LogisticRegression(
+                family="multinomial", regParam=1 / count, standardization=False, maxIter=30
+            ),
+        ]
+        return Pipeline(stages=stages).fit(examples)
 
 
 def predict(model: PipelineModel, comments: DataFrame) -> DataFrame:
@@ -48,7 +51,7 @@ def predict(model: PipelineModel, comments: DataFrame) -> DataFrame:
     if not model.stages:
         return comments.withColumn("predicted_tag", F.lit("neutral"))
     tag = F.lit(list(TAGS))[F.col("prediction").cast("int")].alias("predicted_tag")
-    return model.transform(_with_features(comments)).select(*comments.columns, tag)
+    return model.transform(comments.withColumn("_tokens", _tokens())).select(*comments.columns, tag)
 
 
 def evaluate(predictions: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadpulse.functions.arrays import both_ways, vector_sum
@@ -52,7 +52,7 @@ def word_vectors(
     for _ in range(iterations):
         joined = join_lookup(matrix, vectors.toDF("context", "vector"), ["context"], size=size)
         vectors = materialize(joined.groupBy("ngram").agg(product))
-    return _whitened(vectors, dimensions)
+    return _balanced(vectors, dimensions, iterations)
 
 
 def _information_matrix(
@@ -81,8 +81,11 @@ def _information_matrix(
     return meetings.select("ngram", "context", weight.alias("weight")).where(F.col("weight") > 0)
 
 
-def _whitened(vectors: DataFrame, dimensions: int) -> DataFrame:
-    """Give all directions the same spread, lest the strongest drown the others, then normalise."""
+def _balanced(vectors: DataFrame, dimensions: int, iterations: int) -> DataFrame:
+    """Unit vectors in which each direction weighs the square root of its singular value.
+
+    Every iteration has multiplied it by that value, which would let the strongest drown the rest.
+    """
     gram = np.zeros((dimensions, dimensions))
     by_axis = vectors.select("vector", F.posexplode("vector").alias("axis", "weight"))
     gram_rows = by_axis.groupBy("axis").agg(vector_sum("vector", dimensions, "weight"))
@@ -90,7 +93,8 @@ def _whitened(vectors: DataFrame, dimensions: int) -> DataFrame:
         gram[axis] = row
     spreads, directions = np.linalg.eigh(gram)
     distinct = spreads > spreads.max() * 1e-12
-    basis = directions[:, distinct] / np.sqrt(spreads[distinct])
+    scales = np.sqrt(spreads[distinct])
+    basis = directions[:, distinct] / scales * np.sqrt(scales ** (1 / iterations))
 
     @F.pandas_udf("array<float>")
     def project(batch: pd.Series) -> pd.Series:

@@ -14,6 +14,9 @@ from threadpulse.session import materialize
 
 SHARES = ("positive_share", "negative_share")
 
+# An unlucky start can leave a segment empty. Clustering is then started afresh, up to this often.
+MAX_ATTEMPTS = 10
+
 
 def segment_authors(
     comments: DataFrame, n_segments: int = 4, min_comments: int = 5, seed: int = 1
@@ -45,8 +48,12 @@ def _centres(authors: DataFrame, n_segments: int, seed: int) -> list[tuple[float
     few = points.select(*SHARES).take(n_segments + 1)
     if len(few) <= n_segments:
         return [tuple(point) for point in few]
-    k_means = KMeans(k=n_segments, weightCol="count", seed=seed, tol=0.0, maxIter=200)
-    model = k_means.fit(points.withColumn("features", array_to_vector(F.array(*SHARES))))
+    features = points.withColumn("features", array_to_vector(F.array(*SHARES)))
+    k_means = KMeans(k=n_segments, initSteps=n_segments, weightCol="count", tol=0.0, maxIter=200)
+    for attempt in range(MAX_ATTEMPTS):
+        model = k_means.setSeed(seed + attempt).fit(features)
+        if all(model.summary.clusterSizes):
+            break
     return [tuple(centre.tolist()) for centre in model.clusterCenters()]
 
 

@@ -10,10 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from threadpulse.functions.counts import sums
 from threadpulse.operators.dictionaries import WordList
 from threadpulse.operators.joins import size_in_bytes
-from threadpulse.operators.word_sets import distinct_word_sets, memberships, sum_over_sets
+from threadpulse.operators.word_sets import (
+    distinct_word_sets,
+    memberships,
+    sum_over_sets,
+    vocabulary_of,
+)
 from threadpulse.session import cached, materialize
 
 
@@ -40,21 +44,19 @@ def learn_valence(
     )
     loss = word_sets.agg(F.sum("loss")).first()[0] or 0.0
 
+    vocabulary = vocabulary_of(word_sets, min_comments, "residual")
     # "value" is the direction of the next step, scaled by the diagonal of the equations.
-    state = materialize(
-        word_sets.select(F.explode("words").alias("ngram"), "n_comments", "residual")
-        .groupBy("ngram")
-        .agg(*sums("n_comments", "residual"))
-        .where(F.col("n_comments") >= min_comments)
-        .withColumns({"weight": F.lit(0.0), "diagonal": F.col("n_comments") + penalty})
+    state = (
+        vocabulary.withColumn("weight", F.lit(0.0))
+        .withColumn("diagonal", F.col("n_comments") + penalty)
         .withColumn("value", F.col("residual") / F.col("diagonal"))
     )
-    size = size_in_bytes(state)
-    with cached(memberships(word_sets, F.col("n_comments"))) as members:
+    size = size_in_bytes(state.select("word", "value"))
+    product = F.col("total") + penalty * F.col("value")
+    with cached(memberships(word_sets, vocabulary, F.col("n_comments"))) as members:
         while True:
-            product = F.col("total") + penalty * F.col("value")
-            state = sum_over_sets(members, state, size).withColumn("product", product)
-            state = materialize(state.drop("total"))
+            state = sum_over_sets(members, state, size).join(state, "word")
+            state = materialize(state.withColumn("product", product).drop("total"))
             dots = _dot_products(state)
             if not dots.curvature:
                 break

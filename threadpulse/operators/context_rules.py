@@ -44,22 +44,25 @@ class ContextScorer:
     """
 
     def __init__(self, lexicon: DataFrame, modifiers: DataFrame):
-        self._valences = Dictionary(lexicon, F.col("valence_t"))
-        self._modifiers = Dictionary(modifiers, F.struct("kind", "weight"))
+        # One table for both kinds of word, so that a token is looked up once.
+        meanings = lexicon.join(modifiers, "word", "full")
+        self._meanings = Dictionary(meanings, F.struct("valence_t", "kind", "weight"))
+        has_punctuation = F.col("word") != _strip(F.col("word"))
+        self._emoticons = Dictionary(lexicon.where(has_punctuation), F.lit(True))
+        self._pieces = self.split(F.col("body"))
         self._score = _score()
 
     def __call__(self, comments: DataFrame) -> DataFrame:
-        rows = comments.withColumn("_piece", self.split(F.col("body")))
-        rows = self._valences.look_up(rows, _lower_all("_piece"), "_verbatim")
-        tokens = F.zip_with("_piece", "_verbatim", _without_punctuation)
+        rows = comments.withColumn("_piece", self._pieces)
+        rows = self._emoticons.look_up(rows, _lower_all("_piece"), "_is_emoticon")
+        tokens = F.zip_with("_piece", "_is_emoticon", _without_punctuation)
         rows = rows.withColumn("_text", F.array_remove(tokens, ""))
         rows = rows.withColumn("_word", _lower_all("_text"))
-        rows = self._valences.look_up(rows, F.col("_word"), "_valence")
-        rows = self._modifiers.look_up(rows, F.col("_word"), "_modifier")
         return (
-            rows.withColumn("sentiment_score", self._score)
+            self._meanings.look_up(rows, F.col("_word"), "_meaning")
+            .withColumn("sentiment_score", self._score)
             .withColumn("sentiment_tag", tag_of("sentiment_score"))
-            .drop("_piece", "_verbatim", "_text", "_word", "_valence", "_modifier")
+            .drop("_piece", "_is_emoticon", "_text", "_word", "_meaning")
         )
 
     def split(self, body: Column) -> Column:
@@ -88,7 +91,7 @@ class PhraseScorer(ContextScorer):
         )
 
     def split(self, body: Column) -> Column:
-        text = F.regexp_replace(F.regexp_replace(F.coalesce(body, F.lit("")), "’", "'"), r"\s+", " ")
+        text = F.array_join(split_tokens(F.replace(body, F.lit("’"), F.lit("'"))), " ")
         pattern = _token_pattern([*phrases.IDIOMS, *phrases.DEGREES, *phrases.FACTORS])
         return F.regexp_extract_all(text, F.lit(pattern), 0)
 
@@ -107,12 +110,11 @@ def _extended(table: DataFrame, defaults: list[dict]) -> DataFrame:
 
 
 def _score() -> Column:
-    """The score of a row that has arrays of each token's text, word, valence and modifier."""
+    """The score of a row that has arrays of each token's text, word and meaning."""
     body = F.coalesce("body", F.lit(""))
     comment = F.struct(
         "_text",
-        "_valence",
-        "_modifier",
+        "_meaning",
         (F.array_position("_word", "but") - 1).alias("but_index"),
         body.rlike("[a-z]").alias("has_lower_case"),
     )
@@ -124,26 +126,30 @@ def _lower_all(tokens: str) -> Column:
     return F.transform(tokens, lambda token: F.lower(token))
 
 
-def _without_punctuation(piece: Column, valence: Column) -> Column:
+def _strip(piece: Column) -> Column:
+    return F.btrim(piece, F.lit(string.punctuation))
+
+
+def _without_punctuation(piece: Column, is_emoticon: Column) -> Column:
     """Strip punctuation from the ends of a token, unless the lexicon knows it as it stands."""
-    return F.when(valence.isNull(), F.btrim(piece, F.lit(string.punctuation))).otherwise(piece)
+    return F.when(is_emoticon, piece).otherwise(_strip(piece))
 
 
 def _word_values(comment: Column) -> Column:
     """The value of each token in its context; null for tokens outside the lexicon."""
 
-    def value_at(tenths: Column, index: Column) -> Column:
-        text = comment["_text"][index]
+    def value_at(meaning: Column, index: Column) -> Column:
+        text, tenths = comment["_text"][index], meaning["valence_t"]
         shouted = comment["has_lower_case"] & text.rlike("[A-Z]") & ~text.rlike("[a-z]")
         alone = tenths / 10 + F.when(shouted, F.signum(tenths) * CAPITALS_BOOST).otherwise(0.0)
         modified = F.aggregate(
             F.lit(list(range(len(DEGREE_FADE)))),
             alone,
-            lambda value, gap: _modify(value, F.get(comment["_modifier"], index - gap - 1), gap),
+            lambda value, gap: _modify(value, F.get(comment["_meaning"], index - gap - 1), gap),
         )
         return F.when(tenths.isNotNull(), modified * _contrast(index, comment["but_index"]))
 
-    return F.transform(comment["_valence"], value_at)
+    return F.transform(comment["_meaning"], value_at)
 
 
 def _modify(value: Column, modifier: Column, gap: Column) -> Column:
@@ -165,9 +171,12 @@ def _contrast(index: Column, but_index: Column) -> Column:
 
 
 def _emphasis(body: Column) -> Column:
-    exclamations = F.least(F.regexp_count(body, F.lit("!")), F.lit(MAX_EXCLAMATIONS))
+    def count(mark: str) -> Column:
+        return F.octet_length(body) - F.octet_length(F.replace(body, F.lit(mark)))
+
+    exclamations = F.least(count("!"), F.lit(MAX_EXCLAMATIONS))
     questions = bind(
-        F.regexp_count(body, F.lit(r"\?")),
+        count("?"),
         lambda n: F.when(n > 3, MANY_QUESTIONS_BOOST).when(n > 1, n * QUESTION_BOOST).otherwise(0),
     )
     return exclamations * EXCLAMATION_BOOST + questions

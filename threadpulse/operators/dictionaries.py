@@ -12,7 +12,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadpulse.functions.arrays import constant
+from threadpulse.functions.arrays import bind, constant
 from threadpulse.operators.joins import broadcast_limit, join_lookup, salted_join, size_in_bytes
 
 MAX_INLINE_ENTRIES = 20_000
@@ -37,10 +37,12 @@ class Dictionary:
         """Add the array ``into``: the value of each of ``words``, null for an unknown one."""
         if self._buckets is None:
             return self._look_up_by_join(rows, words, into)
-        buckets, count = self._buckets
-        return rows.withColumn(
-            into, F.transform(words, lambda word: buckets[F.crc32(word) % count][word])
-        )
+        table, count = self._buckets
+
+        def values(buckets: Column) -> Column:
+            return F.transform(words, lambda word: buckets[F.crc32(word) % count][word])
+
+        return rows.withColumn(into, bind(table, values))
 
     @cached_property
     def _buckets(self) -> tuple[Column, int] | None:
@@ -48,7 +50,7 @@ class Dictionary:
         entries = _rows_if_small(self.entries, MAX_INLINE_ENTRIES)
         if entries is None:
             return None
-        count = len(entries) // 4 + 1
+        count = len(entries) + 1
         buckets: list[dict] = [{} for _ in range(count)]
         for entry in entries:
             buckets[zlib.crc32(entry["word"].encode()) % count][entry["word"]] = entry["value"]

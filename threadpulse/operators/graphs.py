@@ -22,25 +22,30 @@ def page_rank(links: DataFrame, iterations: int, damping: float = 0.85) -> DataF
     """``node``, ``n_links`` and ``rank`` after a fixed number of iterations over weighted links.
 
     The links stay where they are, and ranks travel to them. They lie in equal ranges by target,
-    so a hub spreads over several tasks and an iteration shuffles about one row per node.
+    so a hub spreads over several tasks and an iteration shuffles about one row per node. Nodes
+    go by numbers meanwhile, which join and group several times faster than names.
     """
-    by_target = _edges(materialize(links), "weight").repartitionByRange("neighbour", "node")
-    target = F.col("neighbour").alias("node")
-    degrees = [F.count("*").alias("n_links"), F.sum("weight").alias("strength")]
-    with cached(by_target) as edges:
-        nodes = materialize(edges.groupBy(target).agg(*degrees))
-        uniform = 1 / max(nodes.count(), 1)
-        size = size_in_bytes(nodes)
-        ranks = nodes.withColumn("rank", F.lit(uniform))
-        outflow = (F.col("rank") / F.col("strength")).alias("outflow")
-        inflow = F.sum(F.col("outflow") * F.col("weight"))
-        rank = ((1 - damping) * uniform + damping * inflow).alias("rank")
+    edges = _edges(materialize(links), "weight")
+    nodes = materialize(
+        edges.groupBy("node")
+        .agg(F.count("*").alias("n_links"), F.sum("weight").alias("strength"))
+        .withColumn("source", F.monotonically_increasing_id())
+    )
+    size, uniform = size_in_bytes(nodes), 1 / max(nodes.count(), 1)
+    targets = nodes.select("node", "source").toDF("neighbour", "target")
+    edges = join_lookup(edges, nodes, ["node"], size=size)
+    edges = join_lookup(edges, targets, ["neighbour"], size=size)
+    edges = edges.select("source", "target", (F.col("weight") / F.col("strength")).alias("share"))
+
+    ranks = nodes.select("source", F.lit(uniform).alias("rank"))
+    rank = (1 - damping) * uniform + damping * F.sum(F.col("rank") * F.col("share"))
+    with cached(edges.repartitionByRange("target", "source")) as by_target:
         for iteration in range(1, iterations + 1):
-            flows = join_lookup(edges, ranks.select("node", outflow), ["node"], size=size)
-            ranks = flows.groupBy(target).agg(*degrees, rank)
+            flows = join_lookup(by_target, ranks, ["source"], size=size)
+            ranks = flows.groupBy("target").agg(rank).toDF("source", "rank")
             if iteration % CHECKPOINT_INTERVAL == 0 or iteration == iterations:
                 ranks = materialize(ranks)
-    return ranks.select("node", "n_links", "rank")
+    return nodes.join(ranks, "source").select("node", "n_links", "rank")
 
 
 def connected_components(links: DataFrame) -> DataFrame:

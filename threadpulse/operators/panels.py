@@ -33,10 +33,10 @@ def topic_headlines(comments: DataFrame, word_table: DataFrame) -> DataFrame:
     )
 
 
-def sentiment_per_second(comments: DataFrame, *group: str) -> DataFrame:
-    """Comments and mean sentiment of each second that has comments, for a batch or a stream."""
+def sentiment_per_second(comments: DataFrame) -> DataFrame:
+    """Comments and mean sentiment of each second that has comments."""
     second = F.timestamp_seconds("created").alias("event_time")
-    return comments.groupBy(*group, second).agg(n_comments(), mean_sentiment())
+    return comments.groupBy(second).agg(n_comments(), mean_sentiment())
 
 
 def tags_per_minute(comments: DataFrame) -> DataFrame:

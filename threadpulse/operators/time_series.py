@@ -50,7 +50,8 @@ def hourly_grid(comments: DataFrame, topics: DataFrame) -> DataFrame:
     Hours are numbered from the epoch and span all comments, of listed topics or not.
     """
     hour = period_number("created", HOUR)
-    first, last = (F.lit(end).cast("long") for end in comments.agg(F.min(hour), F.max(hour)).first())
+    span = comments.agg(F.min(hour), F.max(hour)).first()
+    first, last = (F.lit(end).cast("long") for end in span)
     stretch_end = F.least(F.col("stretch") + HOURS_PER_STRETCH - 1, last)
     grid = topics.select(
         "subreddit", F.explode(F.sequence(first, last, F.lit(HOURS_PER_STRETCH))).alias("stretch")
@@ -71,20 +72,20 @@ def smoothed_hourly_series(comments: DataFrame, topics: DataFrame, alpha: float
         Window.partitionBy("subreddit", has_mean).orderBy("hour").rowsBetween(-memory, 0)
     )
 
-    def smooth(means: Column) -> Column:
-        return F.aggregate(means, F.get(means, 0), lambda level, mean: level + alpha * (mean - level))
+    def step(level: Column, mean: Column) -> Column:
+        return level + alpha * (mean - level)
 
-    carried = F.last("level", ignorenulls=True).over(Window.partitionBy("subreddit").orderBy("hour"))
+    so_far = Window.partitionBy("subreddit").orderBy("hour")
     return (
         hourly_grid(comments, topics)
         .withColumn("means", recent_means)
-        .withColumn("level", smooth(F.col("means")))
+        .withColumn("level", F.aggregate("means", F.get("means", 0), step))
         .select(
             "subreddit",
             period_start("hour", HOUR).alias("hour_start"),
             "n_comments",
             "mean_sentiment",
-            carried.alias("smoothed"),
+            F.last("level", ignorenulls=True).over(so_far).alias("smoothed"),
         )
     )
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadpulse.functions.arrays import both_ways
@@ -34,29 +34,44 @@ def distinct_word_sets(comments: DataFrame, stop_words: WordList, *aggregates: C
     )
 
 
-def memberships(word_sets: DataFrame, weight: Column) -> DataFrame:
-    """One row per set and word ``ngram``, laid out so that :func:`sum_over_sets` moves none."""
+def vocabulary_of(word_sets: DataFrame, min_comments: int, *totals: str) -> DataFrame:
+    """Each ``ngram`` of enough comments, with ``n_comments`` and further ``totals`` of its sets.
+
+    ``word`` numbers them from rare to common. Numbers join and group much faster than text.
+    """
+    common = (
+        word_sets.withColumn("ngram", F.explode("words"))
+        .groupBy("ngram")
+        .agg(*sums("n_comments", *totals))
+        .where(F.col("n_comments") >= min_comments)
+    )
+    return number_rows(common, ["n_comments", "ngram"], "word")
+
+
+def memberships(word_sets: DataFrame, vocabulary: DataFrame, weight: Column) -> DataFrame:
+    """One row per set and ``word`` of the vocabulary, laid out for :func:`sum_over_sets`."""
+    numbers = vocabulary.select("ngram", "word")
+    members = word_sets.withColumn("set_weight", weight).withColumn("ngram", F.explode("words"))
     return (
-        word_sets.repartition("set_id")
+        join_lookup(members.drop("words"), numbers, ["ngram"], size=size_in_bytes(numbers))
+        .select("set_id", "set_weight", "word")
+        .repartition("set_id")
         .sortWithinPartitions("set_id")
-        .select("set_id", weight.alias("set_weight"), F.explode("words").alias("ngram"))
     )
 
 
 def sum_over_sets(members: DataFrame, values: DataFrame, size: int) -> DataFrame:
     """Add up ``value`` within each set, then the weighted sums of each word's sets as ``total``.
 
-    ``values`` has one row per ``ngram`` and at most ``size`` bytes. Its other columns are kept,
-    and words that it lacks take no part.
+    ``values`` has one row per ``word`` and at most ``size`` bytes. If they can be broadcast, the
+    members stay where they are and only one sum per word and task is shuffled.
     """
-    set_sum = F.sum("value").over(Window.partitionBy("set_id"))
-    carried = [F.first(name).alias(name) for name in values.columns if name != "ngram"]
-    return (
-        join_lookup(members, values, ["ngram"], size=size)
-        .withColumn("total", F.col("set_weight") * set_sum)
-        .groupBy("ngram")
-        .agg(*carried, *sums("total"))
+    set_sums = (
+        join_lookup(members, values.select("word", "value"), ["word"], size=size)
+        .groupBy("set_id")
+        .agg(F.sum(F.col("value") * F.col("set_weight")).alias("total"))
     )
+    return members.join(set_sums.hint("merge"), "set_id").groupBy("word").agg(*sums("total"))
 
 
 def propagate_valence(
@@ -73,16 +88,15 @@ def propagate_valence(
     """
     word_sets = distinct_word_sets(comments.select("body"), stop_words)
     known = lexicon.select("word", F.col("valence_t") / 10).toDF("ngram", "known")
-    state = materialize(
-        _vocabulary(word_sets)
-        .join(known, "ngram", "left")
-        .withColumn("value", F.coalesce("known", F.lit(0.0)))
-    )
-    size = size_in_bytes(state)
+    vocabulary = materialize(vocabulary_of(word_sets, 1).join(known, "ngram", "left"))
+    state = vocabulary.withColumn("value", F.coalesce("known", F.lit(0.0)))
+    size = size_in_bytes(state.select("word", "value"))
     updated = F.coalesce("known", F.col("total") / F.col("n_comments"))
-    with cached(memberships(word_sets, F.try_divide("n_comments", F.size("words")))) as members:
+    weight = F.try_divide("n_comments", F.size("words"))
+    with cached(memberships(word_sets, vocabulary, weight)) as members:
         for iteration in range(1, iterations + 1):
-            state = sum_over_sets(members, state, size).withColumn("value", updated).drop("total")
+            totals = sum_over_sets(members, state, size)
+            state = totals.join(vocabulary.hint("merge"), "word").withColumn("value", updated)
             if iteration % CHECKPOINT_INTERVAL == 0 or iteration == iterations:
                 state = materialize(state)
     suggested = state.where(F.col("known").isNull() & (F.col("n_comments") >= min_comments))
@@ -98,8 +112,7 @@ def associations(
     """
     texts = comments.select("body", "sentiment_score")
     word_sets = distinct_word_sets(texts, stop_words, *score_totals())
-    common = _vocabulary(word_sets).where(F.col("n_comments") >= min_comments).toDF("ngram", "n")
-    vocabulary = number_rows(common, ["n", "ngram"], "word")
+    vocabulary = vocabulary_of(word_sets, min_comments).withColumnRenamed("n_comments", "n")
     size = size_in_bytes(vocabulary)
 
     shared = _shared_comments(word_sets, vocabulary, size, min_comments)
@@ -108,16 +121,11 @@ def associations(
     pairs = join_lookup(pairs, vocabulary.toDF("partner", "n_other", "other"), ["other"], size=size)
     either = F.col("n") + F.col("n_other") - F.col("n_comments")
     pairs = pairs.withColumn("jaccard", F.col("n_comments") / either)
-    return top_per_group(pairs, ["ngram"], [F.desc("jaccard"), "partner"], count).select(
+    return top_per_group(pairs, ["word"], [F.desc("jaccard"), "partner"], count).select(
         "ngram", "place", "partner", "n_comments", "jaccard", "mean_sentiment"
     )
 
 
-def _vocabulary(word_sets: DataFrame) -> DataFrame:
-    members = word_sets.select(F.explode("words").alias("ngram"), "n_comments")
-    return members.groupBy("ngram").agg(*sums("n_comments"))
-
-
 def _shared_comments(
     word_sets: DataFrame, vocabulary: DataFrame, size: int, min_comments: int
 ) -> DataFrame:

@@ -136,7 +136,8 @@ def words(source: str = "comments") -> str:
     SELECT * FROM (
         SELECT * EXCLUDE (pieces), unnest(pieces) AS ngram,
                generate_subscripts(pieces, 1) AS position
-        FROM (SELECT * EXCLUDE (body), regexp_split_to_array(lower({cleaned()}), '{SPACE}') AS pieces
+        FROM (SELECT * EXCLUDE (body),
+                     regexp_split_to_array(lower({cleaned()}), '{SPACE}') AS pieces
               FROM {source}))
     WHERE ngram <> '' AND ngram NOT IN (SELECT word FROM stop_words)
 ), words AS (

@@ -96,12 +96,19 @@ class KeyedTable:
         return self._combine(rows.join(keys, keys.columns, "left_semi"), parts)
 
     def upsert(self, rows: DataFrame, write_id: str | None = None) -> None:
-        """Write ``rows``, which hold each key once. A ``write_id`` seen before is skipped."""
+        """Write ``rows``, which hold each key once. A ``write_id`` seen before is skipped.
+
+        Rows are written from the tasks that have them, which suits a batch of few partitions.
+        """
         if write_id and self.has_write(write_id):
             return
         number = self._next_number(self._merge_small(self._current(self._parts())))
         self._write(rows, number, number, _label(write_id or uuid.uuid4().hex))
 
+    def bulk_upsert(self, rows: DataFrame, write_id: str | None = None) -> None:
+        """An upsert of rows from many partitions, which would otherwise make many small files."""
+        self.upsert(self._by_partition(rows), write_id)
+
     def has_write(self, write_id: str) -> bool:
         """Whether an upsert under this id was completed."""
         label = _label(write_id)
@@ -109,7 +116,8 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, which hold each key once, the whole table."""
-        self._write(rows, 1, self._next_number(self._current(self._parts())), "whole")
+        number = self._next_number(self._current(self._parts()))
+        self._write(self._by_partition(rows), 1, number, "whole")
 
     def compact(self) -> None:
         """Rewrite the table as one folder, which is then read without a shuffle."""
@@ -155,17 +163,18 @@ class KeyedTable:
         older, newest = current[:-MERGE_FACTOR], current[-MERGE_FACTOR:]
         if len(newest) < MERGE_FACTOR or len({part.last - part.first for part in newest}) > 1:
             return current
-        rows = self._combine(self._scan(newest), newest)
+        rows = self._by_partition(self._combine(self._scan(newest), newest))
         merged = self._write(rows, newest[0].first, newest[-1].last, "merged")
         return self._merge_small([*older, merged])
 
+    def _by_partition(self, rows: DataFrame) -> DataFrame:
+        """Gather each quiet partition into one task, and split each busy one over several."""
+        return rows.hint("rebalance", self.spec.partition_by) if self.spec.partition_by else rows
+
     def _write(self, rows: DataFrame, first: int, last: int, label: str) -> _Part:
         name = f"write={last:012d}-{first:012d}-{label}-{uuid.uuid4().hex[:8]}"
         rows = rows.select(self.schema.names).to(self.schema)
         partitions = [self.spec.partition_by] if self.spec.partition_by else []
-        if partitions:
-            # Rebalancing gathers a quiet partition into few files and splits a busy one.
-            rows = rows.hint("rebalance", *partitions)
         if self.spec.newest_first:
             rows = rows.sortWithinPartitions(*partitions, F.desc(self.spec.newest_first))
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")

@@ -1,6 +1,6 @@
 """Live tables that rest on a streaming aggregate in Spark's state store.
 
-Except for :class:`ClosedMinutes` they set no watermark: a comment counts however late it comes.
+Except in :class:`ClosedMinutes`, a comment counts however late it comes, unless a limit is set.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from threadpulse.functions.counts import n_comments, user_sketch
 from threadpulse.functions.sentiment import is_negative, mean_sentiment, tag_counts, tag_of
 from threadpulse.functions.times import utc_date
-from threadpulse.operators import panels, words
+from threadpulse.operators import words
 from threadpulse.operators.dictionaries import WordList
 from threadpulse.operators.messages import usable
 from threadpulse.operators.ordering import top_per_group
@@ -61,7 +61,23 @@ class TopicHeadlines(UpsertedTable):
         self.table.upsert(topics.withColumn("overall_tag", tag_of("mean_sentiment")), write_id)
 
 
-class SecondSeries(UpsertedTable):
+class PeriodTable(UpsertedTable):
+    """A live table with state for each period of time.
+
+    A ``late_limit`` such as ``"2 days"`` drops the state of periods that lie further behind the
+    newest comment, along with any comments that still come for them. Their rows stay published.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, late_limit: str | None = None):
+        super().__init__(spark, folder)
+        self.late_limit = late_limit
+
+    def _timed(self, stream: DataFrame) -> DataFrame:
+        timed = stream.withColumn("event_time", F.timestamp_seconds("created"))
+        return timed.withWatermark("event_time", self.late_limit) if self.late_limit else timed
+
+
+class SecondSeries(PeriodTable):
     """Each topic's mean sentiment per second, from scored comments."""
 
     SPEC = TableSpec(
@@ -70,10 +86,11 @@ class SecondSeries(UpsertedTable):
     )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return panels.sentiment_per_second(stream, "subreddit")
+        seconds = self._timed(stream).groupBy("subreddit", "event_time")
+        return seconds.agg(n_comments(), mean_sentiment())
 
 
-class SlidingSentiment(UpsertedTable):
+class SlidingSentiment(PeriodTable):
     """Each topic's mood over overlapping windows, from scored comments."""
 
     LENGTH = "30 minutes"
@@ -87,10 +104,10 @@ class SlidingSentiment(UpsertedTable):
     )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        window = F.window(F.timestamp_seconds("created"), self.LENGTH, self.SLIDE)
         n_negative = F.count_if(is_negative(F.col("sentiment_score"))).alias("n_negative")
         return (
-            stream.groupBy("subreddit", window)
+            self._timed(stream)
+            .groupBy("subreddit", F.window("event_time", self.LENGTH, self.SLIDE))
             .agg(n_comments(), n_negative, mean_sentiment())
             .withColumn("window_start", F.col("window.start"))
         )
@@ -106,7 +123,7 @@ class UserEstimates(UpsertedTable):
         return usable(stream).groupBy("subreddit").agg(F.count("*").alias("n_messages"), n_users)
 
 
-class DailyTopWords(UpsertedTable):
+class DailyTopWords(PeriodTable):
     """Each day's most frequent words, from scored comments.
 
     Counts only grow, so the new leaders are among the old leaders and the words that the batch
@@ -119,13 +136,17 @@ class DailyTopWords(UpsertedTable):
         key=("event_date", "place"),
     )
 
-    def __init__(self, spark: SparkSession, folder: str, stop_words: WordList):
-        super().__init__(spark, folder)
+    def __init__(
+        self, spark: SparkSession, folder: str, stop_words: WordList, late_limit: str | None = None
+    ):
+        super().__init__(spark, folder, late_limit)
         self.stop_words = stop_words
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        dated = stream.withColumn("event_date", utc_date("created"))
-        return words.repeated_words(words.word_totals(dated, self.stop_words, "event_date"))
+        dated = self._timed(stream).select("*", F.window("event_time", "1 day"))
+        totals = words.word_totals(dated, self.stop_words, "window")
+        day = utc_date(F.unix_seconds("window.start"))
+        return words.repeated_words(totals).withColumn("event_date", day).drop("window")
 
     def apply(self, batch: DataFrame, write_id: str) -> None:
         contenders = (

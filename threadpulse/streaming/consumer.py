@@ -8,7 +8,9 @@ and after a restart the outputs that already have the batch skip it.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,9 +19,10 @@ from pyspark.sql.streaming import StreamingQuery
 from threadpulse.operators.dictionaries import WordList
 from threadpulse.operators.messages import latest_versions, usable
 from threadpulse.operators.scoring import Scorer
-from threadpulse.operators.words import word_totals
-from threadpulse.session import cached
+from threadpulse.operators.words import repeated_words, word_totals
+from threadpulse.session import cached, side_by_side
 from threadpulse.sources.bus import Bus, StartFrom
+from threadpulse.sources.mirror import Mirror
 from threadpulse.sources.store import Store, as_comment_rows
 from threadpulse.sources.topics import read_topics
 from threadpulse.streaming.runner import run_to_end, start_batches
@@ -39,6 +42,7 @@ class Consumer:
     - ``console``: an echo of the first scored comments of each batch.
 
     The topic file is read at each start. Topics added to it begin where the checkpoint stands.
+    A ``mirror`` is sent the current rows of the comments and words that a batch touched.
     """
 
     bus: Bus
@@ -48,6 +52,7 @@ class Consumer:
     stop_words: WordList
     outputs: Sequence[str] = ("comments", "words")
     start_from: StartFrom = "earliest"
+    mirror: Mirror | None = None
 
     def __post_init__(self) -> None:
         if not self.outputs or not set(self.outputs) <= set(OUTPUTS):
@@ -71,21 +76,34 @@ class Consumer:
     def apply(self, batch: DataFrame, write_id: str) -> None:
         """Score a batch of decoded messages and pass it to each output."""
         scored = self.scorer(batch)
-        if len(self.outputs) == 1:
-            self._write(scored, write_id)
-        else:
-            with cached(scored):
-                self._write(scored, write_id)
-
-    def _write(self, scored: DataFrame, write_id: str) -> None:
-        if "comments" in self.outputs:
-            self.store.comments.upsert(as_comment_rows(latest_versions(scored)), write_id)
-        if "words" in self.outputs:
-            self.store.words.upsert(word_totals(scored, self.stop_words, "subreddit"), write_id)
-        if "traffic" in self.outputs:
-            counts = scored.groupBy("subreddit").agg(F.count("*").alias("n_messages"))
-            self.store.traffic.upsert(counts, write_id)
-        if "console" in self.outputs:
-            scored.select("subreddit", "id", "sentiment_score", "sentiment_tag", "body").show(
-                truncate=80
-            )
+        writers = {
+            "comments": self._write_comments,
+            "words": self._write_words,
+            "traffic": self._write_traffic,
+            "console": self._echo,
+        }
+        writes = [partial(writers[output], scored, write_id) for output in set(self.outputs)]
+        with cached(scored) if len(writes) > 1 or self.mirror else nullcontext():
+            side_by_side(batch.sparkSession, writes)
+
+    def _write_comments(self, scored: DataFrame, write_id: str) -> None:
+        table, rows = self.store.comments, as_comment_rows(latest_versions(scored))
+        table.upsert(rows, write_id)
+        if self.mirror:
+            self.mirror.write("comments", table.look_up(rows.select(*table.spec.key)))
+
+    def _write_words(self, scored: DataFrame, write_id: str) -> None:
+        table, rows = self.store.words, word_totals(scored, self.stop_words, "subreddit")
+        table.upsert(rows, write_id)
+        if self.mirror:
+            self.mirror.write("words", repeated_words(table.look_up(rows.select(*table.spec.key))))
+
+    def _write_traffic(self, scored: DataFrame, write_id: str) -> None:
+        counts = scored.groupBy("subreddit").agg(F.count("*").alias("n_messages"))
+        self.store.traffic.upsert(counts, write_id)
+
+    @staticmethod
+    def _echo(scored: DataFrame, write_id: str) -> None:
+        print(f"Batch {write_id}")
+        shown = scored.select("subreddit", "id", "sentiment_score", "sentiment_tag", "body")
+        shown.show(truncate=80)
