@@ -29,18 +29,6 @@ def constant(value: list | dict, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
-def neighbours(
-    items: Column, combine: Callable[[Column, Column], Column], distance: int = 1
-) -> Column:
-    """``combine`` applied to each element and the one ``distance`` places after it, in order."""
-
-    def pair_up(bound: Column) -> Column:
-        count = F.greatest(F.size(bound) - distance, F.lit(0))
-        return F.zip_with(F.slice(bound, 1, count), F.slice(bound, distance + 1, count), combine)
-
-    return bind(items, pair_up)
-
-
 def total(numbers: Column) -> Column:
     """The sum of an array as a double. Null elements add nothing."""
     return F.aggregate(numbers, F.lit(0.0), lambda sum_, number: F.coalesce(sum_ + number, sum_))

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from threadpulse.functions.arrays import neighbours
+from threadpulse.functions.arrays import bind
 
-# What cleaning deletes, in order. In Java patterns \s and \p{Alnum} cover ASCII only.
-# A ".com" match that succeeds anywhere in a token succeeds at its start, so it is tried only
-# there, which keeps the search linear in the length of the token.
+# What cleaning deletes, in order. In Java, \s is ASCII white space, and \p{Alnum} is [a-zA-Z0-9]
+# but matches over ten times faster. A ".com" match that succeeds anywhere in a token succeeds at
+# its start, so it is tried only there, which keeps the search linear in the length of the token.
 LINKS = r"www\.\S+|https?://\S+|(?<!\S)\S+\.com"
 SYMBOLS = r"[^\p{Alnum}\s]"
 STRETCHES = r"([^\r\n])\1\1+"
@@ -52,7 +52,12 @@ def has_letter(cleaned: Column) -> Column:
 
 def bigrams(tokens: Column) -> Column:
     """Each two neighbouring tokens joined by a space, in order."""
-    return neighbours(tokens, lambda first, second: F.concat_ws(" ", first, second))
+
+    def pair_up(bound: Column) -> Column:
+        followers = F.slice(bound, 2, F.size(bound))
+        return F.transform(followers, lambda token, index: F.concat_ws(" ", bound[index], token))
+
+    return bind(tokens, pair_up)
 
 
 def digest(text: Column | str) -> Column:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, Normalizer
+from pyspark.ml.feature import CountVectorizer, Normalizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,14 +14,14 @@ from threadpulse.session import cached
 # Emoticons and words.
 TOKEN_PATTERN = r">?[:;]-?[()/dp](?!\w|/)|</?3|[\p{L}\p{N}']+"
 
-# Tokens are hashed, so that the model stays small however large the vocabulary grows. Between
-# these bounds it gets two to four features per training comment.
-MIN_FEATURES = 2**12
+# The model has a weight for this many of the commonest tokens, which bounds its size.
 MAX_FEATURES = 2**18
 
 
 def _tokens() -> Column:
-    return F.regexp_extract_all(F.lower(F.coalesce("body", F.lit(""))), F.lit(TOKEN_PATTERN), 0)
+    """The tokens of ``body``, and an empty one, so that no text is without features."""
+    text = F.lower(F.coalesce("body", F.lit("")))
+    return F.array_append(F.regexp_extract_all(text, F.lit(TOKEN_PATTERN), 0), "")
 
 
 def train(labelled: DataFrame) -> PipelineModel:
@@ -34,9 +34,9 @@ def train(labelled: DataFrame) -> PipelineModel:
         count = examples.count()
         if count == 0:
             return PipelineModel([])
-        n_features = min(max(2 ** (count.bit_length() + 1), MIN_FEATURES), MAX_FEATURES)
+        presence = CountVectorizer(vocabSize=MAX_FEATURES, minDF=min(2, count), binary=True)
         stages = [
-            HashingTF(numFeatures=n_features, binary=True, inputCol="_tokens", outputCol="_seen"),
+            presence.setInputCol("_tokens").setOutputCol("_seen"),
             # Long texts must weigh no more than short ones.
             Normalizer(inputCol="_seen", outputCol="features"),
             LogisticRegression(

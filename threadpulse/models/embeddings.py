@@ -28,6 +28,11 @@ EVIDENCE_OFFSET = 0.2
 # Neighbours are searched among about this many words at a time.
 TILE_SIZE = 2048
 
+# A word looks for neighbours around this many pivots. The pivots travel to every task, so their
+# number is bounded; a larger vocabulary means more words around each.
+PIVOTS_PER_WORD = 5
+MAX_PIVOTS = 2**13
+
 
 def word_vectors(
     comments: DataFrame,
@@ -106,34 +111,22 @@ def _balanced(vectors: DataFrame, dimensions: int, iterations: int) -> DataFrame
 
 
 def nearest_neighbours(
-    vectors: DataFrame, count: int = 10, tile_size: int = TILE_SIZE, seed: int = 1
+    vectors: DataFrame, count: int = 10, tile_size: int = TILE_SIZE
 ) -> DataFrame:
     """The ``count`` most similar words of each ``ngram``, by the cosine of their unit vectors.
 
-    Random hyperplanes sort the words into buckets several times over (Charikar, STOC 2002), and
-    each bucket is searched exhaustively by a matrix product that returns only the best matches.
-    A crowded bucket is searched tile by tile rather than cut short. The search is exact for a
-    vocabulary of up to ``tile_size`` words, and beyond that may miss a neighbour.
+    Each cell of :func:`_in_cells` is searched exhaustively by a matrix product that returns only
+    the best matches, a crowded one tile by tile. The result is exact for a vocabulary of up to
+    five tiles, and beyond that may miss a neighbour with which a word shares no cell.
     """
-    vectors = materialize(vectors)
-    n_words, dimensions = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
-    n_bits = math.ceil(math.log2(max(n_words / tile_size, 1)))
-    planes = np.random.default_rng(seed).normal(size=(1 + 4 * n_bits, dimensions or 0, n_bits))
-
-    @F.pandas_udf("array<long>")
-    def signatures(batch: pd.Series) -> pd.Series:
-        sides = np.stack(batch) @ planes > 0
-        return pd.Series(list((sides @ (1 << np.arange(n_bits))).T))
-
-    bucket = ["pass_no", "signature"]
-    placed = materialize(vectors.withColumn("signatures", signatures("vector"))).select(
-        "ngram", "vector", F.posexplode("signatures").alias(*bucket)
-    )
-    crowds = placed.groupBy(bucket).agg(F.ceil(F.count("*") / tile_size).alias("n_bands"))
+    placed = _in_cells(materialize(vectors), tile_size)
+    crowds = placed.groupBy("cell").agg(F.ceil(F.count("*") / tile_size).alias("n_bands"))
     tiles = (
-        join_lookup(placed, crowds, bucket)
+        join_lookup(placed, crowds, ["cell"])
         .withColumn("band", F.pmod(F.xxhash64("ngram"), F.col("n_bands")))
         .withColumn("other_band", F.explode(F.sequence(F.lit(0), F.col("n_bands") - 1)))
+        # A band meets itself in every tile that it shares with another.
+        .where((F.col("band") != F.col("other_band")) | (F.col("n_bands") == 1))
         .withColumn("tile", F.sort_array(F.array("band", "other_band")))
     )
 
@@ -152,7 +145,7 @@ def nearest_neighbours(
         )
 
     matches = (
-        tiles.groupBy(*bucket, "tile")
+        tiles.groupBy("cell", "tile")
         .applyInPandas(search, "ngram string, neighbour string, similarity double")
         .groupBy("ngram", "neighbour")
         .agg(F.round(F.max("similarity"), 5).alias("similarity"))
@@ -160,3 +153,23 @@ def nearest_neighbours(
     return top_per_group(matches, ["ngram"], [F.desc("similarity"), "neighbour"], count).select(
         "ngram", "place", "neighbour", "similarity"
     )
+
+
+def _in_cells(vectors: DataFrame, tile_size: int) -> DataFrame:
+    """Put each word in the ``cell`` of each of its nearest pivots, which are random words."""
+    n_tiles = math.ceil(vectors.count() / tile_size)
+    if n_tiles <= PIVOTS_PER_WORD:
+        return vectors.withColumn("cell", F.lit(0))
+    n_pivots = min(n_tiles * PIVOTS_PER_WORD, MAX_PIVOTS)
+    drawn = vectors.orderBy(F.xxhash64("ngram"), "ngram").take(n_pivots)
+    pivots = np.array([row.vector for row in drawn], dtype=np.float32)
+
+    @F.pandas_udf("array<long>")
+    def nearest_pivots(batch: pd.Series) -> pd.Series:
+        def nearest(vector: np.ndarray) -> np.ndarray:
+            return np.argpartition(-(pivots @ vector), PIVOTS_PER_WORD)[:PIVOTS_PER_WORD].copy()
+
+        return batch.map(nearest)
+
+    placed = materialize(vectors.withColumn("cell", nearest_pivots("vector")))
+    return placed.withColumn("cell", F.explode("cell"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 import string
 from collections.abc import Iterable
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -97,10 +98,16 @@ class PhraseScorer(ContextScorer):
 
 
 def _token_pattern(expressions: Iterable[str]) -> str:
-    """Matches the longest expression of several words, or else one token."""
-    longest_first = sorted((text for text in expressions if " " in text), key=len, reverse=True)
-    choices = "|".join(map(re.escape, longest_first))
-    return rf"(?i)\p{{Punct}}*+(?:{choices})\p{{Punct}}*+(?!\S)|\S+"
+    """Matches the longest expression of several words, or else one token.
+
+    Expressions are grouped by their first letter, so that a token is compared with few of them.
+    """
+    longer_first = sorted((text for text in expressions if " " in text), reverse=True)
+    choices = "|".join(
+        f"{letter}(?:{'|'.join(re.escape(text[1:]) for text in texts)})"
+        for letter, texts in groupby(longer_first, key=lambda text: text[0])
+    )
+    return rf"(?i)(?=\S)(?:\p{{Punct}}*+(?:{choices})\p{{Punct}}*+(?!\S)|\S+)"
 
 
 def _extended(table: DataFrame, defaults: list[dict]) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadpulse.functions.arrays import bind, neighbours
+from threadpulse.functions.arrays import bind
 from threadpulse.functions.sentiment import mean_of_totals, mean_sentiment, score_totals
 from threadpulse.functions.text import bigrams, clean_tokens, has_letter
 from threadpulse.operators.dictionaries import WordList
@@ -54,15 +54,12 @@ def repeated_words(totals: DataFrame) -> DataFrame:
 
 def nearby_pairs(comments: DataFrame, stop_words: WordList, reach: int = 1) -> DataFrame:
     """One row for each word and each of the ``reach`` words after it in a comment."""
-
-    def pair(first: Column, second: Column) -> Column:
-        return F.struct(first.alias("first_word"), second.alias("second_word"))
-
-    def pairs(words: Column) -> Column:
-        return F.concat(*[neighbours(words, pair, gap + 1) for gap in range(reach)])
-
-    texts = with_words(comments.select("body"), stop_words)
-    return texts.select(F.inline(bind(F.col("words"), pairs)))
+    followers = F.slice("words", F.col("index") + 2, reach)
+    return (
+        with_words(comments.select("body"), stop_words)
+        .select("words", F.posexplode_outer("words").alias("index", "first_word"))
+        .select("first_word", F.explode(followers).alias("second_word"))
+    )
 
 
 def bigram_frequency(comments: DataFrame, stop_words: WordList) -> DataFrame:
