@@ -42,8 +42,8 @@ def test_merging_a_backlog_twice_equals_merging_it_once(spark, store, topic_file
 def test_rescoring_and_tokenizing_change_only_their_own_columns(store, scorer, stop_words):
     changed = ("sentiment_tag", "sentiment_score", "cleaned_body", "ng2_body")
     before = rows_of(store.comments.read().drop(*changed))
-    upkeep.fill_token_columns(store, store.comments.read(), stop_words)
-    upkeep.rescore(store, store.comments.read(), scorer)
+    upkeep.fill_token_columns(store, stop_words)
+    upkeep.rescore(store, scorer)
     assert rows_of(store.comments.read().drop(*changed)) == before
     assert rows_of(store.comments.read(), *changed) == [
         ("neutral", 0.0, ["zorp"], []),
@@ -53,9 +53,9 @@ def test_rescoring_and_tokenizing_change_only_their_own_columns(store, scorer, s
 
 def test_a_rebuild_removes_what_the_audit_finds(store, stop_words):
     comments = store.comments.read()
-    upkeep.rebuild_words(store, comments.union(comments.replace("zorp", "stale")), stop_words)
+    upkeep.rebuild_words(store, stop_words, comments.union(comments.replace("zorp", "stale")))
     assert rows_of(upkeep.audit_words(store, stop_words)) == [("news", 6, 3, 3, 0.5)]
-    upkeep.rebuild_words(store, comments, stop_words)
+    upkeep.rebuild_words(store, stop_words)
     assert rows_of(upkeep.audit_words(store, stop_words)) == [("news", 3, 3, 0, 0.0)]
 
 

@@ -106,3 +106,14 @@ def test_comments_lie_by_day_newest_first_and_a_filter_skips_days(spark, tmp_pat
         assert times == sorted(times, reverse=True)
     plan = plan_of(store.comments.read().where("event_date = '2024-03-20'"))
     assert "2024-03-20" in plan.split("PartitionFilters:")[1].splitlines()[0]
+
+
+def test_only_days_written_more_than_once_are_shuffled(spark, tmp_path):
+    store = Store(spark, str(tmp_path)).create()
+    for body, days in (("old", (0, 1)), ("new", (1, 2))):
+        rows = [tables.comment(f"c{day}", day * 86400, body=body) for day in days]
+        upkeep.load_comments(store, tables.frame(spark, "stored_comments", rows))
+    table = store.comments.read()
+    assert rows_of(table, "id", "body") == [("c0", "old"), ("c1", "new"), ("c2", "new")]
+    settled, shared = (line for line in plan_of(table).splitlines() if "PartitionFilters" in line)
+    assert "NOT" in settled and "NOT" not in shared and "1970-01-02" in shared

@@ -125,20 +125,17 @@ def merge(inputs: Inputs) -> None:
 
 def rescore(inputs: Inputs) -> None:
     """Score all stored comments again."""
-    store = inputs.store
-    upkeep.rescore(store, store.comments.read(), inputs.scorer)
+    upkeep.rescore(inputs.store, inputs.scorer)
 
 
 def tokenize(inputs: Inputs) -> None:
     """Fill the token and bigram columns of the comments table."""
-    store = inputs.store
-    upkeep.fill_token_columns(store, store.comments.read(), inputs.stop_words)
+    upkeep.fill_token_columns(inputs.store, inputs.stop_words)
 
 
 def recount(inputs: Inputs) -> None:
     """Rebuild the word table from the stored comments."""
-    store = inputs.store
-    upkeep.rebuild_words(store, store.comments.read(), inputs.stop_words)
+    upkeep.rebuild_words(inputs.store, inputs.stop_words)
 
 
 def compact(inputs: Inputs) -> None:

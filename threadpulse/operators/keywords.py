@@ -1,17 +1,19 @@
-"""Which words matter: per topic, per day, by polarity, and as set phrases."""
+"""Which words matter: per topic, day and rush, by polarity, and as set phrases."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from threadpulse.functions.counts import n_comments
 from threadpulse.functions.sentiment import tag_counts
-from threadpulse.functions.times import DAY, period_number, utc_date
+from threadpulse.functions.times import DAY, period_number, period_start, utc_date
 from threadpulse.operators import words
 from threadpulse.operators.dictionaries import WordList
 from threadpulse.operators.graphs import page_rank
 from threadpulse.operators.joins import join_lookup
 from threadpulse.operators.ordering import top_per_group, trailing
+from threadpulse.operators.time_series import BURST_PERIOD
 from threadpulse.session import materialize
 
 
@@ -93,6 +95,43 @@ def trending_words(comments: DataFrame, stop_words: WordList, count: int = 20) -
     )
 
 
+def burst_words(
+    comments: DataFrame, busy: DataFrame, stop_words: WordList, count: int = 5
+) -> DataFrame:
+    """For each run of ``busy`` periods, the repeated words that most exceed their usual use.
+
+    ``n_comments`` of the rush have the word, against the ``expected`` number at the topic's rate.
+    """
+    run = Window.partitionBy("subreddit", "run")
+    bursts = busy.select(
+        "subreddit",
+        "period",
+        period_start(F.min("period").over(run), BURST_PERIOD).alias("burst_start"),
+        (F.sum("n_comments").over(run) / F.col("n_topic")).alias("share"),
+    )
+    uses = words.with_words(comments, stop_words).select(
+        "subreddit",
+        period_number("created", BURST_PERIOD).alias("period"),
+        F.array_distinct("words").alias("words"),
+    )
+    # A topic's word has one row for each rush, and one for all the time between them.
+    in_topic = F.sum("n_comments").over(Window.partitionBy("subreddit", "ngram"))
+    excess = F.col("n_comments") - F.col("expected")
+    unusual = (
+        join_lookup(uses, bursts, ["subreddit", "period"], "left")
+        .withColumn("ngram", F.explode_outer("words"))
+        .where(F.col("ngram").isNotNull())
+        .groupBy("subreddit", "burst_start", "share", "ngram")
+        .agg(n_comments())
+        .withColumn("expected", in_topic * F.col("share"))
+        .where((F.col("n_comments") > 1) & (excess > 0))
+    )
+    burst = ["subreddit", "burst_start"]
+    return top_per_group(unusual, burst, [excess.desc(), "ngram"], count).select(
+        *burst, "place", "ngram", "n_comments", "expected"
+    )
+
+
 def word_polarity(comments: DataFrame, stop_words: WordList, min_comments: int = 5) -> DataFrame:
     """Per word, the comments of each tag that use it, and its smoothed log odds ratio."""
     overall = comments.agg(*tag_counts()).first()

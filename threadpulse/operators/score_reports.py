@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadpulse.functions.counts import n_comments, sums
-from threadpulse.functions.sentiment import TAGS, tag_of
+from threadpulse.functions.sentiment import TAGS, mean_sentiment, tag_of
 from threadpulse.functions.text import raw_tokens
 from threadpulse.operators.joins import join_lookup, size_in_bytes
 from threadpulse.operators.messages import COMMENT_KEY
 from threadpulse.operators.ordering import top_per_group
-from threadpulse.operators.scoring import Scorer
+from threadpulse.operators.scoring import LexiconScorer, Scorer
 from threadpulse.session import materialize
 
 
@@ -36,6 +36,25 @@ def strongest_words(comments: DataFrame, lexicon: DataFrame, count: int = 10) ->
     )
 
 
+def coverage(comments: DataFrame, scorer: LexiconScorer) -> DataFrame:
+    """Per topic, the comments that are neutral only because the lexicon knows none of their words.
+
+    They pull ``mean_sentiment`` towards zero; ``matched_sentiment`` leaves them out.
+    """
+    is_matched = F.col("n_hits") > 0
+    return (
+        scorer.with_hits(comments)
+        .groupBy("subreddit")
+        .agg(
+            n_comments(),
+            F.count_if(F.col("sentiment_tag") == "neutral").alias("n_neutral"),
+            F.count_if(~is_matched).alias("n_unmatched"),
+            mean_sentiment(),
+            F.avg(F.when(is_matched, F.col("sentiment_score"))).alias("matched_sentiment"),
+        )
+    )
+
+
 def with_labels(comments: DataFrame, labels: DataFrame, how: str = "inner") -> DataFrame:
     """Add ``human_tag`` by id. A left join keeps the comments that have no verdict."""
     return comments.join(labels.where(F.col("human_tag").isNotNull()), "id", how)

@@ -21,6 +21,9 @@ from threadpulse.operators.ordering import trailing
 # The hours of a gap-free series are generated in stretches of this length.
 HOURS_PER_STRETCH = 1024
 
+# Rushes are looked for in periods of this many seconds.
+BURST_PERIOD = 10 * MINUTE
+
 
 def _totals_per_period(comments: DataFrame, length: int) -> DataFrame:
     period = period_number("created", length).alias("period")
@@ -139,23 +142,30 @@ def shift_alerts(
     )
 
 
-def volume_bursts(
-    comments: DataFrame, length: int = 10 * MINUTE, min_comments: int = 3, factor: int = 5
-) -> DataFrame:
-    """Each unbroken run of periods in which a topic has ``factor`` times its average volume."""
-    period = period_number("created", length)
+def busy_periods(comments: DataFrame, min_comments: int = 3, factor: int = 5) -> DataFrame:
+    """The totals of each ``period`` in which a topic has ``factor`` times its average volume.
+
+    Periods of one unbroken run share their ``run``. ``n_topic`` counts all the topic's comments.
+    """
+    period = period_number("created", BURST_PERIOD)
     n_periods = comments.select(F.max(period) - F.min(period) + 1).scalar()
     topic = Window.partitionBy("subreddit")
     count = F.col("n_comments").cast("decimal(19, 0)")
     return (
-        _totals_per_period(comments, length)
+        _totals_per_period(comments, BURST_PERIOD)
         .withColumn("n_topic", F.sum("n_comments").over(topic))
         .where((count >= min_comments) & (count * n_periods >= F.col("n_topic") * factor))
         .withColumn("run", F.col("period") - F.row_number().over(topic.orderBy("period")))
-        .groupBy("subreddit", "run")
+    )
+
+
+def volume_bursts(busy: DataFrame) -> DataFrame:
+    """Each run of :func:`busy_periods` with its length, peak and mood."""
+    return (
+        busy.groupBy("subreddit", "run")
         .agg(
-            period_start(F.min("period"), length).alias("burst_start"),
-            period_start(F.max("period") + 1, length).alias("burst_end"),
+            period_start(F.min("period"), BURST_PERIOD).alias("burst_start"),
+            period_start(F.max("period") + 1, BURST_PERIOD).alias("burst_end"),
             F.max("n_comments").alias("peak"),
             *sums("n_comments", "n_scored", "score_sum"),
         )

@@ -101,6 +101,21 @@ FROM hits QUALIFY place <= 10
 """
 
 
+def lexicon_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which topics look calm only because the lexicon does not know their words."""
+    data = Dataset(spark, data_dir)
+    return score_reports.coverage(data.comment_texts, data.scorer)
+
+
+LEXICON_COVERAGE_SQL = f"""
+WITH {sql.scored("stored_comments", "new_score")}
+SELECT subreddit, count(*) AS n_comments, count(*) FILTER (abs(new_score) < 0.05) AS n_neutral,
+       count(*) FILTER (n_hits = 0) AS n_unmatched, avg(new_score) AS mean_sentiment,
+       avg(new_score) FILTER (n_hits > 0) AS matched_sentiment
+FROM scored GROUP BY 1
+"""
+
+
 def scorer_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the lexicon scorer's tags against the hand labels."""
     data = Dataset(spark, data_dir)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from threadpulse.operators import breakdowns, time_series
+from threadpulse.operators import breakdowns, keywords, time_series
 from threadpulse.plans import sql_parts as sql
 from threadpulse.sources.dataset import Dataset
 
@@ -169,20 +169,48 @@ GROUP BY 1, 2, 3, 4
 
 def volume_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each topic's rushes of comments, with their length, peak and mood."""
-    return time_series.volume_bursts(Dataset(spark, data_dir).comments)
+    return time_series.volume_bursts(time_series.busy_periods(Dataset(spark, data_dir).comments))
 
 
-VOLUME_BURSTS_SQL = f"""
-WITH {sql.COMMENTS}, busy AS (
-    SELECT subreddit, created // 600 AS bucket, count(*) AS n FROM comments GROUP BY 1, 2
-    QUALIFY n >= 3 AND n * (max(bucket) OVER () - min(bucket) OVER () + 1)
-                       >= 5 * sum(n) OVER (PARTITION BY subreddit)
+_RUNS = """busy AS (
+    SELECT subreddit, created // 600 AS bucket, count(*) AS n,
+           sum(n) OVER (PARTITION BY subreddit) AS n_topic
+    FROM comments GROUP BY 1, 2
+    QUALIFY n >= 3 AND n * (max(bucket) OVER () - min(bucket) OVER () + 1) >= 5 * n_topic
 ), runs AS (
     SELECT *, bucket - row_number() OVER (PARTITION BY subreddit ORDER BY bucket) AS run FROM busy
-)
+)"""
+
+VOLUME_BURSTS_SQL = f"""
+WITH {sql.COMMENTS}, {_RUNS}
 SELECT r.subreddit, {sql.timestamp("min(bucket) * 600")} AS burst_start,
        {sql.timestamp("max(bucket) * 600 + 600")} AS burst_end, count(*) AS n_comments,
        max(n) AS peak, avg(sentiment_score) AS mean_sentiment
 FROM runs r JOIN comments c ON c.subreddit = r.subreddit AND created // 600 = bucket
 GROUP BY r.subreddit, run
 """
+
+
+def burst_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each rush of comments was about: the five words that most exceed their usual use."""
+    data = Dataset(spark, data_dir)
+    busy = time_series.busy_periods(data.comments)
+    return keywords.burst_words(data.comment_texts, busy, data.stop_words)
+
+
+BURST_WORDS_SQL = f"""
+WITH {sql.COMMENT_WORDS}, {_RUNS}, bursts AS (
+    SELECT subreddit, min(bucket) AS opens, max(bucket) AS closes, sum(n) / n_topic AS share
+    FROM runs GROUP BY subreddit, run, n_topic
+), uses AS (
+    SELECT subreddit, ngram, created, count(*) OVER (PARTITION BY subreddit, ngram) AS in_topic
+    FROM words GROUP BY subreddit, ngram, created, id
+)
+SELECT b.subreddit, {sql.timestamp("opens * 600")} AS burst_start,
+       (row_number() OVER (PARTITION BY b.subreddit, opens
+                           ORDER BY count(*) - in_topic * share DESC, ngram))::INTEGER AS place,
+       ngram, count(*) AS n_comments, in_topic * share AS expected
+FROM bursts b JOIN uses u ON u.subreddit = b.subreddit AND created // 600 BETWEEN opens AND closes
+GROUP BY b.subreddit, opens, share, ngram, in_topic HAVING n_comments > greatest(1, expected)
+QUALIFY place <= 5
+"""

@@ -12,10 +12,12 @@ from __future__ import annotations
 import hashlib
 import re
 import uuid
+from collections import Counter
 from dataclasses import dataclass
 from typing import NamedTuple
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -39,7 +41,8 @@ class TableSpec:
 
     Columns in ``added`` are added to the stored values. The others are replaced together: by the
     row with the highest ``version`` if there is such a column, and otherwise by the later write.
-    ``partition_by`` is a key column to make folders of; files are sorted by ``newest_first``.
+    ``partition_by`` is a non-null key column to make folders of, and files are sorted by
+    ``newest_first``.
     """
 
     columns: str
@@ -80,9 +83,17 @@ class KeyedTable:
         return self
 
     def read(self) -> DataFrame:
-        """The table as it is now. Raises ``FileNotFoundError`` if it was never created."""
+        """The table as it is now. Raises ``FileNotFoundError`` if it was never created.
+
+        Only partitions that several folders share are shuffled, so settled history is not.
+        """
         parts = self._current(self._parts())
-        return self._combine(self._scan(parts), parts)
+        rows = self._scan(parts)
+        if not self.spec.partition_by or len(parts) < 2:
+            return self._combine(rows, parts)
+        shared = self._in_shared_partition(parts)
+        settled = rows.where(~shared).select(self.schema.names)
+        return settled.union(self._combine(rows.where(shared), parts))
 
     def look_up(self, keys: DataFrame) -> DataFrame:
         """The rows that match ``keys``, which holds some or all of the key columns."""
@@ -96,19 +107,12 @@ class KeyedTable:
         return self._combine(rows.join(keys, keys.columns, "left_semi"), parts)
 
     def upsert(self, rows: DataFrame, write_id: str | None = None) -> None:
-        """Write ``rows``, which hold each key once. A ``write_id`` seen before is skipped.
-
-        Rows are written from the tasks that have them, which suits a batch of few partitions.
-        """
+        """Write ``rows``, which hold each key once. A ``write_id`` seen before is skipped."""
         if write_id and self.has_write(write_id):
             return
         number = self._next_number(self._merge_small(self._current(self._parts())))
         self._write(rows, number, number, _label(write_id or uuid.uuid4().hex))
 
-    def bulk_upsert(self, rows: DataFrame, write_id: str | None = None) -> None:
-        """An upsert of rows from many partitions, which would otherwise make many small files."""
-        self.upsert(self._by_partition(rows), write_id)
-
     def has_write(self, write_id: str) -> bool:
         """Whether an upsert under this id was completed."""
         label = _label(write_id)
@@ -116,13 +120,19 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, which hold each key once, the whole table."""
-        number = self._next_number(self._current(self._parts()))
-        self._write(self._by_partition(rows), 1, number, "whole")
+        self._write(rows, 1, self._next_number(self._current(self._parts())), "whole")
+
+    def by_partition(self, rows: DataFrame) -> DataFrame:
+        """Gather each quiet partition into one task, and split each busy one over several.
+
+        Writes do not shuffle, so rows that mix many partitions need this to make few files.
+        """
+        return rows.hint("rebalance", self.spec.partition_by) if self.spec.partition_by else rows
 
     def compact(self) -> None:
         """Rewrite the table as one folder, which is then read without a shuffle."""
         if len(self._current(self._parts())) > 1:
-            self.replace(self.read())
+            self.replace(self.by_partition(self.read()))
 
     def unused_folders(self) -> list[str]:
         """Superseded folders, which a retention job may delete once older readers are done.
@@ -163,14 +173,10 @@ class KeyedTable:
         older, newest = current[:-MERGE_FACTOR], current[-MERGE_FACTOR:]
         if len(newest) < MERGE_FACTOR or len({part.last - part.first for part in newest}) > 1:
             return current
-        rows = self._by_partition(self._combine(self._scan(newest), newest))
+        rows = self.by_partition(self._combine(self._scan(newest), newest))
         merged = self._write(rows, newest[0].first, newest[-1].last, "merged")
         return self._merge_small([*older, merged])
 
-    def _by_partition(self, rows: DataFrame) -> DataFrame:
-        """Gather each quiet partition into one task, and split each busy one over several."""
-        return rows.hint("rebalance", self.spec.partition_by) if self.spec.partition_by else rows
-
     def _write(self, rows: DataFrame, first: int, last: int, label: str) -> _Part:
         name = f"write={last:012d}-{first:012d}-{label}-{uuid.uuid4().hex[:8]}"
         rows = rows.select(self.schema.names).to(self.schema)
@@ -186,6 +192,17 @@ class KeyedTable:
         paths = [f"{self.path}/{part.name}" for part in parts]
         return reader.option("basePath", self.path).parquet(*paths)
 
+    def _in_shared_partition(self, parts: list[_Part]) -> Column:
+        prefix = f"{self.spec.partition_by}="
+        folders = Counter(
+            unquote(name.removeprefix(prefix))
+            for part in parts
+            for name in Folder(self.spark, f"{self.path}/{part.name}").names()
+            if name.startswith(prefix)
+        )
+        shared = [value for value, count in folders.items() if count > 1]
+        return F.col(self.spec.partition_by).cast("string").isin(shared)
+
     def _combine(self, rows: DataFrame, parts: list[_Part]) -> DataFrame:
         spec, names = self.spec, self.schema.names
         if len(parts) < 2:
