@@ -68,7 +68,8 @@ def test_dominant_words(spark, odd_dir):
     assert_finds_dominant_words(approx_frequent_words(spark, odd_dir), counts)
 
 
-def test_dominant_words_among_more_words_than_the_sketch_holds(spark, stop_words):
+def test_dominant_words_among_more_words_than_the_sketch_holds(spark, configure, stop_words):
+    configure("spark.sql.adaptive.enabled", "false")
     body = "if(id % 1000 < 5, concat('w', id % 1000), concat('r', hex(xxhash64(id)), 'x')) AS body"
     comments = spark.range(400_000).selectExpr(body)
     counts = {f"w{n}": 400 for n in range(5)} | dict.fromkeys(range(398_000), 1)

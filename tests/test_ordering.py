@@ -13,7 +13,8 @@ from threadpulse.operators import ordering
 @pytest.fixture(scope="module")
 def points():
     dice = random.Random(2)
-    clusters = [start + step for start in range(-3 * 2**16, 2**19, 2**16) for step in range(-3, 3)]
+    starts = [*range(-3 * 2**16, 2**19, 2**16), 2**32, 5 * 2**32]
+    clusters = [start + step for start in starts for step in range(-3, 3)]
     return sorted(
         (group, position, dice.randrange(1, 9))
         for group, count in (("busy", 60), ("quiet", 9), ("single", 1))
@@ -67,7 +68,7 @@ def test_cumulative_counts_carry_across_blocks(log, points):
         return sum(n for name, other, n in points if name == group and other <= position)
 
     assert rows_of(found, "group", "position", "n_up_to", "n_in_group") == [
-        (group, position, up_to(group, position), up_to(group, 2**20))
+        (group, position, up_to(group, position), up_to(group, 2**40))
         for group, position, _ in points
     ]
 

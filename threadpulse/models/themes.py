@@ -16,7 +16,7 @@ from threadpulse.functions.sentiment import mean_of_totals, score_totals
 from threadpulse.operators.dictionaries import WordList
 from threadpulse.operators.joins import join_lookup, size_in_bytes
 from threadpulse.operators.ordering import top_per_group
-from threadpulse.operators.word_sets import distinct_word_sets
+from threadpulse.operators.word_sets import distinct_word_sets, partitions_for
 from threadpulse.session import cached, materialize
 
 # The theme of comments that have none of the model's words.
@@ -45,7 +45,8 @@ def assign_themes(
     drawn = F.pmod(F.xxhash64("words", F.lit(seed)), F.lit(n_themes))
     start = F.array(*[(drawn == theme).cast("double") for theme in range(n_themes)])
     chances = _softmax(F.col("evidence"))
-    with cached(word_sets.select("set_id", "words").repartition("set_id")) as texts:
+    texts = word_sets.select("set_id", "words").repartition(partitions_for(word_sets), "set_id")
+    with cached(texts):
         members = texts.select("set_id", F.explode("words").alias("ngram"))
         uses = _expected_uses(texts.withColumn("chances", start), n_themes, min_texts)
         size = size_in_bytes(uses)

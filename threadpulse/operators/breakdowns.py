@@ -118,7 +118,7 @@ def votes_and_sentiment(comments: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n"))
     )
     ranked = cells
-    for column, block_width in (("score", 2**16), ("sentiment_score", 2**-4)):
+    for column, block_width in (("score", 2**16), ("sentiment_score", 2**-8)):
         ranks = _centred_ranks(cells, column, block_width)
         ranked = join_lookup(ranked, ranks, ["subreddit", column])
 

@@ -7,10 +7,7 @@ from pyspark.sql import functions as F
 
 from threadpulse.functions.arrays import both_ways
 from threadpulse.operators.joins import join_lookup, size_in_bytes
-from threadpulse.session import cached, materialize
-
-# Loops write their state to the shared folder after this many iterations.
-CHECKPOINT_INTERVAL = 5
+from threadpulse.session import cached, iterate, loop_partitions, materialize
 
 
 def _edges(links: DataFrame, *keep: str) -> DataFrame:
@@ -31,20 +28,22 @@ def page_rank(links: DataFrame, iterations: int, damping: float = 0.85) -> DataF
         .agg(F.count("*").alias("n_links"), F.sum("weight").alias("strength"))
         .withColumn("source", F.monotonically_increasing_id())
     )
-    size, uniform = size_in_bytes(nodes), 1 / max(nodes.count(), 1)
+    n_nodes, n_edges = nodes.agg(F.count("*"), F.sum("n_links")).first()
+    size, uniform = size_in_bytes(nodes), 1 / max(n_nodes, 1)
     targets = nodes.select("node", "source").toDF("neighbour", "target")
     edges = join_lookup(edges, nodes, ["node"], size=size)
     edges = join_lookup(edges, targets, ["neighbour"], size=size)
     edges = edges.select("source", "target", (F.col("weight") / F.col("strength")).alias("share"))
+    n_ranges = loop_partitions(links.sparkSession, n_edges or 0)
+    edges = edges.repartitionByRange(n_ranges, "target", "source")
+
+    def spread(ranks: DataFrame) -> DataFrame:
+        rank = (1 - damping) * uniform + damping * F.sum(F.col("rank") * F.col("share"))
+        flows = join_lookup(edges, ranks, ["source"], size=size)
+        return flows.groupBy("target").agg(rank).toDF("source", "rank")
 
-    ranks = nodes.select("source", F.lit(uniform).alias("rank"))
-    rank = (1 - damping) * uniform + damping * F.sum(F.col("rank") * F.col("share"))
-    with cached(edges.repartitionByRange("target", "source")) as by_target:
-        for iteration in range(1, iterations + 1):
-            flows = join_lookup(by_target, ranks, ["source"], size=size)
-            ranks = flows.groupBy("target").agg(rank).toDF("source", "rank")
-            if iteration % CHECKPOINT_INTERVAL == 0 or iteration == iterations:
-                ranks = materialize(ranks)
+    with cached(edges):
+        ranks = iterate(nodes.select("source", F.lit(uniform).alias("rank")), spread, iterations)
     return nodes.join(ranks, "source").select("node", "n_links", "rank")
 
 

@@ -16,6 +16,9 @@ from threadpulse.operators.ordering import top_per_group, trailing
 from threadpulse.operators.time_series import BURST_PERIOD
 from threadpulse.session import materialize
 
+# The sketches of all tasks are merged into this many before the last merge.
+SKETCH_MERGERS = 256
+
 
 def top_words_per_topic(comments: DataFrame, stop_words: WordList, count: int = 20) -> DataFrame:
     """Each topic's most frequent words, with their share of all its word occurrences."""
@@ -36,10 +39,17 @@ def dominant_words(comments: DataFrame, stop_words: WordList, one_in: int = 1000
     Each task fills a frequent-items sketch, and the sketches are merged. A count may be too high
     by 3.5 / tracked of all occurrences, here about a third of the threshold, but never too low.
     """
-    sketch = F.call_function("approx_top_k", F.col("ngram"), F.lit(2 * one_in), F.lit(10 * one_in))
+    tracked = 10 * one_in
+    sketch = F.expr(f"approx_top_k_accumulate(ngram, {tracked})")
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {2 * one_in})")
     return (
         words.occurrences(comments, stop_words)
-        .agg(sketch.alias("top"), F.count("*").alias("n_total"))
+        .withColumn("merger", F.spark_partition_id() % SKETCH_MERGERS)
+        .groupBy("merger")
+        .agg(sketch.alias("sketch"), F.count("*").alias("n"))
+        # Without a key, Spark's merge fails in a task that has no sketch.
+        .groupBy(F.lit("all"))
+        .agg(top.alias("top"), F.sum("n").alias("n_total"))
         .select(F.inline("top"), "n_total")
         .toDF("ngram", "frequency", "n_total")
         .where(F.col("frequency") * one_in >= F.col("n_total"))

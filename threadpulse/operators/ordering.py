@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from threadpulse.functions.arrays import constant
 from threadpulse.session import materialize
 
-# Positions in a log are handled in blocks of 2**16.
-LOG_BLOCK_BITS = 16
+# Positions in a log are handled in blocks of 2**16, and the edges of those in blocks of 2**32.
+LOG_BLOCK_BITS = (16, 32)
 
 # A block of a trailing window is this many windows long, so about 3% of the rows are copied.
 WINDOWS_PER_BLOCK = 32
@@ -80,25 +80,28 @@ def with_preceding(
     """Add ``preceding``: the ``columns`` of the ``count`` rows before each, nearest first.
 
     Entries are null where a group has no such row. ``position`` is a unique whole number, like
-    an offset. Rows look back within a block of positions; only the first and last few of each
-    block meet in a window over the whole group, which completes the first ones.
+    an offset. Rows look back within a block of positions. Only the first and last few of each
+    block go on to a wider one, which completes the first ones.
     """
 
-    def look_back(*partition: Column | str) -> Column:
-        window = Window.partitionBy(*partition).orderBy(position)
-        return F.array(*[F.lag(F.struct(*columns), n + 1).over(window) for n in range(count)])
-
-    in_block = Window.partitionBy(*group, "_block").orderBy(position)
-    marked = log.withColumn("_block", F.shiftright(position, LOG_BLOCK_BITS)).withColumns(
-        {
-            "preceding": look_back(*group, "_block"),
-            "_opens": F.lag(position, count).over(in_block).isNull(),
-            "_closes": F.lead(position, count).over(in_block).isNull(),
-        }
-    )
-    edges = marked.where(F.col("_opens") | F.col("_closes"))
-    openers = edges.withColumn("preceding", look_back(*group)).where("_opens")
-    return marked.where(~F.col("_opens")).union(openers).drop("_block", "_opens", "_closes")
+    def look_back(rows: DataFrame, window: WindowSpec) -> DataFrame:
+        earlier = [F.lag(F.struct(*columns), n + 1).over(window) for n in range(count)]
+        return rows.withColumn("preceding", F.array(*earlier))
+
+    def in_blocks(rows: DataFrame, bits: Sequence[int]) -> DataFrame:
+        if not bits:
+            return look_back(rows, Window.partitionBy(*group).orderBy(position))
+        block = Window.partitionBy(*group, "_block").orderBy(position)
+        opens = f"_opens_{bits[0]}"
+        marked = (
+            look_back(rows.withColumn("_block", F.shiftright(position, bits[0])), block)
+            .withColumn(opens, F.lag(position, count).over(block).isNull())
+            .withColumn("_closes", F.lead(position, count).over(block).isNull())
+        )
+        edges = in_blocks(marked.where(F.col(opens) | F.col("_closes")), bits[1:])
+        return marked.where(~F.col(opens)).union(edges.where(opens)).drop(opens)
+
+    return in_blocks(log, LOG_BLOCK_BITS).drop("_block", "_closes")
 
 
 def trailing(

@@ -9,11 +9,10 @@ from threadpulse.functions.arrays import both_ways
 from threadpulse.functions.counts import n_comments, sums
 from threadpulse.functions.sentiment import mean_of_totals, score_totals
 from threadpulse.operators.dictionaries import WordList
-from threadpulse.operators.graphs import CHECKPOINT_INTERVAL
 from threadpulse.operators.joins import join_lookup, size_in_bytes
 from threadpulse.operators.ordering import number_rows, top_per_group
 from threadpulse.operators.words import with_words
-from threadpulse.session import cached, materialize
+from threadpulse.session import cached, iterate, loop_partitions, materialize
 
 # A word's partners are counted in one shard for each this many of its comments.
 COMMENTS_PER_SHARD = 50_000
@@ -34,6 +33,12 @@ def distinct_word_sets(comments: DataFrame, stop_words: WordList, *aggregates: C
     )
 
 
+def partitions_for(word_sets: DataFrame) -> int:
+    """How many partitions suit a loop over the words of these sets."""
+    n_members = word_sets.agg(F.sum(F.size("words"))).first()[0]
+    return loop_partitions(word_sets.sparkSession, n_members or 0)
+
+
 def vocabulary_of(word_sets: DataFrame, min_comments: int, *totals: str) -> DataFrame:
     """Each ``ngram`` of enough comments, with ``n_comments`` and further ``totals`` of its sets.
 
@@ -55,7 +60,7 @@ def memberships(word_sets: DataFrame, vocabulary: DataFrame, weight: Column) ->
     return (
         join_lookup(members.drop("words"), numbers, ["ngram"], size=size_in_bytes(numbers))
         .select("set_id", "set_weight", "word")
-        .repartition("set_id")
+        .repartition(partitions_for(word_sets), "set_id")
         .sortWithinPartitions("set_id")
     )
 
@@ -91,14 +96,14 @@ def propagate_valence(
     vocabulary = materialize(vocabulary_of(word_sets, 1).join(known, "ngram", "left"))
     state = vocabulary.withColumn("value", F.coalesce("known", F.lit(0.0)))
     size = size_in_bytes(state.select("word", "value"))
-    updated = F.coalesce("known", F.col("total") / F.col("n_comments"))
-    weight = F.try_divide("n_comments", F.size("words"))
-    with cached(memberships(word_sets, vocabulary, weight)) as members:
-        for iteration in range(1, iterations + 1):
-            totals = sum_over_sets(members, state, size)
-            state = totals.join(vocabulary.hint("merge"), "word").withColumn("value", updated)
-            if iteration % CHECKPOINT_INTERVAL == 0 or iteration == iterations:
-                state = materialize(state)
+    members = memberships(word_sets, vocabulary, F.try_divide("n_comments", F.size("words")))
+
+    def spread(values: DataFrame) -> DataFrame:
+        totals = sum_over_sets(members, values, size).join(vocabulary.hint("merge"), "word")
+        return totals.withColumn("value", F.coalesce("known", F.col("total") / F.col("n_comments")))
+
+    with cached(members):
+        state = iterate(state, spread, iterations)
     suggested = state.where(F.col("known").isNull() & (F.col("n_comments") >= min_comments))
     return suggested.select("ngram", "n_comments", F.col("value").alias("valence"))
 

@@ -1,4 +1,4 @@
-"""The Spark session and the shared folder that jobs keep intermediate results in."""
+"""The Spark session, and how jobs keep intermediate results and run their steps on it."""
 
 from __future__ import annotations
 
@@ -23,6 +23,13 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# Rows per partition of a table that a loop passes over again and again.
+MIN_LOOP_ROWS = 50_000
+MAX_LOOP_ROWS = 4_000_000
+
+# Loops write their state to the shared folder after this many iterations.
+CHECKPOINT_INTERVAL = 5
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """The running session, or a new one. Master and sizing are left to ``spark-submit``."""
@@ -62,6 +69,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def iterate(state: DataFrame, step: Callable[[DataFrame], DataFrame], count: int) -> DataFrame:
+    """Apply ``step`` ``count`` times, cutting the lineage on the way and at the end."""
+    for iteration in range(1, count + 1):
+        state = step(state)
+        if iteration % CHECKPOINT_INTERVAL == 0 or iteration == count:
+            state = materialize(state)
+    return state
+
+
+def loop_partitions(spark: SparkSession, n_rows: int) -> int:
+    """How many partitions suit a cached table, which adaptive execution cannot resize."""
+    for_the_cores = min(spark.sparkContext.defaultParallelism, n_rows // MIN_LOOP_ROWS + 1)
+    return max(for_the_cores, n_rows // MAX_LOOP_ROWS + 1)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the length of a block. Lost partitions are computed again.
