@@ -42,8 +42,7 @@ def test_from_the_crawl_to_the_dashboard(spark, tmp_path, run):
     run("publish --crawl @crawled_comments.parquet --topics @topics.txt --bus @bus")
     echo = run(
         "consume --bus @bus --topics @topics.txt --store @store --lexicon @lexicon.parquet"
-        " --scorer full --modifiers @modifier_words.parquet --echo"
-        " --mirror json path=@mirror/{table}"
+        " --scorer full --echo --mirror json path=@mirror/{table}"
     )
     assert spark.read.json(f"{tmp_path}/mirror/comments").count() == 3
     assert "not good lol" in echo
@@ -66,7 +65,10 @@ def test_upkeep_of_a_store(spark, tmp_path, run):
         "merge --store @store --messages @bus_messages.parquet --topics @topics.txt"
         " --lexicon @lexicon.parquet"
     )
-    run("rescore --store @store --lexicon @lexicon.parquet")
+    run(
+        "rescore --store @store --lexicon @lexicon.parquet --scorer context"
+        " --modifiers @modifier_words.parquet"
+    )
     run("tokenize --store @store")
     run("recount --store @store")
     assert len(run("compact --store @store").splitlines()) == 3

@@ -56,6 +56,19 @@ def test_shared_audiences_miss_no_pair(spark, monkeypatch, min_shared, min_jacca
     assert rows_of(found) == expected != []
 
 
+def test_a_bot_in_every_topic_does_not_pair_them_all(spark, monkeypatch):
+    meetings, met = audiences._meetings, []
+
+    def counted(prefixes):
+        met.append(meetings(prefixes).count())
+        return meetings(prefixes)
+
+    monkeypatch.setattr(audiences, "_meetings", counted)
+    visits = [(f"t{n}", author) for n in range(2000) for author in ("bot", f"u{n // 2}")]
+    found = audiences.shared_audiences(tables.columns(spark, "subreddit author", visits))
+    assert [found.count()] == met == [1000]
+
+
 def test_associations_are_exact_when_common_words_are_sharded(spark, monkeypatch, odd_dir):
     monkeypatch.setattr(word_sets, "COMMENTS_PER_SHARD", 20)
     assert assert_matches_sql(word_associations(spark, odd_dir), WORD_ASSOCIATIONS_SQL, odd_dir)

@@ -9,6 +9,7 @@ from threadpulse import session
 from threadpulse.jobs import upkeep
 from threadpulse.jobs.dashboard import refresh
 from threadpulse.operators.dictionaries import WordList
+from threadpulse.operators.panels import headline
 from threadpulse.plans import dashboard
 from threadpulse.plans.upkeep import word_table_increment, word_table_upsert
 from threadpulse.sources.dataset import Dataset
@@ -74,6 +75,15 @@ def test_the_dashboard_delivers_feed_and_series_newest_first(spark, odd_dir):
         assert times == sorted(times, reverse=True)
 
 
+@pytest.mark.parametrize(
+    ("mean", "shown", "tag"),
+    [(0.125, 0.12, "positive"), (-0.375, -0.38, "negative"), (0.048, 0.05, "neutral")],
+)
+def test_the_headline_shows_halves_as_even_and_tags_the_exact_mean(spark, mean, shown, tag):
+    comments = tables.frame(spark, "stored_comments", [comment("a", sentiment_score=mean)])
+    assert rows_of(headline(comments), "shown_score", "overall_tag") == [(shown, tag)]
+
+
 def test_the_dashboard_names_the_table_that_it_cannot_use(store):
     with pytest.raises(ValueError, match="word table lacks the columns mean_sentiment"):
         refresh(store.comments.read(), store.words.read())

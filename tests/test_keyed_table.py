@@ -110,7 +110,7 @@ def test_comments_lie_by_day_newest_first_and_a_filter_skips_days(spark, tmp_pat
 
 def test_only_days_written_more_than_once_are_shuffled(spark, tmp_path):
     store = Store(spark, str(tmp_path)).create()
-    for body, days in (("old", (0, 1)), ("new", (1, 2))):
+    for body, days in (("old", (0, 1)), ("none", ()), ("new", (1, 2))):
         rows = [tables.comment(f"c{day}", day * 86400, body=body) for day in days]
         upkeep.load_comments(store, tables.frame(spark, "stored_comments", rows))
     table = store.comments.read()

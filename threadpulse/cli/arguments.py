@@ -23,7 +23,7 @@ OPTIONS = {
     "--lexicon": {"help": "a .parquet table, or lines of a word, a tab and a valence"},
     "--messages": {"help": "recorded bus messages, as Parquet"},
     "--mirror": {"nargs": "+", "help": "a Spark connector and KEY=VALUE options to copy rows to"},
-    "--modifiers": {"help": "degree words and negations for the rule scorers, as Parquet"},
+    "--modifiers": {"help": "degree words and negations, as Parquet (default: built-in ones)"},
     "--output": {"help": "the folder to write to"},
     "--pause": {"type": float, "help": "keep refreshing, with this many seconds in between"},
     "--scorer": {"choices": ["lexicon", *RULE_SCORERS], "default": "lexicon"},

@@ -83,7 +83,14 @@ class Inputs:
         lexicon = word_lists.read_lexicon(self.spark, self.required("lexicon"))
         if self.options.scorer not in RULE_SCORERS:
             return LexiconScorer(lexicon)
-        return RULE_SCORERS[self.options.scorer](lexicon, self.table("modifiers", "modifier_words"))
+        return RULE_SCORERS[self.options.scorer](lexicon, self.modifiers)
+
+    @property
+    def modifiers(self) -> DataFrame:
+        """The words of ``--modifiers``, or else the built-in English ones."""
+        if self.options.modifiers is None:
+            return word_lists.default_modifiers(self.spark)
+        return self.table("modifiers", "modifier_words")
 
     @property
     def stop_words(self) -> WordList:

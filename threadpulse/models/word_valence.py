@@ -42,20 +42,23 @@ def learn_valence(
         F.sum(target).alias("residual"),
         F.sum(target * target).alias("loss"),
     )
-    loss = word_sets.agg(F.sum("loss")).first()[0] or 0.0
+    word_sets = word_sets.withColumn("n_words", F.col("n_comments") * F.size("words"))
+    mean_length = F.sum("n_words") / F.sum("n_comments")
+    loss, usual_length = word_sets.agg(F.sum("loss"), mean_length).first()
 
-    vocabulary = vocabulary_of(word_sets, min_comments, "residual")
-    # "value" is the direction of the next step, scaled by the diagonal of the equations.
+    # "value" is the direction of the next step. Scaling it down for words of many or long
+    # comments, whose weights pull on many others, makes for fewer steps.
+    vocabulary = vocabulary_of(word_sets, min_comments, "residual", "n_words")
     state = (
         vocabulary.withColumn("weight", F.lit(0.0))
-        .withColumn("diagonal", F.col("n_comments") + penalty)
-        .withColumn("value", F.col("residual") / F.col("diagonal"))
+        .withColumn("scale", F.col("n_words") / F.lit(usual_length) + penalty)
+        .withColumn("value", F.col("residual") / F.col("scale"))
     )
     size = size_in_bytes(state.select("word", "value"))
     product = F.col("total") + penalty * F.col("value")
     with cached(memberships(word_sets, vocabulary, F.col("n_comments"))) as members:
         while True:
-            state = sum_over_sets(members, state, size).join(state, "word")
+            state = sum_over_sets(members, state, size).join(state.hint("merge"), "word")
             state = materialize(state.withColumn("product", product).drop("total"))
             dots = _dot_products(state)
             if not dots.curvature:
@@ -77,7 +80,7 @@ def _dot_products(state: DataFrame) -> Row:
     return state.agg(
         F.sum(F.col("value") * q).alias("curvature"),
         *[F.sum(term).alias(name) for name, term in terms.items()],
-        *[F.sum(term / F.col("diagonal")).alias(f"scaled_{name}") for name, term in terms.items()],
+        *[F.sum(term / F.col("scale")).alias(f"scaled_{name}") for name, term in terms.items()],
     ).first()
 
 
@@ -88,6 +91,6 @@ def _advance(state: DataFrame, dots: Row, step: float) -> DataFrame:
         {
             "weight": F.col("weight") + step * F.col("value"),
             "residual": residual,
-            "value": residual / F.col("diagonal") + momentum * F.col("value"),
+            "value": residual / F.col("scale") + momentum * F.col("value"),
         }
     ).drop("product")

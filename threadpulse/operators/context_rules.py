@@ -15,11 +15,11 @@ from itertools import groupby
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadpulse.functions.arrays import bind, constant, total
+from threadpulse.functions.arrays import bind, total
 from threadpulse.functions.sentiment import squash, tag_of
 from threadpulse.functions.text import split_tokens
 from threadpulse.operators import phrases
-from threadpulse.operators.dictionaries import Dictionary
+from threadpulse.operators.dictionaries import Dictionary, constant_table
 
 # Added to the strength of a word in capitals, in a text that is not all capitals.
 CAPITALS_BOOST = 0.733
@@ -111,8 +111,7 @@ def _token_pattern(expressions: Iterable[str]) -> str:
 
 
 def _extended(table: DataFrame, defaults: list[dict]) -> DataFrame:
-    rows = constant(defaults, f"array<{table.schema.simpleString()}>")
-    built_in = table.sparkSession.range(1, numPartitions=1).select(F.inline(rows))
+    built_in = constant_table(table.sparkSession, defaults, table.schema.toDDL())
     return table.unionByName(built_in.join(table, "word", "left_anti"))
 
 

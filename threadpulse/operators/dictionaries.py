@@ -9,7 +9,7 @@ from __future__ import annotations
 import zlib
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadpulse.functions.arrays import bind, constant
@@ -20,6 +20,12 @@ MAX_INLINE_WORDS = 2_000
 MAX_INLINE_BYTES = 2 * 2**20
 
 
+def constant_table(spark: SparkSession, rows: list[dict], columns: str) -> DataFrame:
+    """A few built-in rows as a table that is read without a Python worker."""
+    records = constant(rows, f"array<struct<{columns}>>")
+    return spark.range(1, numPartitions=1).select(F.inline(records))
+
+
 def _rows_if_small(table: DataFrame, max_rows: int) -> list[dict] | None:
     """All rows of ``table``, or None if they are too many or too long to put into a query."""
     rows = [row.asDict(recursive=True) for row in table.take(max_rows + 1)]

@@ -29,20 +29,14 @@ IDIOMS = {
     "yeah right": -20,
 }
 
-# Degree phrases and what they add to the strength of the words after them.
-DEGREES = {
-    "a bit": -0.293,
-    "a little": -0.293,
-    "a little bit": -0.293,
-    "a whole lot": 0.293,
-    "by far": 0.293,
-    "just enough": -0.293,
-    "kind of": -0.293,
-    "more or less": -0.293,
-    "sort of": -0.293,
-    "way too": 0.293,
-}
+# What a degree word adds to, or takes from, the strength of the words after it.
+DEGREE = 0.293
+
+STRONGER = ("a whole lot", "by far", "way too")
+WEAKER = ("a bit", "a little", "a little bit", "just enough", "kind of", "more or less", "sort of")
+DEGREES = dict.fromkeys(STRONGER, DEGREE) | dict.fromkeys(WEAKER, -DEGREE)
 
+# What a negation multiplies the words after it by.
 NEGATION = -0.74
 
 # Words and phrases that negate what follows.

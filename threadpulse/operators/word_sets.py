@@ -148,7 +148,7 @@ def _shared_comments(
         join_lookup(members, vocabulary, ["ngram"], size=size)
         .groupBy("set_id", *_TOTALS)
         .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-        .withColumn("numbers", F.col("entries.word"))
+        .withColumn("numbers", F.col("entries.word").cast("array<int>"))
     )
     suffixes = ordered.select("*", F.posexplode("entries").alias("index", "entry")).select(
         "entry.*",

@@ -34,6 +34,9 @@ SCHEMAS = {
     "stop_words": "word string, origin string",
 }
 
+# Hashing a unique key deals rows out evenly, without the sort that a plain repartition needs.
+_UNIQUE_KEYS = {"bus_messages": ("msg_offset",), "stored_comments": ("id", "created")}
+
 # About this much Parquet makes one task of a scan.
 TASK_BYTES = 128 * 2**20
 
@@ -68,7 +71,7 @@ class Dataset:
         rows, size = self.table(name), self.size(name)
         cores = self.spark.sparkContext.defaultParallelism
         is_small = size.n_files < cores and size.n_bytes < cores * TASK_BYTES
-        return rows.repartition(cores) if is_small else rows
+        return rows.repartition(cores, *_UNIQUE_KEYS.get(name, ())) if is_small else rows
 
     @property
     def comments(self) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Lexicons and stop words for users who do not have them as tables."""
+"""Lexicons, modifiers and stop words for users who do not have them as tables."""
 
 from __future__ import annotations
 
@@ -6,11 +6,20 @@ from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadpulse.functions.arrays import constant
+from threadpulse.operators.dictionaries import constant_table
+from threadpulse.operators.phrases import DEGREE, NEGATION
 
 # Forum habits that the standard English stop words miss.
 FORUM_STOP_WORDS = ("lol", "cant", "dont", "im", "doesnt")
 
+# Everyday English words that strengthen, weaken or negate the words after them.
+STRONGER = (
+    "absolutely completely deeply especially extremely highly incredibly really so super totally"
+    " truly utterly very"
+).split()
+WEAKER = "almost barely fairly hardly kinda less mildly partly slightly somewhat sorta".split()
+NEGATING = "cannot can't don't doesn't isn't neither never nor not wasn't without won't".split()
+
 
 def read_lexicon(spark: SparkSession, path: str) -> DataFrame:
     """``word`` and ``valence_t`` from a ``.parquet`` table, or from tab-separated text.
@@ -34,5 +43,19 @@ def read_lexicon(spark: SparkSession, path: str) -> DataFrame:
 def default_stop_words(spark: SparkSession) -> DataFrame:
     """A ``word`` column of Spark's English stop words and the forum's own."""
     words = [*StopWordsRemover.loadDefaultStopWords("english"), *FORUM_STOP_WORDS]
-    word = F.explode(constant(words, "array<string>")).alias("word")
-    return spark.range(1, numPartitions=1).select(word)
+    return constant_table(spark, [{"word": word} for word in words], "word string")
+
+
+def default_modifiers(spark: SparkSession) -> DataFrame:
+    """``word``, ``kind`` and ``weight`` of everyday English degree words and negations."""
+    groups = (
+        (STRONGER, "degree", DEGREE),
+        (WEAKER, "degree", -DEGREE),
+        (NEGATING, "negation", NEGATION),
+    )
+    rows = [
+        {"word": word, "kind": kind, "weight": weight}
+        for words, kind, weight in groups
+        for word in words
+    ]
+    return constant_table(spark, rows, "word string, kind string, weight double")
