@@ -89,6 +89,12 @@ def test_the_dashboard_names_the_table_that_it_cannot_use(store):
         refresh(store.comments.read(), store.words.read())
 
 
+def test_the_dashboard_fails_early_on_a_table_that_cannot_be_read(spark, store, tmp_path):
+    (tmp_path / "word_partials.parquet").write_text("a corrupted file, made up for the test")
+    with pytest.raises(Exception, match="word_partials.parquet"):
+        refresh(store.comments.read(), Dataset(spark, tmp_path).table("word_partials"))
+
+
 @pytest.mark.parametrize(
     "panel", [dashboard.kpi_card, dashboard.tag_distribution, dashboard.trailing_minutes]
 )

@@ -56,7 +56,9 @@ def _check_readable(table: DataFrame, columns: tuple[str, ...], name: str) -> No
     missing = [column for column in columns if column not in table.columns]
     if missing:
         raise ValueError(f"the {name} lacks the columns {', '.join(missing)}")
-    for file in table.inputFiles()[:1]:
+    # Taking a row of the table itself could set off the shuffle that merges its writes.
+    file = next((name for name in table.inputFiles() if name.endswith(".parquet")), None)
+    if file:
         table.sparkSession.read.parquet(file).take(1)
 
 

@@ -68,13 +68,15 @@ def decode(messages: DataFrame) -> DataFrame:
     fields = {name: record[name] for name in FIELDS}
     fields["score"] = _whole_number(record["score"], "int")
     fields["created"] = _whole_number(record["created"], "bigint")
-    # Filters cannot move below a generator, so each payload is parsed once whatever follows.
+    fields["_is_object"] = record.isNotNull()
+    typed = F.struct(*[value.alias(name) for name, value in fields.items()])
+    # Filters cannot move below a generator, so each payload is decoded once whatever follows.
     return (
-        messages.withColumn("_items", F.explode(F.array(parsed)))
+        messages.withColumn("_items", parsed)
         .withColumn("_record", sole_item)
-        .withColumns(fields)
-        .withColumn("reason", _reason(record))
-        .drop("_items", "_record")
+        .select(*messages.drop(*FIELDS).columns, F.inline(F.array(typed)))
+        .withColumn("reason", _reason())
+        .drop("_is_object")
     )
 
 
@@ -82,11 +84,11 @@ def _whole_number(value: Column, data_type: str) -> Column:
     return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast(data_type))
 
 
-def _reason(record: Column) -> Column:
+def _reason() -> Column:
     created = F.col("created")
     return (
         F.when(F.coalesce(F.octet_length("payload"), F.lit(0)) == 0, "empty")
-        .when(record.isNull(), "not_object")
+        .when(~F.col("_is_object"), "not_object")
         .when(F.col("id").isNull(), "no_id")
         .when(F.col("subreddit").isNull(), "no_subreddit")
         .when(created.isNull() | ~created.between(0, LAST_SECOND), "bad_created")

@@ -1,6 +1,9 @@
 """Ready-made queries. Each takes a session and a folder of input tables, and returns a DataFrame.
 
 A query that writes tables takes an ``output`` folder too; by default it uses a new one below
-``spark.checkpoint.dir``. Where a result can be stated exactly, a ``*_SQL`` constant beside the
-query states it in plain DuckDB SQL, and the tests hold the two equal.
+``spark.checkpoint.dir``. One that replays a stream needs a new folder each time, or it would take
+the replay for further messages.
+
+Where a result can be stated exactly, a ``*_SQL`` constant beside the query states it in plain
+DuckDB SQL, and the tests hold the two equal.
 """
