@@ -1,6 +1,8 @@
 """The command line, from a made-up crawl to the dashboard."""
 
 import shlex
+import time
+from unittest.mock import Mock
 
 import pytest
 
@@ -8,6 +10,7 @@ from tests import tables
 from tests.comparing import rows_of
 from tests.tables import NOON, comment, fetch
 from threadpulse.cli import main
+from threadpulse.cli.commands import LIVE_FROM_BUS, LIVE_FROM_COMMENTS
 from threadpulse.plans.catalog import all_queries
 from threadpulse.sources.store import Store
 from threadpulse.streaming import aggregates, sequences
@@ -90,6 +93,33 @@ def test_live_tables_from_the_bus_and_from_comments(spark, tmp_path, run):
     assert rows_of(headlines, "subreddit", "n_comments") == [("news", 1)]
 
 
+@pytest.mark.parametrize("table", LIVE_FROM_COMMENTS | LIVE_FROM_BUS)
+def test_every_live_table_starts_on_an_empty_source(tmp_path, run, table):
+    (tmp_path / "source").mkdir()
+    run(
+        f"live {table} --bus @source --comments @source --topics @topics.txt --output @out"
+        " --lexicon @lexicon.parquet --stop-words @stop_words.parquet --late-limit '1 day'"
+    )
+    assert (tmp_path / "out" / "checkpoint" / "metadata").exists()
+
+
+def test_a_dashboard_of_two_plain_tables_keeps_refreshing(spark, tmp_path, run, monkeypatch):
+    pause = Mock(side_effect=[None, KeyboardInterrupt])
+    monkeypatch.setattr("threadpulse.cli.commands.time", Mock(time_ns=time.time_ns, sleep=pause))
+    with pytest.raises(KeyboardInterrupt):
+        run(
+            "dashboard --comments @stored_comments.parquet --words @word_partials.parquet"
+            " --pause 1 --output @dashboard"
+        )
+    assert rows_of(spark.read.parquet(f"{tmp_path}/dashboard/*/feed"), "id") == [("old",)] * 2
+
+
+def test_a_producer_with_a_checkpoint_sends_nothing_twice(spark, tmp_path, run):
+    for _ in range(2):
+        run("publish --crawl @crawled_* --topics @topics.txt --bus @bus --checkpoint @progress")
+    assert spark.read.parquet(str(tmp_path / "bus")).count() == 3
+
+
 def test_quarantine_reports_its_reasons(run):
     assert "no_id" in run("quarantine --messages @bus_messages.parquet --output @sorted")
 

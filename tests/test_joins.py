@@ -32,6 +32,12 @@ def test_a_salted_join_spreads_a_hot_key(rows, table, configure, nothing_is_smal
     assert len({task for key, task in rows_of(joined, "key", "task") if key == 1}) > 4
 
 
+def test_a_larger_cluster_spreads_a_hot_key_further(spark, configure):
+    assert joins.salts_for(spark, 2**27) == joins.MIN_SALTS
+    configure("spark.sql.shuffle.partitions", "8000")
+    assert [joins.salts_for(spark, size) for size in (0, 2**27, 2**40)] == [8000, 500, 16]
+
+
 def test_only_a_table_measured_to_be_small_is_broadcast(rows, table, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     assert joins.size_in_bytes(table) == 100 * (8 + 108)

@@ -61,8 +61,10 @@ def test_decoding_never_fails_and_spoils_as_little_as_possible(spark):
         assert (found, row.reason) == (fields, reason), payload
 
 
-def test_a_payload_is_parsed_once(spark):
-    assert plan_of(usable(bus_of(spark, [b"{}"])).where("score > 1")).count("from_json") == 1
+def test_a_payload_is_parsed_and_converted_once(spark, odd_dir):
+    messages = spark.read.parquet(f"{odd_dir}/bus_messages.parquet")
+    plan = plan_of(usable(messages).where("score > 1"))
+    assert (plan.count("from_json"), plan.count("= BIGINT")) == (1, 2)
 
 
 def test_the_highest_offset_wins_whole(spark):

@@ -12,9 +12,10 @@ from threadpulse.session import materialize
 BROADCAST_LIMIT_SETTING = "spark.threadpulse.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 2**20
 
-# The rows of one key are dealt out to this many shuffle keys. Adaptive execution splits a
-# partition further if it is still too large.
-SALTS = 16
+# The rows of one key are dealt out to at least this many shuffle keys, and to more as long as the
+# copies of the table stay within the bytes per task. Adaptive execution splits what is left.
+MIN_SALTS = 16
+COPY_BYTES_PER_TASK = 8 * 2**20
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -53,14 +54,22 @@ def join_lookup(
         size = size_in_bytes(table)
     if size < broadcast_limit(table.sparkSession):
         return rows.join(F.broadcast(table), on, how)
-    return salted_join(rows, table, on, how)
+    return salted_join(rows, table, on, how, salts_for(table.sparkSession, size))
 
 
-def salted_join(rows: DataFrame, table: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
+def salts_for(spark: SparkSession, size: int) -> int:
+    """How many copies of a table of ``size`` bytes a shuffle of this session can afford."""
+    n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(MIN_SALTS, n_tasks * COPY_BYTES_PER_TASK // max(size, COPY_BYTES_PER_TASK))
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, on: list[str], how: str = "inner", salts: int = MIN_SALTS
+) -> DataFrame:
     """An inner, left, semi or anti join that sends the rows of a hot key to several tasks.
 
     The salt is a hash of the row, so a task that runs again sends each row to the same place.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(SALTS)))
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(salts)))
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")

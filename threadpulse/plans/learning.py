@@ -31,17 +31,22 @@ def sentiment_classifier(
 ) -> DataFrame:
     """Learn the tag from hand-labelled comments, and tag all other comments with the saved model.
 
-    The model goes to ``output/model``, and its held-out accuracy to ``output/accuracy``.
+    It writes ``model``, ``predictions`` and the held-out ``accuracy`` below ``output``.
     """
     data = Dataset(spark, data_dir)
     output = output or scratch_folder(spark, "classifier")
-    comments = with_labels(data.comment_texts, data.table("comment_labels"), "left")
+    comments, labels = data.comment_texts, data.table("comment_labels")
     for_training = F.col("human_tag").isNotNull() & (F.col("created") % HOLD_OUT_EVERY != 0)
-    classifier.train(comments.where(for_training)).save(f"{output}/model")
-    model = PipelineModel.load(f"{output}/model")
-    predictions = classifier.predict(model, comments.where(~for_training))
+    classifier.train(with_labels(comments, labels).where(for_training)).save(f"{output}/model")
+
+    # Tagging comes before the join, so that tags are shuffled rather than texts.
+    tagged = classifier.predict(PipelineModel.load(f"{output}/model"), comments)
+    unseen = with_labels(tagged, labels, "left").where(~for_training)
+    predictions = write_table(
+        unseen.select(*COMMENT_KEY, "human_tag", "predicted_tag"), f"{output}/predictions"
+    )
     _report(classifier.evaluate(predictions), f"{output}/accuracy")
-    return predictions.select(*COMMENT_KEY, "human_tag", "predicted_tag")
+    return predictions
 
 
 def learned_word_valence(
