@@ -136,10 +136,21 @@ def test_queries_are_listed_and_run_by_name(spark, tmp_path, run):
         ("query nothing --data @", "there is no query nothing"),
         ("dashboard --output @out", "--comments is required"),
         ("live streaks --bus @bus --output @out", "--lexicon is required"),
-        ("publish --crawl @x --topics @x --bus @x --every '1 second'", "--checkpoint is required"),
+        (
+            "publish --crawl @x --topics @topics.txt --bus @x --every '1 second'",
+            "--checkpoint is required",
+        ),
     ],
 )
 def test_missing_options_are_named(run, capsys, line, complaint):
     with pytest.raises(SystemExit):
         run(line)
     assert complaint in capsys.readouterr().err
+
+
+def test_an_empty_topic_list_is_refused_before_the_bus_is_read(tmp_path, run, capsys):
+    (tmp_path / "blank.txt").write_text(" \n\n")
+    with pytest.raises(SystemExit):
+        run("consume --bus @bus --topics @blank.txt --store @store --lexicon @lexicon.parquet")
+    assert "lists no topic" in capsys.readouterr().err
+    assert not (tmp_path / "store").exists()

@@ -26,8 +26,10 @@ def test_a_salted_join_equals_a_plain_one(rows, table, how):
     assert rows_of(salted) == rows_of(rows.join(table, "key", how))
 
 
-def test_a_salted_join_spreads_a_hot_key(rows, table, configure, nothing_is_small):
+@pytest.mark.parametrize("columns", [["id", "key"], ["key"]])
+def test_a_salted_join_spreads_a_hot_key(rows, table, configure, nothing_is_small, columns):
     configure("spark.sql.adaptive.enabled", "false")
+    rows = rows.repartition(32, "id").select(columns)
     joined = joins.salted_join(rows, table, ["key"]).withColumn("task", F.spark_partition_id())
     assert len({task for key, task in rows_of(joined, "key", "task") if key == 1}) > 4
 

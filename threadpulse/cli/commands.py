@@ -45,15 +45,13 @@ def summary(function: object) -> str:
 
 def publish(inputs: Inputs) -> None:
     """Send the crawled comments of the listed topics to the bus."""
-    options = inputs.options
+    options, topic_file, bus = inputs.options, inputs.topic_file, inputs.bus
     if not (options.checkpoint or options.every):
-        producer.publish(inputs.table("crawl", "crawled_comments"), options.topics, inputs.bus)
+        producer.publish(inputs.table("crawl", "crawled_comments"), topic_file, bus)
         return
     checkpoint = inputs.required("checkpoint")
     crawled = stream_folder(inputs.spark, options.crawl, SCHEMAS["crawled_comments"])
-    run_to_end(
-        producer.start_publishing(crawled, options.topics, inputs.bus, checkpoint, options.every)
-    )
+    run_to_end(producer.start_publishing(crawled, topic_file, bus, checkpoint, options.every))
 
 
 def consume(inputs: Inputs) -> None:
@@ -61,7 +59,7 @@ def consume(inputs: Inputs) -> None:
     options = inputs.options
     Consumer(
         inputs.bus,
-        options.topics,
+        inputs.topic_file,
         inputs.store,
         inputs.scorer,
         inputs.stop_words,

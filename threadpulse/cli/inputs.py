@@ -72,10 +72,18 @@ class Inputs:
         """The interval of ``--late-limit``, if there is one."""
         return self.options.late_limit
 
+    @property
+    def topic_file(self) -> str:
+        """The file of ``--topics``. With an empty one, a stream would pass over all its input."""
+        path = self.required("topics")
+        if read_topics(self.spark, path).isEmpty():
+            raise UsageError(f"{path} lists no topic")
+        return path
+
     @property
     def topics(self) -> WordList:
         """The topics of ``--topics``."""
-        return WordList(read_topics(self.spark, self.required("topics")), "subreddit")
+        return WordList(read_topics(self.spark, self.topic_file), "subreddit")
 
     @property
     def scorer(self) -> Scorer:

@@ -68,8 +68,10 @@ def salted_join(
 ) -> DataFrame:
     """An inner, left, semi or anti join that sends the rows of a hot key to several tasks.
 
-    The salt is a hash of the row, so a task that runs again sends each row to the same place.
+    The salt is a hash of the row and of the partition that it comes from. So even identical rows
+    spread out, and a task that runs again sends each row to the same place.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(salts)))
+    origin = F.hash(F.spark_partition_id(), *rows.columns)
+    salted = rows.withColumn("_salt", F.pmod(origin, F.lit(salts)))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
