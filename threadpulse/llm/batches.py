@@ -91,19 +91,23 @@ def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def add_columns(
-    rows: DataFrame, source: Column, added: str, compute: Callable[[pa.Array], Sequence]
+    rows: DataFrame, added: str, compute: Callable[..., Sequence], *sources: Column
 ) -> DataFrame:
-    """Add the columns that ``compute`` makes of each slice of ``source``, without a shuffle.
+    """Add the columns that ``compute`` makes of each slice of ``sources``, without a shuffle.
 
-    ``source`` is text or bytes without nulls, and ``added`` is the schema of the new columns.
+    ``added`` is the schema of the new columns. The last source is text or bytes without nulls.
     """
     fields = StructType.fromDDL(added)
-    rows = rows.withColumn(spare_name(rows, "source"), source).drop(*fields.names)
-    schema = StructType([*rows.schema.fields[:-1], *fields])
+    names = [spare_name(rows, f"source{at}") for at in range(len(sources))]
+    rows = rows.withColumns(dict(zip(names, sources))).drop(*fields.names)
+    kept = rows.columns[: -len(sources)]
+    # Spark cannot hand a column to Python if its name has a dot.
+    rows = rows.toDF(*(f"_{at}" for at in range(len(rows.columns))))
+    schema = StructType([*rows.schema.fields[: len(kept)], *fields])
 
     def extend(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            *kept, values = batch.columns
-            yield pa.record_batch([*kept, *compute(values)], schema.names)
+            columns = [*batch.columns[: len(kept)], *compute(*batch.columns[len(kept) :])]
+            yield pa.record_batch(columns, schema.names)
 
-    return rows.mapInArrow(extend, schema)
+    return rows.mapInArrow(extend, schema).toDF(*kept, *fields.names)

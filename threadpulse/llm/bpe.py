@@ -46,7 +46,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         ids = encode_texts(texts, vocabulary)
         return [to_binary(ids), np.diff(ids.offsets)]
 
-    return add_columns(docs, whole_text(), "ids binary, n_tokens long", compute)
+    return add_columns(docs, "ids binary, n_tokens long", compute, whole_text())
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -55,7 +55,8 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     A vocabulary without a decoder gives its tokens with spaces between them. Null ids give an
     empty text, unknown ids are skipped, and broken UTF-8 becomes U+FFFD.
     """
-    ids = F.coalesce("ids", F.lit(b""))
-    return add_columns(
-        rows, ids, "decoded string", lambda ids: [decode_ids(from_binary(ids, "<u4"), vocabulary)]
-    )
+
+    def compute(ids: pa.Array) -> list[pa.Array]:
+        return [decode_ids(from_binary(ids, "<u4"), vocabulary)]
+
+    return add_columns(rows, "decoded string", compute, F.coalesce("ids", F.lit(b"")))

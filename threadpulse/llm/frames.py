@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,6 +38,18 @@ def spare_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def keeping_columns(
+    docs: DataFrame, step: Callable[[DataFrame], DataFrame], *also_used: str
+) -> DataFrame:
+    """The result of ``step`` with just the columns of ``docs``, none replaced by one that it adds.
+
+    The step sees ``doc_id``, ``text`` and ``also_used`` by their names; the others are renamed.
+    """
+    used = {"doc_id", "text", *also_used}
+    names = [name if name in used else f"_column{at}" for at, name in enumerate(docs.columns)]
+    return step(docs.toDF(*names)).select(*names).toDF(*docs.columns)
+
+
 def n_parts(total: int | None, per_part: int) -> int:
     """How many parts of at most ``per_part`` make up ``total``; one at least."""
     return max(1, -(-(total or 0) // per_part))

@@ -6,11 +6,18 @@ SQL, where SQL can state it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from string import ascii_lowercase, ascii_uppercase
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadpulse.llm import bpe, exact_dedup, packing, resampling, sharding, token_counts
 from threadpulse.llm.frames import whole_text
+from threadpulse.llm.jaccard_join import JaccardJoin
+from threadpulse.llm.license_templates import BASE_PHRASES
+from threadpulse.llm.licenses import scan_licenses
+from threadpulse.llm.neighbours import LearnedIndex
+from threadpulse.llm.substring_dedup import remove_repeats
 from threadpulse.llm.vocabulary import Vocabulary
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -19,6 +26,8 @@ END_OF_DOCUMENT_ID = 2
 CONTEXT_TOKENS = 2048
 N_SHARDS = 24
 
+_LOWER_CASE_TEXT = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
+
 
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     """All rows of a table of the folder."""
@@ -64,18 +73,53 @@ def quality_selection(spark: SparkSession, sf_dir: str) -> DataFrame:
     return selection.withColumnRenamed("selected", "kept")
 
 
-def pack_report(docs: DataFrame) -> DataFrame:
-    """Where each piece of these documents lies in the training sequences."""
+def near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group of near copies: 4-word shingles, linked from a similarity of 0.85."""
+    return JaccardJoin(_texts(spark, sf_dir), n_words=4, threshold=0.85).components()
+
+
+NEAR_COPIES_SQL = rf"""
+WITH RECURSIVE texts AS (
+    SELECT row_number() OVER () AS row_no, doc_id,
+           regexp_extract_all({_LOWER_CASE_TEXT}, '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), sets AS MATERIALIZED (
+    SELECT row_no, doc_id, list_distinct([
+        array_to_string(words[i + 1 : i + 4], ' ')
+        FOR i IN range(greatest(len(words) - 3, least(len(words), 1)))
+    ]) AS shingles
+    FROM texts
+), postings AS (
+    SELECT row_no, len(shingles) AS size, unnest(shingles) AS shingle FROM sets
+), links AS MATERIALIZED (
+    SELECT a.row_no AS a, b.row_no AS b
+    FROM postings a JOIN postings b USING (shingle)
+    GROUP BY a.row_no, b.row_no, a.size, b.size
+    HAVING 100 * count(*) >= 85 * (a.size + b.size - count(*))
+), reached AS (
+    SELECT row_no, doc_id AS other FROM sets
+    UNION
+    SELECT links.b, other FROM reached JOIN links ON links.a = reached.row_no
+)
+SELECT any_value(doc_id) AS doc_id, any_value(len(shingles)) AS n_shingles,
+       min(other) AS component_id
+FROM sets JOIN reached USING (row_no)
+GROUP BY row_no
+"""
+
+
+def training_pieces(docs: DataFrame) -> DataFrame:
+    """The pieces of these documents in the training sequences, with ids and their checksum."""
     pieces = packing.pack(docs, Vocabulary(TOKENIZER_FILE), SEQUENCE_TOKENS, END_OF_DOCUMENT_ID)
-    ids_crc32 = F.crc32("ids").alias("ids_crc32")
-    return pieces.select(
-        "doc_id", "start", "length", ids_crc32, "doc_tokens", "sequence_id", "offset", "size_class"
+    return pieces.withColumn("ids_crc32", F.crc32("ids")).select(
+        *("doc_id", "start", "length", "ids_crc32", "doc_tokens"),
+        *("sequence_id", "offset", "size_class", "ids"),
     )
 
 
 def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All documents as pieces of training sequences of 4096 tokens."""
-    return pack_report(_texts(spark, sf_dir))
+    """Where each piece of each document lies in training sequences of 4096 tokens."""
+    return training_pieces(_texts(spark, sf_dir)).drop("ids")
 
 
 def document_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -98,3 +142,41 @@ def encoded_and_decoded(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 nearest of all embeddings, for each one whose id is divisible by 20."""
+    embeddings = read_table(spark, sf_dir, "embeddings")
+    return LearnedIndex(embeddings).search(embeddings.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def license_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each document has a base phrase, all licences that it names, and the best score."""
+
+    def labels(spans: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(spans["label"])), ",")
+
+    found = F.col("licenses")
+    base = F.filter(found, lambda span: span["template"] < len(BASE_PHRASES))
+    return scan_licenses(_texts(spark, sf_dir)).select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("long").alias("n_base"),
+        F.array_min(base["first_word"]).alias("first_word"),
+        F.array_max(base["first_word"]).alias("last_word"),
+        labels(base).alias("base_labels"),
+        labels(found).alias("labels"),
+        F.coalesce(F.array_max(found["score"]), F.lit(0.0)).alias("score"),
+    )
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each document loses when every string of 400 bytes that occurs twice is removed."""
+    n_bytes = F.octet_length(whole_text()).cast("long")
+    return remove_repeats(_texts(spark, sf_dir), min_bytes=400).select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )

@@ -117,7 +117,7 @@ def weigh(docs: DataFrame, log_ratios: np.ndarray) -> DataFrame:
         scaled = sums * PASSAGE_NGRAMS / np.maximum(n_ngrams, _LEAST_EVIDENCE)
         return [pa.array(scaled, mask=n_ngrams == 0)]
 
-    return add_columns(docs, whole_text(), "log_weight double", log_weights)
+    return add_columns(docs, "log_weight double", log_weights, whole_text())
 
 
 def kth_largest(rows: DataFrame, column: str, k: int) -> float | None:

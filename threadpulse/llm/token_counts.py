@@ -38,4 +38,4 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         counts[needs_merging] = np.diff(vocabulary.encode(distinct.filter(needs_merging)).offsets)
         return [np.diff(offsets_of(counts[places.values])[places.offsets])]
 
-    return add_columns(docs, whole_text(), "n_tokens long", compute)
+    return add_columns(docs, "n_tokens long", compute, whole_text())
