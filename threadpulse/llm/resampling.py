@@ -7,6 +7,7 @@ and Gumbel top-k draws documents without replacement in proportion to their weig
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -35,6 +36,8 @@ _STRIPE_BUCKETS = 1024
 # The search for the k-th key narrows its range by this factor in each pass.
 _HISTOGRAM_BINS = 4096
 
+_RANK_ERROR = 1e-4
+
 
 def _ngram_buckets(texts: pa.Array, n_buckets: int) -> tuple[np.ndarray, np.ndarray]:
     """The bucket of every word and word pair, and the text that it stands in.
@@ -145,15 +148,31 @@ def gumbel_top_k(weighted: DataFrame, k: int, seed: int = 0) -> DataFrame:
 
     The rows with the ``k`` largest keys are selected, and never one without a weight. The noise
     is a hash of the seed, ``doc_id`` and weight, so repeated rows are selected together or not.
+    The weights are read several times, so they should come from a written table.
     """
     bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "log_weight"), 12)
     gumbel = -F.log(-F.log((bits + 0.5) / 2.0**52))
-    keyed = stage(weighted.withColumn("sample_key", F.col("log_weight") + gumbel), "sample-keys")
+    keyed = weighted.withColumn("sample_key", F.col("log_weight") + gumbel)
     least = kth_largest(keyed, "sample_key", k) if k > 0 else None
     reaches = F.col("sample_key") >= F.lit(least).cast("double")
     return keyed.withColumn("selected", F.coalesce(reaches, F.lit(False)))
 
 
+def _number_of_good(weighted: DataFrame, n_good_labels: int, n_labels: int) -> int:
+    """How many documents are good, if the labelled ones are a fair sample.
+
+    The labels tell their share only within two standard errors. Of that range, the point halfway
+    in weight is taken, which falls between the good and the bad if there is a gap.
+    """
+    share = n_good_labels / n_labels if n_labels else 1.0
+    if share in (0, 1):
+        return round(share * weighted.count())
+    error = 2 * math.sqrt(share * (1 - share) / n_labels)
+    ends = np.clip([1 - share - error, 1 - share + error], 0, 1).tolist()
+    middle = sum(weighted.approxQuantile("log_weight", ends, _RANK_ERROR)) / 2
+    return weighted.where(F.col("log_weight") >= middle).count()
+
+
 def select_like_labelled(
     docs: DataFrame,
     labels: DataFrame,
@@ -165,15 +184,18 @@ def select_like_labelled(
     """Resample towards the documents that ``labels`` gives a ``quality`` of 1.
 
     Returns ``columns`` (all by default; ``doc_id`` must be one), ``log_weight``, ``sample_key`` and
-    ``selected``. The ``share`` to select defaults to the share of good ones among the labels, which
-    makes this a filter that rejects about as many documents as are bad. Labels with a null id or
-    quality are ignored, and without labels every document that has words is selected.
+    ``selected``. Without a ``share`` to select, as many are drawn as the labels suggest are good,
+    which makes this a filter. Labels with a null id or quality are ignored, and without labels
+    every document that has words is selected. A null, empty or blank text never is.
     """
     labels = labels.where(F.col("doc_id").isNotNull())
     is_good = F.col("quality") == 1
-    if share is None:
-        share = labels.agg(F.coalesce(F.avg(is_good.cast("int")), F.lit(1.0))).first()[0]
     weighted = weigh(docs, fit_log_ratios(docs, labels.where(is_good), max_labels=max_labels))
     if columns is not None:
         weighted = weighted.select(*columns, "log_weight")
-    return gumbel_top_k(weighted, round(share * docs.count()), seed)
+    weighted = stage(weighted, "weights")
+    if share is None:
+        k = _number_of_good(weighted, *labels.agg(F.count_if(is_good), F.count("quality")).first())
+    else:
+        k = round(share * weighted.count())
+    return gumbel_top_k(weighted, k, seed)
