@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from threadpulse.llm.batches import slices
 from threadpulse.llm.bpe import encode_texts
-from threadpulse.llm.frames import whole_text
+from threadpulse.llm.frames import stage, whole_text
 from threadpulse.llm.vocabulary import Vocabulary
 
 N_CLASSES = 64
@@ -149,7 +149,9 @@ def sequences(pieces: DataFrame, capacity: int, pad_id: int) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("offset", "ids")))
     ids = F.aggregate(in_order["ids"], F.lit(b""), lambda before, more: F.concat(before, more))
     padding = F.lit(np.array([pad_id], "<u4").tobytes())
-    return pieces.groupBy("sequence_id").agg(
+    # A packing task that ran again could see its rows in another order, and fill other sequences.
+    settled = stage(pieces, "pieces")
+    return settled.groupBy("sequence_id").agg(
         F.rpad(ids, capacity * _ID_BYTES, padding).alias("ids"),
         F.sum("length").alias("n_tokens"),
         in_order["offset"].alias("offsets"),
