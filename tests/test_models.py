@@ -1,6 +1,5 @@
 """Learned models against exact solutions, held-out labels and planted structure."""
 
-import os
 import random
 from collections import Counter, defaultdict
 
@@ -9,7 +8,8 @@ import pytest
 
 from tests import tables
 from tests.comparing import rows_of, sql_rows
-from threadpulse.models import classifier, embeddings, segments
+from threadpulse.models import classifier, segments
+from threadpulse.models.word_neighbours import nearest_neighbours
 from threadpulse.plans import learning
 from threadpulse.plans import sql_parts as sql
 from threadpulse.plans.topics import HOURLY_GRID_SQL
@@ -35,8 +35,8 @@ def planted_dir(tmp_path_factory):
 
 
 @pytest.mark.parametrize(("scale", "margin"), [("sf0.01", 0.05), ("sf0.1", 0.15)])
-def test_the_classifier_beats_guessing_on_held_out_labels(spark, tmp_path, scale, margin):
-    data_dir = f"{os.environ['TEST_DATA_DIR']}/{scale}"
+def test_the_classifier_beats_guessing_on_held_out_labels(spark, samples, tmp_path, scale, margin):
+    data_dir = f"{samples}/{scale}"
     rows = learning.sentiment_classifier(spark, data_dir, str(tmp_path)).collect()
     assert sorted(row[:3] for row in rows) == sql_rows(
         "SELECT id, created, human_tag FROM stored_comments LEFT JOIN comment_labels USING (id)"
@@ -140,17 +140,16 @@ def test_words_of_one_subject_are_each_others_neighbours(spark, planted_dir):
     assert np.mean(alike) >= 0.95
 
 
-@pytest.mark.parametrize(("tile_size", "least_recall"), [(2048, 1.0), (100, 0.95)])
-def test_neighbour_search_against_all_cosines(spark, tile_size, least_recall):
+@pytest.mark.parametrize("n_words", [600, 9600])
+def test_neighbour_search_keeps_its_recall_as_the_vocabulary_grows(spark, n_words):
     dice = np.random.default_rng(8)
-    centres = dice.normal(size=(20, 16))[np.minimum(np.arange(600) % 30, 19)]
-    points = centres + 0.3 * dice.normal(size=(600, 16))
+    centres = dice.normal(size=(20, 16))[np.minimum(np.arange(n_words) % 30, 19)]
+    points = (centres + dice.normal(size=(n_words, 16))).astype(np.float32)
     points /= np.linalg.norm(points, axis=1, keepdims=True)
     rows = [(str(number), point.tolist()) for number, point in enumerate(points)]
-    vectors = tables.columns(spark, "ngram vector", rows)
-    result = embeddings.nearest_neighbours(vectors, 5, tile_size)
+    result = nearest_neighbours(tables.columns(spark, "ngram vector", rows), 5, n_words // 30)
     found = defaultdict(set)
     for word, other in rows_of(result, "ngram", "neighbour"):
         found[int(word)].add(int(other))
-    nearest = np.argsort(-points @ points.T)[:, 1:6]
-    assert np.mean([len(found[n] & set(nearest[n])) / 5 for n in range(600)]) >= least_recall
+    nearest = [set(np.argpartition(-points @ point, 6)[:6]) for point in points]
+    assert np.mean([len(found[n] & nearest[n]) / 5 for n in range(n_words)]) >= 0.95

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, Normalizer
+from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,8 +14,8 @@ from threadpulse.session import cached
 # Emoticons and words.
 TOKEN_PATTERN = r">?[:;]-?[()/dp](?!\w|/)|</?3|[\p{L}\p{N}']+"
 
-# The model has a weight for this many of the commonest tokens, which bounds its size.
-MAX_FEATURES = 2**18
+# Every token counts, through one of this many hashed weights per tag.
+N_FEATURES = 2**18
 
 
 def _tokens() -> Column:
@@ -34,9 +34,8 @@ def train(labelled: DataFrame) -> PipelineModel:
         count = examples.count()
         if count == 0:
             return PipelineModel([])
-        presence = CountVectorizer(vocabSize=MAX_FEATURES, minDF=min(2, count), binary=True)
         stages = [
-            presence.setInputCol("_tokens").setOutputCol("_seen"),
+            HashingTF(inputCol="_tokens", outputCol="_seen", numFeatures=N_FEATURES, binary=True),
             # Long texts must weigh no more than short ones.
             Normalizer(inputCol="_seen", outputCol="features"),
             LogisticRegression(

@@ -1,4 +1,4 @@
-"""Word vectors learned from the company that words keep, and their nearest neighbours.
+"""Word vectors learned from the company that words keep.
 
 The vectors factorise a matrix of pointwise mutual information, which is what skip-gram training
 approximates (Levy and Goldberg, NIPS 2014). The factorisation is randomised subspace iteration
@@ -8,8 +8,6 @@ vectors ever have to fit on one machine.
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -18,21 +16,12 @@ from pyspark.sql import functions as F
 from threadpulse.functions.arrays import both_ways, vector_sum
 from threadpulse.operators.dictionaries import WordList
 from threadpulse.operators.joins import join_lookup, size_in_bytes
-from threadpulse.operators.ordering import top_per_group
 from threadpulse.operators.words import nearby_pairs, occurrences
 from threadpulse.session import materialize
 
 # Information is weighted by ln(meetings + this), so a single meeting is weak evidence.
 EVIDENCE_OFFSET = 0.2
 
-# Neighbours are searched among about this many words at a time.
-TILE_SIZE = 2048
-
-# A word looks for neighbours around this many pivots. The pivots travel to every task, so their
-# number is bounded; a larger vocabulary means more words around each.
-PIVOTS_PER_WORD = 5
-MAX_PIVOTS = 2**13
-
 
 def word_vectors(
     comments: DataFrame,
@@ -108,68 +97,3 @@ def _balanced(vectors: DataFrame, dimensions: int, iterations: int) -> DataFrame
         return pd.Series(list((points / np.where(lengths > 0, lengths, 1)).astype(np.float32)))
 
     return vectors.withColumn("vector", project("vector"))
-
-
-def nearest_neighbours(
-    vectors: DataFrame, count: int = 10, tile_size: int = TILE_SIZE
-) -> DataFrame:
-    """The ``count`` most similar words of each ``ngram``, by the cosine of their unit vectors.
-
-    Each cell of :func:`_in_cells` is searched exhaustively by a matrix product that returns only
-    the best matches, a crowded one tile by tile. The result is exact for a vocabulary of up to
-    five tiles, and beyond that may miss a neighbour with which a word shares no cell.
-    """
-    placed = _in_cells(materialize(vectors), tile_size)
-    crowds = placed.groupBy("cell").agg(F.ceil(F.count("*") / tile_size).alias("n_bands"))
-    tiles = (
-        join_lookup(placed, crowds, ["cell"])
-        .withColumn("band", F.pmod(F.xxhash64("ngram"), F.col("n_bands")))
-        .withColumn("other_band", F.explode(F.sequence(F.lit(0), F.col("n_bands") - 1)))
-        # A band meets itself in every tile that it shares with another.
-        .where((F.col("band") != F.col("other_band")) | (F.col("n_bands") == 1))
-        .withColumn("tile", F.sort_array(F.array("band", "other_band")))
-    )
-
-    def search(tile: pd.DataFrame) -> pd.DataFrame:
-        names, points = tile["ngram"].to_numpy(), np.stack(tile["vector"])
-        cosines = points @ points.T
-        np.fill_diagonal(cosines, -np.inf)
-        kept = min(count, len(names) - 1)
-        best = np.argpartition(-cosines, kept, axis=1)[:, :kept]
-        return pd.DataFrame(
-            {
-                "ngram": names.repeat(kept),
-                "neighbour": names[best].ravel(),
-                "similarity": np.take_along_axis(cosines, best, axis=1).clip(-1, 1).ravel(),
-            }
-        )
-
-    matches = (
-        tiles.groupBy("cell", "tile")
-        .applyInPandas(search, "ngram string, neighbour string, similarity double")
-        .groupBy("ngram", "neighbour")
-        .agg(F.round(F.max("similarity"), 5).alias("similarity"))
-    )
-    return top_per_group(matches, ["ngram"], [F.desc("similarity"), "neighbour"], count).select(
-        "ngram", "place", "neighbour", "similarity"
-    )
-
-
-def _in_cells(vectors: DataFrame, tile_size: int) -> DataFrame:
-    """Put each word in the ``cell`` of each of its nearest pivots, which are random words."""
-    n_tiles = math.ceil(vectors.count() / tile_size)
-    if n_tiles <= PIVOTS_PER_WORD:
-        return vectors.withColumn("cell", F.lit(0))
-    n_pivots = min(n_tiles * PIVOTS_PER_WORD, MAX_PIVOTS)
-    drawn = vectors.orderBy(F.xxhash64("ngram"), "ngram").take(n_pivots)
-    pivots = np.array([row.vector for row in drawn], dtype=np.float32)
-
-    @F.pandas_udf("array<long>")
-    def nearest_pivots(batch: pd.Series) -> pd.Series:
-        def nearest(vector: np.ndarray) -> np.ndarray:
-            return np.argpartition(-(pivots @ vector), PIVOTS_PER_WORD)[:PIVOTS_PER_WORD].copy()
-
-        return batch.map(nearest)
-
-    placed = materialize(vectors.withColumn("cell", nearest_pivots("vector")))
-    return placed.withColumn("cell", F.explode("cell"))

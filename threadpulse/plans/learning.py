@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadpulse.models import classifier, embeddings, forecast, segments, themes, word_valence
+from threadpulse.models.word_neighbours import nearest_neighbours
 from threadpulse.operators.messages import COMMENT_KEY
 from threadpulse.operators.score_reports import with_labels
 from threadpulse.session import scratch_folder
@@ -78,13 +79,19 @@ def volume_forecast(spark: SparkSession, data_dir: str, output: str | None = Non
 
 
 def discussion_themes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The themes that run through the comments, with their top words, size and mean sentiment."""
+    """The themes that run through the comments, with their top words, size and mean sentiment.
+
+    A word needs five distinct texts to say anything about a theme.
+    """
     data = Dataset(spark, data_dir)
     return themes.describe_themes(themes.assign_themes(data.comment_texts, data.stop_words))
 
 
 def similar_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each word's ten nearest neighbours in meaning, which reveal synonyms and slang."""
+    """Each word's ten nearest neighbours in meaning, which reveal synonyms and slang.
+
+    A word needs five uses in distinct texts to have a meaning that can be learned.
+    """
     data = Dataset(spark, data_dir)
     vectors = embeddings.word_vectors(data.comment_texts, data.stop_words)
-    return embeddings.nearest_neighbours(vectors)
+    return nearest_neighbours(vectors)
