@@ -10,6 +10,7 @@ from tests import tables
 from tests.comparing import plan_of, rows_of
 from threadpulse.jobs import upkeep
 from threadpulse.sources import keyed_table
+from threadpulse.sources.files import Folder
 from threadpulse.sources.keyed_table import KeyedTable, TableSpec
 from threadpulse.sources.store import Store
 
@@ -99,7 +100,7 @@ def test_comments_lie_by_day_newest_first_and_a_filter_skips_days(spark, tmp_pat
     for _ in range(2):
         upkeep.load_comments(store.create(), tables.frame(spark, "stored_comments", rows))
     assert store.comments.read().count() == 50
-    files = list(tmp_path.glob("comments/*/event_date=*/*.parquet"))
+    files = list(tmp_path.glob("comments/**/event_date=*/*.parquet"))
     assert len(files) == 2 * 3
     for file in files:
         times = pq.ParquetFile(file).read(["created"])["created"].to_pylist()
@@ -117,3 +118,22 @@ def test_only_days_written_more_than_once_are_shuffled(spark, tmp_path):
     assert rows_of(table, "id", "body") == [("c0", "old"), ("c1", "new"), ("c2", "new")]
     settled, shared = (line for line in plan_of(table).splitlines() if "PartitionFilters" in line)
     assert "NOT" in settled and "NOT" not in shared and "1970-01-02" in shared
+
+
+def test_a_write_lists_no_more_folders_after_a_long_history(make_table, batch, monkeypatch):
+    table, listed, names = make_table(added=("n",)), [], Folder.names
+    monkeypatch.setattr(Folder, "names", lambda self: listed.extend(names(self)) or names(self))
+
+    def entries_listed_after(n_writes):
+        """Lays out the folders of that many merged writes, and then writes once more."""
+        for number in range(1, n_writes + 1):
+            part = keyed_table._Part(f"write={number:012d}-{number:012d}-old", number, number)
+            Path(table.path, part.path).mkdir(parents=True, exist_ok=True)
+        table._write(batch(("a", 0, n_writes)), 1, n_writes)
+        listed.clear()
+        for _ in range(2):
+            table.upsert(batch(("a", 0, 1)), f"after {n_writes}")
+        assert rows_of(table.read(), "n") == [(n_writes + 1,)]
+        return len(listed)
+
+    assert entries_listed_after(100) + 10 > entries_listed_after(100 + 2 * 4096)

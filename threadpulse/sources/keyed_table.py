@@ -5,6 +5,9 @@ reading combines the rows of a key with a window or a sum. A write therefore cos
 as its own rows, is never seen in part, and can be repeated safely after a failure. Nothing is
 overwritten or deleted, so a DataFrame read earlier keeps showing the table as it was then.
 A table has one writer at a time.
+
+The folders lie in a tree by their numbers, and each write id has a note that names its folder.
+So neither reading nor writing lists the folders of a long history.
 """
 
 from __future__ import annotations
@@ -12,7 +15,8 @@ from __future__ import annotations
 import hashlib
 import re
 import uuid
-from collections import Counter
+from collections import defaultdict
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 from urllib.parse import unquote
@@ -31,8 +35,13 @@ MERGE_FACTOR = 16
 # A lookup that touches more partitions than this scans them all instead of listing them.
 MAX_LISTED_PARTITIONS = 1000
 
+# How many writes a folder holds at each level of the tree.
+_SPANS = (2**18, 2**12, 2**6)
+
 _SCHEMA_FILE = "_schema.json"
-_PART_NAME = re.compile(r"write=(?P<last>\d+)-(?P<first>\d+)-(?P<label>\w+)-\w+")
+_WRITE_IDS = "_write_ids"
+_SPAN_NAME = re.compile(r"span\d+=(?P<first>\d+)")
+_PART_NAME = re.compile(r"write=(?P<last>\d+)-(?P<first>\d+)-\w+")
 
 
 @dataclass(frozen=True)
@@ -59,11 +68,19 @@ class _Part(NamedTuple):
     name: str
     first: int
     last: int
-    label: str
 
+    @property
+    def path(self) -> str:
+        """Where it lies below the table."""
+        spans = (f"span{size}={(self.last - 1) // size * size + 1:012d}" for size in _SPANS)
+        return "/".join([*spans, self.name])
 
-def _label(write_id: str) -> str:
-    return hashlib.sha256(write_id.encode()).hexdigest()[:24]
+
+def _parts_among(names: list[str]) -> list[_Part]:
+    """The newest first, and before others that end with the same write the one covering most."""
+    matches = filter(None, map(_PART_NAME.fullmatch, names))
+    parts = [_Part(match[0], int(match["first"]), int(match["last"])) for match in matches]
+    return sorted(parts, key=lambda part: (-part.last, part.first))
 
 
 class KeyedTable:
@@ -87,7 +104,7 @@ class KeyedTable:
 
         Only partitions that several folders share are shuffled, so settled history is not.
         """
-        parts = self._current(self._parts())
+        parts = self._current()
         rows = self._scan(parts)
         if not self.spec.partition_by or len(parts) < 2:
             return self._combine(rows, parts)
@@ -95,9 +112,13 @@ class KeyedTable:
         settled = rows.where(~shared).select(self.schema.names)
         return settled.union(self._combine(rows.where(shared), parts))
 
+    def every_version(self) -> DataFrame:
+        """The stored rows without a shuffle, so a key that was written again may come again."""
+        return self._scan(self._current()).select(self.schema.names)
+
     def look_up(self, keys: DataFrame) -> DataFrame:
         """The rows that match ``keys``, which holds some or all of the key columns."""
-        parts = self._current(self._parts())
+        parts = self._current()
         rows = self._scan(parts)
         partition = self.spec.partition_by
         if parts and partition in keys.columns:
@@ -110,17 +131,24 @@ class KeyedTable:
         """Write ``rows``, which hold each key once. A ``write_id`` seen before is skipped."""
         if write_id and self.has_write(write_id):
             return
-        number = self._next_number(self._merge_small(self._current(self._parts())))
-        self._write(rows, number, number, _label(write_id or uuid.uuid4().hex))
+        number = self._next_number(self._merge_small(self._current()))
+        self._write(rows, number, number, write_id)
 
     def has_write(self, write_id: str) -> bool:
         """Whether an upsert under this id was completed."""
-        label = _label(write_id)
-        return any(part.label == label and self._is_complete(part) for part in self._parts())
+        return any(map(self._is_complete, _parts_among(self._notes(write_id).names())))
+
+    def n_writes(self) -> int:
+        """How many writes were completed."""
+        return self._next_number(self._current()) - 1
+
+    def partition_versions(self) -> dict[str, list[str]]:
+        """The folders that hold each partition. Its rows stay the same as long as these do."""
+        return self._folders_by_partition(self._current())
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, which hold each key once, the whole table."""
-        self._write(rows, 1, self._next_number(self._current(self._parts())), "whole")
+        self._write(rows, 1, self._next_number(self._current()))
 
     def by_partition(self, rows: DataFrame) -> DataFrame:
         """Gather each quiet partition into one task, and split each busy one over several.
@@ -131,7 +159,7 @@ class KeyedTable:
 
     def compact(self) -> None:
         """Rewrite the table as one folder, which is then read without a shuffle."""
-        if len(self._current(self._parts())) > 1:
+        if len(self._current()) > 1:
             self.replace(self.by_partition(self.read()))
 
     def unused_folders(self) -> list[str]:
@@ -139,29 +167,41 @@ class KeyedTable:
 
         The table forgets the ``write_id`` of a folder that is deleted.
         """
-        parts = self._parts()
-        current = self._current(parts)
-        settled = [part for part in parts if part.last < self._next_number(current)]
-        return [f"{self.path}/{part.name}" for part in settled if part not in current]
+        current = self._current()
+        settled = [part for part in self._walk() if part.last < self._next_number(current)]
+        return sorted(f"{self.path}/{part.path}" for part in settled if part not in current)
+
+    def _notes(self, write_id: str) -> Folder:
+        label = hashlib.sha256(write_id.encode()).hexdigest()[:24]
+        return Folder(self.spark, f"{self.path}/{_WRITE_IDS}/{label[:2]}/{label}")
+
+    def _walk(self, skips: Callable[[int], bool] = lambda first: False) -> Iterator[_Part]:
+        """The folders from new to old, but for the spans whose first number ``skips`` accepts."""
+
+        def below(path: str, names: list[str]) -> Iterator[_Part]:
+            yield from _parts_among(names)
+            for span in filter(None, map(_SPAN_NAME.fullmatch, reversed(names))):
+                if not skips(int(span["first"])):
+                    folder = Folder(self.spark, f"{path}/{span[0]}")
+                    yield from below(folder.path, folder.names())
 
-    def _parts(self) -> list[_Part]:
         names = self._folder.names()
         if _SCHEMA_FILE not in names:
             raise FileNotFoundError(f"there is no table at {self.path}")
-        return [
-            _Part(match[0], int(match["first"]), int(match["last"]), match["label"])
-            for match in map(_PART_NAME.fullmatch, names)
-            if match
-        ]
+        return below(self.path, names)
 
     def _is_complete(self, part: _Part) -> bool:
-        return self._folder.has(f"{part.name}/_SUCCESS")
+        return self._folder.has(f"{part.path}/_SUCCESS")
 
-    def _current(self, parts: list[_Part]) -> list[_Part]:
+    def _current(self) -> list[_Part]:
         """The complete folders that no other one covers, oldest first."""
         current: list[_Part] = []
-        for part in sorted(parts, key=lambda part: (-part.last, part.first)):
-            if (not current or part.last < current[0].first) and self._is_complete(part):
+
+        def is_covered(number: int) -> bool:
+            return bool(current) and number >= current[0].first
+
+        for part in self._walk(skips=is_covered):
+            if not is_covered(part.last) and self._is_complete(part):
                 current.insert(0, part)
         return current
 
@@ -174,33 +214,37 @@ class KeyedTable:
         if len(newest) < MERGE_FACTOR or len({part.last - part.first for part in newest}) > 1:
             return current
         rows = self.by_partition(self._combine(self._scan(newest), newest))
-        merged = self._write(rows, newest[0].first, newest[-1].last, "merged")
+        merged = self._write(rows, newest[0].first, newest[-1].last)
         return self._merge_small([*older, merged])
 
-    def _write(self, rows: DataFrame, first: int, last: int, label: str) -> _Part:
-        name = f"write={last:012d}-{first:012d}-{label}-{uuid.uuid4().hex[:8]}"
+    def _write(self, rows: DataFrame, first: int, last: int, write_id: str | None = None) -> _Part:
+        part = _Part(f"write={last:012d}-{first:012d}-{uuid.uuid4().hex[:12]}", first, last)
+        if write_id:
+            self._notes(write_id).write_text(part.name, write_id)
         rows = rows.select(self.schema.names).to(self.schema)
         partitions = [self.spec.partition_by] if self.spec.partition_by else []
         if self.spec.newest_first:
             rows = rows.sortWithinPartitions(*partitions, F.desc(self.spec.newest_first))
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.partitionBy(*partitions).parquet(f"{self.path}/{name}")
-        return _Part(name, first, last, label)
+        writer.partitionBy(*partitions).parquet(f"{self.path}/{part.path}")
+        return part
 
     def _scan(self, parts: list[_Part]) -> DataFrame:
         reader = self.spark.read.schema(f"{self.spec.columns}, write string")
-        paths = [f"{self.path}/{part.name}" for part in parts]
+        paths = [f"{self.path}/{part.path}" for part in parts]
         return reader.option("basePath", self.path).parquet(*paths)
 
+    def _folders_by_partition(self, parts: list[_Part]) -> dict[str, list[str]]:
+        prefix, folders = f"{self.spec.partition_by}=", defaultdict(list)
+        for part in parts:
+            for name in Folder(self.spark, f"{self.path}/{part.path}").names():
+                if name.startswith(prefix):
+                    folders[unquote(name.removeprefix(prefix))].append(part.name)
+        return dict(folders)
+
     def _in_shared_partition(self, parts: list[_Part]) -> Column:
-        prefix = f"{self.spec.partition_by}="
-        folders = Counter(
-            unquote(name.removeprefix(prefix))
-            for part in parts
-            for name in Folder(self.spark, f"{self.path}/{part.name}").names()
-            if name.startswith(prefix)
-        )
-        shared = [value for value, count in folders.items() if count > 1]
+        folders = self._folders_by_partition(parts)
+        shared = [value for value, names in folders.items() if len(names) > 1]
         return F.col(self.spec.partition_by).cast("string").isin(shared)
 
     def _combine(self, rows: DataFrame, parts: list[_Part]) -> DataFrame:
