@@ -78,5 +78,5 @@ def test_top_rows_are_cut_before_the_shuffle(log):
 
 
 def test_value_ranges_cover_each_row_once(log, points):
-    ranges = ordering.value_ranges(log, "position", 3).values()
+    ranges = ordering.value_ranges(log, "position", 3)
     assert sorted(row for condition in ranges for row in rows_of(log.where(condition))) == points

@@ -2,13 +2,57 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from threadpulse.operators.dictionaries import WordList
+from threadpulse.operators.joins import join_lookup, size_in_bytes
 from threadpulse.operators.words import merge_partials, word_totals
+from threadpulse.session import materialize
 from threadpulse.sources.keyed_table import KeyedTable, TableSpec
 
+_RUN_KEY = "run_id bigint, ngram string"
+_COMMENT_KEY = "created bigint, id string"
+
+
+class Ledger:
+    """The keys of the input rows that went into a table, so that no row is added twice.
+
+    An increment is entered here first, and then added to the table under its number. If a job
+    fails in between, the next one completes that increment before it begins another.
+    """
+
+    def __init__(self, table: KeyedTable, name: str, key: str):
+        self._table, self._name, self._key = table, name, StructType.fromDDL(key).names
+        spec = TableSpec(f"{key}, increment bigint", tuple(self._key), newest_first=self._key[0])
+        self._entries = KeyedTable(table.spark, f"{table.path}/_{name}", spec).create()
+
+    def add_new(
+        self, rows: DataFrame, among: Column | None, totals: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Upsert the ``totals`` of the unseen rows, of those whose key meets ``among``."""
+
+        def add(some: DataFrame, number: int) -> None:
+            self._table.upsert(totals(some), f"{self._name} {number}")
+
+        last = self._entries.n_writes()
+        if last and not self._table.has_write(f"{self._name} {last}"):
+            unfinished = self._entries.read().where(F.col("increment") == last)
+            add(rows.join(unfinished, self._key, "left_semi"), last)
+
+        among = F.lit(True) if among is None else among
+        rows, seen = rows.where(among), self._entries.every_version().where(among)
+        if not seen.isEmpty():
+            # Only keys are compared, so the texts of rows that were seen are not shuffled.
+            unseen = materialize(rows.select(self._key).join(seen, self._key, "left_anti"))
+            rows = join_lookup(rows, unseen, self._key, "left_semi", size_in_bytes(unseen))
+        if not rows.isEmpty():
+            self._entries.upsert(rows.withColumn("increment", F.lit(last + 1)))
+            add(rows, last + 1)
+
 
 class LatestWordResults:
     """For each topic and word, the result of the latest run that mentioned it."""
@@ -25,16 +69,20 @@ class LatestWordResults:
 
     def __init__(self, spark: SparkSession, path: str):
         self.table = KeyedTable(spark, path, self.SPEC).create()
+        self._applied = Ledger(self.table, "runs", _RUN_KEY)
 
-    def apply(self, results: DataFrame, write_id: str) -> None:
-        """Upsert the results of one or more runs. A ``write_id`` counts once."""
-        latest = results.groupBy(*self.SPEC.key).agg(
-            F.max("run_id").alias("run_id"),
-            F.max_by("frequency", "run_id").alias("frequency"),
-            F.max_by("mean_sentiment", "run_id").alias("mean_sentiment"),
-            F.count("*").alias("n_writes"),
-        )
-        self.table.upsert(latest, write_id)
+    def apply(self, results: DataFrame, among: Column | None = None) -> None:
+        """Upsert the results of runs, or of those ``among`` some ids. Each row counts once."""
+
+        def latest(rows: DataFrame) -> DataFrame:
+            return rows.groupBy(*self.SPEC.key).agg(
+                F.max("run_id").alias("run_id"),
+                F.max_by("frequency", "run_id").alias("frequency"),
+                F.max_by("mean_sentiment", "run_id").alias("mean_sentiment"),
+                F.count("*").alias("n_writes"),
+            )
+
+        self._applied.add_new(results, among, latest)
 
     def read(self) -> DataFrame:
         """The latest results, with the number of times each key was written."""
@@ -52,22 +100,32 @@ class GrowingWordTotals:
 
     def __init__(self, spark: SparkSession, path: str):
         self.table = KeyedTable(spark, path, self.SPEC).create()
+        self._runs = Ledger(self.table, "runs", _RUN_KEY)
+        self._comments = Ledger(self.table, "comments", _COMMENT_KEY)
 
-    def add_old_runs(self, partials: DataFrame, write_id: str) -> None:
-        """Add the word tables of old runs. A ``write_id`` counts once."""
-        totals = merge_partials(partials).select(
-            "ngram",
-            F.col("frequency").alias("old_frequency"),
-            F.lit(0).alias("new_frequency"),
-            (F.col("frequency") * F.col("mean_sentiment")).alias("score_sum"),
-        )
-        self.table.upsert(totals, write_id)
+    def add_old_runs(self, partials: DataFrame) -> None:
+        """Add the word tables of old runs. Each row counts once."""
+
+        def totals(rows: DataFrame) -> DataFrame:
+            return merge_partials(rows).select(
+                "ngram",
+                F.col("frequency").alias("old_frequency"),
+                F.lit(0).alias("new_frequency"),
+                (F.col("frequency") * F.col("mean_sentiment")).alias("score_sum"),
+            )
+
+        self._runs.add_new(partials, None, totals)
+
+    def add_comments(
+        self, comments: DataFrame, stop_words: WordList, among: Column | None = None
+    ) -> None:
+        """Add the words of scored comments, or of those ``among`` some times. Each counts once."""
+
+        def totals(rows: DataFrame) -> DataFrame:
+            counted = word_totals(rows, stop_words).withColumnRenamed("frequency", "new_frequency")
+            return counted.withColumn("old_frequency", F.lit(0))
 
-    def add_comments(self, comments: DataFrame, stop_words: WordList, write_id: str) -> None:
-        """Add the words of the comments that have a score. A ``write_id`` counts once."""
-        scored = comments.where(F.col("sentiment_score").isNotNull())
-        totals = word_totals(scored, stop_words).withColumnRenamed("frequency", "new_frequency")
-        self.table.upsert(totals.withColumn("old_frequency", F.lit(0)), write_id)
+        self._comments.add_new(comments.where(F.col("sentiment_score").isNotNull()), among, totals)
 
     def read(self) -> DataFrame:
         """The words used more than once, with their mean sentiment."""

@@ -133,14 +133,11 @@ def trailing(
     )
 
 
-def value_ranges(rows: DataFrame, column: str, count: int) -> dict[str, Column]:
-    """Up to ``count`` ascending conditions that cover a whole-numbered, non-null column.
-
-    Each is named after its range, so the same rows are always cut and named alike.
-    """
+def value_ranges(rows: DataFrame, column: str, count: int) -> list[Column]:
+    """Up to ``count`` ascending conditions that cover a whole-numbered, non-null column."""
     least, greatest = rows.agg(F.min(column), F.max(column)).first()
     if least is None:
-        return {}
+        return []
     width = (greatest - least) // count + 1
-    bounds = [(low, min(low + width - 1, greatest)) for low in range(least, greatest + 1, width)]
-    return {f"{column} {low} to {high}": F.col(column).between(low, high) for low, high in bounds}
+    lows = range(least, greatest + 1, width)
+    return [F.col(column).between(low, min(low + width - 1, greatest)) for low in lows]
