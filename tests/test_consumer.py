@@ -1,6 +1,10 @@
 """The consumer across stops, failures and restarts."""
 
 import dataclasses
+import os
+import time
+from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,6 +13,7 @@ from tests import tables
 from tests.comparing import rows_of
 from tests.tables import message
 from threadpulse.sources.bus import FolderBus
+from threadpulse.sources.files import Folder
 from threadpulse.sources.mirror import Mirror
 from threadpulse.sources.store import Store
 from threadpulse.streaming.consumer import Consumer
@@ -72,6 +77,28 @@ def test_history_is_skipped_on_the_first_start_only(consumer, history):
     assert rows_of(consumer.run().comments.read(), "id") == [("while stopped",)]
 
 
+def test_a_crash_just_after_skipping_the_history_loses_nothing(consumer):
+    consumer.start_from = "latest"
+    consumer.store.create()
+    send(consumer, message(1, "old"))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Folder, "write_text", Mock(side_effect=OSError("crashed")))
+        with pytest.raises(OSError, match="crashed"):
+            consumer.run()
+    send(consumer, message(2, "after the crash"))
+    assert rows_of(consumer.run().comments.read(), "id") == [("after the crash",)]
+
+
+def test_a_file_dated_a_month_back_is_consumed(consumer):
+    send(consumer, message(1, "recent"))
+    consumer.run()
+    known = set(Path(consumer.bus.path).iterdir())
+    send(consumer, message(2, "restored"))
+    for file in set(Path(consumer.bus.path).iterdir()) - known:
+        os.utime(file, (time.time() - 30 * 86400,) * 2)
+    assert rows_of(consumer.run().comments.read(), "id") == [("recent",), ("restored",)]
+
+
 def test_a_running_consumer_picks_up_and_echoes_new_messages(consumer, capsys):
     consumer.outputs = ("comments", "console")
     query = consumer.start("100 milliseconds")

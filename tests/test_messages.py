@@ -129,5 +129,6 @@ def test_kafka_records_keep_the_versions_of_a_comment_in_order(spark):
     rows = [(3, "a", b"third"), (1, "a", b"first"), (2, "a", b"second")]
     records = KafkaBus.to_records(tables.columns(spark, "msg_offset key payload", rows))
     assert [row.value for row in records.collect()] == [b"first", b"second", b"third"]
-    received = records.selectExpr("*", "1L AS offset", "current_timestamp() AS timestamp")
-    assert KafkaBus.from_records(received).dtypes == bus_of(spark, []).dtypes
+    received = records.selectExpr("*", "1L AS offset", "now() AS timestamp", "0 AS partition")
+    messages = KafkaBus.from_records(received)
+    assert messages.dtypes == [*bus_of(spark, []).dtypes, ("partition", "int")]

@@ -20,6 +20,9 @@ StartFrom = Literal["earliest", "latest"]
 
 _STARTED_FILE = "_started"
 
+# Spark would pass over files dated a week before the newest, such as a restored backlog.
+_ANY_FILE_AGE = "36500d"
+
 
 class Bus(Protocol):
     """A log of messages that can be appended to and followed."""
@@ -40,7 +43,7 @@ def stream_folder(
     spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The Parquet files of a folder as a stream, those already there and those still to come."""
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", _ANY_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(path)
@@ -68,11 +71,12 @@ class FolderBus:
         Starting from the latest message commits one batch that names the files already there
         without reading them. That suits queries without a state store, such as the consumer.
         """
-        Folder(self.spark, self.path).create()
+        folder, progress = Folder(self.spark, self.path), Folder(self.spark, checkpoint)
+        folder.create()
         schema = SCHEMAS["bus_messages"]
-        progress = Folder(self.spark, checkpoint)
         if not progress.has(_STARTED_FILE):
-            if start_from == "latest":
+            # A start that failed after that batch must not skip what has come since.
+            if start_from == "latest" and folder.names() and not progress.has("commits/0"):
                 history = stream_folder(self.spark, self.path, schema)
                 start_batches(history, checkpoint, lambda batch, write_id: None).awaitTermination()
             progress.write_text(_STARTED_FILE, start_from)
@@ -121,9 +125,9 @@ class KafkaBus:
 
     @staticmethod
     def from_records(records: DataFrame) -> DataFrame:
-        """The connector's rows as messages."""
+        """The connector's rows as messages, with the ``partition`` that each offset counts in."""
         return records.selectExpr(
-            "offset AS msg_offset", "timestamp AS msg_time", "value AS payload"
+            "offset AS msg_offset", "timestamp AS msg_time", "value AS payload", "partition"
         )
 
 
