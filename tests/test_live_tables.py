@@ -87,6 +87,39 @@ def test_a_late_comment_joins_two_sessions(spark, tmp_path):
     assert sessions_after(7) == [(0, 3600, 4), (5401, 5401, 1)]
 
 
+def test_sessions_run_over_midnight_and_a_batch_reads_only_its_days(spark, tmp_path):
+    table = sequences.AuthorSessions(spark, tmp_path)
+    times = (86_399, 86_400 + 1799, 5 * 86_400)
+    shown = feed(table, *[comment(str(time), time, author="a") for time in times])
+    assert rows_of(shown, "n_comments") == [(1,), (2,)]
+    (other_day,) = tmp_path.glob("table/**/event_date=1970-01-02/*.parquet")
+    content = other_day.read_bytes()
+    other_day.write_text("unreadable, made up for the test")
+    feed(table, *[comment(f"late{time}", time, author="a") for time in times[::2]])
+    other_day.write_bytes(content)
+    assert rows_of(table.read(), "n_comments") == [(2,), (3,)]
+
+
+def test_a_correction_reads_no_stored_rows(spark, tmp_path, scorer):
+    table = corrections.MinuteTags(spark, tmp_path, scorer)
+    feed(table, *[message(n, f"c{n}", body="good") for n in range(50)])
+    files = {file: file.read_bytes() for file in tmp_path.glob("**/*.parquet")}
+    for file in files:
+        file.write_text("unreadable, made up for the test")
+    feed(table, *[message(100 + n, "c7", body="bad" if n else "good") for n in range(30)])
+    for file, content in files.items():
+        file.write_bytes(content)
+    assert rows_of(table.read(), "n_comments") == [(1,), (49,)]
+
+
+def test_streaks_refuse_a_bus_of_several_partitions(spark, tmp_path, scorer):
+    log = tables.frame(spark, "bus_messages", [message(0, "a"), message(1, "b")])
+    table = sequences.NegativeStreaks(spark, tmp_path, scorer)
+    assert table.prepare(log.withColumn("partition", F.lit(0))).count() == 2
+    with pytest.raises(Exception, match="one partition"):
+        table.prepare(log.withColumn("partition", F.col("msg_offset"))).collect()
+
+
 def test_an_edit_moves_a_comment_but_a_stale_copy_does_not(spark, tmp_path, scorer):
     table = corrections.MinuteTags(spark, tmp_path, scorer)
     feed(table, message(5, "a", body="good"), message(6, "b", body="bad"))

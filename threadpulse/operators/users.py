@@ -109,9 +109,12 @@ def session_pieces(comments: DataFrame, gap: int) -> DataFrame:
     )
 
 
-def number_sessions(pieces: DataFrame, gap: int) -> DataFrame:
-    """Add ``session``, which is equal for an author's pieces at most ``gap`` seconds apart."""
-    in_order = Window.partitionBy("author").orderBy("first", "last")
+def number_sessions(pieces: DataFrame, gap: int, *within: str) -> DataFrame:
+    """Add ``session``, which is equal for an author's pieces at most ``gap`` seconds apart.
+
+    Numbers start anew for each value of the columns ``within``.
+    """
+    in_order = Window.partitionBy("author", *within).orderBy("first", "last")
     reached = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
         pieces.withColumn("_opens", F.coalesce(F.col("first") - reached > gap, F.lit(True)))

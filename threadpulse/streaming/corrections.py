@@ -3,78 +3,88 @@
 from __future__ import annotations
 
 from abc import abstractmethod
-from typing import ClassVar
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from threadpulse.functions.times import MINUTE, floor_time, utc_date
+from threadpulse.functions.times import MINUTE, floor_time
 from threadpulse.operators.dictionaries import WordList
-from threadpulse.operators.messages import COMMENT_KEY, latest_versions, usable
+from threadpulse.operators.messages import COMMENT_KEY, usable
 from threadpulse.operators.scoring import Scorer
 from threadpulse.operators.words import occurrences
 from threadpulse.session import cached
 from threadpulse.sources.keyed_table import TableSpec
 from threadpulse.streaming.live_table import UpsertedTable
 
-_KEY = ["event_date", *COMMENT_KEY]
+
+def body_changes(stream: DataFrame) -> DataFrame:
+    """``created`` and ``body`` of each version that comes (``sign`` 1) or is replaced (-1).
+
+    The state store holds each comment's latest version, and a batch looks up only its own comments
+    there. Tasks first drop the versions that they see superseded, so a hot comment stays small.
+    """
+    key, names = list(COMMENT_KEY), pd.Index(["created", "new", "old"])
+
+    def drop_superseded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield batch.sort_values("msg_offset").drop_duplicates(key, keep="last")
+
+    def compare(
+        comment: tuple, batches: Iterator[pd.DataFrame], state: GroupState
+    ) -> Iterator[pd.DataFrame]:
+        offset, body = max(max(zip(batch["msg_offset"], batch["body"])) for batch in batches)
+        old_offset, old_body = state.getOption or (None, None)
+        if old_offset is None or offset > old_offset:
+            state.update((offset, body))
+            if body != old_body:
+                yield pd.DataFrame(np.array([(comment[1], body, old_body)], object), columns=names)
+
+    deliveries = usable(stream).select(*key, "msg_offset", "body").fillna({"body": ""})
+    replacements = (
+        deliveries.mapInPandas(drop_superseded, deliveries.schema)
+        .groupBy(key)
+        .applyInPandasWithState(
+            compare,
+            outputStructType="created bigint, new string, old string",
+            stateStructType="msg_offset bigint, body string",
+            outputMode="update",
+            timeoutConf=GroupStateTimeout.NoTimeout,
+        )
+    )
+    both = F.stack(F.lit(2), "new", F.lit(1), "old", F.lit(-1)).alias("body", "sign")
+    return replacements.select("created", both).where(F.col("body").isNotNull())
 
 
 class CorrectedCounts(UpsertedTable):
-    """Counts over the latest version of each comment.
+    """Counts over the latest version of each comment: new ones are added, old ones taken back.
 
-    A second table remembers what each comment contributed. A batch looks up only its own
-    comments there, in the days they belong to, adds the new versions and takes back the old.
+    An old version is scored again to take it back, so a table must keep to one scorer.
     """
 
-    # The columns of a comment that the counts depend on, with their types.
-    CONTENT: ClassVar[dict[str, str]]
-
     def __init__(self, spark: SparkSession, folder: str, scorer: Scorer):
         super().__init__(spark, folder)
         self.scorer = scorer
-        content = ", ".join(f"{name} {data_type}" for name, data_type in self.CONTENT.items())
-        spec = TableSpec(
-            columns=f"id string, created bigint, msg_offset bigint, {content}, event_date date",
-            key=tuple(_KEY),
-            version="msg_offset",
-            partition_by="event_date",
-        )
-        self.versions = self._open("versions", spec)
 
     @abstractmethod
     def count(self, changes: DataFrame) -> DataFrame:
-        """What to add to the table for versions that come (``sign`` 1) and go (``sign`` -1)."""
+        """What to add to the table for the scored rows of :func:`body_changes`."""
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return usable(stream).select(*COMMENT_KEY, "msg_offset", "body")
+        return body_changes(stream)
 
     def apply(self, batch: DataFrame, write_id: str) -> None:
-        scored = self.scorer(batch)
-        latest = latest_versions(scored.select(*COMMENT_KEY, "msg_offset", *self.CONTENT))
-        with cached(latest.withColumn("event_date", utc_date("created"))) as arrived:
-            # The counts go first, so that a retry still finds the versions to take back.
-            self.table.upsert(self.count(self._changes(arrived)), write_id)
-            self.versions.upsert(arrived, write_id)
-
-    def _changes(self, arrived: DataFrame) -> DataFrame:
-        def versions(rows: DataFrame, name: str, sign: int) -> DataFrame:
-            version = F.struct("msg_offset", *self.CONTENT, F.lit(sign).alias("sign"))
-            return rows.select(*_KEY, version.alias(name))
-
-        stored = self.versions.look_up(arrived.select(_KEY))
-        return (
-            versions(arrived, "new", 1)
-            .join(versions(stored, "old", -1), _KEY, "left")
-            .where(F.col("old").isNull() | (F.col("new.msg_offset") > F.col("old.msg_offset")))
-            .select("created", F.inline(F.array_compact(F.array("new", "old"))))
-        )
+        # A scorer may read its rows twice, but the state must advance only once.
+        with cached(batch):
+            self.table.upsert(self.count(self.scorer(batch)), write_id)
 
 
 class MinuteTags(CorrectedCounts):
     """Comments per minute and tag. An edit can move a comment to another tag."""
 
-    CONTENT = {"sentiment_tag": "string"}
     SPEC = TableSpec(
         columns="minute_start timestamp, sentiment_tag string, n_comments bigint",
         key=("minute_start", "sentiment_tag"),
@@ -96,7 +106,6 @@ class CorrectedWords(CorrectedCounts):
     """
 
     SCALE = 10_000
-    CONTENT = {"body": "string", "sentiment_score": "double"}
     SPEC = TableSpec(
         columns="ngram string, frequency bigint, scaled_sum bigint",
         key=("ngram",),

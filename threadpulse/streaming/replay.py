@@ -36,23 +36,29 @@ def as_bus(data: Dataset) -> FolderBus:
 def feed_in_order(data: Dataset, name: str, column: str, table: LiveTable) -> DataFrame:
     """Run ``table`` over batches that ascend by ``column``, and return what it then holds.
 
-    A file stream orders files only by their modification times. So the rows are sorted into
-    files, which are handed over a batch at a time, each once the previous one is committed.
+    A file stream orders files only by their modification times. So the executors sort the rows into
+    a folder per batch, and one running query is handed each folder once it has done the one before.
     """
     spark, rows = data.spark, data.table(name)
     root = scratch_folder(spark, "replay")
     waiting, arrived = Folder(spark, f"{root}/waiting"), Folder(spark, f"{root}/arrived")
+    n_files = _n_files(data, name)
     # The hash breaks ties, so that the rows of one value can fill more than one file.
-    ranges = rows.repartitionByRange(_n_files(data, name), column, F.hash(*rows.columns))
-    ranges.write.option("maxRecordsPerFile", 0).parquet(waiting.path)
+    ranges = rows.repartitionByRange(n_files, column, F.hash(*rows.columns))
+    batch = F.floor(F.spark_partition_id() / _files_per_batch(data, n_files))
+    ranges = ranges.withColumn("batch", F.format_string("%09d", batch))
+    ranges.write.partitionBy("batch").parquet(waiting.path)
     arrived.create()
-    files = [file for file in waiting.names() if file.startswith("part-")]
-    files.sort(key=lambda file: int(file.split("-")[1]))
-    step = _files_per_batch(data, len(files))
-    for first in range(0, len(files), step):
-        for file in files[first : first + step]:
-            waiting.move(file, arrived)
-        table.catch_up(stream_folder(spark, arrived.path, SCHEMAS[name]))
+    query = table.start(stream_folder(spark, f"{arrived.path}/*", SCHEMAS[name]), "0 seconds")
+    try:
+        for folder in waiting.names():
+            if folder.startswith("batch="):
+                waiting.move(folder, arrived)
+                # The first wait may end with a look for files that began before the move.
+                query.processAllAvailable()
+                query.processAllAvailable()
+    finally:
+        query.stop()
     return table.read()
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from threadpulse.functions.arrays import total
 from threadpulse.functions.counts import sums
 from threadpulse.functions.sentiment import is_negative, mean_of_totals
+from threadpulse.functions.times import utc_date
 from threadpulse.operators.dictionaries import WordList
 from threadpulse.operators.messages import COMMENT_KEY, latest_versions, usable
 from threadpulse.operators.ordering import top_per_group, with_preceding
@@ -63,18 +64,19 @@ class LiveFeed(UpsertedTable):
 class AuthorSessions(UpsertedTable):
     """Each author's visits, from scored comments in any order.
 
-    A batch is merged with those stored sessions of its authors that it may touch. Sessions that
-    grew or were bridged by a late comment are written anew, and the ones they absorbed are
-    overwritten with an empty row.
+    Sessions are stored cut at midnight, so a batch reads only the days that its comments belong to.
+    Sessions that grew or were bridged by a late comment are written anew, and the ones they
+    absorbed are overwritten with an empty row. Reading joins what midnight has cut.
     """
 
     GAP = 1800
     SPEC = TableSpec(
         columns=(
             "author string, first bigint, last bigint, n_comments bigint, n_scored bigint,"
-            " score_sum double"
+            " score_sum double, event_date date"
         ),
-        key=("author", "first", "last"),
+        key=("event_date", "author", "first", "last"),
+        partition_by="event_date",
         newest_first="last",
     )
 
@@ -82,44 +84,48 @@ class AuthorSessions(UpsertedTable):
         return stream.select("author", "created", "sentiment_score")
 
     def apply(self, batch: DataFrame, write_id: str) -> None:
-        with cached(session_pieces(batch, self.GAP)) as pieces:
+        pieces = session_pieces(batch, self.GAP).withColumn("event_date", utc_date("first"))
+        with cached(pieces):
             earliest, latest = pieces.agg(F.min("first"), F.max("last")).first()
             if earliest is None:
                 return
-            nearby = self.table.look_up(pieces.select("author")).where(
+            nearby = self.table.look_up(pieces.select("event_date", "author")).where(
                 (F.col("last") >= earliest - self.GAP)
                 & (F.col("first") <= latest + self.GAP)
                 & F.col("n_comments").isNotNull()
             )
-            self.table.upsert(self._changes(pieces, nearby), write_id)
+            self.table.upsert(self.table.by_partition(self._changes(pieces, nearby)), write_id)
 
     def _changes(self, pieces: DataFrame, stored: DataFrame) -> DataFrame:
         both = pieces.withColumn("is_new", F.lit(True)).unionByName(
             stored.withColumn("is_new", F.lit(False))
         )
-        session = Window.partitionBy("author", "session")
+        session = Window.partitionBy("author", "event_date", "session")
         touched = (
-            number_sessions(both, self.GAP)
+            number_sessions(both, self.GAP, "event_date")
             .withColumn("start", F.min("first").over(session))
             .withColumn("end", F.max("last").over(session))
             .withColumn("is_touched", F.bool_or("is_new").over(session))
             .where("is_touched")
         )
         merged = touched.groupBy(
-            "author", F.col("start").alias("first"), F.col("end").alias("last")
+            "author", "event_date", F.col("start").alias("first"), F.col("end").alias("last")
         ).agg(*sums(*SESSION_TOTALS))
         outgrown = (F.col("first") != F.col("start")) | (F.col("last") != F.col("end"))
         absorbed = touched.where(~F.col("is_new") & outgrown).select(*self.SPEC.key)
         return merged.unionByName(absorbed, allowMissingColumns=True)
 
     def read(self) -> DataFrame:
-        sessions = self.table.read().where(F.col("n_comments").isNotNull())
-        return sessions.select(
-            "author",
-            F.timestamp_seconds("first").alias("first_time"),
-            F.timestamp_seconds("last").alias("last_time"),
-            "n_comments",
-            mean_of_totals(),
+        stored = self.table.read().where(F.col("n_comments").isNotNull())
+        return (
+            number_sessions(stored, self.GAP)
+            .groupBy("author", "session")
+            .agg(
+                F.timestamp_seconds(F.min("first")).alias("first_time"),
+                F.timestamp_seconds(F.max("last")).alias("last_time"),
+                *sums(*SESSION_TOTALS),
+            )
+            .select("author", "first_time", "last_time", "n_comments", mean_of_totals())
         )
 
 
@@ -146,6 +152,9 @@ class NegativeStreaks(UpsertedTable):
         self.tails = self._open("tails", self.TAILS)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
+        if "partition" in stream.columns:
+            complaint = "streaks need a bus of one partition, or offsets would not tell the order"
+            stream = stream.where(F.assert_true(F.col("partition") == 0, complaint).isNull())
         return usable(stream).select("subreddit", "msg_offset", "body")
 
     def apply(self, batch: DataFrame, write_id: str) -> None:
