@@ -34,10 +34,29 @@ def test_a_salted_join_spreads_a_hot_key(rows, table, configure, nothing_is_smal
     assert len({task for key, task in rows_of(joined, "key", "task") if key == 1}) > 4
 
 
-def test_a_larger_cluster_spreads_a_hot_key_further(spark, configure):
-    assert joins.salts_for(spark, 2**27) == joins.MIN_SALTS
-    configure("spark.sql.shuffle.partitions", "8000")
-    assert [joins.salts_for(spark, size) for size in (0, 2**27, 2**40)] == [8000, 500, 16]
+@pytest.mark.parametrize(("n_tasks", "n_parts"), [(8, 8), (40, 32)])
+def test_only_a_hot_key_is_copied_and_further_on_a_larger_cluster(
+    spark, table, configure, n_tasks, n_parts
+):
+    configure("spark.sql.shuffle.partitions", str(n_tasks))
+    rows = spark.range(9000).select(F.when(F.col("id") % 3 == 0, 1).otherwise(F.col("id")))
+    copies = table.select("key", joins.salts_by_key(rows.toDF("key"), ["key"]).alias("n"))
+    assert rows_of(copies.where("n > 1")) == [(1, n_parts)]
+
+
+def test_a_loop_shuffles_its_rows_only_once(rows, table, nothing_is_small):
+    with joins.repeated_lookup(rows, ["key"], size=1) as look_up:
+        joined = look_up(table)
+        assert rows_of(joined) == rows_of(rows.join(table, "key"))
+        to_the_rows = plan_of(look_up(table)).split("InMemoryTableScan")[0]
+    assert "SortMergeJoin" in to_the_rows and "Exchange" not in to_the_rows
+
+
+def test_a_large_lexicon_copies_nothing_of_the_corpus(spark):
+    word = F.concat(F.lit("w"), "id")
+    lexicon = Dictionary(spark.range(100_000).withColumn("word", word), F.col("id"))
+    plan = plan_of(lexicon.look_up(spark.range(5000), F.array(word), "values"))
+    assert "BroadcastHashJoin" in plan and "sequence" not in plan
 
 
 def test_only_a_table_measured_to_be_small_is_broadcast(rows, table, configure):

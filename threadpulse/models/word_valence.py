@@ -15,10 +15,10 @@ from threadpulse.operators.joins import size_in_bytes
 from threadpulse.operators.word_sets import (
     distinct_word_sets,
     memberships,
-    sum_over_sets,
+    sums_over_sets,
     vocabulary_of,
 )
-from threadpulse.session import cached, materialize
+from threadpulse.session import materialize
 
 
 def learn_valence(
@@ -56,9 +56,10 @@ def learn_valence(
     )
     size = size_in_bytes(state.select("word", "value"))
     product = F.col("total") + penalty * F.col("value")
-    with cached(memberships(word_sets, vocabulary, F.col("n_comments"))) as members:
+    members = memberships(word_sets, vocabulary, F.col("n_comments"))
+    with sums_over_sets(members, size) as sum_over_sets:
         while True:
-            state = sum_over_sets(members, state, size).join(state.hint("merge"), "word")
+            state = sum_over_sets(state).join(state.hint("merge"), "word")
             state = materialize(state.withColumn("product", product).drop("total"))
             dots = _dot_products(state)
             if not dots.curvature:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadpulse.functions.arrays import both_ways
-from threadpulse.operators.joins import join_lookup, size_in_bytes
+from threadpulse.operators.joins import join_lookup, repeated_lookup, size_in_bytes
 from threadpulse.session import cached, iterate, loop_partitions, materialize
 
 
@@ -39,10 +39,9 @@ def page_rank(links: DataFrame, iterations: int, damping: float = 0.85) -> DataF
 
     def spread(ranks: DataFrame) -> DataFrame:
         rank = (1 - damping) * uniform + damping * F.sum(F.col("rank") * F.col("share"))
-        flows = join_lookup(edges, ranks, ["source"], size=size)
-        return flows.groupBy("target").agg(rank).toDF("source", "rank")
+        return with_ranks(ranks).groupBy("target").agg(rank).toDF("source", "rank")
 
-    with cached(edges):
+    with cached(edges), repeated_lookup(edges, ["source"], size) as with_ranks:
         ranks = iterate(nodes.select("source", F.lit(uniform).alias("rank")), spread, iterations)
     return nodes.join(ranks, "source").select("node", "n_links", "rank")
 

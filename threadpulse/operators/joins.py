@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from threadpulse.functions.arrays import total
-from threadpulse.session import materialize
+from threadpulse.session import cached, materialize
 
 BROADCAST_LIMIT_SETTING = "spark.threadpulse.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 2**20
 
-# The rows of one key are dealt out to at least this many shuffle keys, and to more as long as the
-# copies of the table stay within the bytes per task. Adaptive execution splits what is left.
-MIN_SALTS = 16
-COPY_BYTES_PER_TASK = 8 * 2**20
+# Keys are counted in this many hashed slots per task, so few cold keys share one with a hot key.
+SLOTS_PER_TASK = 256
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -54,24 +57,63 @@ def join_lookup(
         size = size_in_bytes(table)
     if size < broadcast_limit(table.sparkSession):
         return rows.join(F.broadcast(table), on, how)
-    return salted_join(rows, table, on, how, salts_for(table.sparkSession, size))
+    return salted_join(rows, table, on, how)
+
 
+def salted_join(rows: DataFrame, table: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
+    """An inner, left, semi or anti join that sends the rows of a hot key to several tasks.
 
-def salts_for(spark: SparkSession, size: int) -> int:
-    """How many copies of a table of ``size`` bytes a shuffle of this session can afford."""
-    n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(MIN_SALTS, n_tasks * COPY_BYTES_PER_TASK // max(size, COPY_BYTES_PER_TASK))
+    Only the table's rows for keys that are measured to be hot are copied. A stream cannot be
+    measured beforehand, and is joined plainly.
+    """
+    if rows.isStreaming:
+        return rows.join(table, on, how)
+    n_salts = salts_by_key(rows, on)
+    return _salted(rows, n_salts).join(_copies(table, n_salts), [*on, "_salt"], how).drop("_salt")
 
 
-def salted_join(
-    rows: DataFrame, table: DataFrame, on: list[str], how: str = "inner", salts: int = MIN_SALTS
-) -> DataFrame:
-    """An inner, left, semi or anti join that sends the rows of a hot key to several tasks.
+@contextmanager
+def repeated_lookup(
+    rows: DataFrame, on: list[str], size: int
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """For loops: a function that joins the cached ``rows`` to any table of at most ``size`` bytes.
 
-    The salt is a hash of the row and of the partition that it comes from. So even identical rows
-    spread out, and a task that runs again sends each row to the same place.
+    If such tables are too large to broadcast, the rows are shuffled by key once, here.
     """
-    origin = F.hash(F.spark_partition_id(), *rows.columns)
-    salted = rows.withColumn("_salt", F.pmod(origin, F.lit(salts)))
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+    if size < broadcast_limit(rows.sparkSession):
+        yield lambda table: rows.join(F.broadcast(table), on)
+        return
+    n_salts, key = salts_by_key(rows, on), [*on, "_salt"]
+    by_key = _salted(rows, n_salts).repartition(_n_tasks(rows), *key).sortWithinPartitions(*key)
+    with cached(by_key):
+        yield lambda table: by_key.join(_copies(table, n_salts).hint("merge"), key).drop("_salt")
+
+
+def salts_by_key(rows: DataFrame, on: list[str]) -> Column:
+    """Into how many parts to cut each key's rows so that none has over half a task's share."""
+    n_tasks = _n_tasks(rows)
+    key = (F.col(name).cast(rows.schema[name].dataType) for name in on)
+    slot = F.pmod(F.xxhash64(*key), F.lit(n_tasks * SLOTS_PER_TASK))
+    counts = rows.select(slot.alias("slot")).rollup("slot").count()
+    # The total has no slot. Fewer than two slots per task can be hot.
+    largest = dict(counts.orderBy(F.desc("count")).take(2 * n_tasks))
+    n_rows, slots_by_power = largest.pop(None, 0), defaultdict(list)
+    for hot_slot, count in largest.items():
+        if 2 * n_tasks * count > n_rows:
+            # Rounding up to powers of two leaves few cases.
+            slots_by_power[math.ceil(math.log2(2 * n_tasks * count / n_rows))].append(hot_slot)
+    cases = [F.when(slot.isin(slots), 2**power) for power, slots in slots_by_power.items()]
+    return F.coalesce(*cases, F.lit(1))
+
+
+def _n_tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _salted(rows: DataFrame, n_salts: Column) -> DataFrame:
+    """The salt hashes the row and its partition, so even identical rows spread, repeatably."""
+    return rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *rows.columns), n_salts))
+
+
+def _copies(table: DataFrame, n_salts: Column) -> DataFrame:
+    return table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +12,7 @@ from threadpulse.functions.arrays import both_ways
 from threadpulse.functions.counts import n_comments, sums
 from threadpulse.functions.sentiment import mean_of_totals, score_totals
 from threadpulse.operators.dictionaries import WordList
-from threadpulse.operators.joins import join_lookup, size_in_bytes
+from threadpulse.operators.joins import join_lookup, repeated_lookup, size_in_bytes
 from threadpulse.operators.ordering import number_rows, top_per_group
 from threadpulse.operators.words import with_words
 from threadpulse.session import cached, iterate, loop_partitions, materialize
@@ -54,7 +57,7 @@ def vocabulary_of(word_sets: DataFrame, min_comments: int, *totals: str) -> Data
 
 
 def memberships(word_sets: DataFrame, vocabulary: DataFrame, weight: Column) -> DataFrame:
-    """One row per set and ``word`` of the vocabulary, laid out for :func:`sum_over_sets`."""
+    """One row per set and ``word`` of the vocabulary, laid out for :func:`sums_over_sets`."""
     numbers = vocabulary.select("ngram", "word")
     members = word_sets.withColumn("set_weight", weight).withColumn("ngram", F.explode("words"))
     return (
@@ -65,18 +68,24 @@ def memberships(word_sets: DataFrame, vocabulary: DataFrame, weight: Column) ->
     )
 
 
-def sum_over_sets(members: DataFrame, values: DataFrame, size: int) -> DataFrame:
-    """Add up ``value`` within each set, then the weighted sums of each word's sets as ``total``.
+@contextmanager
+def sums_over_sets(members: DataFrame, size: int) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """For loops: a function from each ``word`` with a ``value`` to each word with a ``total``.
 
-    ``values`` has one row per ``word`` and at most ``size`` bytes. If they can be broadcast, the
-    members stay where they are and only one sum per word and task is shuffled.
+    It adds up the values within each set, then the weighted sums of each word's sets. The values
+    take at most ``size`` bytes. The members stay where they are, and only sums are shuffled.
     """
-    set_sums = (
-        join_lookup(members, values.select("word", "value"), ["word"], size=size)
-        .groupBy("set_id")
-        .agg(F.sum(F.col("value") * F.col("set_weight")).alias("total"))
-    )
-    return members.join(set_sums.hint("merge"), "set_id").groupBy("word").agg(*sums("total"))
+
+    def sum_over_sets(values: DataFrame) -> DataFrame:
+        set_sums = (
+            with_values(values.select("word", "value"))
+            .groupBy("set_id")
+            .agg(F.sum(F.col("value") * F.col("set_weight")).alias("total"))
+        )
+        return members.join(set_sums.hint("merge"), "set_id").groupBy("word").agg(*sums("total"))
+
+    with cached(members), repeated_lookup(members, ["word"], size) as with_values:
+        yield sum_over_sets
 
 
 def propagate_valence(
@@ -99,10 +108,10 @@ def propagate_valence(
     members = memberships(word_sets, vocabulary, F.try_divide("n_comments", F.size("words")))
 
     def spread(values: DataFrame) -> DataFrame:
-        totals = sum_over_sets(members, values, size).join(vocabulary.hint("merge"), "word")
+        totals = sum_over_sets(values).join(vocabulary.hint("merge"), "word")
         return totals.withColumn("value", F.coalesce("known", F.col("total") / F.col("n_comments")))
 
-    with cached(members):
+    with sums_over_sets(members, size) as sum_over_sets:
         state = iterate(state, spread, iterations)
     suggested = state.where(F.col("known").isNull() & (F.col("n_comments") >= min_comments))
     return suggested.select("ngram", "n_comments", F.col("value").alias("valence"))
