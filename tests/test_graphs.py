@@ -69,6 +69,33 @@ def test_a_bot_in_every_topic_does_not_pair_them_all(spark, monkeypatch):
     assert [found.count()] == met == [1000]
 
 
+def test_two_bots_in_many_topics_do_not_pair_them_all(spark, monkeypatch):
+    components, n_links = audiences.connected_components, []
+
+    def counted(links):
+        n_links.append(links.count())
+        return components(links)
+
+    monkeypatch.setattr(audiences, "connected_components", counted)
+    visits = spark.range(20_000).selectExpr(
+        "'t' || id AS subreddit",
+        "explode(array('bot', 'other bot', 'u' || id, if(id % 2 = 0, 'v' || id, NULL))) AS author",
+    )
+    found = audiences.communities(visits)
+    assert rows_of(found.groupBy("community", "n_topics").count()) == [("t0", 20_000, 20_000)]
+    assert n_links[0] <= 20_001
+
+
+def test_twins_too_large_to_link_each_other_stay_apart_unless_a_third_joins_them(spark):
+    def topic(name, shared, n_own):
+        return [(name, author) for author in (*shared, *(f"{name}{n}" for n in range(n_own)))]
+
+    visits = [*topic("a", "xy", 12), *topic("b", "xy", 12), *topic("c", "xy", 0)]
+    visits += [*topic("d", "vw", 12), *topic("e", "vw", 12)]
+    found = audiences.communities(tables.columns(spark, "subreddit author", visits))
+    assert [community for _, community, _ in rows_of(found)] == list("aaade")
+
+
 def test_associations_are_exact_when_common_words_are_sharded(spark, monkeypatch, odd_dir):
     monkeypatch.setattr(word_sets, "COMMENTS_PER_SHARD", 20)
     assert assert_matches_sql(word_associations(spark, odd_dir), WORD_ASSOCIATIONS_SQL, odd_dir)

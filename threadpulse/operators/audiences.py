@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadpulse.operators.graphs import connected_components
-from threadpulse.operators.joins import join_lookup, size_in_bytes
+from threadpulse.operators.joins import join_lookup, salted_join, size_in_bytes
 from threadpulse.operators.users import signed
 from threadpulse.session import materialize
 
@@ -29,13 +29,18 @@ def shared_audiences(
     comments: DataFrame, min_shared: int = 2, min_jaccard: Fraction = Fraction(0)
 ) -> DataFrame:
     """``topic_a``, ``topic_b``, ``n_shared`` and ``jaccard`` of all pairs reaching both bounds."""
+    return _linked_pairs(_ranked_members(comments), min_shared, min_jaccard)
 
+
+def _is_link(shared: Column, both_sizes: Column, min_shared: int, min_jaccard: Fraction) -> Column:
+    similar = shared * min_jaccard.denominator >= (both_sizes - shared) * min_jaccard.numerator
+    return (shared >= min_shared) & similar
+
+
+def _linked_pairs(members: DataFrame, min_shared: int, min_jaccard: Fraction) -> DataFrame:
     def qualifies(shared: Column) -> Column:
-        either = F.col("size_a") + F.col("size_b") - shared
-        similar = shared * min_jaccard.denominator >= either * min_jaccard.numerator
-        return (shared >= min_shared) & similar
+        return _is_link(shared, F.col("size_a") + F.col("size_b"), min_shared, min_jaccard)
 
-    members = _ranked_members(comments)
     topics = materialize(_prefixes(members, min_shared, min_jaccard))
     size = size_in_bytes(topics)
     members = join_lookup(members.where(F.col("reach") > 1), topics, ["topic"], size=size)
@@ -62,7 +67,7 @@ def shared_audiences(
         )
     )
     found = (
-        candidates.join(members.where(~in_prefix).select("topic", "author"), "topic")
+        salted_join(candidates, members.where(~in_prefix).select("topic", "author"), ["topic"])
         .join(members.select(F.col("topic").alias("other"), "author"), ["other", "author"])
         .groupBy("topic", "other")
         .agg(F.count("*").alias("n_found"))
@@ -83,9 +88,24 @@ def shared_audiences(
 def communities(
     comments: DataFrame, min_shared: int = 2, min_jaccard: Fraction = Fraction(1, 10)
 ) -> DataFrame:
-    """Every topic with the ``community`` it reaches through shared audiences, and its size."""
-    links = shared_audiences(comments, min_shared, min_jaccard).select("topic_a", "topic_b")
-    linked = materialize(connected_components(links.toDF("a", "b")).toDF("subreddit", "community"))
+    """Every topic with the ``community`` it reaches through shared audiences, and its size.
+
+    Twins have the same links, so only the first of them is paired with other topics. That keeps
+    the many small topics that only a few bots connect from being paired with each other.
+    """
+    members = _ranked_members(comments)
+    twins = _twins(members)
+    firsts = twins.where(F.col("topic") == F.col("first")).select("topic")
+    folded = materialize(join_lookup(members, firsts, ["topic"], "left_semi"))
+    links = _linked_pairs(folded, min_shared, min_jaccard).select("topic_a", "topic_b")
+    links = materialize(links.toDF("a", "b"))
+
+    ends = links.select(F.explode(F.array("a", "b")).alias("first"), F.lit(True).alias("has_link"))
+    link_each_other = _is_link(F.col("n_shared"), 2 * F.col("size"), min_shared, min_jaccard)
+    followers = join_lookup(twins, ends.distinct(), ["first"], "left")
+    followers = followers.where(F.col("has_link") | link_each_other)
+    links = links.union(followers.select("first", "topic"))
+    linked = materialize(connected_components(links).toDF("subreddit", "community"))
     sizes = linked.groupBy("community").agg(F.count("*").alias("n_topics"))
     return (
         comments.select("subreddit")
@@ -109,6 +129,20 @@ def _ranked_members(comments: DataFrame) -> DataFrame:
     return materialize(join_lookup(members, reaches, ["author"]).withColumn("rank", rank))
 
 
+def _twins(members: DataFrame) -> DataFrame:
+    """Each ``topic`` with the ``first`` that has the same ``size`` and the same shared authors.
+
+    ``n_shared`` counts those, and a 128-bit sum of their hashes stands for them.
+    """
+    is_shared = F.col("reach") > 1
+    hashes = [F.when(is_shared, F.xxhash64(F.lit(seed), "author")).otherwise(0) for seed in (1, 2)]
+    kind = ["size", "n_shared", "low", "high"]
+    summary = [F.count("*"), F.count_if(is_shared), *map(F.bit_xor, hashes)]
+    topics = materialize(members.groupBy("topic").agg(*summary).toDF("topic", *kind))
+    firsts = topics.groupBy(kind).agg(F.min("topic").alias("first"))
+    return join_lookup(topics, firsts, kind)
+
+
 def _prefixes(members: DataFrame, min_shared: int, min_jaccard: Fraction) -> DataFrame:
     """Per topic: its ``size``, and the ``n_aside`` authors ranking above its ``cutoff``.
 

@@ -52,43 +52,81 @@ def hourly_grid(comments: DataFrame, topics: DataFrame) -> DataFrame:
 
     Hours are numbered from the epoch and span all comments, of listed topics or not.
     """
+    return _filled(_stretches(comments, topics), _observed_hours(comments)).drop("stretch")
+
+
+def _stretches(comments: DataFrame, topics: DataFrame) -> DataFrame:
+    """Each topic with each ``stretch`` of the table's time, and its ``first`` and ``last`` hour."""
     hour = period_number("created", HOUR)
-    span = comments.agg(F.min(hour), F.max(hour)).first()
-    first, last = (F.lit(end).cast("long") for end in span)
-    stretch_end = F.least(F.col("stretch") + HOURS_PER_STRETCH - 1, last)
-    grid = topics.select(
-        "subreddit", F.explode(F.sequence(first, last, F.lit(HOURS_PER_STRETCH))).alias("stretch")
-    ).select("subreddit", F.explode(F.sequence("stretch", stretch_end)).alias("hour"))
-    observed = comments.groupBy("subreddit", hour.alias("hour")).agg(n_comments(), mean_sentiment())
-    return grid.join(observed, ["subreddit", "hour"], "left").fillna({"n_comments": 0})
+    first, last = comments.agg(F.min(hour), F.max(hour)).first()
+    first, last = F.lit(first).cast("long"), F.lit(last).cast("long")
+    every_stretch = F.sequence(*(period_number(end, HOURS_PER_STRETCH) for end in (first, last)))
+    start = F.col("stretch") * HOURS_PER_STRETCH
+    ends = {"first": F.greatest(start, first), "last": F.least(start + HOURS_PER_STRETCH - 1, last)}
+    return topics.select("subreddit", F.explode(every_stretch).alias("stretch")).withColumns(ends)
+
+
+def _observed_hours(comments: DataFrame) -> DataFrame:
+    hour = period_number("created", HOUR).alias("hour")
+    hours = comments.groupBy("subreddit", hour).agg(n_comments(), mean_sentiment())
+    return hours.withColumn("stretch", period_number("hour", HOURS_PER_STRETCH))
+
+
+def _filled(stretches: DataFrame, observed: DataFrame) -> DataFrame:
+    """Every hour of the stretches. They are dealt to all cores first, while they are still few."""
+    n_tasks = stretches.sparkSession.sparkContext.defaultParallelism
+    return (
+        stretches.repartition(n_tasks, "subreddit", "stretch")
+        .withColumn("hour", F.explode(F.sequence("first", "last")))
+        .drop("first", "last")
+        .join(observed, ["subreddit", "stretch", "hour"], "left")
+        .fillna({"n_comments": 0})
+    )
 
 
 def smoothed_hourly_series(comments: DataFrame, topics: DataFrame, alpha: float = 0.3) -> DataFrame:
     """The gap-free hourly series with an exponential moving average over the hours with a mean.
 
-    The recursion is unrolled for each hour until older terms fall below the precision of a
-    double, which turns it into a window function.
+    The recursion is unrolled until older terms fall below the precision of a double, which turns
+    it into window functions: one within each stretch, and one for what stretches pass on.
     """
     memory = math.ceil(math.log(sys.float_info.epsilon / 4) / math.log(1 - alpha))
     has_mean = F.col("mean_sentiment").isNotNull()
-    recent_means = F.collect_list("mean_sentiment").over(
-        Window.partitionBy("subreddit", has_mean).orderBy("hour").rowsBetween(-memory, 0)
-    )
 
-    def step(level: Column, mean: Column) -> Column:
-        return level + alpha * (mean - level)
+    def smooth(means: str, start: Column) -> Column:
+        start = F.coalesce(start, F.get(means, 0))
+        return F.aggregate(means, start, lambda level, mean: level + alpha * (mean - level))
+
+    observed = _observed_hours(comments)
+    in_order = F.sort_array(F.collect_list(F.struct("hour", "mean_sentiment")))["mean_sentiment"]
+    by_stretch = Window.partitionBy("subreddit").orderBy("stretch")
+    tails = F.collect_list("tail").over(by_stretch.rowsBetween(-memory, 0))
+    closing_levels = (
+        observed.where(has_mean)
+        .groupBy("subreddit", "stretch")
+        .agg(F.slice(in_order, -F.least(F.count("*"), F.lit(memory)), memory).alias("tail"))
+        .withColumn("means", F.flatten(tails))
+        .select("subreddit", "stretch", smooth("means", F.lit(None)).alias("closing"))
+    )
+    before = by_stretch.rowsBetween(Window.unboundedPreceding, -1)
+    stretches = (
+        _stretches(comments, topics)
+        .join(closing_levels, ["subreddit", "stretch"], "left")
+        .withColumn("opening", F.last("closing", ignorenulls=True).over(before))
+    )
 
-    so_far = Window.partitionBy("subreddit").orderBy("hour")
+    by_hour = Window.partitionBy("subreddit", "stretch").orderBy("hour")
+    recent = by_hour.partitionBy("subreddit", "stretch", has_mean).rowsBetween(-memory, 0)
     return (
-        hourly_grid(comments, topics)
-        .withColumn("means", recent_means)
-        .withColumn("level", F.aggregate("means", F.get("means", 0), step))
+        _filled(stretches, observed)
+        .withColumn("means", F.collect_list("mean_sentiment").over(recent))
+        .withColumn("level", F.when(has_mean, smooth("means", F.col("opening"))))
         .select(
             "subreddit",
             period_start("hour", HOUR).alias("hour_start"),
             "n_comments",
             "mean_sentiment",
-            F.last("level", ignorenulls=True).over(so_far).alias("smoothed"),
+            F.coalesce(F.last("level", True).over(by_hour), "opening").alias("smoothed"),
         )
     )
 
