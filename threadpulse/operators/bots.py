@@ -11,24 +11,29 @@ from threadpulse.functions.text import digest
 from threadpulse.operators.joins import join_lookup
 from threadpulse.operators.users import signed
 
+# Bodies that the author did not write: blank ones, and what the forum leaves of a deleted comment.
+NO_TEXT = r"^(\s*|\[deleted\]|\[removed\])\z"
+
 
 def find_bots(comments: DataFrame, min_comments: int = 20, min_uses: int = 2) -> DataFrame:
-    """The authors of ``min_comments`` or more who post a text ``min_uses`` times on average.
+    """The authors of ``min_comments`` texts or more who post each ``min_uses`` times on average.
 
-    ``n_texts`` counts their distinct bodies, and ``n_top_text`` the copies of the commonest.
+    ``n_texts`` counts their distinct texts, and ``n_top_text`` the copies of the commonest.
+    Null, blank and deleted bodies are no texts, and count only in ``n_comments`` and the mood.
     """
-    count = F.col("n_comments")
+    copies, n_written = F.when(F.col("text").isNotNull(), F.col("n_comments")), F.col("n_written")
     return (
         signed(comments)
-        .groupBy("author", digest("body"))
+        .groupBy("author", F.when(~F.col("body").rlike(NO_TEXT), digest("body")).alias("text"))
         .agg(n_comments(), *score_totals())
         .groupBy("author")
         .agg(
             *sums("n_comments", "n_scored", "score_sum"),
-            F.count("*").alias("n_texts"),
-            F.max("n_comments").alias("n_top_text"),
+            F.count("text").alias("n_texts"),
+            F.sum(copies).alias("n_written"),
+            F.max(copies).alias("n_top_text"),
         )
-        .where((count >= min_comments) & (count >= F.col("n_texts") * min_uses))
+        .where((n_written >= min_comments) & (n_written >= F.col("n_texts") * min_uses))
         .select("author", "n_comments", "n_texts", "n_top_text", mean_of_totals())
     )
 

@@ -93,16 +93,19 @@ SELECT subreddit, min(other) AS community, count(*) AS n_topics FROM reachable G
 
 
 def bot_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The busy accounts of whose comments at least half repeat an earlier text of their own."""
+    """The busy accounts of whose texts at least half repeat an earlier one of their own."""
     return bots.find_bots(Dataset(spark, data_dir).comments)
 
 
-BOT_ACCOUNTS_SQL = f"""
-WITH {sql.COMMENTS}
-SELECT author, count(*) AS n_comments, count(DISTINCT [body]) AS n_texts, max(n) AS n_top_text,
+BOT_ACCOUNTS_SQL = rf"""
+WITH {sql.COMMENTS}, texts AS (
+    SELECT *, if(regexp_full_match(body, '[\s\x0B]*|\[deleted\]|\[removed\]'), NULL, body) AS text
+    FROM comments
+)
+SELECT author, count(*) AS n_comments, count(DISTINCT text) AS n_texts, max(n) AS n_top_text,
        avg(sentiment_score) AS mean_sentiment
-FROM (SELECT *, count(*) OVER (PARTITION BY author, body) AS n FROM comments)
-WHERE author IS NOT NULL GROUP BY 1 HAVING n_comments >= 20 AND n_comments >= 2 * n_texts
+FROM (SELECT *, count(text) OVER (PARTITION BY author, text) AS n FROM texts)
+WHERE author IS NOT NULL GROUP BY 1 HAVING count(text) >= greatest(20, 2 * n_texts)
 """
 
 
