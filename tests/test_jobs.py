@@ -1,16 +1,23 @@
 """What the batch jobs write, and that running them again does no harm."""
 
+from unittest.mock import Mock
+
 import pytest
+from pyspark.sql import functions as F
 
 from tests import tables
-from tests.comparing import plan_of, rows_of
+from tests.comparing import assert_matches_sql, plan_of, rows_of
 from tests.tables import NOON, comment, message
 from threadpulse import session
 from threadpulse.jobs import upkeep
 from threadpulse.jobs.dashboard import refresh
+from threadpulse.jobs.live_dashboard import LiveDashboard
+from threadpulse.jobs.word_history import GrowingWordTotals
 from threadpulse.operators.dictionaries import WordList
-from threadpulse.operators.panels import headline
+from threadpulse.operators.panels import headline, last_minutes, last_seconds
+from threadpulse.operators.words import repeated_words
 from threadpulse.plans import dashboard
+from threadpulse.plans.catalog import sql_of
 from threadpulse.plans.upkeep import word_table_increment, word_table_upsert
 from threadpulse.sources.dataset import Dataset
 from threadpulse.sources.store import Store
@@ -66,6 +73,63 @@ def test_word_history_applied_twice_counts_once(spark, odd_dir, tmp_path, job):
     assert rows_of(job(spark, odd_dir, str(tmp_path)).drop("mean_sentiment")) == once
 
 
+@pytest.mark.parametrize("job", [word_table_increment, word_table_upsert])
+def test_word_history_adds_only_what_is_new(spark, sample_dir, tmp_path, job):
+    job(spark, sample_dir, str(tmp_path / "words"), 2)
+    middle = int(Dataset(spark, sample_dir).comments.agg(F.median("created")).first()[0])
+    times = (0, middle, NOON)
+    run = {"subreddit": "news", "ngram": "zorp", "frequency": 4, "mean_sentiment": 0.5}
+    more = {
+        "stored_comments": [comment("new", t, body="zorp on", sentiment_score=0.5) for t in times],
+        "word_partials": [run | {"run_id": run_id} for run_id in (-7, 1, 10**6)],
+    }
+    grown = tables.write(tmp_path, more, base=sample_dir)
+    assert assert_matches_sql(job(spark, grown, str(tmp_path / "words"), 3), sql_of(job), grown)
+
+
+def test_an_increment_that_failed_is_completed_by_the_next(spark, tmp_path, stop_words):
+    rows = [comment(name, body="zorp zorp", sentiment_score=0.5) for name in "ab"]
+    totals = GrowingWordTotals(spark, str(tmp_path))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(totals.table, "upsert", Mock(side_effect=OSError("crashed")))
+        with pytest.raises(OSError):
+            totals.add_comments(tables.frame(spark, "stored_comments", rows[:1]), stop_words)
+    totals.add_comments(tables.frame(spark, "stored_comments", rows), stop_words)
+    assert rows_of(totals.read(), "ngram", "frequency") == [("zorp", 4)]
+
+
+@pytest.mark.parametrize("topic", [None, "news"])
+def test_a_refresh_redoes_only_changed_days_and_equals_a_full_one(spark, store, tmp_path, topic):
+    def load(*rows):
+        upkeep.load_comments(store, tables.frame(spark, "stored_comments", rows))
+
+    def of_topic(rows):
+        return rows.where(F.col("subreddit") == topic) if topic else rows
+
+    midnight = NOON + 43_200
+    load(comment("old", 0, author="v"), comment("other", 86_400, subreddit="sport", author="w"))
+    LiveDashboard(store, str(tmp_path / "shown"), topic).refresh()
+    load(comment("a", author="v", body="edited", sentiment_score=0.25), comment("c", midnight - 1))
+    load(comment("d", midnight + 5, sentiment_score=1.0))
+
+    (settled,) = tmp_path.glob("store/comments/**/event_date=1970-01-01/*.parquet")
+    content = settled.read_bytes()
+    settled.write_text("unreadable, made up for the test")
+    live = LiveDashboard(store, str(tmp_path / "shown"), topic)
+    folder = live.refresh(feed_length=2)
+    settled.write_bytes(content)
+
+    written = rows_of(spark.read.parquet(f"{folder}/daily_feed").select("event_date").distinct())
+    assert [str(day) for (day,) in written] == ["2024-03-19", "2024-03-20"]
+    comments = of_topic(store.comments.read())
+    full = refresh(comments, of_topic(repeated_words(store.words.read())))
+    assert rows_of(live.read().panels) == rows_of(full.panels)
+    assert live.read().feed.collect() == full.feed.collect()
+    assert spark.read.parquet(f"{folder}/feed").collect() == full.feed.take(2)
+    for panel in (headline, last_seconds, last_minutes):
+        assert rows_of(spark.read.parquet(f"{folder}/{panel.__name__}")) == rows_of(panel(comments))
+
+
 def test_the_dashboard_delivers_feed_and_series_newest_first(spark, odd_dir):
     data = Dataset(spark, odd_dir)
     feed = refresh(data.comments, data.table("word_partials")).feed

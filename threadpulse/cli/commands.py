@@ -4,15 +4,15 @@ from __future__ import annotations
 
 import inspect
 import time
+from functools import partial
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadpulse.cli.inputs import Inputs, UsageError
 from threadpulse.jobs import producer, upkeep
 from threadpulse.jobs.dashboard import refresh
+from threadpulse.jobs.live_dashboard import LiveDashboard
 from threadpulse.jobs.quarantine import sort_messages
-from threadpulse.operators.words import repeated_words
 from threadpulse.plans.catalog import all_queries
 from threadpulse.sources.bus import stream_folder
 from threadpulse.sources.dataset import SCHEMAS
@@ -85,23 +85,25 @@ def live(inputs: Inputs) -> None:
 def dashboard(inputs: Inputs) -> None:
     """Write the data of every panel, from a store or from a comments and a word table."""
     options = inputs.options
+    topic = options.topic.strip().lower() if options.topic else None
+    if options.store:
+        write = LiveDashboard(inputs.store, options.output, topic).refresh
+    else:
+        write = partial(_dashboard_of_tables, inputs, topic)
     while True:
-        tables = _dashboard_tables(inputs)
-        if options.topic:
-            is_chosen = F.col("subreddit") == options.topic.strip().lower()
-            tables = [table.where(is_chosen) for table in tables]
-        folder = f"{options.output}/refresh={time.time_ns() // 1_000_000}"
-        refresh(*tables, options.feed_length).write(folder)
-        print(folder, flush=True)
+        print(write(options.feed_length), flush=True)
         if options.pause is None:
             return
         time.sleep(options.pause)
 
 
-def _dashboard_tables(inputs: Inputs) -> list[DataFrame]:
-    if inputs.options.store:
-        return [inputs.store.comments.read(), repeated_words(inputs.store.words.read())]
-    return [inputs.table("comments", "stored_comments"), inputs.table("words", "word_partials")]
+def _dashboard_of_tables(inputs: Inputs, topic: str | None, feed_length: int | None) -> str:
+    tables = [inputs.table("comments", "stored_comments"), inputs.table("words", "word_partials")]
+    if topic:
+        tables = [table.where(F.col("subreddit") == topic) for table in tables]
+    folder = f"{inputs.options.output}/refresh={time.time_ns() // 1_000_000}"
+    refresh(*tables, feed_length).write(folder)
+    return folder
 
 
 def quarantine(inputs: Inputs) -> None:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import partial, reduce
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +18,9 @@ from threadpulse.sources.files import write_table
 COMMENT_COLUMNS = ("id", "author", "body", "created", "sentiment_score")
 WORD_COLUMNS = ("ngram", "frequency", "mean_sentiment")
 
+_TAG_COUNTS = tuple(f"n_{tag}" for tag in TAGS)
+TOTALS = ("n_comments", "n_scored", "score_sum", *_TAG_COUNTS)
+
 
 class Dashboard(NamedTuple):
     """``panels`` has a row per ``panel`` and ``item``; ``feed`` has the comments, newest first."""
@@ -43,13 +46,12 @@ def refresh(
     """
     _check_readable(comments, COMMENT_COLUMNS, "comments table")
     _check_readable(word_table, WORD_COLUMNS, "word table")
-    users = comments.agg(n_users()).select(_item("kpi", F.lit("users"), "n_users"))
-    words = panels.top_words(word_table).select(
-        _item("words", F.col("ngram"), "frequency", F.col("mean_sentiment"))
-    )
-    items = reduce(DataFrame.union, [*_time_panels(comments), users, words])
+    seconds = materialize(totals_per_second(comments))
+    overall = seconds.agg(*sums(*TOTALS)).fillna(0)
+    overall = overall.withColumn("n_users", comments.agg(n_users()).scalar())
+    items = summary_panels(overall, word_table).union(series_panels(seconds))
     feed = panels.feed(comments)
-    return Dashboard(items.select("item.*"), feed.limit(feed_length) if feed_length else feed)
+    return Dashboard(items, feed.limit(feed_length) if feed_length else feed)
 
 
 def _check_readable(table: DataFrame, columns: tuple[str, ...], name: str) -> None:
@@ -62,27 +64,33 @@ def _check_readable(table: DataFrame, columns: tuple[str, ...], name: str) -> No
         table.sparkSession.read.parquet(file).take(1)
 
 
-def _time_panels(comments: DataFrame) -> list[DataFrame]:
-    """The panels that follow from totals per second, which take one pass over the comments."""
-    counts = [f"n_{tag}" for tag in TAGS]
-    seconds = materialize(
-        comments.groupBy("created").agg(n_comments(), *score_totals(), *tag_counts())
-    )
-    minute = (period_number("created", MINUTE) * MINUTE).alias("created")
-    minutes = seconds.groupBy(minute).agg(*sums(*counts))
-    overall = seconds.agg(*sums("n_comments", "n_scored", "score_sum", *counts)).fillna(0)
+def totals_per_second(comments: DataFrame, *keep: str) -> DataFrame:
+    """The ``TOTALS`` of each second, from which all panels but users and words follow."""
+    return comments.groupBy("created", *keep).agg(n_comments(), *score_totals(), *tag_counts())
 
-    time = utc_text("created")
-    per_minute = F.array(*[_item(f"minute_{tag}", time, f"n_{tag}") for tag in TAGS])
-    totals = F.array(
+
+def summary_panels(overall: DataFrame, word_table: DataFrame) -> DataFrame:
+    """The panels "kpi", "tags" and "words", given one row of ``TOTALS`` and ``n_users``."""
+    figures = F.array(
         _item("kpi", F.lit("comments"), "n_comments", mean_of_totals()),
+        _item("kpi", F.lit("users"), "n_users"),
         *[_item("tags", F.lit(tag), f"n_{tag}") for tag in TAGS],
     )
-    return [
-        overall.select(F.explode(totals).alias("item")),
-        seconds.select(_item("second", time, "n_comments", mean_of_totals())),
-        minutes.select(F.explode(per_minute).alias("item")).where(F.col("item.n") > 0),
-    ]
+    words = panels.top_words(word_table).select(
+        _item("words", F.col("ngram"), "frequency", F.col("mean_sentiment"))
+    )
+    return overall.select(F.inline(figures)).union(words.select("item.*"))
+
+
+def series_panels(seconds: DataFrame, *keep: str) -> DataFrame:
+    """The panels with an item per second or minute."""
+    minute = (period_number("created", MINUTE) * MINUTE).alias("created")
+    minutes = seconds.groupBy(minute, *keep).agg(*sums(*_TAG_COUNTS))
+    time = utc_text("created")
+    per_minute = F.array(*[_item(f"minute_{tag}", time, f"n_{tag}") for tag in TAGS])
+    per_second = seconds.select(_item("second", time, "n_comments", mean_of_totals()), *keep)
+    minutes = minutes.select(F.inline(per_minute), *keep).where(F.col("n") > 0)
+    return per_second.select("item.*", *keep).union(minutes)
 
 
 def _item(panel: str, item: Column, count: str, mean: Column | None = None) -> Column:

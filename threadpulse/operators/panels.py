@@ -11,10 +11,19 @@ from threadpulse.functions.times import MINUTE, floor_time, period_number
 from threadpulse.operators.ordering import number_rows, top_per_group
 from threadpulse.operators.words import merge_partials
 
+# How far the two charts reach back from their newest point when zoomed in.
+ZOOM_SECONDS = 31
+ZOOM_MINUTES = 30
+
 
 def headline(comments: DataFrame) -> DataFrame:
     """One row: overall sentiment, as computed and as shown, its tag, comments and users."""
-    return comments.agg(mean_sentiment(), n_comments(), n_users()).select(
+    return headline_of(comments.agg(mean_sentiment(), n_comments(), n_users()))
+
+
+def headline_of(totals: DataFrame) -> DataFrame:
+    """The headline for a row of ``mean_sentiment``, ``n_comments`` and ``n_users``."""
+    return totals.select(
         "mean_sentiment",
         F.bround("mean_sentiment", 2).alias("shown_score"),
         tag_of("mean_sentiment").alias("overall_tag"),
@@ -64,23 +73,35 @@ def most_recent(comments: DataFrame, periods: int, length: int) -> DataFrame:
     return comments.where(F.col("created") >= comments.select(start).scalar())
 
 
+def last_seconds(comments: DataFrame) -> DataFrame:
+    """The per-second chart, zoomed in on its last half minute."""
+    return sentiment_per_second(most_recent(comments, ZOOM_SECONDS, 1))
+
+
+def last_minutes(comments: DataFrame) -> DataFrame:
+    """The chart of tags per minute, zoomed in on its last half hour."""
+    return tags_per_minute(most_recent(comments, ZOOM_MINUTES, MINUTE))
+
+
 def feed(comments: DataFrame) -> DataFrame:
     """All comments with their tag, newest first. A ``limit`` on it gives a page without a sort."""
-    return _feed_columns(comments).orderBy(F.desc("event_time"), "id")
+    return feed_rows(comments).orderBy(F.desc("event_time"), "id")
 
 
 def numbered_feed(comments: DataFrame) -> DataFrame:
     """The feed with each comment's ``place``, so that any page can be looked up."""
-    rows = _feed_columns(comments)
+    rows = feed_rows(comments)
     return number_rows(rows, [F.desc("event_time"), "id"], "place").select("place", *rows.columns)
 
 
-def _feed_columns(comments: DataFrame) -> DataFrame:
+def feed_rows(comments: DataFrame, *keep: str) -> DataFrame:
+    """What the feed shows of each comment, in no order."""
     return comments.select(
         "id",
         F.timestamp_seconds("created").alias("event_time"),
         "body",
         tag_of("sentiment_score").alias("sentiment_tag"),
+        *keep,
     )
 
 

@@ -5,17 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadpulse.functions.times import MINUTE
 from threadpulse.jobs.dashboard import refresh
 from threadpulse.operators import panels
 from threadpulse.plans import sql_parts as sql
 from threadpulse.session import scratch_folder
 from threadpulse.sources.dataset import Dataset
 
-# How far the two charts reach back from their newest point when zoomed in.
-ZOOM_SECONDS = 31
-ZOOM_MINUTES = 30
-
 
 def kpi_card(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures: overall sentiment with its tag, comments and users."""
@@ -46,8 +41,7 @@ FROM comments GROUP BY 1
 
 def trailing_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last half minute of the per-second series, counted from the newest comment."""
-    comments = Dataset(spark, data_dir).comments
-    return panels.sentiment_per_second(panels.most_recent(comments, ZOOM_SECONDS, 1))
+    return panels.last_seconds(Dataset(spark, data_dir).comments)
 
 
 TRAILING_SECONDS_SQL = f"""
@@ -70,8 +64,7 @@ FROM comments GROUP BY 1, 2
 
 def trailing_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last half hour of the tags per minute, counted from the newest comment."""
-    comments = Dataset(spark, data_dir).comments
-    return panels.tags_per_minute(panels.most_recent(comments, ZOOM_MINUTES, MINUTE))
+    return panels.last_minutes(Dataset(spark, data_dir).comments)
 
 
 TRAILING_MINUTES_SQL = f"""
