@@ -62,6 +62,13 @@ def test_from_the_crawl_to_the_dashboard(spark, tmp_path, run):
     assert rows_of(spark.read.parquet(f"{folder}/feed"), "id") == [("b",)]
 
 
+def test_consuming_needs_no_lexicon_and_understands_negation(spark, tmp_path, run):
+    run("publish --crawl @crawled_comments.parquet --topics @topics.txt --bus @bus")
+    run("consume --bus @bus --topics @topics.txt --store @store")
+    tags = rows_of(Store(spark, str(tmp_path / "store")).comments.read(), "body", "sentiment_tag")
+    assert tags == [("bad", "negative"), ("not good lol", "negative"), ("the good", "positive")]
+
+
 def test_upkeep_of_a_store(spark, tmp_path, run):
     run("load --store @store --comments @stored_comments.parquet")
     run(
@@ -135,7 +142,7 @@ def test_queries_are_listed_and_run_by_name(spark, tmp_path, run):
     [
         ("query nothing --data @", "there is no query nothing"),
         ("dashboard --output @out", "--comments is required"),
-        ("live streaks --bus @bus --output @out", "--lexicon is required"),
+        ("live feed --bus @bus --output @out", "--topics is required"),
         (
             "publish --crawl @x --topics @topics.txt --bus @x --every '1 second'",
             "--checkpoint is required",

@@ -202,3 +202,14 @@ def test_a_lexicon_can_be_tab_separated_text(spark, tmp_path):
     path = tmp_path / "lexicon.txt"
     path.write_text("Good\t1.9\t0.5\t[2, 2]\n:(\t-1.9\nok\t1.0\nok\t2.0\n\nno valence\n")
     assert rows_of(read_lexicon(spark, str(path))) == [(":(", -19), ("good", 19), ("ok", 15)]
+
+
+def test_entries_of_several_words_in_the_tables_match(spark):
+    lexicon = [*tables.LEXICON, {"word": "screwed up", "valence_t": -20}]
+    modifiers = [{"word": "by no means", "kind": "negation", "weight": -1.0}]
+    score = PhraseScorer(
+        tables.frame(spark, "lexicon", lexicon), tables.frame(spark, "modifier_words", modifiers)
+    )
+    texts = [("by no means good",), ("screwed upright",), ("they Screwed  up.",)]
+    scores = rows_of(score(tables.columns(spark, "body", texts)), "body", "sentiment_score")
+    assert [value for _, value in scores] == [-0.4404, 0.0, -0.4588]

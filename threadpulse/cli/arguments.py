@@ -20,13 +20,13 @@ OPTIONS = {
     "--every": {"help": "keep running at this interval, such as '1 second'"},
     "--feed-length": {"type": int, "help": "comments in the feed (default: all)"},
     "--late-limit": {"help": "drop comments later than this, such as '2 days', to bound state"},
-    "--lexicon": {"help": "a .parquet table, or lines of a word, a tab and a valence"},
+    "--lexicon": {"help": "a .parquet table, or word-tab-valence lines (default: built-in)"},
     "--messages": {"help": "recorded bus messages, as Parquet"},
     "--mirror": {"nargs": "+", "help": "a Spark connector and KEY=VALUE options to copy rows to"},
     "--modifiers": {"help": "degree words and negations, as Parquet (default: built-in ones)"},
     "--output": {"help": "the folder to write to"},
     "--pause": {"type": float, "help": "keep refreshing, with this many seconds in between"},
-    "--scorer": {"choices": ["lexicon", *RULE_SCORERS], "default": "lexicon"},
+    "--scorer": {"choices": ["lexicon", *RULE_SCORERS], "default": "full"},
     "--start-from": {"choices": ["earliest", "latest"], "default": "earliest"},
     "--stop-words": {"help": "stop words, as Parquet (default: built-in English ones)"},
     "--store": {"help": "the folder of the keyed tables"},
@@ -35,26 +35,25 @@ OPTIONS = {
     "--words": {"help": "a word table, as Parquet"},
 }
 
-_SCORING = "--scorer --modifiers"
+_SCORING = "--lexicon --scorer --modifiers"
 _STREAMING = "--every --batch-size"
 
 # Each command with its required and its other options.
 COMMANDS = {
     commands.publish: ("--crawl --topics --bus", "--checkpoint --every"),
     commands.consume: (
-        "--bus --topics --store --lexicon",
+        "--bus --topics --store",
         f"{_SCORING} --stop-words --start-from --echo --mirror {_STREAMING}",
     ),
     commands.dashboard: ("--output", "--store --comments --words --topic --feed-length --pause"),
     commands.live: (
         "--output",
-        f"table --bus --comments --topics --lexicon {_SCORING} --stop-words --late-limit"
-        f" {_STREAMING}",
+        f"table --bus --comments --topics {_SCORING} --stop-words --late-limit {_STREAMING}",
     ),
     commands.quarantine: ("--messages --output", ""),
     commands.load: ("--store --comments", ""),
-    commands.merge: ("--store --messages --topics --lexicon", _SCORING),
-    commands.rescore: ("--store --lexicon", _SCORING),
+    commands.merge: ("--store --messages --topics", _SCORING),
+    commands.rescore: ("--store", _SCORING),
     commands.tokenize: ("--store", "--stop-words"),
     commands.recount: ("--store", "--stop-words"),
     commands.compact: ("--store", ""),

@@ -88,10 +88,16 @@ class Inputs:
     @property
     def scorer(self) -> Scorer:
         """The scorer of ``--scorer``, with ``--lexicon`` and, for rules, ``--modifiers``."""
-        lexicon = word_lists.read_lexicon(self.spark, self.required("lexicon"))
         if self.options.scorer not in RULE_SCORERS:
-            return LexiconScorer(lexicon)
-        return RULE_SCORERS[self.options.scorer](lexicon, self.modifiers)
+            return LexiconScorer(self.lexicon)
+        return RULE_SCORERS[self.options.scorer](self.lexicon, self.modifiers)
+
+    @property
+    def lexicon(self) -> DataFrame:
+        """The words of ``--lexicon``, or else the small built-in English one."""
+        if self.options.lexicon is None:
+            return word_lists.default_lexicon(self.spark)
+        return word_lists.read_lexicon(self.spark, self.options.lexicon)
 
     @property
     def modifiers(self) -> DataFrame:

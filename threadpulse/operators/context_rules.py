@@ -37,6 +37,9 @@ MAX_EXCLAMATIONS = 4
 QUESTION_BOOST = 0.18
 MANY_QUESTIONS_BOOST = 0.96
 
+# Entries of several words are compiled into one pattern, which can hold this many.
+MAX_EXPRESSIONS = 20_000
+
 
 class ContextScorer:
     """Scores a comment by the context rules on single words.
@@ -74,9 +77,9 @@ class ContextScorer:
 class PhraseScorer(ContextScorer):
     """The context rules together with idioms, multi-word modifiers and special negations.
 
-    Each expression of :mod:`threadpulse.operators.phrases` is read as one token, so its words do
-    not also count alone: "kind of" tones down instead of being kind. Typographic apostrophes
-    count as plain ones. Entries of the two tables take precedence over the built-in ones.
+    Each entry of several words, in the two tables or in :mod:`threadpulse.operators.phrases`, is
+    read as one token, so its words do not also count alone: "kind of" tones down instead of being
+    kind. Typographic apostrophes count as plain ones. The tables win over the built-in entries.
     """
 
     def __init__(self, lexicon: DataFrame, modifiers: DataFrame):
@@ -86,6 +89,8 @@ class PhraseScorer(ContextScorer):
             for kind, weights in (("degree", phrases.DEGREES), ("negation", phrases.FACTORS))
             for word, weight in weights.items()
         ]
+        own = _expressions(lexicon.select("word").union(modifiers.select("word")))
+        self._pattern = _token_pattern({*own, *phrases.IDIOMS, *phrases.DEGREES, *phrases.FACTORS})
         super().__init__(
             _extended(lexicon.select("word", "valence_t"), idioms),
             _extended(modifiers.select("word", "kind", "weight"), more_modifiers),
@@ -93,8 +98,15 @@ class PhraseScorer(ContextScorer):
 
     def split(self, body: Column) -> Column:
         text = F.array_join(split_tokens(F.replace(body, F.lit("’"), F.lit("'"))), " ")
-        pattern = _token_pattern([*phrases.IDIOMS, *phrases.DEGREES, *phrases.FACTORS])
-        return F.regexp_extract_all(text, F.lit(pattern), 0)
+        return F.regexp_extract_all(text, F.lit(self._pattern), 0)
+
+
+def _expressions(entries: DataFrame) -> list[str]:
+    """The entries of several words."""
+    found = entries.where(F.col("word").contains(" ")).take(MAX_EXPRESSIONS + 1)
+    if len(found) > MAX_EXPRESSIONS:
+        raise ValueError(f"the tables have over {MAX_EXPRESSIONS} entries of several words")
+    return [row.word for row in found]
 
 
 def _token_pattern(expressions: Iterable[str]) -> str:
@@ -104,10 +116,10 @@ def _token_pattern(expressions: Iterable[str]) -> str:
     """
     longer_first = sorted((text for text in expressions if " " in text), reverse=True)
     choices = "|".join(
-        f"{letter}(?:{'|'.join(re.escape(text[1:]) for text in texts)})"
+        f"{re.escape(letter)}(?:{'|'.join(re.escape(text[1:]) for text in texts)})"
         for letter, texts in groupby(longer_first, key=lambda text: text[0])
     )
-    return rf"(?i)(?=\S)(?:\p{{Punct}}*+(?:{choices})\p{{Punct}}*+(?!\S)|\S+)"
+    return rf"(?iu)(?=\S)(?:\p{{Punct}}*+(?:{choices})\p{{Punct}}*+(?!\S)|\S+)"
 
 
 def _extended(table: DataFrame, defaults: list[dict]) -> DataFrame:

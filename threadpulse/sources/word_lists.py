@@ -20,6 +20,18 @@ STRONGER = (
 WEAKER = "almost barely fairly hardly kinda less mildly partly slightly somewhat sorta".split()
 NEGATING = "cannot can't don't doesn't isn't neither never nor not wasn't without won't".split()
 
+# A starter lexicon of everyday English words and emoticons, by their valence in tenths.
+STARTER_VALENCES = {
+    30: "amazing awesome brilliant excellent fantastic love loved perfect superb wonderful <3",
+    25: "beautiful best congrats delighted excited great happy hilarious impressive lovely",
+    20: "enjoy enjoyed friendly fun funny glad good helpful nice proud thank thanks win :) :d",
+    10: "agree better calm cool fair fine hope interesting okay safe useful welcome ;)",
+    -10: "boring confused disagree doubt meh odd problem slow sorry tired weird :/",
+    -20: "angry annoying bad broken dumb fail failed poor rude sad scam ugly unfair wrong :(",
+    -25: "cruel disappointed disappointing garbage idiot pathetic stupid toxic useless worse",
+    -30: "awful disaster disgusting evil hate hated horrible terrible worst",
+}
+
 
 def read_lexicon(spark: SparkSession, path: str) -> DataFrame:
     """``word`` and ``valence_t`` from a ``.parquet`` table, or from tab-separated text.
@@ -40,6 +52,16 @@ def read_lexicon(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def default_lexicon(spark: SparkSession) -> DataFrame:
+    """``word`` and ``valence_t`` of about a hundred common words, enough to get started."""
+    rows = [
+        {"word": word, "valence_t": tenths}
+        for tenths, words in STARTER_VALENCES.items()
+        for word in words.split()
+    ]
+    return constant_table(spark, rows, "word string, valence_t int")
+
+
 def default_stop_words(spark: SparkSession) -> DataFrame:
     """A ``word`` column of Spark's English stop words and the forum's own."""
     words = [*StopWordsRemover.loadDefaultStopWords("english"), *FORUM_STOP_WORDS]
