@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from threadpulse.functions.arrays import bind
 
 # What cleaning deletes, in order. In Java, \s is ASCII white space, and \p{Alnum} is [a-zA-Z0-9]
-# but matches over ten times faster. A ".com" match that succeeds anywhere in a token succeeds at
+# but matches three times as fast. A ".com" match that succeeds anywhere in a token succeeds at
 # its start, so it is tried only there, which keeps the search linear in the length of the token.
 LINKS = r"www\.\S+|https?://\S+|(?<!\S)\S+\.com"
 SYMBOLS = r"[^\p{Alnum}\s]"
