@@ -1,7 +1,6 @@
 """Nearest neighbours, against brute force."""
 
 import math
-import os
 from collections import defaultdict
 
 import numpy as np
@@ -29,8 +28,8 @@ def recall(found, vectors, k):
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
-def test_recall_on_the_sample_tables(spark, scale):
-    folder = f"{os.environ['TEST_DATA_DIR']}/{scale}"
+def test_recall_on_the_sample_tables(spark, samples, scale):
+    folder = f"{samples}/{scale}"
     rows = queries.read_table(spark, folder, "embeddings").orderBy("vec_id").collect()
     vectors = np.array([row.embedding for row in rows])
     n_queries, share = recall(queries.nearest_vectors(spark, folder), vectors, 20)

@@ -1,7 +1,6 @@
 """Importance resampling: held-out accuracy, the law of the sample, and odd input."""
 
 import math
-import os
 import random
 
 import pytest
@@ -14,8 +13,8 @@ from threadpulse.llm.queries import read_table
 LABELS = "doc_id long, quality int"
 
 
-def test_held_out_labels_are_predicted(spark):
-    folder = f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+def test_held_out_labels_are_predicted(spark, samples):
+    folder = f"{samples}/sf0.1"
     docs, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
     held_out = F.pmod(F.hash("doc_id"), F.lit(4)) == 0
     verdicts = resampling.select_like_labelled(docs, labels.where(~held_out), columns=["doc_id"])
