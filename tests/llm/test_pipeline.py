@@ -29,15 +29,14 @@ def test_each_stage_removes_what_it_is_for(spark, sample_dir):
         assert docs.dtypes == columns and corpus.kept_their_clashes(rows)
         left.append([row.doc_id - 5000 for row in rows])
     assert left == [[2, 3, 4, 5, 6, 7], [3, 4, 5, 6, 7], [3, 4, 6, 7], [3, 4, 6, 7]]
-    assert [(row.text, row.n_chars) for row in rows] == [(t, len(t)) for t in (a, b, c, d)]
+    rests = (a, b, f"{c}\n", f"\t{d}")
+    assert [(row.text, row.n_chars) for row in rows] == [(text, len(text)) for text in rests]
 
     pieces = corpus_pipeline.pack_sequences(spark, docs, sample_dir)
     assert pieces.where("start = 0").count() == docs.count()
 
 
-@pytest.mark.parametrize(
-    ("number", "n_left"), [(0, 10), (1, 10), (2, 13), (3, 10)], ids=lambda value: str(value)
-)
+@pytest.mark.parametrize(("number", "n_left"), [(0, 10), (1, 10), (2, 13), (3, 10)])
 def test_each_stage_takes_odd_rows(spark, tmp_path, number, n_left):
     labels = spark.createDataFrame([(9005, 1)], "doc_id long, quality int")
     labels.write.parquet(str(tmp_path / "labels.parquet"))
