@@ -48,14 +48,14 @@ def test_merging_a_backlog_twice_equals_merging_it_once(spark, store, topic_file
 
 
 def test_rescoring_and_tokenizing_change_only_their_own_columns(store, scorer, stop_words):
-    changed = ("sentiment_tag", "sentiment_score", "cleaned_body", "ng2_body")
+    changed = ("sentiment_tag", "sentiment_score", "cleaned_body", "ng2_body", "previous_score")
     before = rows_of(store.comments.read().drop(*changed))
     upkeep.fill_token_columns(store, stop_words)
     upkeep.rescore(store, scorer)
     assert rows_of(store.comments.read().drop(*changed)) == before
     assert rows_of(store.comments.read(), *changed) == [
-        ("neutral", 0.0, ["zorp"], []),
-        ("positive", 0.4404, ["good", "zorp"], ["good zorp"]),
+        ("neutral", 0.0, ["zorp"], [], None),
+        ("positive", 0.4404, ["good", "zorp"], ["good zorp"], -0.5),
     ]
 
 

@@ -11,7 +11,6 @@ from threadpulse.functions.counts import n_comments, sums
 from threadpulse.functions.sentiment import TAGS, mean_sentiment, tag_of
 from threadpulse.functions.text import raw_tokens
 from threadpulse.operators.joins import join_lookup, size_in_bytes
-from threadpulse.operators.messages import COMMENT_KEY
 from threadpulse.operators.ordering import top_per_group
 from threadpulse.operators.scoring import LexiconScorer, Scorer
 from threadpulse.session import materialize
@@ -103,12 +102,9 @@ def compare_scorers(
     )
 
 
-def tag_movements(before: DataFrame, after: DataFrame) -> DataFrame:
-    """How many comments of each topic went from which tag to which between two scorings."""
-    old = before.select(*COMMENT_KEY, F.col("sentiment_score").alias("old"))
-    new = after.select(*COMMENT_KEY, "subreddit", F.col("sentiment_score").alias("new"))
-    return (
-        new.join(old, list(COMMENT_KEY))
-        .groupBy("subreddit", tag_of("old").alias("old_tag"), tag_of("new").alias("new_tag"))
-        .agg(n_comments(), F.avg("old").alias("old_mean"), F.avg("new").alias("new_mean"))
-    )
+def tag_movements(rescored: DataFrame) -> DataFrame:
+    """How many comments of each topic went from the tag of ``previous_score`` to which new one."""
+    old, new = "previous_score", "sentiment_score"
+    return rescored.groupBy(
+        "subreddit", tag_of(old).alias("old_tag"), tag_of(new).alias("new_tag")
+    ).agg(n_comments(), F.avg(old).alias("old_mean"), F.avg(new).alias("new_mean"))

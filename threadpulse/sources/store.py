@@ -16,7 +16,7 @@ COMMENTS = TableSpec(
         "id string, author string, body string, score int, created bigint, subreddit string,"
         " flair string, event_time timestamp, sentiment_score double, sentiment_tag string,"
         " cleaned_body array<string>, ng2_body array<string>, msg_offset bigint,"
-        " msg_time timestamp, event_date date"
+        " msg_time timestamp, previous_score double, event_date date"
     ),
     key=("event_date", "created", "id"),
     version="msg_offset",
@@ -40,6 +40,7 @@ _OPTIONAL_COLUMNS = {
     "ng2_body": "array<string>",
     "msg_offset": "bigint",
     "msg_time": "timestamp",
+    "previous_score": "double",
 }
 
 
