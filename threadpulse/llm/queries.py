@@ -79,18 +79,24 @@ def near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 NEAR_COPIES_SQL = rf"""
-WITH RECURSIVE texts AS (
+WITH RECURSIVE texts AS MATERIALIZED (
     SELECT row_number() OVER () AS row_no, doc_id,
            regexp_extract_all({_LOWER_CASE_TEXT}, '[^\x20\x09-\x0D]+') AS words
     FROM documents
-), sets AS MATERIALIZED (
-    SELECT row_no, doc_id, list_distinct([
-        array_to_string(words[i + 1 : i + 4], ' ')
-        FOR i IN range(greatest(len(words) - 3, least(len(words), 1)))
-    ]) AS shingles
+), words AS (
+    SELECT row_no, len(words) AS n, unnest(words) AS word, generate_subscripts(words, 1) AS place
     FROM texts
+), shingles AS MATERIALIZED (
+    SELECT DISTINCT row_no, concat_ws(
+        ' ', word, lead(word, 1) OVER along, lead(word, 2) OVER along, lead(word, 3) OVER along
+    ) AS shingle
+    FROM words WINDOW along AS (PARTITION BY row_no ORDER BY place)
+    QUALIFY place <= greatest(n - 3, 1)
+), sets AS MATERIALIZED (
+    SELECT row_no, doc_id, count(shingle) AS size
+    FROM texts LEFT JOIN shingles USING (row_no) GROUP BY row_no, doc_id
 ), postings AS (
-    SELECT row_no, len(shingles) AS size, unnest(shingles) AS shingle FROM sets
+    SELECT row_no, size, shingle FROM shingles JOIN sets USING (row_no)
 ), links AS MATERIALIZED (
     SELECT a.row_no AS a, b.row_no AS b
     FROM postings a JOIN postings b USING (shingle)
@@ -101,10 +107,9 @@ WITH RECURSIVE texts AS (
     UNION
     SELECT links.b, other FROM reached JOIN links ON links.a = reached.row_no
 )
-SELECT any_value(doc_id) AS doc_id, any_value(len(shingles)) AS n_shingles,
-       min(other) AS component_id
+SELECT doc_id, size AS n_shingles, min(other) AS component_id
 FROM sets JOIN reached USING (row_no)
-GROUP BY row_no
+GROUP BY row_no, doc_id, size
 """
 
 
