@@ -20,11 +20,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from threadpulse.llm import shingle_lists
 from threadpulse.llm.batches import Ragged, from_lists
 from threadpulse.llm.components import components
 from threadpulse.llm.divide_skip import Segment
 from threadpulse.llm.frames import n_parts, part_of, row_key, spare_name, stage
+from threadpulse.llm.shingle_lists import BUCKET_POSTINGS, index_shingles
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -74,15 +74,13 @@ class JaccardJoin:
         n_words: int = SHINGLE_WORDS,
         threshold: float = THRESHOLD,
         segment_sets: int = SEGMENT_SETS,
-        bucket_postings: int = shingle_lists.BUCKET_POSTINGS,
+        bucket_postings: int = BUCKET_POSTINGS,
     ):
         if n_words < 1 or not 0 < threshold <= 1:
             raise ValueError("a shingle needs a word, and the threshold must lie in (0, 1]")
         self._docs, self._segment_sets = docs, segment_sets
         self._threshold = Fraction(threshold).limit_denominator(10**6)
-        sets = shingle_lists.document_sets(docs, n_words)
-        self._sets = sets.drop("drawn")
-        postings = shingle_lists.postings(docs, sets, n_words, bucket_postings)
+        self._sets, postings = index_shingles(docs, n_words, self._threshold, bucket_postings)
         self._candidates = stage(self._linkable_sets(postings), "linkable-sets")
         self._seats = stage(self._seat_in_segments(), "seats")
 
@@ -124,7 +122,6 @@ class JaccardJoin:
         their prefix: what precedes their last ``threshold`` of shingles. A home is a min-hash.
         """
         num, den = self._threshold.as_integer_ratio()
-        sizes = self._sets.groupBy("set_id").agg(F.max("n_shingles").alias("n_shingles"))
         long_first = Window.partitionBy("set_id").orderBy(F.desc("list_size"), F.desc("list_id"))
         from_here = F.sum("weight").over(long_first.rowsBetween(Window.unboundedPreceding, 0))
         posting = F.struct("least", "list_id", "weight", "from_here")
@@ -132,9 +129,8 @@ class JaccardJoin:
         prefix = F.filter(found, lambda one: den * one["from_here"] >= num * F.col("n_shingles"))
         return (
             postings.withColumn("from_here", from_here)
-            .groupBy("set_id")
+            .groupBy("set_id", "n_shingles")
             .agg(F.collect_list(posting).alias("found"), F.sum("weight").alias("n_shared"))
-            .join(sizes, "set_id")
             .where(den * F.col("n_shared") >= num * F.col("n_shingles"))
             .select(
                 "set_id",

@@ -1,13 +1,17 @@
 """The inverted lists of word shingles over a whole corpus.
 
-Shingles and sets are known by 64-bit hashes, and documents with equal sets count as one set. Two
-things keep the index small without changing any overlap: a shingle that only one set has needs no
-list, and shingles with the same list share one, whose ``weight`` is their number.
+Shingles and sets are known by 64-bit hashes, and documents with equal sets count as one set. Three
+things keep the index small without losing a link or changing an overlap:
+
+- a set that has too many shingles to itself cannot have a partner, and is left out;
+- a shingle that only one set has needs no list;
+- shingles with the same list share one, whose ``weight`` is their number.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +23,7 @@ from threadpulse.llm.batches import (
     Ragged,
     add_columns,
     from_binary,
+    offsets_of,
     ranges,
     row_numbers,
     run_offsets,
@@ -29,6 +34,7 @@ from threadpulse.llm.batches import (
 )
 from threadpulse.llm.frames import n_parts, part_of, row_key, stage, whole_text
 from threadpulse.llm.hashing import chain, mix, row_sums, word_hashes
+from threadpulse.operators.joins import join_lookup, size_in_bytes
 
 # About so many postings are inverted at a time.
 BUCKET_POSTINGS = 2**20
@@ -41,6 +47,8 @@ FAN_OUT = 512
 _DRAW_ONE_IN = 2048
 _MAX_COMMON = 2**20
 
+_LEAST_SCREEN = 0.1
+
 _PACKS = "bucket long, set_ids binary, shingles binary"
 _POSTINGS = "set_id long, list_id long, list_size long, weight long, least long"
 
@@ -63,20 +71,25 @@ def shingle_sets(texts: pa.Array, n_words: int) -> Ragged:
     return Ragged(hashes[firsts], np.searchsorted(firsts, offsets))
 
 
-def document_sets(docs: DataFrame, n_words: int) -> DataFrame:
-    """``key``, ``doc_id``, ``set_id`` (null if empty), ``n_shingles`` and some ``drawn`` ones."""
+def _in_screen(shingles: np.ndarray, screen: float) -> np.ndarray:
+    """Which shingles hash into this lowest share of all values."""
+    return shingles <= np.uint64(min(int(screen * 2**64), 2**64 - 1))
+
+
+def _document_sets(docs: DataFrame, n_words: int, screen: float) -> DataFrame:
+    """Each row's ``set_id`` (null if empty), ``n_shingles``, ``n_screened`` and some ``drawn``."""
 
     def describe(texts: pa.Array) -> list:
         shingles, offsets = sets = shingle_sets(texts, n_words)
         set_ids, sizes = row_sums(sets), np.diff(offsets)
+        n_screened = np.diff(offsets_of(_in_screen(shingles, screen))[offsets])
         lots = mix(shingles + np.repeat(set_ids, sizes))
-        drawn = np.flatnonzero(lots < np.uint64(2**64 // _DRAW_ONE_IN - 1))
+        drawn = np.flatnonzero(_in_screen(lots, 1 / _DRAW_ONE_IN))
         drawn = to_lists(shingles[drawn].view(np.int64), np.searchsorted(drawn, offsets))
-        return [pa.array(set_ids.view(np.int64), mask=sizes == 0), sizes, drawn]
+        return [pa.array(set_ids.view(np.int64), mask=sizes == 0), sizes, n_screened, drawn]
 
-    rows = docs.select(row_key().alias("key"), "doc_id", "text")
-    added = "set_id long, n_shingles long, drawn array<long>"
-    return stage(add_columns(rows, added, describe, whole_text()).drop("text"), "shingle-sets")
+    added = "set_id long, n_shingles long, n_screened long, drawn array<long>"
+    return stage(add_columns(docs, added, describe, whole_text()).drop("text"), "shingle-sets")
 
 
 def _common_shingles(sets: DataFrame, bucket_postings: int) -> np.ndarray:
@@ -107,8 +120,10 @@ def _unpack(packs: pa.RecordBatch | pa.Table) -> list[np.ndarray]:
     return [from_binary(packs[name], np.uint64).values for name in ("set_ids", "shingles")]
 
 
-def _bucketed(docs: DataFrame, n_words: int, common: Broadcast, n_buckets: int) -> DataFrame:
-    """All postings in packs. Beyond ``FAN_OUT`` buckets, they are dealt out in several steps."""
+def _bucketed(
+    docs: DataFrame, n_words: int, screen: float, common: Broadcast, n_buckets: int
+) -> DataFrame:
+    """The screen's postings in packs. Beyond ``FAN_OUT`` buckets, it takes several steps."""
     if n_buckets > FAN_OUT:
         n_coarse = FAN_OUT
         while n_coarse * FAN_OUT < n_buckets:
@@ -119,7 +134,7 @@ def _bucketed(docs: DataFrame, n_words: int, common: Broadcast, n_buckets: int)
             for batch in slices(batches):
                 yield _pack(*_unpack(batch), common.value, n_coarse * n_fine)
 
-        coarse = _bucketed(docs, n_words, common, n_coarse)
+        coarse = _bucketed(docs, n_words, screen, common, n_coarse)
         coarse = coarse.repartition("bucket", part_of(n_fine, "shingles"))
         return coarse.sortWithinPartitions("bucket").mapInArrow(refine, _PACKS)
 
@@ -132,7 +147,8 @@ def _bucketed(docs: DataFrame, n_words: int, common: Broadcast, n_buckets: int)
             set_ids, rows = set_ids[is_new], rows[is_new]
             sent = np.insert(sent, np.searchsorted(sent, set_ids), set_ids)
             shingles, offsets = take_rows(sets, rows)
-            yield _pack(np.repeat(set_ids, np.diff(offsets)), shingles, common.value, n_buckets)
+            owners, goes = np.repeat(set_ids, np.diff(offsets)), _in_screen(shingles, screen)
+            yield _pack(owners[goes], shingles[goes], common.value, n_buckets)
 
     return docs.select(whole_text().alias("text")).mapInArrow(deal, _PACKS)
 
@@ -164,17 +180,43 @@ def _invert(packs: pa.Table, common: np.ndarray) -> pa.Table:
     return pa.table([column.view(np.int64) for column in columns], names)
 
 
-def postings(
-    docs: DataFrame, sets: DataFrame, n_words: int, bucket_postings: int = BUCKET_POSTINGS
-) -> DataFrame:
-    """``set_id``, ``list_id``, ``list_size``, ``weight`` and ``least``, partitioned by set."""
-    n_buckets = n_parts(sets.agg(F.sum("n_shingles")).first()[0], bucket_postings)
-    common = docs.sparkSession.sparkContext.broadcast(_common_shingles(sets, bucket_postings))
-    return (
-        _bucketed(docs, n_words, common, n_buckets)
-        .groupBy("bucket")
-        .applyInArrow(lambda packs: _invert(packs, common.value), _POSTINGS)
+def index_shingles(
+    docs: DataFrame, n_words: int, threshold: Fraction, bucket_postings: int = BUCKET_POSTINGS
+) -> tuple[DataFrame, DataFrame]:
+    """The sets of all rows, and the postings of those that may reach ``threshold`` with another.
+
+    The first has ``key``, ``doc_id``, ``set_id`` and ``n_shingles``. The second has ``set_id``,
+    ``n_shingles``, ``list_id``, ``list_size``, ``weight`` and ``least``, partitioned by set.
+    """
+    # A set may have a share of 1 - threshold to itself. For most sets, twice that share of all
+    # hash values is enough to prove that they have more. Only the others are indexed in full.
+    num, den = threshold.as_integer_ratio()
+    screen = max(2 * float(1 - threshold), _LEAST_SCREEN)
+    docs = docs.select(row_key().alias("key"), "doc_id", "text")
+    rows = _document_sets(docs, n_words, screen)
+    common = docs.sparkSession.sparkContext.broadcast(_common_shingles(rows, bucket_postings))
+
+    def invert(texts: DataFrame, share: float, n_postings: int | None) -> DataFrame:
+        packs = _bucketed(texts, n_words, share, common, n_parts(n_postings, bucket_postings))
+        return packs.groupBy("bucket").applyInArrow(lambda p: _invert(p, common.value), _POSTINGS)
+
+    screened = invert(docs, screen, rows.agg(F.sum("n_screened")).first()[0])
+    n_unshared = F.col("n_screened") - F.coalesce("n_shared", F.lit(0))
+    suspects = stage(
+        rows.where(F.col("set_id").isNotNull())
+        .groupBy("set_id")
+        .agg(*(F.min(name).alias(name) for name in ("key", "n_shingles", "n_screened")))
+        .join(screened.groupBy("set_id").agg(F.sum("weight").alias("n_shared")), "set_id", "left")
+        .where(den * n_unshared <= (den - num) * F.col("n_shingles")),
+        "suspect-sets",
+    )
+    keys = suspects.select("key")
+    texts = join_lookup(docs, keys, ["key"], "left_semi", size_in_bytes(keys))
+    postings = (
+        invert(texts, 1.0, suspects.agg(F.sum("n_shingles")).first()[0])
         .repartition("set_id")
-        .groupBy("set_id", "list_id", "list_size")
+        .join(suspects.select("set_id", "n_shingles"), "set_id")
+        .groupBy("set_id", "n_shingles", "list_id", "list_size")
         .agg(F.sum("weight").alias("weight"), F.min("least").alias("least"))
     )
+    return rows.drop("n_screened", "drawn"), postings
