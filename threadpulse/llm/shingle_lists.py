@@ -135,7 +135,7 @@ def _bucketed(
                 yield _pack(*_unpack(batch), common.value, n_coarse * n_fine)
 
         coarse = _bucketed(docs, n_words, screen, common, n_coarse)
-        coarse = coarse.repartition("bucket", part_of(n_fine, "shingles"))
+        coarse = coarse.repartition("bucket", part_of(n_fine, F.spark_partition_id()))
         return coarse.sortWithinPartitions("bucket").mapInArrow(refine, _PACKS)
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
