@@ -73,3 +73,12 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
         return write_table(rows, scratch_folder(spark, label))
     finally:
         spark.conf.set(_FREE_SHUFFLE_FILES, before)
+
+
+def join_back(rows: DataFrame, per_key: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join rows to an aggregate by their own key, which may be hot.
+
+    Adaptive execution splits a hot key over tasks in a join with a table, but not in one that
+    shares its shuffle with the aggregate. So the aggregate is staged.
+    """
+    return rows.join(stage(per_key, f"by-{key}"), key, how)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from threadpulse.llm.batches import Ragged, from_lists
 from threadpulse.llm.components import components
 from threadpulse.llm.divide_skip import Segment
-from threadpulse.llm.frames import n_parts, part_of, row_key, spare_name, stage
+from threadpulse.llm.frames import join_back, n_parts, part_of, row_key, spare_name, stage
 from threadpulse.llm.shingle_lists import BUCKET_POSTINGS, index_shingles
 
 SHINGLE_WORDS = 5
@@ -150,7 +150,7 @@ class JaccardJoin:
         n_pieces = F.coalesce(F.ceil(F.col("count") / self._segment_sets), F.lit(1))
         n_segments = n_parts(2 * self._candidates.count(), self._segment_sets)
         segment = part_of(n_segments, "home", part_of(n_pieces, "set_id", "seat"))
-        return seats.join(crowds, "home", "left").withColumn("segment", segment).drop("count")
+        return join_back(seats, crowds, "home", "left").withColumn("segment", segment).drop("count")
 
     def _search(self, cells: DataFrame, among_members: bool) -> DataFrame:
         threshold = self._threshold
@@ -203,7 +203,7 @@ class JaccardJoin:
             .agg(F.count("*").alias("n"), F.max(F.struct("count", "component")).alias("largest"))
             .where(F.col("n") > 1)
         )
-        contested = stage(on_lists.join(largest, "list"), "contested-lists")
+        contested = stage(join_back(on_lists, largest, "list"), "contested-lists")
         travellers = contested.where(F.col("component") != F.col("largest.component"))
         hosts = contested.groupBy("list", "segment").agg(
             F.when(F.min("component") == F.max("component"), F.min("component")).alias("only")
@@ -222,10 +222,10 @@ class JaccardJoin:
         linked = components(self._search_across(nearby).union(nearby)).toDF("set_id", "component")
         itself = F.struct(F.col("doc_id").isNull().alias("has_no_id"), "doc_id", "key")
         rows = self._sets.where(F.col("set_id").isNotNull()).join(linked, "set_id", "left")
-        rows = stage(rows.withColumn("component", F.coalesce("component", "set_id")), "linked-rows")
+        rows = rows.withColumn("component", F.coalesce("component", "set_id"))
         firsts = rows.groupBy("component").agg(
             F.min(itself).alias("first"), F.count("*").alias("n_rows")
         )
         empty = self._sets.where(F.col("set_id").isNull())
         empty = empty.withColumns({"first": itself, "n_rows": F.lit(1)})
-        return rows.join(firsts, "component").drop("component").unionByName(empty)
+        return join_back(rows, firsts, "component").drop("component").unionByName(empty)
