@@ -60,6 +60,15 @@ def part_of(n: int | Column, *keys: str | Column) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(n))
 
 
+def sample_of(rows: DataFrame, n: int, *keys: str | Column) -> DataFrame:
+    """About ``n`` rows and never more, drawn by a hash of ``keys``.
+
+    Tasks thin their rows out first, or each would send ``n`` of them to the one that chooses.
+    """
+    lot = part_of(max(rows.count(), 1), *keys)
+    return rows.where(lot < 2 * n).orderBy(F.xxhash64(*keys)).limit(n)
+
+
 def stage(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into a Parquet table in the shared folder, and read that.
 

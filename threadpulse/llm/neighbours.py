@@ -10,6 +10,7 @@ zero or has a null or non-finite component, take no part. Shorter vectors are pa
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Iterable, Iterator
 
@@ -22,9 +23,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from threadpulse.llm.batches import from_lists, offsets_of, to_lists
-from threadpulse.llm.frames import n_parts, part_of, stage
+from threadpulse.llm.frames import n_parts, part_of, sample_of, stage
 from threadpulse.llm.router import Router, directions
 
+log = logging.getLogger(__name__)
+
 # The partitions are learned from at most so many rows, which every executor then holds.
 SAMPLE_ROWS = 16_384
 
@@ -98,7 +101,7 @@ def _best(hits: DataFrame, k: int) -> DataFrame:
 
 
 def _sample(rows: DataFrame, n: int, seed: int) -> pa.Table:
-    return rows.orderBy(F.xxhash64(F.lit(seed), "vec_id", "vector")).limit(n).toArrow()
+    return sample_of(rows, n, F.lit(seed), "vec_id", "vector").toArrow()
 
 
 def _neighbour_graph(spark: SparkSession, sample: np.ndarray) -> np.ndarray:
@@ -124,10 +127,8 @@ class LearnedIndex:
     def __init__(self, embeddings: DataFrame, sample_rows: int = SAMPLE_ROWS, seed: int = 0):
         rows, self._seed = usable(embeddings), seed
         self.n_rows, n_dimensions = rows.agg(F.count("*"), F.max(F.size("vector"))).first()
-        if self.n_rows:
-            sample = _matrix(_sample(rows, sample_rows, seed)["vector"], n_dimensions)
-        else:
-            sample = np.ones((1, 1))
+        drawn, n_dimensions = _sample(rows, sample_rows, seed)["vector"], n_dimensions or 1
+        sample = _matrix(drawn, n_dimensions) if len(drawn) else np.ones((1, n_dimensions))
         wanted_parts = min(math.sqrt(self.n_rows), len(sample) / _LEAST_SAMPLE_PER_PART)
         n_levels = int(math.log2(max(wanted_parts, 1)))
         graph = _neighbour_graph(rows.sparkSession, sample)
@@ -162,7 +163,10 @@ class LearnedIndex:
         turns = np.argsort(self.router.routes(_matrix(trial["vector"], n_dimensions)), axis=1)
         turns = dict(zip(trial["query_key"].to_pylist(), turns))
         needed = [turns[query_key][part] + 1 for query_key, part in truth]
-        return int(np.quantile(needed, recall, method="higher"))
+        n_probes = int(np.quantile(needed, recall, method="higher"))
+        measured = np.mean(np.array(needed) <= n_probes)
+        log.info("recall is %.3f with %d of %d parts", measured, n_probes, self.router.n_parts)
+        return n_probes
 
     def search(
         self, queries: DataFrame, k: int, n_probes: int | None = None, cell_rows: int = CELL_ROWS

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadpulse.llm.batches import add_columns, from_binary, row_numbers, slices, to_lists
-from threadpulse.llm.frames import stage, whole_text
+from threadpulse.llm.frames import sample_of, stage, whole_text
 from threadpulse.llm.hashing import chain, word_hashes
 
 N_BUCKETS = 2**18
@@ -97,8 +97,8 @@ def fit_log_ratios(
     ``target_ids``. Both models get the same share of uniform smoothing. Without any target text
     all ratios are zero.
     """
-    examples = target_ids.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id")
-    examples = examples.limit(max_labels).withColumn("listed", F.lit(True))
+    examples = sample_of(target_ids.select("doc_id").distinct(), max_labels, "doc_id")
+    examples = examples.withColumn("listed", F.lit(True))
     texts = (
         docs.select("doc_id", whole_text().alias("text"))
         .join(F.broadcast(examples), "doc_id", "left")
