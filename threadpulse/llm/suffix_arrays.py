@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import numpy as np
 
+_SHORT_STRETCH = 64
+
 
 def suffix_array(text: np.ndarray) -> np.ndarray:
     """The starts of all suffixes in sorted order. The last symbol must be the text's only 0."""
@@ -58,14 +60,28 @@ def _scan(
     """Go through ``order``, and put the suffix before each one that ``induces`` into its bucket.
 
     Everything before the first open slot is final, so that whole stretch is handled in one step.
+    Periodic text makes such stretches short, and is gone through suffix by suffix.
     """
     is_open = np.append(is_open, True)
+    views = [memoryview(array) for array in (text, order, heads, is_open, induces)]
     done = 0
     while done < len(order):
         ready = done + int(is_open[done:].argmax())
-        stretch = order[done:ready]
-        slots, suffixes = _take_slots(text, heads, stretch[induces[stretch]] - 1)
-        order[slots], is_open[slots], done = suffixes, False, ready
+        if ready - done < _SHORT_STRETCH:
+            _scan_one_by_one(*views, slice(done, done + _SHORT_STRETCH))
+            done += _SHORT_STRETCH
+        else:
+            stretch = order[done:ready].astype(np.int64)
+            slots, suffixes = _take_slots(text, heads, stretch[induces[stretch]] - 1)
+            order[slots], is_open[slots], done = suffixes, False, ready
+
+
+def _scan_one_by_one(text, order, heads, is_open, induces, stretch: slice) -> None:
+    for suffix in order[stretch]:
+        if induces[suffix]:
+            symbol = text[suffix - 1]
+            slot = heads[symbol]
+            order[slot], is_open[slot], heads[symbol] = suffix - 1, False, slot + 1
 
 
 def _take_slots(text: np.ndarray, heads: np.ndarray, suffixes: np.ndarray) -> tuple:
