@@ -20,7 +20,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -36,7 +36,15 @@ from threadpulse.llm.batches import (
     to_binary,
     to_lists,
 )
-from threadpulse.llm.frames import n_parts, part_of, row_key, spare_name, stage, whole_text
+from threadpulse.llm.frames import (
+    join_back,
+    n_parts,
+    part_of,
+    row_key,
+    spare_name,
+    stage,
+    whole_text,
+)
 from threadpulse.llm.hashing import RollingHash
 from threadpulse.llm.suffix_arrays import permuted_prefixes, suffix_array
 
@@ -126,7 +134,7 @@ def _with_shared_anchor(fragments: DataFrame) -> DataFrame:
         )
         .where((F.col("n_fragments") > 1) | F.col("needs_sorting"))
     )
-    return fragments.join(anchors, "anchor").drop("recurs")
+    return join_back(fragments, anchors, "anchor").drop("recurs")
 
 
 def _variants(fragments: DataFrame, texts: DataFrame, min_bytes: int) -> DataFrame:
@@ -167,6 +175,19 @@ def _repeats_in_shard(shard: pa.Table, min_bytes: int) -> pa.Table:
     return pa.table([shard["key"].take(rows), *where], ["key", "start", "n_windows"])
 
 
+def _merged(runs: DataFrame) -> DataFrame:
+    """The same windows in the fewest runs."""
+    end, in_order = F.col("start") + F.col("n_windows"), Window.partitionBy("key").orderBy("start")
+    reached = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        runs.withColumn("opens", F.col("start") > reached)
+        .withColumn("run", F.count_if("opens").over(in_order))
+        .groupBy("key", "run")
+        .agg(F.min("start").alias("start"), (F.max(end) - F.min("start")).alias("n_windows"))
+        .drop("run")
+    )
+
+
 def _repeated_windows(
     texts: DataFrame, min_bytes: int, anchor_lengths: Sequence[int], max_fragments: int
 ) -> DataFrame:
@@ -189,8 +210,11 @@ def _repeated_windows(
     )
     if n_crowded:
         crowded = variants.where(is_crowded).select("key", "data")
-        runs = runs.union(_repeated_windows(crowded, min_bytes, longer, max_fragments))
+        in_crowded = _repeated_windows(crowded, min_bytes, longer, max_fragments)
+        runs = runs.union(stage(in_crowded, "crowded-repeats"))
 
+    # Each run goes back to every copy of its fragment, so there must be few of them.
+    runs = stage(_merged(runs), "fragment-repeats")
     in_texts = varied.select("digest", "key", F.col("start").alias("origin"))
     in_texts = in_texts.join(runs.withColumnRenamed("key", "digest"), "digest")
     identical = shared.where(~F.col("needs_sorting")).select("key", "start", "n_windows")
