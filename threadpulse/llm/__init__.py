@@ -2,8 +2,10 @@
 
 Documents are rows with an integer ``doc_id`` and a ``text``. Unless an operator says otherwise:
 
-- a null text counts as empty, and a ``doc_id`` may be null or repeated;
-- other columns pass through, but one that has the name of a result is replaced by it;
+- a null text counts as empty, and a text of any length is processed whole;
+- a ``doc_id`` may be null or repeated, and every copy of a repeated row is a row of its own;
+- other columns pass through with their nulls, whatever their names; only one that has the name of
+  a result is replaced by it;
 - an empty table gives an empty result with the usual columns.
 """
 

@@ -40,7 +40,10 @@ def decode_ids(ids: Ragged, vocabulary: Vocabulary) -> pa.Array:
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add ``ids`` and ``n_tokens`` of the whole text. A special string in it gives its own id."""
+    """Add ``ids`` and ``n_tokens`` of the whole text. A special string in it gives its own id.
+
+    A null or empty text has no ids, and a long one is not truncated. Other columns pass through.
+    """
 
     def compute(texts: pa.Array) -> list:
         ids = encode_texts(texts, vocabulary)

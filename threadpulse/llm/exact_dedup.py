@@ -71,7 +71,11 @@ def _heavy_winners(digests: DataFrame, counters: int) -> DataFrame:
 
 
 def mark_copies(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
-    """``doc_id``, ``keep_id``, ``group_size``, ``kept`` and SHA-256 ``digest`` of each row."""
+    """``doc_id``, ``keep_id``, ``group_size``, ``kept`` and SHA-256 ``digest`` of each row.
+
+    Digests cover whole texts. Of repeated rows only one is ``kept``. Other columns are not read,
+    and an empty table gives no rows.
+    """
     digests = _digests(docs)
     heavy = F.broadcast(_heavy_winners(digests, counters))
     group = Window.partitionBy("digest")
@@ -91,7 +95,7 @@ def mark_copies(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
 
 
 def drop_copies(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
-    """The winning row of each text, with all its columns."""
+    """The winning row of each text, with all its columns as they were; none of an empty table."""
     digest, keep_id, place = (spare_name(docs, name) for name in ("digest", "keep_id", "place"))
     heavy = _heavy_winners(_digests(docs), counters)
     heavy = heavy.select("digest", "winner.doc_id").toDF(digest, keep_id)

@@ -95,12 +95,19 @@ class JaccardJoin:
         return found.select(F.least("a", "b"), F.greatest("a", "b")).toDF("a", "b").distinct()
 
     def components(self) -> DataFrame:
-        """``doc_id``, ``n_shingles`` and ``component_id``, the least id that links lead to."""
+        """``doc_id``, ``n_shingles`` and ``component_id``, the least id that links lead to.
+
+        Every row comes back, repeated ones too. A null id names a component only if it has no
+        other. Other columns are not read, and an empty table gives no rows.
+        """
         component_id = F.col("first.doc_id").alias("component_id")
         return self._with_first().select("doc_id", "n_shingles", component_id)
 
     def drop_near_copies(self) -> DataFrame:
-        """One whole row of each component, with its least id. Rows without words all stay."""
+        """One whole row of each component, with its least id. Rows without words all stay.
+
+        Of rows that tie or are repeated, one stays. All columns stay as they were.
+        """
         key, stays, place = (spare_name(self._docs, name) for name in ("key", "stays", "place"))
         grouped = self._with_first().where(F.col("n_rows") > 1)
         verdicts = grouped.select("key", F.col("key") == F.col("first.key")).toDF(key, stays)

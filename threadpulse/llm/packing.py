@@ -111,7 +111,8 @@ def pack(
     integers), ``sequence_id``, ``offset`` in that sequence, and its ``size_class``. Sequence ids
     are unique but not consecutive. A ``max_waste`` of 1 trades padding for fewer cuts.
 
-    Every row is packed, repeated ones too. An empty or null text gives ``end_id`` alone.
+    Every row is packed, repeated ones too. An empty or null text gives ``end_id`` alone, and a
+    long one as many pieces as it needs. Other columns are not read; no rows give no sequences.
     """
     if capacity < 1 or n_classes < 1:
         raise ValueError("the capacity and the number of classes must be positive")

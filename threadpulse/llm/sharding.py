@@ -117,7 +117,9 @@ def assign_shards(
 
     Rows with an equal ``group`` get consecutive slots of one shard; null is a group too. By default
     equal texts are a group, and a row's ``size`` is :func:`record_size`. Repeated rows each get a
-    slot. A group larger than an even share makes its shard as large as it is.
+    slot, and null ids come first in their piece of a group. A null text is as large as an empty
+    one. A group or text larger than an even share makes its shard as large as it is, and with fewer
+    groups than shards the last shards stay empty. Other columns pass through.
     """
     if n_shards < 1:
         raise ValueError("there must be at least one shard")

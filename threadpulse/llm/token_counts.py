@@ -27,7 +27,8 @@ def whole_tokens(vocabulary: Vocabulary) -> pa.Array:
 def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``n_tokens`` of the whole text, without a shuffle.
 
-    A special string in a text counts as one token, and none is added. Null texts count 0.
+    A special string in a text counts as one token, and none is added. Null and empty texts count 0.
+    Each row is counted alone, so repeated rows get equal counts. Other columns pass through.
     """
     whole = whole_tokens(vocabulary)
 
