@@ -4,7 +4,8 @@
 
 ``TABLES`` holds ``documents.parquet`` and ``labels.parquet``. Each stage's result is written as
 Parquet to the shared folder and read again by the next, so a lost executor costs one stage at most.
-All stages but the last return the columns that they were given, and all accept an empty table.
+All stages but the last return the columns that they were given, whatever their names. Each works on
+whole texts, takes null or repeated ids and repeated rows, and makes an empty table of an empty one.
 """
 
 from __future__ import annotations
@@ -26,7 +27,10 @@ PASSAGE_BYTES = 250
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what is unlike the documents labelled as good, and texts that are null or wordless."""
+    """Drop what is unlike the documents labelled as good, and texts that are null or wordless.
+
+    Repeated rows stay or go together.
+    """
     labels = read_table(spark, sf_dir, "labels")
     return keeping_columns(
         docs, lambda rows: resampling.select_like_labelled(rows, labels).where("selected")
@@ -34,19 +38,20 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each text: that with the largest id."""
+    """Keep one row of each text: that with the largest id. Null and empty texts are equal."""
     return exact_dedup.drop_copies(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of similar texts: that with the least id."""
+    """Keep one row of each group of similar texts: that with the least id. Wordless rows stay."""
     return JaccardJoin(docs, n_words=5, threshold=0.8).drop_near_copies()
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out passages that occur twice, and drop documents that had nothing else.
 
-    ``n_chars`` is brought up to date where a text changed. Other rows stay exactly as they are.
+    ``n_chars`` is brought up to date where a text changed. Other rows stay exactly as they are,
+    those with a null or empty text too.
     """
 
     def cut(rows: DataFrame) -> DataFrame:
@@ -61,7 +66,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode every document, and give each piece of its ids a place in a 4096-token sequence."""
+    """Encode every document, and give each piece of its ids a place in a 4096-token sequence.
+
+    A null or empty text is packed as the end-of-document id alone.
+    """
     return training_pieces(docs)
 
 
