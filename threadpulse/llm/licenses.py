@@ -7,7 +7,6 @@ its votes on one diagonal; each inserted or dropped word moves the rest to a nei
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 from string import ascii_lowercase, ascii_uppercase
 
@@ -16,6 +15,7 @@ from pyspark.sql import functions as F
 
 from threadpulse.llm.frames import row_key, spare_name, whole_text
 from threadpulse.llm.license_templates import BASE_PHRASES, NOTICES, Template
+from threadpulse.operators.dictionaries import constant_table
 
 GRAM_WORDS = 3
 
@@ -26,31 +26,39 @@ MAX_DRIFT = 6
 MIN_SCORE = 0.6
 MIN_MATCHED_WORDS = 10
 
-# Words are runs of ASCII letters, digits and any characters beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Words are runs of ASCII letters, digits and any characters beyond ASCII. One translation turns
+# capitals into small letters and all other ASCII characters into spaces.
+_SEPARATORS = "".join(character for character in map(chr, range(128)) if not character.isalnum())
+_FOLDING = (ascii_uppercase + _SEPARATORS, ascii_lowercase + " " * len(_SEPARATORS))
+
+_SPAN_FIELDS = ("first_word", "last_word", "template", "label", "score")
 
 
 def _grams(rows: DataFrame, text: Column, k: int, *keep: str | Column) -> DataFrame:
-    """Each k-gram's ``place``, words (``gram``) and ``hash``."""
-    text = F.translate(text, ascii_uppercase, ascii_lowercase)
-    words = F.regexp_extract_all(text, F.lit(_WORD), 0)
-    n_grams = F.greatest(F.size("words") - k + 1, F.lit(0))
+    """``n_words``, and each k-gram's ``place``, words (``gram``) and ``hash``; one row at least."""
+    words = F.array_remove(F.split(F.translate(text, *_FOLDING), " "), "")
+    n_grams = F.greatest(F.col("n_words") - k + 1, F.lit(0))
     shifted = [F.slice("words", shift + 1, n_grams).alias(f"word{shift}") for shift in range(k)]
-    rows = rows.select(*keep, words.alias("words"))
-    grams = F.posexplode_outer(F.arrays_zip(*shifted)).alias("place", "gram")
-    return rows.select(*rows.columns[:-1], grams).withColumn("hash", F.xxhash64("gram"))
+    return (
+        rows.select(*keep, words.alias("words"))
+        .withColumn("n_words", F.size("words"))
+        .select("*", F.posexplode_outer(F.arrays_zip(*shifted)).alias("place", "gram"))
+        .withColumn("hash", F.xxhash64("gram"))
+        .drop("words")
+    )
 
 
 def _template_grams(spark: SparkSession, templates: Sequence[Template], k: int) -> DataFrame:
     """The k-grams of the templates, which are numbered, with their words and labels."""
-    lengths = [len(re.findall(_WORD, template.text)) for template in templates]
-    if min(lengths, default=k) < k:
-        raise ValueError(f"every template needs at least {k} words")
-    rows = [(number, lengths[number], *template) for number, template in enumerate(templates)]
-    schema = "template int, template_words int, label string, text string"
-    rows = spark.createDataFrame(rows, schema).coalesce(1)
-    grams = _grams(rows, F.col("text"), k, "template", "template_words", "label")
-    return grams.withColumnsRenamed({"place": "template_place", "gram": "template_gram"})
+    folding = str.maketrans(*_FOLDING)
+    for template in templates:
+        if len(template.text.translate(folding).encode().split()) < k:
+            raise ValueError(f"the template {template.text!r} has fewer than {k} words")
+    rows = [{"template": number, **template._asdict()} for number, template in enumerate(templates)]
+    rows = constant_table(spark, rows, "template int, label string, text string")
+    return _grams(rows, F.col("text"), k, "template", "label").withColumnsRenamed(
+        {"n_words": "template_words", "place": "template_place", "gram": "template_gram"}
+    )
 
 
 def _words_in_order(hits: Column, k: int) -> Column:
@@ -68,13 +76,15 @@ def _words_in_order(hits: Column, k: int) -> Column:
 
 
 def _spans(docs: DataFrame, templates: Sequence[Template], k: int, min_score: float) -> DataFrame:
-    """One row per verified span of a document's ``key``."""
+    """Each document's ``key`` and ``n_words`` with its spans, of which some ``is_verified``."""
     # The templates come from a list in memory, so their size does not depend on the corpus.
     template_grams = F.broadcast(_template_grams(docs.sparkSession, templates, k))
-    of_template = ("key", "template", "template_words", "label")
+    of_template = ("key", "n_words", "template", "template_words", "label")
     diagonals = (
         _grams(docs, whole_text(), k, row_key().alias("key"))
-        .join(template_grams, "hash")
+        .join(template_grams, "hash", "left")
+        # A document's first row goes on even without a hit, to carry its number of words.
+        .where(F.col("template").isNotNull() | (F.coalesce("place", F.lit(0)) == 0))
         .repartition("key")
         .groupBy(*of_template, (F.col("place") - F.col("template_place")).alias("diagonal"))
         .agg(
@@ -90,6 +100,7 @@ def _spans(docs: DataFrame, templates: Sequence[Template], k: int, min_score: fl
     is_near = F.col("diagonal") - F.lag("diagonal").over(along) <= MAX_DRIFT
     first_word, last_word = F.array_min("hits.place"), F.array_max("hits.place") + k - 1
     extent = F.greatest("template_words", last_word - first_word + 1)
+    is_close = (F.col("score") >= min_score) & (F.col("n_matched") >= MIN_MATCHED_WORDS)
     return (
         diagonals.withColumn("opens", F.when(is_near & ~F.col("is_whole"), 0).otherwise(1))
         .withColumn("span", F.sum("opens").over(along))
@@ -97,10 +108,7 @@ def _spans(docs: DataFrame, templates: Sequence[Template], k: int, min_score: fl
         .agg(F.flatten(F.collect_list("hits")).alias("hits"))
         .withColumn("n_matched", _words_in_order(F.col("hits"), k))
         .withColumn("score", F.col("n_matched") / extent)
-        .where(
-            F.col("is_whole")
-            | ((F.col("score") >= min_score) & (F.col("n_matched") >= MIN_MATCHED_WORDS))
-        )
+        .withColumn("is_verified", F.col("is_whole") | is_close)
         .withColumns({"first_word": first_word.cast("long"), "last_word": last_word.cast("long")})
     )
 
@@ -117,15 +125,11 @@ def scan_licenses(
     ``label``, and a ``score`` that is 1 for a verbatim copy. The case of A to Z and punctuation do
     not matter. A null or empty text has no words and no spans; repeated rows get the same spans.
     """
-    span = F.struct("first_word", "last_word", "template", "label", "score")
-    found = _spans(docs, templates, gram_words, min_score).groupBy("key")
+    span = F.when(F.col("is_verified"), F.struct(*_SPAN_FIELDS))
     key = spare_name(docs, "key")
-    found = found.agg(F.sort_array(F.collect_list(span))).toDF(key, "licenses")
-    n_words = F.regexp_count(whole_text(), F.lit(_WORD)).cast("long")
-    return (
-        docs.drop("licenses")
-        .withColumns({key: row_key(), "n_words": n_words})
-        .join(found, key, "left")
-        .withColumn("licenses", F.coalesce("licenses", F.array()))
-        .drop(key)
+    found = (
+        _spans(docs, templates, gram_words, min_score)
+        .groupBy(F.col("key").alias(key), F.col("n_words").cast("long").alias("n_words"))
+        .agg(F.sort_array(F.collect_list(span)).alias("licenses"))
     )
+    return docs.drop("n_words", "licenses").withColumn(key, row_key()).join(found, key).drop(key)
