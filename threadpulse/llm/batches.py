@@ -14,6 +14,8 @@ from threadpulse.llm.frames import spare_name
 
 SLICE_BYTES = 4 * 2**20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 class Ragged(NamedTuple):
     """Rows of different lengths: row ``i`` is ``values[offsets[i]:offsets[i + 1]]``."""
@@ -96,7 +98,12 @@ def add_columns(
     """Add the columns that ``compute`` makes of each slice of ``sources``, without a shuffle.
 
     ``added`` is the schema of the new columns. The last source is text or bytes without nulls.
+    Unless the session limits the bytes of an Arrow batch, this limits them to one slice.
     """
+    settings = rows.sparkSession.conf
+    if settings.get(_BATCH_BYTES_SETTING, None) is None:
+        # Each Python worker of a task holds a whole batch, and gains nothing from a larger one.
+        settings.set(_BATCH_BYTES_SETTING, str(SLICE_BYTES))
     fields = StructType.fromDDL(added)
     names = [spare_name(rows, f"source{at}") for at in range(len(sources))]
     rows = rows.withColumns(dict(zip(names, sources))).drop(*fields.names)
