@@ -144,7 +144,7 @@ class JaccardJoin:
                 "n_shingles",
                 found["list_id"].alias("lists"),
                 found["weight"].alias("weights"),
-                prefix["list_id"].alias("prefix"),
+                prefix.alias("prefix"),
                 F.slice(F.sort_array(found["least"]), 1, 2).alias("homes"),
             )
         )
@@ -195,29 +195,37 @@ class JaccardJoin:
         )
         return self._search(cells, among_members=False)
 
-    @staticmethod
-    def _visits(sets: DataFrame) -> DataFrame:
+    def _visits(self, sets: DataFrame) -> DataFrame:
         """Which set is searched in which segment.
 
         Of two sets on one list in different components, one is outside the list's largest
-        component. So the sets of that component stay at home.
+        component. So the sets of that component stay at home. So do those with too few shingles
+        from that list on to reach the overlap that even its smallest set requires.
         """
-        on_lists = sets.select("set_id", "segment", "component", F.explode("prefix").alias("list"))
-        largest = (
-            on_lists.groupBy("list", "component")
-            .count()
-            .groupBy("list")
-            .agg(F.count("*").alias("n"), F.max(F.struct("count", "component")).alias("largest"))
-            .where(F.col("n") > 1)
+        num, den = self._threshold.as_integer_ratio()
+        on_lists = sets.select("set_id", "n_shingles", "segment", "component", F.inline("prefix"))
+        mixed_lists = (
+            on_lists.groupBy("list_id", "component")
+            .agg(F.count("*").alias("n_sets"), F.min("n_shingles").alias("least_size"))
+            .groupBy("list_id")
+            .agg(
+                F.count("*").alias("n_components"),
+                F.min("least_size").alias("least_size"),
+                F.max(F.struct("n_sets", "component")).alias("largest"),
+            )
+            .where(F.col("n_components") > 1)
         )
-        contested = stage(join_back(on_lists, largest, "list"), "contested-lists")
+        both_sizes = F.col("n_shingles") + F.col("least_size")
+        has_enough = (num + den) * F.col("from_here") >= num * both_sizes
+        contested = join_back(on_lists, mixed_lists, "list_id").where(has_enough)
+        contested = stage(contested, "contested-lists")
         travellers = contested.where(F.col("component") != F.col("largest.component"))
-        hosts = contested.groupBy("list", "segment").agg(
+        hosts = contested.groupBy("list_id", "segment").agg(
             F.when(F.min("component") == F.max("component"), F.min("component")).alias("only")
         )
         return (
             travellers.drop("segment")
-            .join(hosts, "list")
+            .join(hosts, "list_id")
             .where(~F.col("only").eqNullSafe(F.col("component")))
             .select("set_id", "segment")
             .distinct()
