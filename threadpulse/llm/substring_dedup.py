@@ -49,6 +49,7 @@ from threadpulse.llm.hashing import RollingHash
 from threadpulse.llm.suffix_arrays import permuted_prefixes, suffix_array
 
 SHARD_BYTES = 2**20
+_LEAST_SHARDS_PER_CORE = 3
 
 # An anchor with more fragments than this is split by longer anchors.
 MAX_ANCHOR_FRAGMENTS = 1024
@@ -201,9 +202,11 @@ def _repeated_windows(
     is_crowded = F.col("n_fragments") > max_fragments if longer else F.lit(False)
     size = F.octet_length("data")
     n_bytes, n_crowded = variants.agg(F.sum(size), F.count_if(is_crowded)).first()
+    n_cores = texts.sparkSession.sparkContext.defaultParallelism
+    n_shards = max(n_parts(n_bytes, SHARD_BYTES), _LEAST_SHARDS_PER_CORE * n_cores)
     runs = (
         variants.where(~is_crowded)
-        .select(part_of(n_parts(n_bytes, SHARD_BYTES), "anchor").alias("shard"), "key", "data")
+        .select(part_of(n_shards, "anchor").alias("shard"), "key", "data")
         .groupBy("shard")
         .applyInArrow(lambda shard: _repeats_in_shard(shard, min_bytes), _RUNS)
         .union(variants.where(F.col("copies") > 1).select("key", F.lit(0), size - min_bytes + 1))
