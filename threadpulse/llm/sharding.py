@@ -26,7 +26,7 @@ HEADER_BYTES = 8
 _LOOSE_BLOCKS = 2
 
 # The rows of a group are numbered in this many independent pieces.
-_SALTS = 4096
+_SALTS = 1024
 
 _BUNDLED = "item binary, weight long, n_rows long, block long, part int, offset long"
 
