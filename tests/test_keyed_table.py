@@ -137,3 +137,31 @@ def test_a_write_lists_no_more_folders_after_a_long_history(make_table, batch, m
         return len(listed)
 
     assert entries_listed_after(100) + 10 > entries_listed_after(100 + 2 * 4096)
+
+
+def test_replaced_days_stay_replaced_when_folders_merge(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MERGE_FACTOR", 2)
+    store = Store(spark, str(tmp_path)).create()
+
+    def load(*days):
+        for day in days:
+            rows = [tables.comment(f"c{store.comments.n_writes()}", day * 86400)]
+            upkeep.load_comments(store, tables.frame(spark, "stored_comments", rows))
+
+    load(0, 1, 0, 1)
+    store.comments.replace_partitions(["1970-01-01"], store.comments.read().limit(0))
+    load(0, 1)
+    assert rows_of(store.comments.read(), "id") == [("c1",), ("c3",), ("c5",), ("c6",)]
+
+
+def test_compacting_rewrites_only_the_days_that_folders_share(spark, tmp_path):
+    store = Store(spark, str(tmp_path)).create()
+    for body, days in (("old", (0, 1)), ("new", (1, 2))):
+        rows = [tables.comment(f"c{day}", day * 86400, body=body) for day in days]
+        upkeep.load_comments(store, tables.frame(spark, "stored_comments", rows))
+    store.comments.compact()
+    table = store.comments.read()
+    assert rows_of(table, "id", "body") == [("c0", "old"), ("c1", "new"), ("c2", "new")]
+    assert "Exchange" not in plan_of(table)
+    unused = [Path(folder).name for folder in store.comments.unused_folders()]
+    assert unused == ["event_date=1970-01-02"] * 2

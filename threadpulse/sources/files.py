@@ -65,6 +65,19 @@ class Folder:
         finally:
             output.close()
 
+    def read_text(self, name: str) -> str:
+        """The content of a small file."""
+        stream = self._files.open(self._entry(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def delete(self, name: str) -> None:
+        """Delete an entry with all below it. This is only for what the caller itself wrote."""
+        if not self._files.delete(self._entry(name), True):
+            raise OSError(f"could not delete {name} from {self.path}")
+
     def move(self, name: str, target: Folder) -> None:
         """Move an entry to another folder of the same file system."""
         if not self._files.rename(self._entry(name), target._entry(name)):

@@ -2,8 +2,8 @@
 
 Each write is an ordinary Parquet folder that counts once Spark has marked it ``_SUCCESS``, and
 reading combines the rows of a key with a window or a sum. A write therefore costs only as much
-as its own rows, is never seen in part, and can be repeated safely after a failure. Nothing is
-overwritten or deleted, so a DataFrame read earlier keeps showing the table as it was then.
+as its own rows, is never seen in part, and can be repeated safely after a failure. No write
+touches another's files, so a DataFrame read earlier keeps showing the table as it was then.
 A table has one writer at a time.
 
 The folders lie in a tree by their numbers, and each write id has a note that names its folder.
@@ -16,7 +16,7 @@ import hashlib
 import re
 import uuid
 from collections import defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Collection, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 from urllib.parse import unquote
@@ -40,6 +40,7 @@ _SPANS = (2**18, 2**12, 2**6)
 
 _SCHEMA_FILE = "_schema.json"
 _WRITE_IDS = "_write_ids"
+_REPLACED = "_replaced_partitions"
 _SPAN_NAME = re.compile(r"span\d+=(?P<first>\d+)")
 _PART_NAME = re.compile(r"write=(?P<last>\d+)-(?P<first>\d+)-\w+")
 
@@ -92,6 +93,7 @@ class KeyedTable:
         self.schema = StructType.fromDDL(spec.columns)
         self._folder = Folder(spark, path)
         self.path = self._folder.path
+        self._written: set[_Part] = set()
 
     def create(self) -> KeyedTable:
         """Create the table if it is absent. An existing one is left alone."""
@@ -108,10 +110,17 @@ class KeyedTable:
         rows = self._scan(parts)
         if not self.spec.partition_by or len(parts) < 2:
             return self._combine(rows, parts)
-        shared = self._in_shared_partition(parts)
+        values = self._shared_partitions(parts)
+        if not values:
+            return rows.select(self.schema.names)
+        shared = self._in_partitions(values)
         settled = rows.where(~shared).select(self.schema.names)
         return settled.union(self._combine(rows.where(shared), parts))
 
+    def read_partitions(self, values: Collection[str]) -> DataFrame:
+        """The rows of these partitions. No file of another one is opened."""
+        return self.read().where(self._in_partitions(values))
+
     def every_version(self) -> DataFrame:
         """The stored rows without a shuffle, so a key that was written again may come again."""
         return self._scan(self._current()).select(self.schema.names)
@@ -129,10 +138,7 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, write_id: str | None = None) -> None:
         """Write ``rows``, which hold each key once. A ``write_id`` seen before is skipped."""
-        if write_id and self.has_write(write_id):
-            return
-        number = self._next_number(self._merge_small(self._current()))
-        self._write(rows, number, number, write_id)
+        self.replace_partitions((), rows, write_id)
 
     def has_write(self, write_id: str) -> bool:
         """Whether an upsert under this id was completed."""
@@ -150,6 +156,15 @@ class KeyedTable:
         """Make ``rows``, which hold each key once, the whole table."""
         self._write(rows, 1, self._next_number(self._current()))
 
+    def replace_partitions(
+        self, values: Collection[str], rows: DataFrame, write_id: str | None = None
+    ) -> None:
+        """Upsert ``rows``, and in the same write drop all that these partitions held before."""
+        if write_id and self.has_write(write_id):
+            return
+        number = self._next_number(self._merge_small(self._current()))
+        self._write(rows, number, number, write_id, values)
+
     def by_partition(self, rows: DataFrame) -> DataFrame:
         """Gather each quiet partition into one task, and split each busy one over several.
 
@@ -158,18 +173,41 @@ class KeyedTable:
         return rows.hint("rebalance", self.spec.partition_by) if self.spec.partition_by else rows
 
     def compact(self) -> None:
-        """Rewrite the table as one folder, which is then read without a shuffle."""
-        if len(self._current()) > 1:
-            self.replace(self.by_partition(self.read()))
+        """Rewrite what several folders share, so that reading shuffles no row."""
+        parts = self._current()
+        if len(parts) > 1 and not self.spec.partition_by:
+            self.replace(self.read())
+        elif shared := self._shared_partitions(parts):
+            self.replace_partitions(shared, self.by_partition(self.read_partitions(shared)))
 
     def unused_folders(self) -> list[str]:
         """Superseded folders, which a retention job may delete once older readers are done.
 
         The table forgets the ``write_id`` of a folder that is deleted.
         """
+        return sorted(f"{self.path}/{path}" for _, path in self._unused())
+
+    def delete_own_unused(self) -> list[str]:
+        """Delete the unused folders that this very object wrote, and return all others.
+
+        A DataFrame that was read before they fell out of use may fail afterwards.
+        """
+        for part, path in list(self._unused()):
+            if part in self._written:
+                self._folder.delete(path)
+        return self.unused_folders()
+
+    def _unused(self) -> Iterator[tuple[_Part, str]]:
+        """Superseded writes and replaced partitions, each with its path below the table."""
         current = self._current()
-        settled = [part for part in self._walk() if part.last < self._next_number(current)]
-        return sorted(f"{self.path}/{part.path}" for part in settled if part not in current)
+        holders = self._folders_by_partition(current)
+        for part in self._walk():
+            if part in current:
+                for value, name in self._partitions_in(part).items():
+                    if part.name not in holders.get(value, ()):
+                        yield part, f"{part.path}/{name}"
+            elif part.last < self._next_number(current):
+                yield part, part.path
 
     def _notes(self, write_id: str) -> Folder:
         label = hashlib.sha256(write_id.encode()).hexdigest()[:24]
@@ -214,38 +252,69 @@ class KeyedTable:
         if len(newest) < MERGE_FACTOR or len({part.last - part.first for part in newest}) > 1:
             return current
         rows = self.by_partition(self._combine(self._scan(newest), newest))
-        merged = self._write(rows, newest[0].first, newest[-1].last)
+        replaced = {value for part in newest for value in self._replaced_by(part)}
+        merged = self._write(rows, newest[0].first, newest[-1].last, replaced=replaced)
         return self._merge_small([*older, merged])
 
-    def _write(self, rows: DataFrame, first: int, last: int, write_id: str | None = None) -> _Part:
+    def _write(
+        self,
+        rows: DataFrame,
+        first: int,
+        last: int,
+        write_id: str | None = None,
+        replaced: Collection[str] = (),
+    ) -> _Part:
         part = _Part(f"write={last:012d}-{first:012d}-{uuid.uuid4().hex[:12]}", first, last)
         if write_id:
             self._notes(write_id).write_text(part.name, write_id)
+        if replaced:
+            self._folder.write_text(f"{part.path}/{_REPLACED}", "\n".join(sorted(replaced)))
         rows = rows.select(self.schema.names).to(self.schema)
         partitions = [self.spec.partition_by] if self.spec.partition_by else []
         if self.spec.newest_first:
             rows = rows.sortWithinPartitions(*partitions, F.desc(self.spec.newest_first))
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.partitionBy(*partitions).parquet(f"{self.path}/{part.path}")
+        writer.partitionBy(*partitions).mode("append").parquet(f"{self.path}/{part.path}")
+        self._written.add(part)
         return part
 
     def _scan(self, parts: list[_Part]) -> DataFrame:
         reader = self.spark.read.schema(f"{self.spec.columns}, write string")
         paths = [f"{self.path}/{part.path}" for part in parts]
-        return reader.option("basePath", self.path).parquet(*paths)
+        rows = reader.option("basePath", self.path).parquet(*paths)
+        for part in parts[1:]:
+            if replaced := self._replaced_by(part):
+                is_older = F.col("write") < part.name.removeprefix("write=")
+                rows = rows.where(~(is_older & self._in_partitions(replaced)))
+        return rows
+
+    def _replaced_by(self, part: _Part) -> list[str]:
+        """The partitions whose older rows a write dropped."""
+        note = f"{part.path}/{_REPLACED}"
+        has_note = self.spec.partition_by and self._folder.has(note)
+        return self._folder.read_text(note).splitlines() if has_note else []
+
+    def _partitions_in(self, part: _Part) -> dict[str, str]:
+        """The value of each partition that a write has rows in, with the name of its folder."""
+        prefix = f"{self.spec.partition_by}="
+        names = Folder(self.spark, f"{self.path}/{part.path}").names()
+        return {unquote(name[len(prefix) :]): name for name in names if name.startswith(prefix)}
 
     def _folders_by_partition(self, parts: list[_Part]) -> dict[str, list[str]]:
-        prefix, folders = f"{self.spec.partition_by}=", defaultdict(list)
+        folders = defaultdict(list)
         for part in parts:
-            for name in Folder(self.spark, f"{self.path}/{part.path}").names():
-                if name.startswith(prefix):
-                    folders[unquote(name.removeprefix(prefix))].append(part.name)
+            for value in self._replaced_by(part):
+                folders.pop(value, None)
+            for value in self._partitions_in(part):
+                folders[value].append(part.name)
         return dict(folders)
 
-    def _in_shared_partition(self, parts: list[_Part]) -> Column:
+    def _shared_partitions(self, parts: list[_Part]) -> list[str]:
         folders = self._folders_by_partition(parts)
-        shared = [value for value, names in folders.items() if len(names) > 1]
-        return F.col(self.spec.partition_by).cast("string").isin(shared)
+        return [value for value, names in folders.items() if len(names) > 1]
+
+    def _in_partitions(self, values: Collection[str]) -> Column:
+        return F.col(self.spec.partition_by).cast("string").isin(sorted(values))
 
     def _combine(self, rows: DataFrame, parts: list[_Part]) -> DataFrame:
         spec, names = self.spec, self.schema.names
