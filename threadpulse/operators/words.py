@@ -52,6 +52,12 @@ def repeated_words(totals: DataFrame) -> DataFrame:
     return repeated.select("*", mean_of_totals()).drop("n_scored", "score_sum")
 
 
+def vocabulary_sizes(totals: DataFrame) -> DataFrame:
+    """Per topic, the words used more than once (``n_words``) and their ``n_occurrences``."""
+    by_topic = repeated_words(totals).groupBy("subreddit")
+    return by_topic.agg(F.count("*").alias("n_words"), F.sum("frequency").alias("n_occurrences"))
+
+
 def nearby_pairs(comments: DataFrame, stop_words: WordList, reach: int = 1) -> DataFrame:
     """One row for each word and each of the ``reach`` words after it in a comment."""
     followers = F.slice("words", F.col("index") + 2, reach)

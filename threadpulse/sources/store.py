@@ -35,6 +35,16 @@ TRAFFIC = TableSpec(
     columns="subreddit string, n_messages bigint", key=("subreddit",), added=("n_messages",)
 )
 
+# What is kept of expired comments. The first job that needs this table creates it.
+ARCHIVE = TableSpec(
+    columns=(
+        "subreddit string, hour_start timestamp, n_comments bigint, n_positive bigint,"
+        " n_neutral bigint, n_negative bigint, n_scored bigint, score_sum double"
+    ),
+    key=("subreddit", "hour_start"),
+    added=("n_comments", "n_positive", "n_neutral", "n_negative", "n_scored", "score_sum"),
+)
+
 _OPTIONAL_COLUMNS = {
     "cleaned_body": "array<string>",
     "ng2_body": "array<string>",
@@ -63,7 +73,7 @@ def as_comment_rows(comments: DataFrame) -> DataFrame:
 
 
 class Store:
-    """A folder with the comments, word and traffic tables and the consumer's checkpoint."""
+    """A folder with the consumer's tables and checkpoint, and the archive of expired comments."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -72,6 +82,7 @@ class Store:
         self.words = KeyedTable(spark, f"{self.path}/words", WORDS)
         self.traffic = KeyedTable(spark, f"{self.path}/traffic", TRAFFIC)
         self.tables = (self.comments, self.words, self.traffic)
+        self.archive = KeyedTable(spark, f"{self.path}/archive", ARCHIVE)
         self.checkpoint = f"{self.path}/checkpoint"
 
     def create(self) -> Store:
