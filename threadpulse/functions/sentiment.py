@@ -15,6 +15,9 @@ NEUTRAL_BAND = 0.05
 # How slowly the score approaches -1 and 1 as valence adds up.
 SATURATION = 15
 
+# A score has four decimals, so this multiple of it is a whole number.
+SCALE = 10_000
+
 
 def squash(valence: Column) -> Column:
     """A sum of valences as a score between -1 and 1, with four decimals."""
@@ -55,6 +58,11 @@ def score_totals() -> list[Column]:
     ]
 
 
+def scaled_score() -> Column:
+    """``sentiment_score`` in whole ten-thousandths, whose sums are exact."""
+    return F.rint(F.col("sentiment_score") * SCALE).cast("long")
+
+
 def mean_of_totals() -> Column:
     """``mean_sentiment`` of a row that holds :func:`score_totals`; null if nothing was scored."""
     return F.try_divide("score_sum", "n_scored").alias("mean_sentiment")

@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from threadpulse.functions.counts import n_comments
 from threadpulse.functions.sentiment import mean_sentiment
 from threadpulse.jobs import producer, upkeep
-from threadpulse.operators.messages import FIELDS
+from threadpulse.jobs.topic_dashboards import TopicDashboards
+from threadpulse.operators.messages import COMMENT_KEY, FIELDS
 from threadpulse.operators.panels import topic_headlines
 from threadpulse.operators.scoring import Scorer
-from threadpulse.operators.words import repeated_words
+from threadpulse.operators.words import repeated_words, vocabulary_sizes
 from threadpulse.plans import sql_parts as sql
 from threadpulse.session import scratch_folder
 from threadpulse.sources.bus import Bus, FolderBus
@@ -54,6 +54,15 @@ def ingest_with_rules(spark: SparkSession, data_dir: str, output: str | None = N
     return _scored_comments(store)
 
 
+def consume_out_of_the_box(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Run the consumer on messages and topics alone, scoring with the built-in English lists."""
+    data, store = Dataset(spark, data_dir), Store(spark, output or scratch_folder(spark, "store"))
+    comments = Consumer(replay.as_bus(data), data.topic_file, store).run().comments.read()
+    return comments.select(*COMMENT_KEY, "subreddit", "body", "sentiment_score", "sentiment_tag")
+
+
 def ingest_word_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the bus into the running table of word frequency and mean sentiment per topic."""
     data = Dataset(spark, data_dir)
@@ -78,11 +87,7 @@ def run_consumer(
     outputs = ("comments", "words", "console") if echo else ("comments", "words")
     store = _consume(data, replay.as_bus(data), output, *outputs)
     comments = store.comments.read().groupBy("subreddit").agg(n_comments(), mean_sentiment())
-    words = (
-        repeated_words(store.words.read())
-        .groupBy("subreddit")
-        .agg(F.count("*").alias("n_words"), F.sum("frequency").alias("n_occurrences"))
-    )
+    words = vocabulary_sizes(store.words.read())
     return comments.join(words, "subreddit", "left").fillna(0, ["n_words", "n_occurrences"])
 
 
@@ -134,3 +139,46 @@ SELECT subreddit, count(*) AS n_comments, {sql.N_USERS} AS n_users,
        avg(sentiment_score) AS mean_sentiment, top_word
 FROM scored LEFT JOIN leaders USING (subreddit) GROUP BY subreddit, top_word
 """
+
+
+def live_dashboard(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Consume the bus, refresh every topic's dashboard after each batch, and show the last one.
+
+    The whole series, the feed and the top words are written too, below ``output``/dashboards.
+    """
+    data, output = Dataset(spark, data_dir), output or scratch_folder(spark, "live")
+    store = Store(spark, f"{output}/store")
+    dashboards = TopicDashboards(store, f"{output}/dashboards")
+    inputs = replay.as_bus(data), data.topic_file, store, data.scorer, data.stop_words
+    Consumer(*inputs, after_batch=dashboards.refresh).run()
+    # An empty bus brings no batch, and so no refresh.
+    dashboards.refresh()
+    return dashboards.panels()
+
+
+LIVE_DASHBOARD_SQL = f"""
+WITH {sql.KEPT}, {sql.latest("kept")}, {sql.scored("latest")}, {sql.ALL_TAGS}, shown AS (
+    SELECT subreddit, author, created, {sql.tag()} AS tag,
+           (sentiment_score * 10000)::BIGINT AS points,
+           max(created) OVER (PARTITION BY subreddit) AS newest
+    FROM scored
+), totals AS (
+    SELECT subreddit, 'kpi' AS panel, NULL::BIGINT AS start, NULL::VARCHAR AS tag, count(*) AS n,
+           sum(points) AS points, {sql.N_USERS} AS n_users
+    FROM shown GROUP BY subreddit
+    UNION ALL
+    SELECT subreddit, 'tags', NULL, tag, count(points), sum(points), NULL
+    FROM (SELECT DISTINCT subreddit, all_tags.tag FROM shown, all_tags)
+    LEFT JOIN shown USING (subreddit, tag) GROUP BY subreddit, tag
+    UNION ALL
+    SELECT subreddit, 'seconds', created, NULL, count(*), sum(points), NULL
+    FROM shown WHERE newest - created <= 31 GROUP BY subreddit, created
+    UNION ALL
+    SELECT subreddit, 'minutes', created // 60 * 60, tag, count(*), sum(points), NULL
+    FROM shown WHERE newest // 60 - created // 60 <= 30 GROUP BY 1, 3, 4
+), means AS (SELECT *, points / (10000 * n) AS mean FROM totals)
+SELECT subreddit, panel, {sql.timestamp("start")} AS bucket_start,
+       coalesce(tag, {sql.tag("mean")}) AS sentiment_tag, n AS n_comments, mean AS mean_sentiment,
+       n_users, if(panel = 'kpi', round_even(points / (100 * n), 0) / 100, NULL) AS shown_score
+FROM means
+"""

@@ -7,7 +7,7 @@ and after a restart the outputs that already have the batch skip it.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from contextlib import nullcontext
 from dataclasses import dataclass
 from functools import partial
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from threadpulse.operators.context_rules import PhraseScorer
 from threadpulse.operators.dictionaries import WordList
 from threadpulse.operators.messages import latest_versions, usable
 from threadpulse.operators.scoring import Scorer
@@ -25,6 +26,7 @@ from threadpulse.sources.bus import Bus, StartFrom
 from threadpulse.sources.mirror import Mirror
 from threadpulse.sources.store import Store, as_comment_rows
 from threadpulse.sources.topics import read_topics
+from threadpulse.sources.word_lists import default_lexicon, default_modifiers, default_stop_words
 from threadpulse.streaming.runner import run_to_end, start_batches
 
 OUTPUTS = ("comments", "words", "traffic", "console")
@@ -43,22 +45,30 @@ class Consumer:
 
     The topic file is read at each start. Topics added to it begin where the checkpoint stands.
     A ``mirror`` is sent the current rows of the comments and words that a batch touched.
+    ``after_batch`` is called once all outputs have a batch, and again if that batch is retried.
+    Without a ``scorer`` or ``stop_words``, the full rules and the built-in English lists apply.
     """
 
     bus: Bus
     topic_file: str
     store: Store
-    scorer: Scorer
-    stop_words: WordList
+    scorer: Scorer | None = None
+    stop_words: WordList | None = None
     outputs: Sequence[str] = ("comments", "words")
     start_from: StartFrom = "earliest"
     mirror: Mirror | None = None
+    after_batch: Callable[[], object] | None = None
 
     def __post_init__(self) -> None:
         if not self.outputs or not set(self.outputs) <= set(OUTPUTS):
             raise ValueError(f"outputs must be some of {OUTPUTS}, not {self.outputs!r}")
         if self.start_from not in ("earliest", "latest"):
             raise ValueError(f"start_from must be earliest or latest, not {self.start_from!r}")
+        spark = self.store.spark
+        if self.scorer is None:
+            self.scorer = PhraseScorer(default_lexicon(spark), default_modifiers(spark))
+        if self.stop_words is None:
+            self.stop_words = WordList(default_stop_words(spark), "word")
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Create the tables if they are absent, and start or resume the query."""
@@ -85,6 +95,8 @@ class Consumer:
         writes = [partial(writers[output], scored, write_id) for output in set(self.outputs)]
         with cached(scored) if len(writes) > 1 or self.mirror else nullcontext():
             side_by_side(batch.sparkSession, writes)
+        if self.after_batch:
+            self.after_batch()
 
     def _write_comments(self, scored: DataFrame, write_id: str) -> None:
         table, rows = self.store.comments, as_comment_rows(latest_versions(scored))

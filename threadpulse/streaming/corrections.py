@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from threadpulse.functions.sentiment import SCALE, scaled_score
 from threadpulse.functions.times import MINUTE, floor_time
 from threadpulse.operators.dictionaries import WordList
 from threadpulse.operators.messages import COMMENT_KEY, usable
@@ -105,7 +106,6 @@ class CorrectedWords(CorrectedCounts):
     Scores are added as whole ten-thousandths, so taking a version back leaves no residue.
     """
 
-    SCALE = 10_000
     SPEC = TableSpec(
         columns="ngram string, frequency bigint, scaled_sum bigint",
         key=("ngram",),
@@ -117,7 +117,7 @@ class CorrectedWords(CorrectedCounts):
         self.stop_words = stop_words
 
     def count(self, changes: DataFrame) -> DataFrame:
-        scaled = F.col("sign") * F.rint(F.col("sentiment_score") * self.SCALE).cast("long")
+        scaled = F.col("sign") * scaled_score()
         return (
             occurrences(changes, self.stop_words, "sign", scaled.alias("scaled"))
             .groupBy("ngram")
@@ -125,6 +125,6 @@ class CorrectedWords(CorrectedCounts):
         )
 
     def read(self) -> DataFrame:
-        mean = F.col("scaled_sum") / F.col("frequency") / self.SCALE
+        mean = F.col("scaled_sum") / F.col("frequency") / SCALE
         repeated = self.table.read().where(F.col("frequency") > 1)
         return repeated.select("ngram", "frequency", mean.alias("mean_sentiment"))
