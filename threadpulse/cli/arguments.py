@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from argparse import ArgumentParser
+from datetime import datetime
 
 from threadpulse.cli import commands
 from threadpulse.cli.inputs import RULE_SCORERS
@@ -11,10 +12,12 @@ OPTIONS = {
     "name": {"help": "the query to run"},
     "table": {"choices": [*commands.LIVE_FROM_COMMENTS, *commands.LIVE_FROM_BUS]},
     "--batch-size": {"type": int, "help": "most files, or Kafka messages, in one micro-batch"},
+    "--before": {"type": datetime.fromisoformat, "help": "a time in UTC, such as 2024-03-08T18:30"},
     "--bus": {"help": "a shared folder, or kafka://HOST:PORT[,HOST:PORT]/TOPIC"},
     "--checkpoint": {"help": "a folder that remembers which crawled files were sent"},
     "--comments": {"help": "scored comments, as Parquet"},
     "--crawl": {"help": "crawled comments, as Parquet"},
+    "--dashboards": {"help": "a folder in which to keep every topic's dashboard current"},
     "--data": {"help": "the folder of input tables"},
     "--echo": {"action": "store_true", "help": "show scored comments on the console too"},
     "--every": {"help": "keep running at this interval, such as '1 second'"},
@@ -43,7 +46,7 @@ COMMANDS = {
     commands.publish: ("--crawl --topics --bus", "--checkpoint --every"),
     commands.consume: (
         "--bus --topics --store",
-        f"{_SCORING} --stop-words --start-from --echo --mirror {_STREAMING}",
+        f"{_SCORING} --stop-words --start-from --echo --mirror --dashboards {_STREAMING}",
     ),
     commands.dashboard: ("--output", "--store --comments --words --topic --feed-length --pause"),
     commands.live: (
@@ -56,6 +59,8 @@ COMMANDS = {
     commands.rescore: ("--store", _SCORING),
     commands.tokenize: ("--store", "--stop-words"),
     commands.recount: ("--store", "--stop-words"),
+    commands.purge: ("--store --messages", "--stop-words"),
+    commands.expire: ("--store --before", ""),
     commands.compact: ("--store", ""),
     commands.query: ("--data", "name --output"),
     commands.queries: ("", ""),

@@ -9,10 +9,11 @@ from functools import partial
 from pyspark.sql import functions as F
 
 from threadpulse.cli.inputs import Inputs, UsageError
-from threadpulse.jobs import producer, upkeep
+from threadpulse.jobs import producer, removal, upkeep
 from threadpulse.jobs.dashboard import refresh
 from threadpulse.jobs.live_dashboard import LiveDashboard
 from threadpulse.jobs.quarantine import sort_messages
+from threadpulse.jobs.topic_dashboards import TopicDashboards
 from threadpulse.plans.catalog import all_queries
 from threadpulse.sources.bus import stream_folder
 from threadpulse.sources.dataset import SCHEMAS
@@ -66,6 +67,7 @@ def consume(inputs: Inputs) -> None:
         ("comments", "words", "console") if options.echo else ("comments", "words"),
         options.start_from,
         inputs.mirror,
+        TopicDashboards(inputs.store, options.dashboards).refresh if options.dashboards else None,
     ).run(options.every)
 
 
@@ -138,8 +140,21 @@ def recount(inputs: Inputs) -> None:
     upkeep.rebuild_words(inputs.store, inputs.stop_words)
 
 
+def purge(inputs: Inputs) -> None:
+    """Drop deleted comments and their words, and print the old folders that still hold them."""
+    messages = inputs.table("messages", "bus_messages")
+    for folder in removal.purge_deleted(inputs.store, messages, inputs.stop_words):
+        print(folder)
+
+
+def expire(inputs: Inputs) -> None:
+    """Replace old comments by hourly summaries, and print the folders no longer needed."""
+    for folder in removal.expire(inputs.store, inputs.options.before):
+        print(folder)
+
+
 def compact(inputs: Inputs) -> None:
-    """Rewrite each table of the store as one folder, and print the folders no longer needed."""
+    """Merge the rows that were written more than once, and print the folders no longer needed."""
     for table in inputs.store.tables:
         table.compact()
         for folder in table.unused_folders():
