@@ -84,6 +84,10 @@ def test_no_link_is_lost_and_one_row_of_each_group_stays(spark):
     pairs = ((ROWS[i][0], ROWS[j][0]) for i, j in links if sets[i] != sets[j])
     expected = {tuple(sorted((set_of[a], set_of[b]))) for a, b in pairs}
     assert sorted(map(tuple, join.links().collect())) == sorted(expected)
+    degrees = Counter(at for link in links for at in link)
+    assert corpus.bag(join.link_counts().collect(), "doc_id", "n_links") == Counter(
+        (doc_id, degrees[at]) for at, (doc_id, _) in enumerate(ROWS)
+    )
 
     rows = join.drop_near_copies().collect()
     assert corpus.kept_their_clashes(rows)

@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from threadpulse.functions.arrays import both_ways
 from threadpulse.llm.batches import Ragged, from_lists
 from threadpulse.llm.components import components
 from threadpulse.llm.divide_skip import Segment
@@ -94,6 +95,20 @@ class JaccardJoin:
         found = self._search_across(apart)
         return found.select(F.least("a", "b"), F.greatest("a", "b")).toDF("a", "b").distinct()
 
+    def link_counts(self) -> DataFrame:
+        """``doc_id`` and ``n_links`` of each row: how many other rows it is linked with.
+
+        Copies are counted, not paired. Repeated rows link with each other, wordless ones with none.
+        """
+        rows = self.membership()
+        with_words = rows.where(F.col("set_id").isNotNull())
+        sizes = stage(with_words.groupBy("set_id").count(), "set-sizes")
+        ends = self.links().select(both_ways("a", "b").alias("set_id", "partner"))
+        similar = ends.join(sizes.toDF("partner", "count"), "partner").select("set_id", "count")
+        per_set = similar.union(sizes).groupBy("set_id").agg((F.sum("count") - 1).alias("n_links"))
+        wordless = rows.where(F.col("set_id").isNull()).select("doc_id", F.lit(0))
+        return join_back(with_words, per_set, "set_id").select("doc_id", "n_links").union(wordless)
+
     def components(self) -> DataFrame:
         """``doc_id``, ``n_shingles`` and ``component_id``, the least id that links lead to.
 
