@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from tests.llm import corpus
-from threadpulse.llm import queries
+from threadpulse.llm import neighbours, queries
 from threadpulse.llm.neighbours import LearnedIndex
 from threadpulse.llm.router import balanced_parts
 
@@ -79,6 +79,18 @@ def test_a_third_of_the_rows_may_be_one_vector(spark):
     assert [row.vec_id for row in found.collect()] == [0, 3, 9, 12]
 
 
+def test_copies_are_thinned_out_without_changing_an_answer(spark):
+    ids = [0] * 50 + [1, 1, *range(2, 300)]
+    rows = spark.createDataFrame([(vec_id, [1.0, 2.0]) for vec_id in ids], SCHEMA).checkpoint()
+    index = LearnedIndex(rows)
+    contenders = neighbours._contenders(index.rows, 3).collect()
+    assert sorted(row.vec_id for row in contenders) == [0, 0, 0, 1, 1, 2, 3]
+    answers = defaultdict(list)
+    for row in index.search(rows, 3).orderBy("rank").collect():
+        answers[row.query_id].append(row.vec_id)
+    assert answers == {query: [other for other in ids if other != query][:3] for query in ids}
+
+
 @pytest.mark.parametrize("given", [[], [(0, [1.0])]])
 def test_tables_without_a_candidate(spark, given):
     rows = spark.createDataFrame(given, SCHEMA)

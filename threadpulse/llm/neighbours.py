@@ -100,6 +100,24 @@ def _best(hits: DataFrame, k: int) -> DataFrame:
     )
 
 
+def _contenders(rows: DataFrame, k: int) -> DataFrame:
+    """The indexed rows that can be among some query's ``k`` nearest.
+
+    Equal vectors tie, so only their ``k`` least ids can win, or one more if the query has one of
+    those. Without this, a group of copies would be compared with each query among them.
+    """
+    by_id = Window.partitionBy("part", "vector").orderBy("vec_id")
+    occurrences = F.sequence(F.lit(1), F.least("count", F.lit(k)))
+    return (
+        rows.groupBy("vec_id", "part", "vector")
+        .count()
+        .withColumn("place", F.dense_rank().over(by_id))
+        .where(F.col("place") <= k + 1)
+        .withColumn("occurrence", F.explode(occurrences))
+        .select(rows.columns)
+    )
+
+
 def _sample(rows: DataFrame, n: int, seed: int) -> pa.Table:
     return sample_of(rows, n, F.lit(seed), "vec_id", "vector").toArrow()
 
@@ -140,7 +158,6 @@ class LearnedIndex:
                 yield batch.append_column("part", pa.array(parts))
 
         self.rows = stage(rows.mapInArrow(assign, f"{_VECTORS}, part long"), "vector-index")
-        self._part_sizes = self._count_by_part(self.rows)
 
     def _count_by_part(self, rows: DataFrame) -> np.ndarray:
         counts = np.zeros(self.router.n_parts, np.int64)
@@ -178,7 +195,8 @@ class LearnedIndex:
         than ``n_probes`` parts if these hold too few rows.
         """
         n_probes = n_probes or self.probes_for(queries, k)
-        router, part_sizes = self.router, self._part_sizes
+        rows = stage(_contenders(self.rows, k), "contenders")
+        router, part_sizes = self.router, self._count_by_part(rows)
 
         def route(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -197,7 +215,7 @@ class LearnedIndex:
 
         # A part's rows are cut into slices and its visitors into shifts; each two meet in a cell.
         n_slices, n_shifts = per_part(part_sizes), per_part(self._count_by_part(visits))
-        rows = self.rows.withColumn("slice", part_of(n_slices, "vec_id"))
+        rows = rows.withColumn("slice", part_of(n_slices, "vec_id"))
         rows = rows.withColumn("shift", F.explode(F.sequence(F.lit(0), n_shifts - 1)))
         visits = visits.withColumn("shift", part_of(n_shifts, "query_key"))
         visits = visits.withColumn("slice", F.explode(F.sequence(F.lit(0), n_slices - 1)))
