@@ -23,6 +23,40 @@ def test_held_out_labels_are_predicted(spark, samples):
     assert kept[1] > 0.98 and kept[0] < 0.1
 
 
+def kept_ids(docs, labels):
+    verdicts = resampling.select_like_labelled(docs, labels, columns=["doc_id"])
+    return {row.doc_id for row in verdicts.where("selected").collect()}
+
+
+@pytest.fixture(scope="module")
+def filtered(spark, sample_dir):
+    docs = read_table(spark, sample_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, sample_dir, "labels")
+    return docs, labels, kept_ids(docs, labels)
+
+
+def test_a_clean_input_loses_nothing(filtered):
+    docs, labels, clean = filtered
+    assert kept_ids(docs.where(F.col("doc_id").isin(clean)), labels) == clean
+
+
+@pytest.mark.parametrize("only_clean", [False, True])
+def test_unlabelled_junk_in_a_third_of_the_rows_changes_no_verdict(spark, filtered, only_clean):
+    docs, labels, clean = filtered
+    docs = docs.where(F.col("doc_id").isin(clean)) if only_clean else docs
+    # The spam is made up for the test.
+    junk = [(10**6 + at, "BUY!! NOW!! " * 90) for at in range(docs.count() // 2)]
+    assert kept_ids(docs.union(corpus.frame(spark, junk)), labels) == clean
+
+
+def test_copies_count_once_in_both_models(spark):
+    def ratios(n_rows, targets):
+        docs = corpus.frame(spark, [(at, corpus.prose(at % 3, 50)) for at in range(n_rows)])
+        return resampling.fit_log_ratios(docs, docs.where(F.col("doc_id").isin(targets)))
+
+    assert (ratios(3, [0]) == ratios(8, [3, 6])).all()
+
+
 def test_rows_are_drawn_in_proportion_to_their_weights(spark):
     log_weight = F.when(F.col("id") % 2 == 0, math.log(3)).otherwise(0.0)
     rows = spark.range(200_000).select(F.col("id").alias("doc_id"), log_weight.alias("log_weight"))

@@ -2,7 +2,8 @@
 
 Two generative models over hashed words and word pairs are fitted: one to examples of the wanted
 text, one to the whole raw corpus. A document's importance weight is the ratio of its likelihoods,
-and Gumbel top-k draws documents without replacement in proportion to their weights.
+and Gumbel top-k draws documents without replacement in proportion to their weights. Both models
+count each distinct text once, so copies of a text change no weight.
 """
 
 from __future__ import annotations
@@ -36,7 +37,11 @@ _STRIPE_BUCKETS = 1024
 # The search for the k-th key narrows its range by this factor in each pass.
 _HISTOGRAM_BINS = 4096
 
-_RANK_ERROR = 1e-4
+# Texts with copies are marked in a broadcast bitmap of at most so many 64-bit words.
+_BITMAP_WORDS = 2**19
+
+# Fewer good examples than this do not show how far the weights of good texts spread.
+_LEAST_EXAMPLES = 30
 
 
 def _ngram_buckets(texts: pa.Array, n_buckets: int) -> tuple[np.ndarray, np.ndarray]:
@@ -88,6 +93,35 @@ def _bucket_counts(texts: DataFrame, n_buckets: int) -> np.ndarray:
     return table.reshape(-1, 2)[:n_buckets]
 
 
+def _distinct_texts(docs: DataFrame, example_ids: DataFrame) -> DataFrame:
+    """Each ``text`` once, with ``is_target`` if any row of it has one of these distinct ids.
+
+    Only texts that a bitmap of repeated hashes marks are shuffled and compared.
+    """
+    texts = docs.select("doc_id", whole_text().alias("text")).withColumn("hash", F.xxhash64("text"))
+    place = {"word": F.pmod(F.shiftright("hash", 6), _BITMAP_WORDS), "bit": F.pmod("hash", 64)}
+    repeated = texts.groupBy("hash").count().where(F.col("count") > 1).withColumns(place)
+    bitmap = repeated.groupBy("word").agg(F.expr("bit_or(shiftleft(1L, int(bit)))").alias("bits"))
+    marked = (
+        texts.withColumns(place)
+        .join(F.broadcast(stage(bitmap, "repeated-hashes")), "word", "left")
+        .join(F.broadcast(example_ids.withColumn("listed", F.lit(True))), "doc_id", "left")
+        .withColumn("is_target", F.col("listed").isNotNull())
+    )
+    may_repeat = F.getbit("bits", F.col("bit").cast("int")).eqNullSafe(1)
+    folded = marked.where(may_repeat).groupBy("text").agg(F.max("is_target"))
+    return marked.where(~may_repeat).select("text", "is_target").union(folded)
+
+
+def _example_ids(target_ids: DataFrame, max_labels: int) -> DataFrame:
+    return sample_of(target_ids.select("doc_id").distinct(), max_labels, "doc_id")
+
+
+def _log_ratios(counts: np.ndarray) -> np.ndarray:
+    target, raw = counts[:, 1], counts.sum(axis=1)
+    return np.log1p(target) - np.log1p(raw * (target.sum() / max(raw.sum(), 1)))
+
+
 def fit_log_ratios(
     docs: DataFrame, target_ids: DataFrame, n_buckets: int = N_BUCKETS, max_labels: int = MAX_LABELS
 ) -> np.ndarray:
@@ -97,16 +131,16 @@ def fit_log_ratios(
     ``target_ids``. Both models get the same share of uniform smoothing. Without any target text
     all ratios are zero.
     """
-    examples = sample_of(target_ids.select("doc_id").distinct(), max_labels, "doc_id")
-    examples = examples.withColumn("listed", F.lit(True))
-    texts = (
-        docs.select("doc_id", whole_text().alias("text"))
-        .join(F.broadcast(examples), "doc_id", "left")
-        .withColumn("is_target", F.col("listed").isNotNull())
-    )
-    counts = _bucket_counts(texts, n_buckets)
-    target, raw = counts[:, 1], counts.sum(axis=1)
-    return np.log1p(target) - np.log1p(raw * (target.sum() / max(raw.sum(), 1)))
+    texts = _distinct_texts(docs, _example_ids(target_ids, max_labels))
+    return _log_ratios(_bucket_counts(texts, n_buckets))
+
+
+def _passage_weights(rows: np.ndarray, log_ratios: np.ndarray, n_texts: int) -> pa.Array:
+    """Each text's log weight, from the row and log ratio of every n-gram."""
+    n_ngrams = np.bincount(rows, minlength=n_texts)
+    sums = np.bincount(rows, log_ratios, minlength=n_texts)
+    scaled = sums * PASSAGE_NGRAMS / np.maximum(n_ngrams, _LEAST_EVIDENCE)
+    return pa.array(scaled, mask=n_ngrams == 0)
 
 
 def weigh(docs: DataFrame, log_ratios: np.ndarray) -> DataFrame:
@@ -115,14 +149,26 @@ def weigh(docs: DataFrame, log_ratios: np.ndarray) -> DataFrame:
 
     def log_weights(texts: pa.Array) -> list[pa.Array]:
         buckets, rows = _ngram_buckets(texts, len(shared.value))
-        n_ngrams = np.bincount(rows, minlength=len(texts))
-        sums = np.bincount(rows, shared.value[buckets], minlength=len(texts))
-        scaled = sums * PASSAGE_NGRAMS / np.maximum(n_ngrams, _LEAST_EVIDENCE)
-        return [pa.array(scaled, mask=n_ngrams == 0)]
+        return [_passage_weights(rows, shared.value[buckets], len(texts))]
 
     return add_columns(docs, "log_weight double", log_weights, whole_text())
 
 
+def _weigh_held_out(examples: DataFrame, counts: np.ndarray) -> DataFrame:
+    """Add the ``log_weight`` that each target text gets from a target model fitted without it."""
+    shared = examples.sparkSession.sparkContext.broadcast((counts[:, 1], counts.sum(axis=1)))
+
+    def log_weights(texts: pa.Array) -> list[pa.Array]:
+        target, raw = shared.value
+        buckets, rows = _ngram_buckets(texts, len(raw))
+        _, at, own = np.unique(rows * len(raw) + buckets, return_inverse=True, return_counts=True)
+        scales = (target.sum() - np.bincount(rows)) / max(raw.sum(), 1)
+        ratios = np.log1p(target[buckets] - own[at]) - np.log1p(raw[buckets] * scales[rows])
+        return [_passage_weights(rows, ratios, len(texts))]
+
+    return add_columns(examples, "log_weight double", log_weights, whole_text())
+
+
 def kth_largest(rows: DataFrame, column: str, k: int) -> float | None:
     """The exact k-th largest of finite values, or the least if there are fewer; None if none.
 
@@ -158,19 +204,25 @@ def gumbel_top_k(weighted: DataFrame, k: int, seed: int = 0) -> DataFrame:
     return keyed.withColumn("selected", F.coalesce(reaches, F.lit(False)))
 
 
-def _number_of_good(weighted: DataFrame, n_good_labels: int, n_labels: int) -> int:
-    """How many documents are good, if the labelled ones are a fair sample.
+def _separating_cut(held_out: DataFrame) -> float:
+    """The ``log_weight`` that puts the fewest rows on the wrong side for their ``is_good``.
 
-    The labels tell their share only within two standard errors. Of that range, the point halfway
-    in weight is taken, which falls between the good and the bad if there is a gap.
+    It lies in the middle of the widest such gap. If no bad rows lie below the good ones, it lies
+    as far under the least weight as the weights spread, so that only clear outliers fall below.
+    Weights are binned by whole units, which is finer than the Gumbel noise.
     """
-    share = n_good_labels / n_labels if n_labels else 1.0
-    if share in (0, 1):
-        return round(share * weighted.count())
-    error = 2 * math.sqrt(share * (1 - share) / n_labels)
-    ends = np.clip([1 - share - error, 1 - share + error], 0, 1).tolist()
-    middle = sum(weighted.approxQuantile("log_weight", ends, _RANK_ERROR)) / 2
-    return weighted.where(F.col("log_weight") >= middle).count()
+    weight, is_good = F.col("log_weight"), F.col("is_good")
+    bins = held_out.where(weight.isNotNull()).groupBy(F.floor(weight))
+    bins = bins.agg(F.min(weight), F.max(weight), F.count_if(is_good), F.count_if(~is_good))
+    _, lows, highs, good, bad = np.array(sorted(bins.collect()), float).reshape(-1, 5).T
+    if not good.any():
+        return math.inf if bad.any() else -math.inf
+    # How many errors a cut above each bin but the last saves, against keeping all.
+    saved = np.cumsum(bad - good)[:-1]
+    if saved.max(initial=0) == 0:
+        return float(2 * lows[0] - highs[-1]) if good.sum() >= _LEAST_EXAMPLES else -math.inf
+    best = np.where(saved == saved.max(), lows[1:] - highs[:-1], 0).argmax()
+    return float(highs[best] + lows[best + 1]) / 2
 
 
 def select_like_labelled(
@@ -184,18 +236,30 @@ def select_like_labelled(
     """Resample towards the documents that ``labels`` gives a ``quality`` of 1.
 
     Returns ``columns`` (all by default; ``doc_id`` must be one), ``log_weight``, ``sample_key`` and
-    ``selected``. Without a ``share`` to select, as many are drawn as the labels suggest are good,
-    which makes this a filter. Labels with a null id or quality are ignored, and without labels
+    ``selected``. Without a ``share`` to select, this is a filter: it learns the weight that parts
+    held-out good from bad labelled documents, and draws as many as reach that weight.
+
+    Labels with a null id or quality are ignored. If no label is bad or no document is labelled,
     every document that has words is selected. A null, empty or blank text never is.
     """
-    labels = labels.where(F.col("doc_id").isNotNull())
-    is_good = F.col("quality") == 1
-    weighted = weigh(docs, fit_log_ratios(docs, labels.where(is_good), max_labels=max_labels))
+    labels = labels.select("doc_id", (F.col("quality") == 1).alias("is_good")).dropna()
+    present = stage(labels.join(docs.select("doc_id"), "doc_id", "left_semi"), "labels")
+    example_ids = stage(_example_ids(present.where("is_good"), max_labels), "examples")
+    texts = _distinct_texts(docs, example_ids)
+    counts = _bucket_counts(texts, N_BUCKETS)
+    weighted = weigh(docs, _log_ratios(counts))
     if columns is not None:
         weighted = weighted.select(*columns, "log_weight")
     weighted = stage(weighted, "weights")
-    if share is None:
-        k = _number_of_good(weighted, *labels.agg(F.count_if(is_good), F.count("quality")).first())
-    else:
+    if share is not None:
         k = round(share * weighted.count())
+    elif labels.where(~F.col("is_good")).isEmpty():
+        k = weighted.count()
+    else:
+        unseen = present.join(example_ids, "doc_id", "left_anti")
+        unseen = unseen.join(weighted.select("doc_id", "log_weight"), "doc_id").drop("doc_id")
+        examples = _weigh_held_out(texts.where("is_target"), counts).drop("text")
+        # Copies have equal weights, so they count once here too.
+        cut = _separating_cut(unseen.union(examples).distinct())
+        k = weighted.where(F.col("log_weight") >= cut).count()
     return gumbel_top_k(weighted, k, seed)
