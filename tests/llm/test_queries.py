@@ -44,6 +44,15 @@ def test_a_report_equals_its_sql(spark, folder, query, sql):
     assert Counter(map(tuple, query(spark, folder).collect())) == expected
 
 
+def test_near_copies_count_every_link_of_a_large_group(spark, tmp_path):
+    group = [(at, f"{corpus.prose(1, 60)} page{at % 1200}") for at in range(1300)]
+    docs = corpus.frame(spark, [*group, (2000, corpus.prose(2, 60)), (2001, None)])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    rows = queries.near_copies(spark, str(tmp_path)).collect()
+    expected = {(0, 1299): 1300, (2000, 0): 1, (2001, 0): 1}
+    assert corpus.bag(rows, "component_id", "n_links") == expected
+
+
 def test_shards_report_sizes_and_checksums(spark, folder, texts):
     rows = queries.balanced_shards(spark, folder).collect()
     assert corpus.bag(rows, "doc_id", "size", "text_crc32", "law", "grown_shard") == Counter(

@@ -6,6 +6,8 @@ searched in every segment where a member has one of its shortest lists, which mi
 
 A large group of near copies would make that quadratic. So for components, members first search
 their own segments. Whatever is connected by then need not be compared, and only the rest travels.
+Counting links does need every pair. There a task takes all its overlaps from one matrix product,
+and returns a sum for each set in place of the pairs.
 
 Words are separated by ASCII white space, with A to Z in lower case. A text with fewer words than
 a shingle has its whole sequence as one. A null or wordless text has none and links with nothing.
@@ -21,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadpulse.functions.arrays import both_ways
-from threadpulse.llm.batches import Ragged, from_lists
+from threadpulse.llm.batches import Ragged, from_lists, row_numbers
 from threadpulse.llm.components import components
 from threadpulse.llm.divide_skip import Segment
 from threadpulse.llm.frames import join_back, n_parts, part_of, row_key, spare_name, stage
@@ -36,6 +38,9 @@ SEGMENT_SETS = 256
 # A task searches a segment for about so many times its own number of sets.
 _VISITORS_PER_MEMBER = 4
 
+# So many lists are the columns of one matrix when links are counted.
+_LISTS_AT_ONCE = 1024
+
 _SET = ("set_id", "n_shingles", "lists", "weights")
 
 
@@ -63,6 +68,37 @@ def _search_cell(cell: pa.Table, threshold: Fraction, among_members: bool) -> pa
     return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["a", "b"])
 
 
+def _overlaps(cell: pa.Table, n_members: int) -> np.ndarray:
+    """How many shingles each visitor shares with each member. The members come first."""
+    (list_ids, offsets), (weights, _) = from_lists(cell["lists"]), from_lists(cell["weights"])
+    common = np.intersect1d(*np.split(list_ids, [offsets[n_members]]))
+    postings = np.flatnonzero(np.isin(list_ids, common))
+    postings = postings[np.argsort(list_ids[postings])]
+    rows, weights = row_numbers(offsets)[postings], weights[postings]
+    columns = np.searchsorted(common, list_ids[postings])
+    overlaps = np.zeros((len(cell) - n_members, n_members))
+    for first in range(0, len(common), _LISTS_AT_ONCE):
+        block = slice(*np.searchsorted(columns, [first, first + _LISTS_AT_ONCE]))
+        matrix = np.zeros((len(cell), min(_LISTS_AT_ONCE, len(common) - first)))
+        matrix[rows[block], columns[block] - first] = weights[block]
+        overlaps += matrix[n_members:] @ np.sign(matrix[:n_members]).T
+    return overlaps.astype(np.int64)
+
+
+def _count_in_cell(cell: pa.Table, threshold: Fraction) -> pa.Table:
+    """How many rows each set is linked with, by links from a visitor to a member of larger id."""
+    cell = cell.sort_by("visits")
+    n_members = len(cell) - int(cell["visits"].to_numpy().sum())
+    members, visitors = slice(n_members), slice(n_members, None)
+    set_ids, sizes, copies = (cell[name].to_numpy() for name in ("set_id", "n_shingles", "copies"))
+    num, den = threshold.as_integer_ratio()
+    both_sizes = sizes[visitors, None].astype(np.int64) + sizes[members]
+    linked = (num + den) * _overlaps(cell, n_members) >= num * both_sizes
+    linked &= set_ids[visitors, None] < set_ids[members]
+    counts = np.concatenate([copies[visitors] @ linked, linked @ copies[members]])
+    return pa.table([set_ids[counts > 0], counts[counts > 0]], ["set_id", "n_links"])
+
+
 class JaccardJoin:
     """The links between documents whose shingle sets have a similarity of ``threshold`` or more.
 
@@ -91,8 +127,7 @@ class JaccardJoin:
 
     def links(self) -> DataFrame:
         """Every linked pair of different sets, as ids ``a`` and ``b``. There may be very many."""
-        apart = self._candidates.select("set_id", "set_id").toDF("node", "component")
-        found = self._search_across(apart)
+        found = self._search_across(self._all_apart())
         return found.select(F.least("a", "b"), F.greatest("a", "b")).toDF("a", "b").distinct()
 
     def link_counts(self) -> DataFrame:
@@ -100,14 +135,7 @@ class JaccardJoin:
 
         Copies are counted, not paired. Repeated rows link with each other, wordless ones with none.
         """
-        rows = self.membership()
-        with_words = rows.where(F.col("set_id").isNotNull())
-        sizes = stage(with_words.groupBy("set_id").count(), "set-sizes")
-        ends = self.links().select(both_ways("a", "b").alias("set_id", "partner"))
-        similar = ends.join(sizes.toDF("partner", "count"), "partner").select("set_id", "count")
-        per_set = similar.union(sizes).groupBy("set_id").agg((F.sum("count") - 1).alias("n_links"))
-        wordless = rows.where(F.col("set_id").isNull()).select("doc_id", F.lit(0))
-        return join_back(with_words, per_set, "set_id").select("doc_id", "n_links").union(wordless)
+        return self._with_link_counts(self.membership()).select("doc_id", "n_links")
 
     def components(self) -> DataFrame:
         """``doc_id``, ``n_shingles`` and ``component_id``, the least id that links lead to.
@@ -118,6 +146,12 @@ class JaccardJoin:
         component_id = F.col("first.doc_id").alias("component_id")
         return self._with_first().select("doc_id", "n_shingles", component_id)
 
+    def components_and_link_counts(self) -> DataFrame:
+        """The columns of ``components``, and each row's ``n_links`` as in ``link_counts``."""
+        component_id = F.col("first.doc_id").alias("component_id")
+        rows = self._with_link_counts(self._with_first())
+        return rows.select("doc_id", "n_shingles", component_id, "n_links")
+
     def drop_near_copies(self) -> DataFrame:
         """One whole row of each component, with its least id. Rows without words all stay.
 
@@ -188,13 +222,38 @@ class JaccardJoin:
         )
         return self._search(cells, among_members=True)
 
+    def _all_apart(self) -> DataFrame:
+        """Each set as a component of its own."""
+        return self._candidates.select("set_id", "set_id").toDF("node", "component")
+
     def _search_across(self, known: DataFrame) -> DataFrame:
         """A link for every two ``known`` components that have one."""
+        return self._search(self._cells_across(self._candidates, known), among_members=False)
+
+    def _with_link_counts(self, rows: DataFrame) -> DataFrame:
+        """Add ``n_links`` to rows with a ``set_id``.
+
+        With all sets apart, only the largest id of a list stays at home. So of two linked sets
+        the lesser always visits the other, and their link is counted there alone.
+        """
+        threshold = self._threshold
+        with_words = self._sets.where(F.col("set_id").isNotNull())
+        sizes = stage(with_words.groupBy("set_id").agg(F.count("*").alias("copies")), "set-sizes")
+        cells = self._cells_across(self._candidates.join(sizes, "set_id"), self._all_apart())
+        similar = cells.groupBy("segment", "shift").applyInArrow(
+            lambda cell: _count_in_cell(cell, threshold), "set_id long, n_links long"
+        )
+        equal = sizes.where(F.col("copies") > 1).select("set_id", F.col("copies") - 1)
+        per_set = similar.union(equal).groupBy("set_id").agg(F.sum("n_links").alias("n_links"))
+        return join_back(rows, per_set, "set_id", "left").fillna(0, "n_links")
+
+    def _cells_across(self, candidates: DataFrame, known: DataFrame) -> DataFrame:
+        """Each segment's members, with a shift of its visitors from other ``known`` components."""
         sets = stage(
-            self._candidates.join(self._seats.where(F.col("seat") == 0), "set_id")
+            candidates.join(self._seats.where(F.col("seat") == 0), "set_id")
             .join(known.toDF("set_id", "component"), "set_id", "left")
             .withColumn("component", F.coalesce("component", "set_id"))
-            .select(*_SET, "prefix", "home", "segment", "component"),
+            .drop("homes", "seat"),
             "seated-sets",
         )
         visits = stage(self._visits(sets), "visits")
@@ -205,10 +264,9 @@ class JaccardJoin:
         members = sets.join(busy, "segment").withColumn("shift", every_shift)
         visitors = visits.join(busy, "segment").join(sets.drop("segment"), "set_id")
         visitors = visitors.withColumn("shift", part_of(F.col("n_shifts"), "set_id"))
-        cells = members.withColumn("visits", F.lit(False)).unionByName(
+        return members.withColumn("visits", F.lit(False)).unionByName(
             visitors.withColumn("visits", F.lit(True))
         )
-        return self._search(cells, among_members=False)
 
     def _visits(self, sets: DataFrame) -> DataFrame:
         """Which set is searched in which segment.

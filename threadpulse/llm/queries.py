@@ -74,8 +74,12 @@ def quality_selection(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's group of near copies: 4-word shingles, linked from a similarity of 0.85."""
-    return JaccardJoin(_texts(spark, sf_dir), n_words=4, threshold=0.85).components()
+    """Each document's group of near copies and its number of links.
+
+    Shingles have 4 words, and documents are linked from a similarity of 0.85.
+    """
+    join = JaccardJoin(_texts(spark, sf_dir), n_words=4, threshold=0.85)
+    return join.components_and_link_counts()
 
 
 NEAR_COPIES_SQL = rf"""
@@ -106,10 +110,12 @@ WITH RECURSIVE texts AS MATERIALIZED (
     SELECT row_no, doc_id AS other FROM sets
     UNION
     SELECT links.b, other FROM reached JOIN links ON links.a = reached.row_no
+), partners AS (
+    SELECT a AS row_no, count(*) AS n FROM links WHERE a <> b GROUP BY a
 )
-SELECT doc_id, size AS n_shingles, min(other) AS component_id
-FROM sets JOIN reached USING (row_no)
-GROUP BY row_no, doc_id, size
+SELECT doc_id, size AS n_shingles, min(other) AS component_id, coalesce(n, 0) AS n_links
+FROM sets JOIN reached USING (row_no) LEFT JOIN partners USING (row_no)
+GROUP BY row_no, doc_id, size, n
 """
 
 
