@@ -22,7 +22,8 @@ from threadpulse.llm.queries import read_table, training_pieces
 from threadpulse.llm.substring_dedup import remove_repeats
 from threadpulse.session import build_session
 
-# Nearly any passage of fifty words has more bytes than this, and a footer or a stock phrase fewer.
+# A repeat is cut if it has this many words or this many bytes. A stock phrase has fewer of both.
+PASSAGE_WORDS = 51
 PASSAGE_BYTES = 250
 
 
@@ -59,7 +60,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
         changes = {"text": F.when(is_intact, F.col("text")).otherwise(rest)}
         if "n_chars" in rows.columns:
             changes["n_chars"] = F.when(is_intact, F.col("n_chars")).otherwise(F.length(rest))
-        rows = remove_repeats(rows, PASSAGE_BYTES, whole_characters=True)
+        rows = remove_repeats(rows, PASSAGE_BYTES, whole_characters=True, min_words=PASSAGE_WORDS)
         return rows.where(is_intact | rest.rlike(r"\S")).withColumns(changes)
 
     return keeping_columns(docs, cut, "n_chars")

@@ -1,5 +1,7 @@
 """The pipeline, on sample documents with planted cases."""
 
+from string import ascii_letters
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -36,6 +38,21 @@ def test_each_stage_removes_what_it_is_for(spark, sample_dir):
     assert pieces.where("start = 0").count() == docs.count()
 
 
+def test_a_repeat_of_over_fifty_words_goes_however_short_they_are(spark):
+    def numbers(first, end):
+        return " ".join(map(str, range(first, end)))
+
+    letters = " ".join(ascii_letters[:51])
+    changed = {f"one {letters} two": "one  two", f"{letters}\nthree": "\nthree"}
+    changed[f"{numbers(100, 155)} and {numbers(100, 155)}"] = " and "
+    fifty = [f"left {numbers(200, 250)}", f"{numbers(200, 250)} right"]
+    only_in_parts = [numbers(300, 370), numbers(300, 340), numbers(330, 370)]
+    expected = changed | {text: text for text in fifty + only_in_parts}
+    docs = corpus.frame(spark, list(enumerate(expected)))
+    rows = corpus_pipeline.cut_repeated_passages(spark, docs, "").orderBy("doc_id").collect()
+    assert [row.text for row in rows] == list(expected.values())
+
+
 @pytest.mark.parametrize(("number", "n_left"), [(0, 10), (1, 10), (2, 13), (3, 10)])
 def test_each_stage_takes_odd_rows(spark, tmp_path, number, n_left):
     labels = spark.createDataFrame([(9005, 1)], "doc_id long, quality int")

@@ -10,6 +10,8 @@ one shard. Consecutive windows with one anchor travel together, as a *fragment*.
    windows are equal.
 4. An anchor with too many of them, such as one in a common footer, would overfill its shard. Its
    fragments go through the same steps again as texts of their own, with longer anchors.
+
+A passage of many short words may be shorter than a window. Those are matched by their digests.
 """
 
 from __future__ import annotations
@@ -45,7 +47,7 @@ from threadpulse.llm.frames import (
     stage,
     whole_text,
 )
-from threadpulse.llm.hashing import RollingHash
+from threadpulse.llm.hashing import RollingHash, is_space
 from threadpulse.llm.suffix_arrays import permuted_prefixes, suffix_array
 
 SHARD_BYTES = 2**20
@@ -224,6 +226,40 @@ def _repeated_windows(
     return identical.union(in_texts.select("key", F.col("origin") + F.col("start"), "n_windows"))
 
 
+def _word_windows(texts: Ragged, n_words: int, min_bytes: int) -> tuple:
+    """The row, start and end of every ``n_words`` words in a row that have under ``min_bytes``."""
+    data, offsets = texts
+    visible = ~is_space(data)
+    is_edge = np.diff(visible, prepend=False, append=False)
+    is_edge[offsets] = True
+    ends = np.flatnonzero(is_edge[1:] & visible)[n_words - 1 :] + 1
+    starts = np.flatnonzero(is_edge[:-1] & visible)[: len(ends)]
+    is_short = ends - starts < min_bytes
+    starts, ends = starts[is_short], ends[is_short]
+    rows = np.searchsorted(offsets, starts, "right") - 1
+    within_text = ends <= offsets[rows + 1]
+    return rows[within_text], starts[within_text], ends[within_text]
+
+
+def _short_repeats(texts: DataFrame, n_words: int, min_bytes: int) -> DataFrame:
+    """``key`` and ``span`` of the passages of ``n_words`` under ``min_bytes`` that occur again."""
+    schema = StructType.fromDDL("key binary, start int, end int, digest binary")
+
+    def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            data, offsets = texts = from_binary(batch["data"])
+            rows, starts, ends = _word_windows(texts, n_words, min_bytes)
+            view, bounds = memoryview(data), zip(starts.tolist(), ends.tolist())
+            digests = pa.array([xxhash.xxh3_128_digest(view[a:b]) for a, b in bounds], pa.binary())
+            where = ((places - offsets[rows]).astype(np.int32) for places in (starts, ends))
+            yield pa.record_batch([batch["key"].take(rows), *where, digests], schema.names)
+
+    passages = stage(texts.mapInArrow(describe, schema), "short-passages")
+    repeated = passages.groupBy("digest").count().where(F.col("count") > 1)
+    span = F.struct("start", "end").alias("span")
+    return join_back(passages, repeated, "digest").select("key", span)
+
+
 def _covered(texts: Ragged, spans: pa.Array, whole_characters: bool) -> np.ndarray:
     """Which bytes lie in a span."""
     data, offsets = texts
@@ -259,6 +295,7 @@ def remove_repeats(
     min_bytes: int,
     whole_characters: bool = False,
     max_anchor_fragments: int = MAX_ANCHOR_FRAGMENTS,
+    min_words: int | None = None,
 ) -> DataFrame:
     """Add ``kept``, the bytes that no repeat covers, and ``spans``, the maximal runs removed.
 
@@ -266,15 +303,22 @@ def remove_repeats(
     or any other row; all its occurrences go. So equal texts and repeated rows lose everything,
     unless they are shorter than that. A null text keeps no bytes and has no spans.
     With ``whole_characters``, a character goes if any of its bytes does.
+    With ``min_words``, so many whole words in a row are a repeat too if they occur again byte for
+    byte, however short they are. ASCII white space separates words.
     """
     if min_bytes < 1:
         raise ValueError("a repeat must have at least one byte")
+    if min_words is not None and min_words < 1:
+        raise ValueError("a passage must have at least one word")
     data = whole_text().cast("binary")
     anchor_lengths = (max(1, min_bytes // 3), min_bytes - min_bytes // 12, min_bytes)
     texts = docs.select(row_key().alias("key"), data.alias("data"))
     runs = _repeated_windows(texts, min_bytes, anchor_lengths, max_anchor_fragments)
     span = F.struct("start", (F.col("start") + F.col("n_windows") + min_bytes - 1).alias("end"))
-    spans = stage(runs.groupBy("key").agg(F.collect_set(span).alias("spans")), "repeats")
+    spans = runs.select("key", span.alias("span"))
+    if min_words is not None:
+        spans = spans.union(_short_repeats(texts, min_words, min_bytes))
+    spans = stage(spans.groupBy("key").agg(F.collect_set("span").alias("spans")), "repeats")
 
     key, found = spare_name(docs, "key"), spare_name(docs, "found")
     rows = docs.withColumn(key, row_key()).join(spans.toDF(key, found), key, "left").drop(key)
