@@ -5,9 +5,12 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.sql import functions as F
 
 from tests import tables
 from tests.comparing import rows_of, sql_rows
+from threadpulse.functions.sentiment import TAGS
 from threadpulse.models import classifier, segments
 from threadpulse.models.word_neighbours import nearest_neighbours
 from threadpulse.plans import learning
@@ -60,6 +63,19 @@ def test_a_classifier_with_at_most_one_tag_to_learn(spark, tags):
     assert rows_of(classifier.predict(model, comments), "predicted_tag") == [(only_tag,)] * 3
 
 
+def test_tags_are_the_models_own_without_its_walk_through_all_weights(spark, monkeypatch):
+    dice = random.Random(2)
+    bodies = [f"w{dice.randrange(40)} w{dice.randrange(40)}" for _ in range(150)]
+    comments = tables.columns(spark, "body", [(body,) for body in bodies])
+    labelled = [(body, dice.choice(TAGS)) for body in bodies[:50]]
+    model = classifier.train(tables.columns(spark, "body human_tag", labelled).coalesce(1))
+    own = model.transform(comments.withColumn("_tokens", F.array_append(F.split("body", " "), "")))
+    expected = [(body, TAGS[int(label)]) for body, label in rows_of(own, "body", "prediction")]
+    assert {tag for _, tag in expected} == set(TAGS)
+    monkeypatch.setattr(LogisticRegressionModel, "transform", lambda *_: pytest.fail("walked"))
+    assert rows_of(classifier.predict(model, comments)) == expected
+
+
 def test_learned_valences_nearly_reach_the_least_loss(spark, odd_dir):
     examples = sql_rows(
         f"""WITH {sql.WORD_SETS}

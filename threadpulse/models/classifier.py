@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,8 +51,29 @@ def predict(model: PipelineModel, comments: DataFrame) -> DataFrame:
     """Add ``predicted_tag``."""
     if not model.stages:
         return comments.withColumn("predicted_tag", F.lit("neutral"))
-    tag = F.lit(list(TAGS))[F.col("prediction").cast("int")].alias("predicted_tag")
-    return model.transform(comments.withColumn("_tokens", _tokens())).select(*comments.columns, tag)
+    *encoders, regression = model.stages
+    encoded = PipelineModel(encoders).transform(comments.withColumn("_tokens", _tokens()))
+    tag = F.lit(list(TAGS))[_likeliest_label(regression)].alias("predicted_tag")
+    return encoded.select(*comments.columns, tag)
+
+
+def _likeliest_label(regression: LogisticRegressionModel) -> Column:
+    """The model's prediction for sparse ``features``, from the weights of those features alone.
+
+    Spark keeps the weights as a sparse matrix while most are zero, and its own ``transform`` then
+    walks through all of them for every row: the cost would be comments times vocabulary.
+    """
+    weights = np.ascontiguousarray(regression.coefficientMatrix.toArray())
+    intercepts = regression.interceptVector.toArray()
+
+    @F.arrow_udf("long")
+    def likeliest(vectors: pa.Array) -> pa.Array:
+        rows = np.arange(len(vectors)).repeat(vectors.field("indices").value_lengths())
+        slots, values = (vectors.field(name).flatten().to_numpy() for name in ("indices", "values"))
+        sums = [np.bincount(rows, of_label[slots] * values, len(vectors)) for of_label in weights]
+        return pa.array((np.column_stack(sums) + intercepts).argmax(axis=1))
+
+    return likeliest(F.unwrap_udt("features"))
 
 
 def evaluate(predictions: DataFrame) -> DataFrame:
