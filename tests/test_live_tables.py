@@ -134,6 +134,25 @@ def test_a_deleted_comment_leaves_no_trace_in_the_words(spark, tmp_path, scorer,
     assert rows_of(shown) == [("zorp", 2, 0.0)]
 
 
+def state_operators(table):
+    """Catch up with one more message, and return the names of the operators that kept state."""
+    source = f"{table.folder}/source"
+    stale = tables.frame(table.spark, "bus_messages", [message(0, "a", body="stale stale")])
+    stale.write.mode("append").parquet(source)
+    query = table.start(stream_folder(table.spark, source, SCHEMAS["bus_messages"]))
+    query.awaitTermination()
+    return [operator.operatorName for operator in query.lastProgress.stateOperators]
+
+
+def test_words_follow_edits_without_a_python_call_per_comment(spark, tmp_path, scorer, stop_words):
+    table = corrections.CorrectedWords(spark, tmp_path, scorer, stop_words)
+    feed(table, message(1, "a", body="zorp zorp"))
+    feed(table, message(5, "a", body="blip blip"), message(3, "a", body="lost lost"))
+    feed(table, message(4, "a", body="late late"), message(7, "a", body="zorp zorp"))
+    assert state_operators(table) == ["stateStoreSave"]
+    assert rows_of(table.read()) == [("zorp", 2, 0.0)]
+
+
 def test_the_feed_shows_the_latest_version_of_the_newest(spark, tmp_path, topic_file, scorer):
     topics = WordList(read_topics(spark, topic_file), "subreddit")
     table = sequences.LiveFeed(spark, tmp_path, topics, scorer)

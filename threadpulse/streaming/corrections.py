@@ -5,11 +5,9 @@ from __future__ import annotations
 from abc import abstractmethod
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from threadpulse.functions.sentiment import SCALE, scaled_score
 from threadpulse.functions.times import MINUTE, floor_time
@@ -25,36 +23,28 @@ from threadpulse.streaming.live_table import UpsertedTable
 def body_changes(stream: DataFrame) -> DataFrame:
     """``created`` and ``body`` of each version that comes (``sign`` 1) or is replaced (-1).
 
-    The state store holds each comment's latest version, and a batch looks up only its own comments
-    there. Tasks first drop the versions that they see superseded, so a hot comment stays small.
+    The state store holds each comment's versions, stamped with the batch that brought them, and a
+    batch looks up only its own comments there. The latest of all replaces the latest of the earlier
+    batches. Tasks first drop the versions that they see superseded, so a hot comment adds only one
+    for each Arrow batch of messages.
     """
-    key, names = list(COMMENT_KEY), pd.Index(["created", "new", "old"])
+    key = list(COMMENT_KEY)
 
     def drop_superseded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield batch.sort_values("msg_offset").drop_duplicates(key, keep="last")
 
-    def compare(
-        comment: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-    ) -> Iterator[pd.DataFrame]:
-        offset, body = max(max(zip(batch["msg_offset"], batch["body"])) for batch in batches)
-        old_offset, old_body = state.getOption or (None, None)
-        if old_offset is None or offset > old_offset:
-            state.update((offset, body))
-            if body != old_body:
-                yield pd.DataFrame(np.array([(comment[1], body, old_body)], object), columns=names)
-
+    # In a stream this is the time at which the batch was planned, the same in all of its tasks.
+    this_batch = F.current_timestamp()
     deliveries = usable(stream).select(*key, "msg_offset", "body").fillna({"body": ""})
+    earlier = F.filter("versions", lambda version: version["batch"] != this_batch)
     replacements = (
         deliveries.mapInPandas(drop_superseded, deliveries.schema)
+        .withColumn("batch", this_batch)
         .groupBy(key)
-        .applyInPandasWithState(
-            compare,
-            outputStructType="created bigint, new string, old string",
-            stateStructType="msg_offset bigint, body string",
-            outputMode="update",
-            timeoutConf=GroupStateTimeout.NoTimeout,
-        )
+        .agg(F.collect_list(F.struct("msg_offset", "body", "batch")).alias("versions"))
+        .withColumns({"new": F.array_max("versions")["body"], "old": F.array_max(earlier)["body"]})
+        .where(~F.col("new").eqNullSafe(F.col("old")))
     )
     both = F.stack(F.lit(2), "new", F.lit(1), "old", F.lit(-1)).alias("body", "sign")
     return replacements.select("created", both).where(F.col("body").isNotNull())
