@@ -204,3 +204,12 @@ def test_closed_minutes_count_all_but_late_messages(spark, odd_dir):
     for topic, minute, on_time, in_all in bounds:
         assert on_time <= counts.pop((topic, minute), 0) <= in_all
     assert counts == {}
+
+
+def test_tags_take_back_only_the_version_that_was_counted(spark, tmp_path, scorer, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "1")
+    table = corrections.MinuteTags(spark, tmp_path, scorer)
+    feed(table, message(2, "a", body="good"), message(1, "a", body="bad"), message(3, "b"))
+    feed(table, message(4, "a", body=None), *[message(5, "a", body="bad")] * 2, message(6, "b"))
+    assert state_operators(table) == ["stateStoreSave"]
+    assert rows_of(table.read(), "sentiment_tag", "n_comments") == [("negative", 1), ("neutral", 1)]
