@@ -7,6 +7,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests import tables
 from tests.comparing import assert_matches_sql, rows_of
@@ -36,6 +37,16 @@ def test_page_rank_equals_repeated_matrix_products(spark, nothing_is_small):
     assert [rank for _, _, rank in rows_of(found)] == pytest.approx(ranks)
 
 
+def test_page_rank_broadcasts_no_more_for_more_iterations(spark, monkeypatch):
+    links = tables.columns(spark, "a b weight", [("x", "y", 2), ("y", "z", 1)])
+    sent, broadcast = [], F.broadcast
+    monkeypatch.setattr(F, "broadcast", lambda table: sent.append(table) or broadcast(table))
+    graphs.page_rank(links, iterations=1)
+    for_one = len(sent)
+    graphs.page_rank(links, iterations=3)
+    assert len(sent) - for_one == for_one
+
+
 @pytest.mark.parametrize(("min_shared", "min_jaccard"), [(1, 0), (2, 0), (2, Fraction(1, 5))])
 def test_shared_audiences_miss_no_pair(spark, monkeypatch, min_shared, min_jaccard):
     monkeypatch.setattr(audiences, "TILE_SIZE", 7)

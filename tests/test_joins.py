@@ -52,6 +52,15 @@ def test_a_loop_shuffles_its_rows_only_once(rows, table, nothing_is_small):
     assert "SortMergeJoin" in to_the_rows and "Exchange" not in to_the_rows
 
 
+def test_a_long_loop_stops_broadcasting(rows, table, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure(joins.BROADCAST_LIMIT_SETTING, "12000")
+    with joins.repeated_lookup(rows, ["key"], joins.size_in_bytes(table)) as look_up:
+        passes = [look_up(table) for _ in range(6)]
+        assert ["Broadcast" in plan_of(joined) for joined in passes] == [True] * 4 + [False] * 2
+        assert rows_of(passes[0]) == rows_of(passes[-1]) == rows_of(rows.join(table, "key"))
+
+
 def test_a_large_lexicon_copies_nothing_of_the_corpus(spark):
     word = F.concat(F.lit("w"), "id")
     lexicon = Dictionary(spark.range(100_000).withColumn("word", word), F.col("id"))

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadpulse.functions.arrays import both_ways
-from threadpulse.operators.joins import join_lookup, repeated_lookup, size_in_bytes
-from threadpulse.session import cached, iterate, loop_partitions, materialize
+from threadpulse.operators.joins import join_lookup, size_in_bytes
+from threadpulse.operators.matrices import repeated_product
+from threadpulse.operators.ordering import number_rows
+from threadpulse.session import iterate, materialize
 
 
 def _edges(links: DataFrame, *keep: str) -> DataFrame:
@@ -18,32 +20,29 @@ def _edges(links: DataFrame, *keep: str) -> DataFrame:
 def page_rank(links: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
     """``node``, ``n_links`` and ``rank`` after a fixed number of iterations over weighted links.
 
-    The links stay where they are, and ranks travel to them. They lie in equal ranges by target,
-    so a hub spreads over several tasks and an iteration shuffles about one row per node. Nodes
-    go by numbers meanwhile, which join and group several times faster than names.
+    The links stay where they are, as tiles of a matrix, and ranks travel to them from executor to
+    executor. Nodes go by numbers meanwhile.
     """
     edges = _edges(materialize(links), "weight")
-    nodes = materialize(
-        edges.groupBy("node")
-        .agg(F.count("*").alias("n_links"), F.sum("weight").alias("strength"))
-        .withColumn("source", F.monotonically_increasing_id())
-    )
+    degrees = F.count("*").alias("n_links"), F.sum("weight").alias("strength")
+    nodes = number_rows(edges.groupBy("node").agg(*degrees), ["node"], "number")
     n_nodes, n_edges = nodes.agg(F.count("*"), F.sum("n_links")).first()
-    size, uniform = size_in_bytes(nodes), 1 / max(n_nodes, 1)
-    targets = nodes.select("node", "source").toDF("neighbour", "target")
-    edges = join_lookup(edges, nodes, ["node"], size=size)
+    sources = nodes.select("node", "strength", F.col("number").alias("column"))
+    targets = nodes.select("node", "number").toDF("neighbour", "row")
+    size, uniform = size_in_bytes(sources), 1 / max(n_nodes, 1)
+    edges = join_lookup(edges, sources, ["node"], size=size)
     edges = join_lookup(edges, targets, ["neighbour"], size=size)
-    edges = edges.select("source", "target", (F.col("weight") / F.col("strength")).alias("share"))
-    n_ranges = loop_partitions(links.sparkSession, n_edges or 0)
-    edges = edges.repartitionByRange(n_ranges, "target", "source")
+    shares = edges.withColumn("weight", F.col("weight") / F.col("strength"))
+    rank = F.col("vector")[0]
 
     def spread(ranks: DataFrame) -> DataFrame:
-        rank = (1 - damping) * uniform + damping * F.sum(F.col("rank") * F.col("share"))
-        return with_ranks(ranks).groupBy("target").agg(rank).toDF("source", "rank")
+        damped = (1 - damping) * uniform + damping * rank
+        return multiply(ranks).withColumn("vector", F.array(damped))
 
-    with cached(edges), repeated_lookup(edges, ["source"], size) as with_ranks:
-        ranks = iterate(nodes.select("source", F.lit(uniform).alias("rank")), spread, iterations)
-    return nodes.join(ranks, "source").select("node", "n_links", "rank")
+    with repeated_product(shares, n_edges or 0, width=1) as multiply:
+        ranks = nodes.select("number", F.array(F.lit(uniform)).alias("vector"))
+        ranks = iterate(ranks, spread, iterations)
+    return nodes.join(ranks.hint("merge"), "number").select("node", "n_links", rank.alias("rank"))
 
 
 def connected_components(links: DataFrame) -> DataFrame:
