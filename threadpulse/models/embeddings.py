@@ -2,7 +2,7 @@
 
 The vectors factorise a matrix of pointwise mutual information, which is what skip-gram training
 approximates (Levy and Goldberg, NIPS 2014). The factorisation is randomised subspace iteration
-(Halko et al., SIAM Review 2011), each step a join and a sum, so neither the matrix nor the
+(Halko et al., SIAM Review 2011), each step a product by tiles, so neither the matrix nor the
 vectors ever have to fit on one machine.
 """
 
@@ -16,12 +16,18 @@ from pyspark.sql import functions as F
 from threadpulse.functions.arrays import both_ways, vector_sum
 from threadpulse.operators.dictionaries import WordList
 from threadpulse.operators.joins import join_lookup, size_in_bytes
-from threadpulse.operators.words import nearby_pairs, occurrences
-from threadpulse.session import materialize
+from threadpulse.operators.matrices import repeated_product
+from threadpulse.operators.ordering import number_rows
+from threadpulse.operators.words import pairs_in_lists, with_words
+from threadpulse.session import materialize, scratch_folder
+from threadpulse.sources.files import write_table
 
 # Information is weighted by ln(meetings + this), so a single meeting is weak evidence.
 EVIDENCE_OFFSET = 0.2
 
+# Rare words get no vector, but meetings with them count for the others. They share this number.
+_RARE = 0
+
 
 def word_vectors(
     comments: DataFrame,
@@ -35,44 +41,55 @@ def word_vectors(
 
     Each distinct text counts once, so that pasted notices do not define a word's meaning.
     """
-    cells = _information_matrix(comments, stop_words, reach, min_frequency)
-    # With the cells of a word side by side, each task ships about one sum per word.
-    matrix = materialize(cells.repartitionByRange("ngram", "context"))
-    product = vector_sum("vector", dimensions, "weight")
+    texts = _staged(with_words(comments.select("body").distinct(), stop_words).select("words"))
+    frequencies = texts.select(F.explode("words").alias("ngram")).groupBy("ngram").count()
+    in_use = frequencies.where(F.col("count") >= min_frequency).select("ngram")
+    vocabulary = number_rows(in_use, ["ngram"], "number")
+    meetings = _staged(_meetings(texts, vocabulary, reach))
     axes = F.sequence(F.lit(1), F.lit(dimensions))
     noise = F.transform(axes, lambda axis: F.xxhash64("ngram", axis) / 2.0**63)
-    vectors = materialize(matrix.select("ngram").distinct().withColumn("vector", noise))
-    size = size_in_bytes(vectors)
-    for _ in range(iterations):
-        joined = join_lookup(matrix, vectors.toDF("context", "vector"), ["context"], size=size)
-        vectors = materialize(joined.groupBy("ngram").agg(product))
-    return _balanced(vectors, dimensions, iterations)
+    vectors = vocabulary.select("number", noise.alias("vector"))
+    cells = _information_matrix(meetings)
+    with repeated_product(cells, 2 * meetings.count(), dimensions) as multiply:
+        for _ in range(iterations):
+            vectors = materialize(multiply(vectors))
+    named = vocabulary.join(vectors.hint("merge"), "number").select("ngram", "vector")
+    return _balanced(named, dimensions, iterations)
 
 
-def _information_matrix(
-    comments: DataFrame, stop_words: WordList, reach: int, min_frequency: int
-) -> DataFrame:
-    """A ``weight`` for each ``ngram`` and ``context`` that meet more often than by chance."""
-    texts = comments.select("body").distinct()
-    ends = ("first_word", "second_word")
-    meetings = materialize(
-        nearby_pairs(texts, stop_words, reach)
-        .where(F.col("first_word") != F.col("second_word"))
-        .groupBy(F.least(*ends).alias("ngram"), F.greatest(*ends).alias("context"))
+def _staged(rows: DataFrame) -> DataFrame:
+    """Keep many rows as Parquet. A checkpoint would compute them twice and store them singly."""
+    return write_table(rows, scratch_folder(rows.sparkSession, "embeddings"))
+
+
+def _meetings(texts: DataFrame, vocabulary: DataFrame, reach: int) -> DataFrame:
+    """How often (``n``) two different words meet, the lesser number as ``row``.
+
+    Numbers group, shuffle and join several times faster than the words themselves.
+    """
+    pairs, size = pairs_in_lists(texts, reach), size_in_bytes(vocabulary)
+    for end, number in (("first_word", "a"), ("second_word", "b")):
+        pairs = join_lookup(pairs, vocabulary.toDF(end, number), [end], "left", size)
+    return (
+        pairs.fillna(_RARE, ["a", "b"])
+        .where(F.col("a") != F.col("b"))
+        .groupBy(F.least("a", "b").alias("row"), F.greatest("a", "b").alias("column"))
         .agg(F.count("*").alias("n"))
-    ).select(both_ways("ngram", "context"), "n")
-    frequencies = occurrences(texts, stop_words).groupBy("ngram").count()
+    )
+
+
+def _information_matrix(meetings: DataFrame) -> DataFrame:
+    """A ``weight`` for each ``row`` and ``column`` whose words meet more often than by chance."""
+    meetings = meetings.select(both_ways("row", "column"), "n")
     margins = materialize(
-        meetings.groupBy("ngram")
-        .agg(F.sum("n").alias("n_ngram"))
-        .join(frequencies.where(F.col("count") >= min_frequency), "ngram", "left_semi")
+        meetings.where(F.col("row") != _RARE).groupBy("row").agg(F.sum("n").alias("n_row"))
     )
     size = size_in_bytes(margins)
-    for end in ("ngram", "context"):
+    for end in ("row", "column"):
         meetings = join_lookup(meetings, margins.toDF(end, f"n_{end}"), [end], size=size)
-    by_chance = F.col("n_ngram") / margins.select(F.sum("n_ngram")).scalar() * F.col("n_context")
+    by_chance = F.col("n_row") / margins.select(F.sum("n_row")).scalar() * F.col("n_column")
     weight = F.log(F.col("n") / by_chance) * F.log(F.col("n") + EVIDENCE_OFFSET)
-    return meetings.select("ngram", "context", weight.alias("weight")).where(F.col("weight") > 0)
+    return meetings.select("row", "column", weight.alias("weight")).where(F.col("weight") > 0)
 
 
 def _balanced(vectors: DataFrame, dimensions: int, iterations: int) -> DataFrame:

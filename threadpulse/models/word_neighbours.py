@@ -2,7 +2,8 @@
 
 Random words serve as pivots, and every word lives in the cell of its nearest pivot. A word looks
 for neighbours in the cells of its several nearest pivots. How many it takes to find nearly all true
-neighbours is measured on a sample each time, so recall holds as the cells multiply.
+neighbours is measured on a sample each time, so recall holds as the cells multiply. The nearest
+cell is searched first, and the others report only the words that can displace one found there.
 """
 
 from __future__ import annotations
@@ -26,6 +27,9 @@ TILE_SIZE = 2048
 TRIAL_WORDS = 512
 TARGET_RECALL = 0.98
 
+# Similarities are ranked after rounding to this many decimals.
+DECIMALS = 5
+
 _MATCHES = "ngram string, neighbour string, similarity double, cell long"
 
 
@@ -53,19 +57,23 @@ def nearest_neighbours(
         if seekers.empty or words.empty:
             return pd.DataFrame()
         cosines = np.stack(seekers["vector"]) @ np.stack(words["vector"]).T
-        kept = min(count + 1, len(words))
+        floors = seekers["floor"].to_numpy()
+        hopeful = np.flatnonzero(cosines.max(axis=1) >= floors)
+        cosines, kept = cosines[hopeful], min(count + 1, len(words))
         best = np.argpartition(-cosines, kept - 1, axis=1)[:, :kept]
+        similarities = np.take_along_axis(cosines, best, axis=1)
+        can_win = similarities >= floors[hopeful, None]
         return pd.DataFrame(
             {
-                "ngram": seekers["ngram"].to_numpy().repeat(kept),
-                "neighbour": words["ngram"].to_numpy()[best].ravel(),
-                "similarity": np.take_along_axis(cosines, best, axis=1).clip(-1, 1).ravel(),
-                "cell": words["cell"].to_numpy()[best].ravel(),
+                "ngram": seekers["ngram"].to_numpy()[hopeful].repeat(can_win.sum(axis=1)),
+                "neighbour": words["ngram"].to_numpy()[best[can_win]],
+                "similarity": similarities[can_win].clip(-1, 1),
+                "cell": words["cell"].to_numpy()[best[can_win]],
             }
         )
 
     def match_trial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        return (match(trial, words) for words in batches)
+        return (match(trial.assign(floor=-math.inf), words) for words in batches)
 
     housed = materialize(vectors.withColumn("cell", home("vector")))
     truth = _best(housed.mapInPandas(match_trial, _MATCHES), count).collect()
@@ -80,22 +88,34 @@ def nearest_neighbours(
         goes = has_seen_too_few | (np.arange(n_cells) <= math.ceil(last_turn))
         return pd.Series(np.split(cells[goes], goes.sum(axis=1).cumsum()[:-1]))
 
-    visits = materialize(vectors.withColumn("cell", cells_to_search("vector")))
-    visits = visits.withColumn("cell", F.explode("cell"))
-    n_shifts = _n_tiles(_count_by_cell(visits, n_cells), tile_size)
-    n_bands = _n_tiles(n_residents, tile_size)
-    seekers = visits.withColumns({"shift": _own(n_shifts), "band": _every(n_bands)})
-    residents = housed.withColumns({"shift": _every(n_shifts), "band": _own(n_bands)})
-    # Fresh aliases keep Spark from pruning columns that both sides have from one source.
-    residents = residents.toDF(*residents.columns)
-    tile = ("cell", "shift", "band")
-    matches = seekers.groupBy(*tile).cogroup(residents.groupBy(*tile))
-    return _best(matches.applyInPandas(match, _MATCHES), count).drop("cell")
+    def search(visits: DataFrame) -> DataFrame:
+        n_shifts = _n_tiles(_count_by_cell(visits, n_cells), tile_size)
+        n_bands = _n_tiles(n_residents, tile_size)
+        seekers = visits.withColumns({"shift": _own(n_shifts), "band": _every(n_bands)})
+        residents = housed.withColumns({"shift": _every(n_shifts), "band": _own(n_bands)})
+        # Fresh aliases keep Spark from pruning columns that both sides have from one source.
+        residents = residents.toDF(*residents.columns)
+        tile = ("cell", "shift", "band")
+        matches = seekers.groupBy(*tile).cogroup(residents.groupBy(*tile))
+        return matches.applyInPandas(match, _MATCHES)
+
+    tours = materialize(vectors.withColumn("cell", cells_to_search("vector")))
+    first = tours.withColumns({"cell": F.col("cell")[0], "floor": F.lit(-math.inf)})
+    nearby = materialize(_best(search(first), count))
+    # The slack lets in every word that ties with the last place after rounding.
+    floor = (F.col("similarity") - 10.0**-DECIMALS).alias("floor")
+    floors = nearby.where(F.col("place") == count).select("ngram", floor)
+    further = (
+        tours.join(floors, "ngram", "left")
+        .fillna({"floor": -math.inf})
+        .withColumn("cell", F.explode(F.slice("cell", 2, n_cells)))
+    )
+    return _best(search(further).unionByName(nearby.drop("place")), count).drop("cell")
 
 
 def _best(matches: DataFrame, count: int) -> DataFrame:
     others = matches.where(F.col("ngram") != F.col("neighbour"))
-    others = others.withColumn("similarity", F.round("similarity", 5))
+    others = others.withColumn("similarity", F.round("similarity", DECIMALS))
     best = top_per_group(others, ["ngram"], [F.desc("similarity"), "neighbour"], count)
     return best.select("ngram", "place", "neighbour", "similarity", "cell")
 

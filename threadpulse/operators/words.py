@@ -60,12 +60,14 @@ def vocabulary_sizes(totals: DataFrame) -> DataFrame:
 
 def nearby_pairs(comments: DataFrame, stop_words: WordList, reach: int = 1) -> DataFrame:
     """One row for each word and each of the ``reach`` words after it in a comment."""
+    return pairs_in_lists(with_words(comments.select("body"), stop_words), reach)
+
+
+def pairs_in_lists(texts: DataFrame, reach: int) -> DataFrame:
+    """:func:`nearby_pairs` for rows that have their ``words`` already."""
     followers = F.slice("words", F.col("index") + 2, reach)
-    return (
-        with_words(comments.select("body"), stop_words)
-        .select("words", F.posexplode_outer("words").alias("index", "first_word"))
-        .select("first_word", F.explode(followers).alias("second_word"))
-    )
+    firsts = texts.select("words", F.posexplode_outer("words").alias("index", "first_word"))
+    return firsts.select("first_word", F.explode(followers).alias("second_word"))
 
 
 def bigram_frequency(comments: DataFrame, stop_words: WordList) -> DataFrame:
