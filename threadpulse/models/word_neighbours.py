@@ -2,8 +2,8 @@
 
 Random words serve as pivots, and every word lives in the cell of its nearest pivot. A word looks
 for neighbours in the cells of its several nearest pivots. How many it takes to find nearly all true
-neighbours is measured on a sample each time, so recall holds as the cells multiply. The nearest
-cell is searched first, and the others report only the words that can displace one found there.
+neighbours is measured on a sample each time, so recall holds as the cells multiply. A look
+at the nearest cell sets a floor beforehand, so that no cell reports words that cannot win.
 """
 
 from __future__ import annotations
@@ -101,16 +101,11 @@ def nearest_neighbours(
 
     tours = materialize(vectors.withColumn("cell", cells_to_search("vector")))
     first = tours.withColumns({"cell": F.col("cell")[0], "floor": F.lit(-math.inf)})
-    nearby = materialize(_best(search(first), count))
     # The slack lets in every word that ties with the last place after rounding.
-    floor = (F.col("similarity") - 10.0**-DECIMALS).alias("floor")
-    floors = nearby.where(F.col("place") == count).select("ngram", floor)
-    further = (
-        tours.join(floors, "ngram", "left")
-        .fillna({"floor": -math.inf})
-        .withColumn("cell", F.explode(F.slice("cell", 2, n_cells)))
-    )
-    return _best(search(further).unionByName(nearby.drop("place")), count).drop("cell")
+    floor = (F.col("similarity") - 2 * 10.0**-DECIMALS).alias("floor")
+    floors = _best(search(first), count).where(F.col("place") == count).select("ngram", floor)
+    tours = materialize(tours.join(floors, "ngram", "left").fillna({"floor": -math.inf}))
+    return _best(search(tours.withColumn("cell", F.explode("cell"))), count).drop("cell")
 
 
 def _best(matches: DataFrame, count: int) -> DataFrame:
