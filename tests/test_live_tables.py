@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from tests import tables
 from tests.comparing import rows_of, sql_rows
 from tests.tables import NOON, comment, message
+from threadpulse.operators.context_rules import ContextScorer, PhraseScorer
 from threadpulse.operators.dictionaries import WordList
+from threadpulse.operators.scoring import LexiconScorer
 from threadpulse.plans import sql_parts as sql
 from threadpulse.plans.live import stream_closed_minutes
 from threadpulse.sources.bus import stream_folder
@@ -213,3 +215,37 @@ def test_tags_take_back_only_the_version_that_was_counted(spark, tmp_path, score
     feed(table, message(4, "a", body=None), *[message(5, "a", body="bad")] * 2, message(6, "b"))
     assert state_operators(table) == ["stateStoreSave"]
     assert rows_of(table.read(), "sentiment_tag", "n_comments") == [("negative", 1), ("neutral", 1)]
+
+
+def state_bytes(table):
+    """The size of all versions that a table keeps in its state."""
+    state = table.spark.read.format("statestore").load(table.checkpoint)
+    return sum(len(row.value[0]) for row in state.collect())
+
+
+@pytest.mark.parametrize("rules", [None, ContextScorer, PhraseScorer])
+def test_the_state_of_the_tags_holds_no_text(spark, tmp_path, scorer, rules):
+    if rules:
+        lexicon = tables.frame(spark, "lexicon", tables.LEXICON)
+        scorer = rules(lexicon, tables.frame(spark, "modifier_words", tables.MODIFIERS))
+    table = corrections.MinuteTags(spark, tmp_path, scorer)
+    feed(table, message(1, "a", body="good" + " zorp" * 1000))
+    shown = feed(table, message(2, "a", body="bad" + " blip" * 1000))
+    assert rows_of(shown, "sentiment_tag", "n_comments") == [("negative", 1)]
+    assert 0 < state_bytes(table) < 200
+
+
+def test_tags_follow_edits_with_a_lexicon_that_must_be_joined(spark, tmp_path, nothing_is_small):
+    scorer = LexiconScorer(tables.frame(spark, "lexicon", tables.LEXICON))
+    table = corrections.MinuteTags(spark, tmp_path, scorer)
+    feed(table, message(5, "a", body="good"), message(6, "b", body="bad"))
+    shown = feed(table, message(7, "a", body="bad"), message(1, "b", body="good"))
+    assert rows_of(shown, "sentiment_tag", "n_comments") == [("negative", 2)]
+
+
+def test_a_state_of_bodies_is_never_read_as_tags(spark, tmp_path, scorer):
+    with_bodies = corrections.MinuteTags(spark, tmp_path, lambda comments: scorer(comments))
+    feed(with_bodies, message(1, "a", body="good"))
+    with pytest.raises(StreamingQueryException, match="KEY_SCHEMA_NOT_COMPATIBLE"):
+        state_operators(corrections.MinuteTags(spark, tmp_path, scorer))
+    assert rows_of(with_bodies.read(), "sentiment_tag", "n_comments") == [("positive", 1)]

@@ -13,7 +13,7 @@ from threadpulse.functions.sentiment import SCALE, scaled_score
 from threadpulse.functions.times import MINUTE, floor_time
 from threadpulse.operators.dictionaries import WordList
 from threadpulse.operators.messages import COMMENT_KEY, usable
-from threadpulse.operators.scoring import Scorer
+from threadpulse.operators.scoring import Scorer, works_row_by_row
 from threadpulse.operators.words import occurrences
 from threadpulse.session import cached
 from threadpulse.sources.keyed_table import TableSpec
@@ -21,14 +21,32 @@ from threadpulse.streaming.live_table import UpsertedTable
 
 
 def body_changes(stream: DataFrame) -> DataFrame:
-    """``created`` and ``body`` of each version that comes (``sign`` 1) or is replaced (-1).
+    """``created`` and ``body`` of each version that comes (``sign`` 1) or is replaced (-1)."""
+    return _changes(_deliveries(stream), list(COMMENT_KEY), "body")
+
+
+def tag_changes(stream: DataFrame, scorer: Scorer) -> DataFrame:
+    """``created`` and each ``sentiment_tag`` that a comment gains (``sign`` 1) or loses (-1).
+
+    Messages are scored where they are read, so no text is shuffled or kept in the state. This
+    takes a scorer that works row by row.
+    """
+    # The order of the key makes Spark refuse a state of bodies, which it would else read as tags.
+    return _changes(scorer(_deliveries(stream)), ["created", "id"], "sentiment_tag")
+
+
+def _deliveries(stream: DataFrame) -> DataFrame:
+    return usable(stream).select(*COMMENT_KEY, "msg_offset", "body").fillna({"body": ""})
+
+
+def _changes(deliveries: DataFrame, key: list[str], column: str) -> DataFrame:
+    """``created``, ``column`` and ``sign`` of each value that comes (1) or is replaced (-1).
 
     The state store holds each comment's versions, stamped with the batch that brought them, and a
     batch looks up only its own comments there. The latest of all replaces the latest of the earlier
     batches. Tasks first drop the versions that they see superseded, so a hot comment adds only one
     for each Arrow batch of messages.
     """
-    key = list(COMMENT_KEY)
 
     def drop_superseded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -36,18 +54,18 @@ def body_changes(stream: DataFrame) -> DataFrame:
 
     # In a stream this is the time at which the batch was planned, the same in all of its tasks.
     this_batch = F.current_timestamp()
-    deliveries = usable(stream).select(*key, "msg_offset", "body").fillna({"body": ""})
+    deliveries = deliveries.select(*key, "msg_offset", column)
     earlier = F.filter("versions", lambda version: version["batch"] != this_batch)
     replacements = (
         deliveries.mapInPandas(drop_superseded, deliveries.schema)
         .withColumn("batch", this_batch)
         .groupBy(key)
-        .agg(F.collect_list(F.struct("msg_offset", "body", "batch")).alias("versions"))
-        .withColumns({"new": F.array_max("versions")["body"], "old": F.array_max(earlier)["body"]})
+        .agg(F.collect_list(F.struct("msg_offset", column, "batch")).alias("versions"))
+        .withColumns({"new": F.array_max("versions")[column], "old": F.array_max(earlier)[column]})
         .where(~F.col("new").eqNullSafe(F.col("old")))
     )
-    both = F.stack(F.lit(2), "new", F.lit(1), "old", F.lit(-1)).alias("body", "sign")
-    return replacements.select("created", both).where(F.col("body").isNotNull())
+    both = F.stack(F.lit(2), "new", F.lit(1), "old", F.lit(-1)).alias(column, "sign")
+    return replacements.select("created", both).where(F.col(column).isNotNull())
 
 
 class CorrectedCounts(UpsertedTable):
@@ -74,7 +92,10 @@ class CorrectedCounts(UpsertedTable):
 
 
 class MinuteTags(CorrectedCounts):
-    """Comments per minute and tag. An edit can move a comment to another tag."""
+    """Comments per minute and tag. An edit can move a comment to another tag.
+
+    The state holds tags only. A scorer that joins cannot run before it, so then it holds bodies.
+    """
 
     SPEC = TableSpec(
         columns="minute_start timestamp, sentiment_tag string, n_comments bigint",
@@ -82,6 +103,17 @@ class MinuteTags(CorrectedCounts):
         added=("n_comments",),
     )
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        if works_row_by_row(self.scorer):
+            return tag_changes(stream, self.scorer)
+        return super().prepare(stream)
+
+    def apply(self, batch: DataFrame, write_id: str) -> None:
+        if works_row_by_row(self.scorer):
+            self.table.upsert(self.count(batch), write_id)
+        else:
+            super().apply(batch, write_id)
+
     def count(self, changes: DataFrame) -> DataFrame:
         minute = floor_time("created", MINUTE).alias("minute_start")
         return changes.groupBy(minute, "sentiment_tag").agg(F.sum("sign").alias("n_comments"))
