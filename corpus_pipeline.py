@@ -18,14 +18,10 @@ from pyspark.sql import functions as F
 from threadpulse.llm import exact_dedup, resampling
 from threadpulse.llm.frames import keeping_columns, stage
 from threadpulse.llm.jaccard_join import JaccardJoin
-from threadpulse.llm.queries import read_table, training_pieces
+from threadpulse.llm.queries import PASSAGE_BYTES, PASSAGE_WORDS, read_table, training_pieces
 from threadpulse.llm.substring_dedup import remove_repeats
 from threadpulse.session import build_session
 
-# A repeat is cut if it has this many words or this many bytes. A stock phrase has fewer of both.
-PASSAGE_WORDS = 51
-PASSAGE_BYTES = 250
-
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what is unlike the documents labelled as good, and texts that are null or wordless.

@@ -1,6 +1,7 @@
 """The reports on the sample documents with odd rows added, against SQL or plain Python."""
 
 import os
+import re
 import zlib
 from collections import Counter
 from hashlib import sha256
@@ -87,7 +88,28 @@ def test_license_findings_sum_up_the_spans(spark, tmp_path):
     ]
 
 
+def without_passages(texts):
+    """Each text without the characters that a repeat of 250 bytes or of 51 words touches."""
+
+    def windows(text):
+        words = [word.span() for word in re.finditer(rb"\S+", text)]
+        of_words = {(start, end) for (start, _), (_, end) in zip(words, words[50:])}
+        return of_words | {(at, at + 250) for at in range(len(text) - 249)}
+
+    counts, rests = Counter(hash(text[a:b]) for _, text in texts for a, b in windows(text)), {}
+    for _, text in texts:
+        covered = np.zeros(len(text), bool)
+        for start, end in windows(text):
+            if counts[hash(text[start:end])] > 1:
+                covered[start:end] = True
+        data = np.frombuffer(text, np.uint8)
+        characters = np.cumsum(data & 0xC0 != 0x80)
+        rests[text] = data[~np.isin(characters, characters[covered])].tobytes()
+    return rests
+
+
 def test_repeated_passages_equal_a_count_of_all_windows(spark, folder, texts):
+    rests = without_passages(texts)
     windows = [[hash(t[at : at + 400]) for at in range(len(t) - 399)] for _, t in texts]
     counts, expected = Counter(window for own in windows for window in own), Counter()
     for (doc_id, text), own in zip(texts, windows):
@@ -96,5 +118,28 @@ def test_repeated_passages_equal_a_count_of_all_windows(spark, folder, texts):
             covered[at : at + 400] = True
         kept = sha256(np.frombuffer(text, np.uint8)[~covered]).hexdigest()
         n_spans = (np.diff(covered, prepend=False) & covered).sum()
-        expected[doc_id, len(text), covered.sum(), n_spans, kept] += 1
+        by_passages = len(text) - len(rests[text]), rests[text].decode()
+        expected[doc_id, len(text), covered.sum(), n_spans, kept, *by_passages] += 1
     assert Counter(map(tuple, queries.repeated_passages(spark, folder).collect())) == expected
+
+
+def test_passages_of_over_fifty_words_are_reported_though_under_400_bytes(spark, tmp_path):
+    def numbers(first, n_words):
+        return " ".join(map(str, range(first, first + n_words)))
+
+    # Each passage with its bytes in repeats of 400 bytes, and those in repeated passages.
+    passages = [
+        (numbers(100, 50), 0, 0),
+        (numbers(200, 51), 0, 203),
+        (numbers(10_000, 60), 0, 360),
+        (numbers(20_000, 80), 480, 480),
+    ]
+    docs, expected = [], []
+    for passage, n_removed, n_passage_bytes in passages:
+        for ending in ("left", "right"):
+            text = f"{passage} {ending}"
+            expected.append((len(docs), n_removed, n_passage_bytes, text[n_passage_bytes:]))
+            docs.append((len(docs), text))
+    corpus.frame(spark, docs).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = queries.repeated_passages(spark, str(tmp_path)).collect()
+    assert corpus.bag(rows, "doc_id", "n_removed", "n_passage_bytes", "text") == Counter(expected)

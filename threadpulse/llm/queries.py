@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadpulse.llm import bpe, exact_dedup, packing, resampling, sharding, token_counts
-from threadpulse.llm.frames import whole_text
+from threadpulse.llm.frames import stage, whole_text
 from threadpulse.llm.jaccard_join import JaccardJoin
 from threadpulse.llm.license_templates import BASE_PHRASES
 from threadpulse.llm.licenses import scan_licenses
@@ -26,6 +26,10 @@ END_OF_DOCUMENT_ID = 2
 CONTEXT_TOKENS = 2048
 N_SHARDS = 24
 
+# A repeat is cut if it has this many words or this many bytes. A stock phrase has fewer of both.
+PASSAGE_WORDS = 51
+PASSAGE_BYTES = 250
+
 _LOWER_CASE_TEXT = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
 
 
@@ -182,12 +186,31 @@ def license_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """What each document loses when every string of 400 bytes that occurs twice is removed."""
-    n_bytes = F.octet_length(whole_text()).cast("long")
-    return remove_repeats(_texts(spark, sf_dir), min_bytes=400).select(
+    """What each document loses when every string of 400 bytes that occurs twice is removed.
+
+    Fifty words of prose are mostly shorter than that, so the last two columns follow a stricter
+    rule. ``n_passage_bytes`` go with the repeats of ``PASSAGE_WORDS`` or ``PASSAGE_BYTES``, cut in
+    whole characters, and ``text`` is what they leave. ``kept_sha256`` is not the digest of that.
+    """
+    docs = _texts(spark, sf_dir)
+    docs = remove_repeats(docs, PASSAGE_BYTES, whole_characters=True, min_words=PASSAGE_WORDS)
+    rest_if_cut = F.when(F.size("spans") > 0, F.col("kept"))
+    docs = stage(docs.select("doc_id", "text", rest_if_cut.alias("rest")), "passages")
+
+    # Every occurrence of a longer repeat is a passage too, so none lies in an intact document.
+    is_intact = F.col("rest").isNull()
+    rows = remove_repeats(docs.where(~is_intact), min_bytes=400)
+    rows = rows.unionByName(docs.where(is_intact), allowMissingColumns=True)
+
+    data = whole_text().cast("binary")
+    kept, rest = F.coalesce("kept", data), F.coalesce("rest", data)
+    n_bytes = F.octet_length(data).cast("long")
+    return rows.select(
         "doc_id",
         n_bytes.alias("n_bytes"),
-        (n_bytes - F.octet_length("kept")).alias("n_removed"),
-        F.size("spans").cast("long").alias("n_spans"),
-        F.sha2("kept", 256).alias("kept_sha256"),
+        (n_bytes - F.octet_length(kept)).alias("n_removed"),
+        F.coalesce(F.array_size("spans"), F.lit(0)).cast("long").alias("n_spans"),
+        F.sha2(kept, 256).alias("kept_sha256"),
+        (n_bytes - F.octet_length(rest)).alias("n_passage_bytes"),
+        rest.cast("string").alias("text"),
     )
